@@ -37,7 +37,7 @@ def add_to_table(warehouse: Warehouse, table: Table, changes: DataFrame, **combi
         return warehouse.replace(table, changes)
     changes, stored = checkpoint(changes), warehouse.read(table.name)
     for name in table.partition_by:
-        touched = changes.agg(F.collect_set(name)).first()[0]
-        stored = stored.where(F.col(name).isin(touched) | F.col(name).isNull())
+        folder = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        stored = stored.where(folder.isin(changes.agg(F.collect_set(folder)).first()[0]))
     both = join_on(stored, changes, table.keys, "semi").unionByName(changes)
     return warehouse.upsert(table, both.groupBy(*table.keys).agg(*(how.alias(name) for name, how in combine.items())))
