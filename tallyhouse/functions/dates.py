@@ -104,5 +104,9 @@ def add_fractional_months(day: ColumnOrName, months: ColumnOrName) -> Column:
     months = column(months)
     whole = months.cast("int")
     days = ((months % 1) * _DAYS_PER_MONTH).cast("int")
-    moved = F.when(F.abs(months) <= 12 * _LAST_YEAR, F.date_add(shift_months(day, whole), days))
-    return F.when(F.year(moved).between(_FIRST_YEAR, _LAST_YEAR), moved)
+    return within_calendar(F.when(F.abs(months) <= 12 * _LAST_YEAR, F.date_add(shift_months(day, whole), days)))
+
+
+def within_calendar(day: Column) -> Column:
+    """The date if it lies in the years 1 to 9999, otherwise null."""
+    return F.when(F.year(day).between(_FIRST_YEAR, _LAST_YEAR), day)

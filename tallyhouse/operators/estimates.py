@@ -7,7 +7,6 @@ to sketches of a fixed size, and only those are shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,11 @@ from pyspark.sql import functions as F
 from tallyhouse.config import EXPENSES
 from tallyhouse.functions.dates import shift_months
 from tallyhouse.operators.filters import select_accounts, with_values
+from tallyhouse.operators.quantiles import sketched_quantiles
 from tallyhouse.operators.spending import with_book_kind
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
 
 
 def account_reach(enriched: DataFrame, months: int = 12) -> DataFrame:
@@ -64,38 +62,29 @@ def _distinct_count(sketch: Column) -> Column:
 
 def amount_quantiles(enriched: DataFrame) -> DataFrame:
     """The typical and the large posting of each expense account, between its exact extremes."""
-    return (
-        select_accounts(enriched.where(F.col("amount") > 0), EXPENSES)
-        .groupBy("account", "commodity")
-        .agg(
-            F.count("*").alias("posting_count"),
-            F.min("amount").alias("min_amount"),
-            *_quantiles("amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
-            F.max("amount").alias("max_amount"),
-        )
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    accounts = sketched_quantiles(
+        select_accounts(enriched.where(F.col("amount") > 0), EXPENSES),
+        ["account", "commodity"],
+        {"amount": shares},
+        F.count("*").alias("posting_count"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
     )
+    return accounts.select("account", "commodity", "posting_count", "min_amount", *shares, "max_amount")
 
 
 def burn_benchmarks(history: DataFrame, books: DataFrame) -> DataFrame:
     """The quartiles of burn and the median runway among the books of each kind, from `runway_history`."""
-    return (
-        with_book_kind(history, books)
-        .groupBy("kind", "report_month")
-        .agg(
-            F.count("*").alias("book_count"),
-            F.count("months").alias("runway_count"),
-            *_quantiles("burn", {"burn_p25": 0.25, "burn_p50": 0.5, "burn_p75": 0.75}),
-            *_quantiles("months", {"months_p50": 0.5}),
-        )
+    return sketched_quantiles(
+        with_book_kind(history, books),
+        ["kind", "report_month"],
+        {"burn": {"burn_p25": 0.25, "burn_p50": 0.5, "burn_p75": 0.75}, "months": {"months_p50": 0.5}},
+        F.count("*").alias("book_count"),
+        F.count("months").alias("runway_count"),
     )
 
 
-def _quantiles(value: str, shares: Mapping[str, float]) -> list[Column]:
-    """Named quantiles, all read from one sketch."""
-    quantiles = F.percentile_approx(value, list(shares.values()), _QUANTILE_ACCURACY)
-    return [quantiles[index].alias(name) for index, name in enumerate(shares)]
-
-
 def frequent_payees(postings: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The notes on at least `min_share` of a year's postings, from one pass.
 

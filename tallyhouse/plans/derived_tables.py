@@ -25,20 +25,20 @@ ENRICHED_LOG = Table("enriched", partition_by=_BY_MONTH)
 RUNNING_MONTHLY = Table("monthly", keys=("book_id", "xtn_month", "account", "commodity"), partition_by=_BY_MONTH)
 
 
-def replace_postings(postings: DataFrame, target: str) -> Warehouse:
-    """Makes `postings` the only postings of the warehouse at `target`, and rebuilds the derived tables."""
+def replace_postings(postings: DataFrame, target: str) -> DataFrame:
+    """Makes `postings` the only postings at `target` and rebuilds the derived tables; returns them as stored."""
     require(target=target)
     warehouse = Warehouse(postings.sparkSession, target)
     materialize_derived(warehouse, warehouse.replace(POSTINGS, postings))
     warehouse.commit()
-    return warehouse
+    return warehouse.read(POSTINGS.name)
 
 
 def rebuild_derived_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replaces both derived tables at `target` from the Parquet postings at `source`; returns `monthly`."""
+    """Replaces both derived tables at `target` from the postings at `source`; returns `monthly`."""
     require(source=source, target=target)
     warehouse = Warehouse(spark, target)
-    materialize_derived(warehouse, read_parquet(spark, source, "postings"))
+    materialize_derived(warehouse, read_postings(spark, source))
     warehouse.commit()
     return warehouse.read(MONTHLY.name)
 
@@ -71,6 +71,12 @@ def add_to_monthly(warehouse: Warehouse, changes: DataFrame, **combine: Column)
     add_to_table(warehouse, RUNNING_MONTHLY, changes, amount=total(), posting_count=F.sum("posting_count"), **combine)
 
 
+def read_postings(spark: SparkSession, source: str) -> DataFrame:
+    """The postings that a warehouse holds, or the Parquet postings at `source`."""
+    warehouse = Warehouse(spark, source)
+    return warehouse.read(POSTINGS.name) if warehouse.exists() else read_parquet(spark, source, "postings")
+
+
 def read_monthly(spark: SparkSession, source: str, reused: bool = True) -> DataFrame:
     """The monthly totals that a warehouse holds, or those of the Parquet postings at `source`.
 
@@ -79,5 +85,5 @@ def read_monthly(spark: SparkSession, source: str, reused: bool = True) -> DataF
     warehouse = Warehouse(spark, source)
     if warehouse.has(MONTHLY.name):
         return warehouse.read(MONTHLY.name)
-    monthly = monthly_account_totals(enrich_postings(read_parquet(spark, source, "postings")))
+    monthly = monthly_account_totals(enrich_postings(read_postings(spark, source)))
     return checkpoint(monthly) if reused else monthly

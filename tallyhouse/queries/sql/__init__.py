@@ -16,7 +16,7 @@ _USES = "-- uses:"
 
 def load_statements(*folders: Path) -> dict[str, str]:
     """Every statement in the folders by name, complete with those it builds on."""
-    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.glob("*.sql")}
+    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.rglob("*.sql")}
 
     def needs(name: str) -> list[str]:
         first_line = texts[name].partition("\n")[0]

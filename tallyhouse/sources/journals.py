@@ -103,8 +103,13 @@ def _gather_lines(lines: DataFrame) -> DataFrame:
         .groupBy(*_FILE, F.col("entry_no").cast("int").alias("entry_no"))
         .agg(F.min("line_no").cast("int").alias("line_no"), joined_lines().alias("text"))
     )
-    blank_files = lines.groupBy(*_FILE).agg(F.bool_or(is_visible).alias("has_text")).where(~F.col("has_text"))
-    return entries.unionByName(blank_files.select(*_FILE, F.lit(0).alias("entry_no")), allowMissingColumns=True)
+    blank_files = (
+        lines.groupBy(*_FILE)
+        .agg(F.bool_or(is_visible).alias("has_text"))
+        .where(~F.col("has_text"))
+        .select(*_FILE, F.lit(0).alias("entry_no"), F.lit("").alias("text"))
+    )
+    return entries.unionByName(blank_files, allowMissingColumns=True)
 
 
 def _opens_entry(line: Column) -> Column:

@@ -3,7 +3,9 @@
     [{"payee": ["Corner Cafe", "Tea Room"], "dow": 3, "probability": 0.5,
       "postings": [["Expenses:Food:Lunch", [5, 20, 6]], ["Assets:Checking"]]}]
 
-Most keys take either one value or a list, so they are read as variants, checked, and only then typed.
+Most keys take either one value or a list, so no schema fits. Values are read as their JSON text,
+checked, and only then typed. Strings lose their quotes on the way, so each is first given a leading
+mark that tells "7" from 7. Variants would keep the types, but refuse a key that is repeated.
 """
 
 from __future__ import annotations
@@ -22,8 +24,12 @@ from tallyhouse.sources.folders import checkpoint
 RULE_KEYS = ("rule_file_id", "rule_idx")
 _FILE = ("rule_file_id", "book_id")
 
+# The keys of a rule whose values matter. Of `once`, only the presence does.
+_KEYS = ("payee", "postings", "start", "end", "day", "dow", "probability")
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "$"
 
 
 def read_elements(files: TextFiles) -> DataFrame:
@@ -31,39 +37,46 @@ def read_elements(files: TextFiles) -> DataFrame:
 
     A file without elements has one row with a null `rule_idx`.
     """
-    tests = {
-        "payee": lambda value: (F.size(_as_list(value)) > 0) & F.forall(_as_list(value), _is_string),
-        "postings": lambda value: F.forall(_items(value), _is_leg),
-        "start": _is_date,
-        "end": _is_date,
-        "day": _are_integers,
-        "dow": _are_integers,
-        "probability": _is_number,
-    }
-    schema = ", ".join(f"`{key}` variant" for key in tests)
+
+    def has(key: str) -> Column:
+        return F.array_contains("keys", _MARK + key)
+
+    def value(key: str) -> Column:
+        return F.col("values")[_MARK + key]
+
+    values = F.from_json("text", ", ".join(f"`{_MARK}{key}` string" for key in _KEYS))
     elements = (
         _split_arrays(files.bodies)
+        .withColumn("values", evaluated_once(F.when(F.col("text").startswith("{"), values)))
         .withColumn("keys", F.json_object_keys("text"))
-        .withColumn("rule", evaluated_once(F.from_json("text", schema, _STRICT_JSON)))
+        .withColumns({key: _as_list(value(key)) for key in ("payee", "day", "dow")})
+        .withColumn("postings", F.transform(F.transform(_items(value("postings")), _items), _leg_texts))
+    )
+    optional = {
+        "start": _date(value("start")).isNotNull(),
+        "end": _date(value("end")).isNotNull(),
+        "day": F.forall("day", _is_integer),
+        "dow": F.forall("dow", _is_integer),
+        "probability": _is_number(value("probability")),
+    }
+    is_good = (
+        (F.size("payee") > 0)
+        & F.forall("payee", lambda payee: payee.startswith(_MARK))
+        & F.forall("postings", _is_leg)
+        & all_of(~has(key) | passes for key, passes in optional.items())
     )
-    rule = F.col("rule")
-
-    def has(key: str) -> Column:
-        return F.array_contains("keys", key)
-
-    is_good = has("payee") & has("postings") & all_of(~has(key) | test(rule[key]) for key, test in tests.items())
     return elements.select(
         *RULE_KEYS,
         "book_id",
-        _list_of(rule["payee"], "string").alias("payees"),
-        journal_date(rule["start"].try_cast("string")).alias("start_date"),
-        journal_date(rule["end"].try_cast("string")).alias("end_date"),
+        F.transform("payee", _string).alias("payees"),
+        _date(value("start")).alias("start_date"),
+        _date(value("end")).alias("end_date"),
         has("once").alias("once"),
-        _list_of(rule["day"], "int").alias("month_days"),
-        F.when(has("day"), _items(rule["day"]).isNotNull()).alias("day_is_list"),
-        _list_of(rule["dow"], "int").alias("dows"),
-        rule["probability"].try_cast("double").alias("probability"),
-        F.transform(_items(rule["postings"]), _leg).alias("legs"),
+        F.col("day").try_cast("array<int>").alias("month_days"),
+        value("day").startswith("[").alias("day_is_list"),
+        F.col("dow").try_cast("array<int>").alias("dows"),
+        value("probability").try_cast("double").alias("probability"),
+        F.transform("postings", _leg).alias("legs"),
         F.coalesce("fault", F.when(F.col("rule_idx").isNotNull() & ~is_true(is_good), "bad_rule")).alias("fault"),
     )
 
@@ -91,66 +104,64 @@ def read_schedule_rules(files: TextFiles) -> DataFrame:
 
 
 def _split_arrays(bodies: DataFrame) -> DataFrame:
-    """One row per element with its JSON `text` if it is an object, or one row with the file's `fault`."""
+    """One row per element with its marked JSON `text`, or one row with the file's `fault`."""
     body = F.col("body")
-
-    def element_texts(array: Column) -> Column:
-        return F.from_json(array, "array<string>", _STRICT_JSON)
-
     # The parser ignores whatever follows a complete value. It reaches this seal only if nothing does.
     seal = F.md5(body)
-    sealed = element_texts(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+    sealed = _items(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
     fault = first_label({"not_json": ~is_true(F.get(sealed, 1) == seal), "not_array": ~body.rlike(r"\A\s*\[")})
-    # Strings lose their quotes here. With all of them emptied, none can pass for an object.
-    shapes = element_texts(F.regexp_replace(body, _JSON_STRING, '""'))
-    objects = F.zip_with(element_texts(body), shapes, lambda text, shape: F.when(shape.startswith("{"), text))
+    marked = F.regexp_replace(F.btrim(body, F.lit(" \t\r\n")), _JSON_STRING, rf'"\{_MARK}$1"')
     return bodies.withColumn("fault", fault).select(
-        *_FILE, "fault", F.posexplode_outer(F.when(F.col("fault").isNull(), objects)).alias("rule_idx", "text")
+        *_FILE, "fault", F.posexplode_outer(_items(F.when(F.col("fault").isNull(), marked))).alias("rule_idx", "text")
     )
 
 
 def _items(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+    """The texts of a list's items; null for any other value."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT_JSON))
 
 
 def _as_list(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(_items(value), F.array(value)))
 
 
-def _list_of(value: Column, kind: str) -> Column:
-    return F.transform(_as_list(value), lambda item: item.try_cast(kind))
+def _string(value: Column) -> Column:
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def _leg(leg: Column) -> Column:
-    account, value = (F.get(_items(leg), index) for index in range(2))
-    bounds = (F.get(_items(value), index).try_cast("double").alias(name) for index, name in enumerate(("low", "high", "peak")))
-    return F.struct(account.try_cast("string").alias("account"), value.try_cast(MONEY).alias("amount"), *bounds)
-
-
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _date(value: Column) -> Column:
+    return journal_date(_string(value))
 
 
 def _is_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    return value.rlike(r"\A-?([0-9]|Infinity)")
 
 
-def _is_date(value: Column) -> Column:
-    return _is_string(value) & journal_date(value.try_cast("string")).isNotNull()
+def _is_integer(value: Column) -> Column:
+    return value.try_cast("int").isNotNull()
 
 
 def _is_amount(value: Column) -> Column:
-    return _is_number(value) & (F.abs(value.try_cast("double")) < RULE_NUMBER_LIMIT)
+    return F.abs(value.try_cast("double")) < RULE_NUMBER_LIMIT
 
 
-def _are_integers(value: Column) -> Column:
-    return F.forall(
-        _as_list(value), lambda item: (F.schema_of_variant(item) == "BIGINT") & item.try_cast("int").isNotNull()
+def _leg_texts(items: Column) -> Column:
+    return F.struct(
+        F.size(items).alias("size"),
+        _string(F.get(items, 0)).alias("account"),
+        F.get(items, 1).alias("value"),
+        _items(F.get(items, 1)).alias("bounds"),
     )
 
 
 def _is_leg(leg: Column) -> Column:
-    account, value = (F.get(_items(leg), index) for index in range(2))
-    is_range = F.size(_items(value)).between(2, 3) & F.forall(_items(value), _is_amount)
-    is_value = value.isNull() | F.is_variant_null(value) | _is_amount(value) | is_range
-    return F.size(_items(leg)).between(1, 2) & _is_string(account) & is_value
+    is_range = F.size(leg["bounds"]).between(2, 3) & F.forall(leg["bounds"], _is_amount)
+    is_value = leg["value"].isNull() | is_range | _is_amount(leg["value"])
+    return (leg["size"] <= 2) & leg["account"].isNotNull() & is_value
+
+
+def _leg(leg: Column) -> Column:
+    amount = F.when(_is_number(leg["value"]), leg["value"].try_cast(MONEY))
+    bounds = leg["bounds"].try_cast("array<double>")
+    named_bounds = (F.get(bounds, index).alias(name) for index, name in enumerate(("low", "high", "peak")))
+    return F.struct(leg["account"].alias("account"), amount.alias("amount"), *named_bounds)

@@ -53,6 +53,10 @@ class Warehouse:
         empty = {"version": 0, "tables": {}, "marks": {}}
         self._state = json.loads(self._commits.read_text(names[-1])) if names else empty
 
+    def exists(self) -> bool:
+        """Whether anything has been committed here."""
+        return self._state["version"] > 0
+
     def has(self, name: str) -> bool:
         """Whether the table has ever been written."""
         return name in self._state["tables"]

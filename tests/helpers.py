@@ -8,16 +8,21 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import TABLES
+from tallyhouse.sources.files import CATALOG, FileKind
+from tallyhouse.sources.tables import table_path
 
 
 def data_dir(scale: str) -> str:
@@ -42,6 +47,23 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table, par
     return str(path)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Writes text files by relative path, and returns the folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def write_archive(folder: Path, tables: str, kind: FileKind) -> str:
+    """Writes a table of files out as an archive, and returns the folder."""
+    table = pq.read_table(table_path(tables, kind.table))
+    paths = [f"{number % 3}/{number} é.txt" for number in table[kind.id].to_pylist()]
+    (folder / CATALOG).mkdir(parents=True)
+    pq.write_table(table.drop_columns("body").append_column("path", [paths]), folder / CATALOG / "0.parquet")
+    return write_files(folder, {path: body for path, body in zip(paths, table["body"].to_pylist()) if body is not None})
+
+
 def posting(day: str | None, account: str | None, amount: object, book_id: int = 1, **other: object) -> dict:
     return {
         "book_id": book_id,
@@ -121,3 +143,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: object, function: str, after_calls: int = 0) -> Iterator[None]:
+    """Expects the block to be cut short when it calls the function for more than `after_calls` times."""
+    original, calls = getattr(owner, function), count()
+
+    def stop_or_call(*arguments: object, **options: object) -> object:
+        if next(calls) >= after_calls:
+            raise Stopped("stopped by the test")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, function, stop_or_call), pytest.raises(Exception, match="stopped by the test"):
+        yield

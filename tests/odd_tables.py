@@ -27,14 +27,14 @@ ODD_ACCOUNTS = [
     *(None, "", " ", ":", ":Assets:", "Assets::Old", "Total", "assets:cash", "ASSETS:401k", "Assets:401K"),
     *("Assets:Savings:Expenses", "Expenses:Income Cover", "Expenses:Taxes:Income", "Expenses:Household"),
     *("[Expenses:Food:Budget]", "[Assets:Savings]", "[Assets:\nBudget]", "]Assets[", "(Assets:Checking)"),
-    *("İncome", "Aſſets", "Liabilities:Amex", "Income:401K", "Expenses:", "Expenses:Crèche 😀", "[Expenses]"),
-    *("Expenses:<b>&'\"", "Assets:Two  Spaces", "Assets:Checking ", "Expenses:￮", "Expenses:P.ts"),
+    *("İncome", "Aſſets", "Assets:401\u212a", "Liabilities:Amex", "Income:401K", "Expenses:", "Expenses:Crèche 😀", "[Expenses]"),
+    *("Expenses:<b>&'\"", "Assets:Two  Spaces", "Assets:Checking ", "Expenses:\uffee", "Expenses:P.ts"),
 ]
 COMMON_NOTES = ["Corner Cafe", "Corner Café", "corner  cafe #12", "Corner Caf", "Cornet Cafe", "Landlord", "LANDLORD "]
 ODD_TEXTS = [
     *(None, "", " ", " #1", "a #1 #2", "Shop #7\n", "\\N", "\\", '"', '""', '"a"', 'a"",b', "a,b", "NULL", "null"),
-    *("two\nlines", "two\r\nlines", "\r", "\n", "\x00", "﻿mark", "￿", "a b", "\u0085", "\ttab\t"),
-    *("#hash", "😀😀😀😀😀😀", "😀😀😀😀😀😁", "Café Noir", "aaaaaa", "aaaaaaa", "aaaaa", "abcdef", "abdcef"),
+    *("two\nlines", "two\r\nlines", "\r", "\n", "\x00", "\ufeffmark", "\uffff", "a\u2028b", "\u0085", "\ttab\t"),
+    *("#hash", "😀😀😀😀😀😀", "😀😀😀😀😀😁", "Cafe\u0301 Noir", "aaaaaa", "aaaaaaa", "aaaaa", "abcdef", "abdcef"),
 ]
 ODD_DATES = [None, date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(2005, 7, 31), date(9999, 12, 31)]
 ODD_AMOUNTS = [None, *map(Decimal, ("0", "0.01", "-0.01", "99999999999.99", "-99999999999.99"))]
@@ -129,7 +129,7 @@ class OddTables:
         ]
 
     def journal_files(self) -> list[dict]:
-        scraps = ["\n", "\r\n", "\r", " ", "\t", "    ", "; remark\n", "\n \t\r\n", "9", "-", "$", " ", "\x00", ""]
+        scraps = ["\n", "\r\n", "\r", " ", "\t", "    ", "; remark\n", "\n \t\r\n", "9", "-", "$", "\u2028", "\x00", ""]
 
         def entry() -> str:
             debit, credit = (self.mostly(self.random.choice(COMMON_ACCOUNTS), ODD_ACCOUNTS[3:17]) for _ in range(2))
@@ -171,7 +171,7 @@ class OddTables:
                 self.mostly(None, ["", "12"]),
                 *(self.note(), self.account(), self.commodity()),
                 self.mostly(amount, odd_amounts, 0.03),
-                self.mostly(self.random.choice(["*", "", None, '"', "😀"]), ["**", "é"], 0.02),
+                self.mostly(self.random.choice(["*", "", None, '"', "😀"]), ["**", "e\u0301"], 0.02),
                 self.mostly(None, ODD_TEXTS, 0.5),
             ]
 
