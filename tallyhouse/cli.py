@@ -25,19 +25,15 @@ from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import get_session
 from tallyhouse.sources import postings_csv
 from tallyhouse.sources.tables import read_parquet
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, current_files
 
 _ROWS_SHOWN = 50
 
 
 def load_csv(spark: SparkSession, source: str, target: str) -> None:
     """Replaces the stored postings by CSV files that `export-csv` wrote, and rebuilds the derived tables."""
-    derived_tables.replace_postings(postings_csv.read_postings_csv(spark, source), target)
-
-
-def export_csv(spark: SparkSession, source: str, target: str) -> None:
-    """Exports the postings of a warehouse or Parquet table as CSV files."""
-    postings_csv.write_postings_csv(derived_tables.read_postings(spark, source), target)
+    folder = current_files(spark, source, derived_tables.CSV_FILES)
+    derived_tables.replace_postings(postings_csv.read_postings_csv(spark, folder), target)
 
 
 def merge_postings(spark: SparkSession, source: str, target: str, batch: int) -> None:
@@ -79,6 +75,12 @@ def run_named(
     _deliver(QUERIES[name](spark, data_dir, **options), output)
 
 
+def list_folders(spark: SparkSession, target: str, table: str) -> None:
+    """Prints the folders that hold the current files of a warehouse table, such as journal_files or postings_csv."""
+    for folder in Warehouse(spark, target).folders(table):
+        print(folder)
+
+
 def list_unused(spark: SparkSession, target: str) -> None:
     """Prints the folders of a warehouse that no table uses any more."""
     for folder in Warehouse(spark, target).unused_parts():
@@ -102,7 +104,7 @@ _COMMANDS: dict[str, Callable] = {
     "load-journals": journal_loads.load_journals,
     "reload-exports": export_reloads.reload_csv_exports,
     "load-csv": load_csv,
-    "export-csv": export_csv,
+    "export-csv": derived_tables.export_postings,
     "rebuild": derived_tables.rebuild_derived_tables,
     "merge-postings": merge_postings,
     "store-entries": store_entries,
@@ -118,12 +120,14 @@ _COMMANDS: dict[str, Callable] = {
     "what-if": generation.run_what_if,
     "sql": run_sql,
     "query": run_named,
+    "folders": list_folders,
     "unused": list_unused,
 }
 
 _OPTIONS = {
     "source": {"help": "the input file, folder, Parquet table or warehouse"},
     "target": {"help": "the folder that holds the job's tables"},
+    "table": {"help": "the name of a table in the warehouse"},
     "data_dir": {"help": "the folder of input tables"},
     "output": {"help": f"a new folder for the result as Parquet; without it {_ROWS_SHOWN} rows are shown"},
     "month": {"type": first_day, "help": "the report month, as YYYY-MM or any day of it"},

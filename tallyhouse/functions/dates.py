@@ -32,6 +32,12 @@ def last_day(month: Month, shift: int = 0) -> date:
     return first_day(month, shift + 1) - timedelta(days=1)
 
 
+def month_range(first: Month, last: Month) -> list[date]:
+    """The first days of the months from `first` to `last`."""
+    first, last = first_day(first), first_day(last)
+    return [first_day(first, shift) for shift in range((last.year - first.year) * 12 + last.month - first.month + 1)]
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

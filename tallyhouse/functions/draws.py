@@ -25,20 +25,28 @@ def pick(choices: ColumnOrName, draw: Column) -> Column:
     return F.get(choices, F.floor(draw * F.size(choices)).cast("int"))
 
 
-def triangular(low: Column, high: Column, peak: Column, draw: Column) -> Column:
-    """The value of a triangular distribution that a uniform draw selects.
+def triangle(low: Column, high: Column, peak: Column) -> Column:
+    """A triangular distribution, prepared for many draws.
 
     The bounds may come in either order, and a null peak is their midpoint.
     """
-    left, right = F.least(low, high), F.greatest(low, high)
-    peak, width = _peak_or_midpoint(low, high, peak), right - left
-    rising = left + F.sqrt(draw * width * (peak - left))
-    falling = right - F.sqrt((1 - draw) * width * (right - peak))
-    return F.when(draw * width <= peak - left, rising).otherwise(falling)
+    left, width = F.least(low, high), F.abs(high - low)
+    before_peak = F.zeroifnull(F.try_divide(_peak_or_midpoint(low, high, peak) - left, width))
+    return F.struct(left.alias("left"), width.alias("width"), before_peak.alias("before_peak"))
+
+
+def triangular(shape: Column, draw: Column, other_draw: Column) -> Column:
+    """The value of a `triangle` that two independent uniform draws select.
+
+    It is a weighted mean of the smaller and the larger draw (Stein and Keblis, "A new method to
+    simulate the triangular distribution", 2009).
+    """
+    place = F.least(draw, other_draw) + shape["before_peak"] * F.abs(draw - other_draw)
+    return shape["left"] + shape["width"] * place
 
 
 def triangular_mean(low: Column, high: Column, peak: Column) -> Column:
-    """The expected value of `triangular`."""
+    """The expected value of a `triangle`."""
     return (low + high + _peak_or_midpoint(low, high, peak)) / 3
 
 

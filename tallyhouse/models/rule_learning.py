@@ -1,11 +1,12 @@
 """Learns recurring rules from postings: the reverse of expanding a schedule.
 
-Postings have no transaction id, so those of one book, day and payee are taken as one transaction.
+Postings have no transaction id, so those of one book, day and note are taken as one transaction.
 Its lead account says what it was for, and its funding account where the money came from or went.
 
 A payee that keeps to certain days of the month gives a monthly rule. The other transactions of a
-lead account give weekly habits: the account's regular payees share one, and every other payee that
-is frequent enough has its own. Each list that is gathered is bounded, by the calendar or by a share.
+lead account give weekly rules: its regular payees share one if they keep to the same weekdays, and
+any other payee that is frequent enough has its own. Dates are gathered once per day, so the calendar
+bounds them, and a minimum share bounds the payees and legs of a rule.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import contains_any
+from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.text import plain_payee
 from tallyhouse.operators.filters import filter_commodity, with_values
@@ -21,32 +23,31 @@ from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import RULE_LEGS, RULE_NUMBER_LIMIT
 from tallyhouse.sources.folders import checkpoint
 
-_TRANSACTION = ("book_id", "payee", "xtn_date")
-_SERIES = ("book_id", "payee", "lead")
-_RULE = ("book_id", "rule_id")
+_SERIES = ("payee", "book_id", "lead")
+_RULE = ("rule_id", "book_id")
+_WEEK = range(7)
 
 _MIN_MONTHLY_HITS = 4
 _MIN_WEEKLY_HITS = 12
 # A payee with this share of its lead account's transactions is a regular, so a rule has at most 20.
 _REGULAR_SHARE = 0.05
-# A rule that was kept on this share of its due days counts as certain.
-_CERTAIN_SHARE = 0.85
-# A weekday belongs to a habit if it has this share of the transactions of the busiest weekday.
-_WEEKDAY_SHARE = 0.4
+# Below the first share of its due days a rule is mere chance; from the second on it counts as certain.
+_MIN_PROBABILITY, _CERTAIN = 0.05, 0.85
+# How much likelier, in log terms, a few weekdays must make the dates than all seven do.
+_WEEKDAY_EVIDENCE = 8.0
 
 
 def learn_schedule_rules(postings: DataFrame) -> DataFrame:
     """Each book's recurring rules, in the layout of the `schedule_rules` table and ready to be expanded.
 
-    `pattern` is 'monthly' or 'weekly', and `occurrences` counts the transactions behind the rule.
+    `pattern` is 'monthly' or 'weekly', and `occurrences` counts the days of transactions behind the rule.
     """
-    legs = checkpoint(_transaction_legs(postings))
-    series = checkpoint(_assign_rules(checkpoint(_payee_series(legs))))
-    rule_legs = join_on(legs, series.select(*_SERIES, "rule_id"), _SERIES)
-    rules = _timing(series)
-    return rules.join(_leg_templates(rule_legs, rules), list(_RULE)).select(
-        "rule_id",
-        "book_id",
+    transactions = checkpoint(_transactions(postings))
+    series = checkpoint(_payee_series(transactions))
+    rules = checkpoint(_timing(_with_rule_ids(series)))
+    members = rules.select(*_RULE, "lead", "occurrences", F.explode("plain_payees").alias("payee"))
+    return rules.join(_leg_templates(join_on(transactions, members, _SERIES)), list(_RULE)).select(
+        *_RULE,
         "payees",
         "start_date",
         "end_date",
@@ -61,122 +62,147 @@ def learn_schedule_rules(postings: DataFrame) -> DataFrame:
     )
 
 
-def _transaction_legs(postings: DataFrame) -> DataFrame:
-    """One row per transaction and account, with the transaction's `lead` and `funding` accounts.
+def _transactions(postings: DataFrame) -> DataFrame:
+    """One row per transaction, with its `lead` and `funding` accounts and its `legs` other than the funding.
 
     Of several amounts on one account the largest is kept, so a transaction entered twice counts once.
     """
-    size = F.abs("amount")
-    legs = checkpoint(
+    transaction, size = ("xtn_date", "book_id", "note"), F.abs("amount")
+    largest = F.when(F.max("amount") >= -F.min("amount"), F.max("amount")).otherwise(F.min("amount"))
+    # Income and expenses say what a transaction is for; of two money accounts, the one that receives does.
+    purpose = (
+        F.when(contains_any("account", ["Assets", "Liabilities"], ignore_case=True), (F.col("amount") > 0).cast("int"))
+        .when(F.col("account").startswith("Income"), 3)
+        .otherwise(2)
+    )
+    return (
         filter_commodity(with_values(postings, "xtn_date", "account"))
         .where((F.col("note") != "") & (size > 0) & (size < RULE_NUMBER_LIMIT))
-        .groupBy("book_id", plain_payee("note").alias("payee"), "xtn_date", "account")
-        .agg(F.max_by("amount", F.struct(size, "amount")).alias("amount"), F.max("note").alias("note"))
+        .groupBy(*transaction, "account")
+        .agg(largest.alias("amount"))
+        .groupBy(*transaction)
+        .agg(F.sort_array(F.collect_list(F.struct(purpose, size, "account", "amount"))).alias("legs"))
+        .where(F.size("legs") > 1)
+        .withColumns({"funding": F.col("legs")[0]["account"], "lead": F.element_at("legs", -1)["account"]})
+        .withColumns({"payee": plain_payee("note"), "legs": F.slice("legs", 2, F.size("legs"))})
     )
-    # Income and expenses say what a transaction is for; of two money accounts, the one that receives does.
-    purpose = F.struct(
-        ~contains_any("account", ["Assets", "Liabilities"], ignore_case=True),
-        F.col("account").startswith("Income"),
-        F.col("amount") > 0,
-        size,
-        "account",
-    )
-    roles = legs.groupBy(*_TRANSACTION).agg(F.max(purpose)["account"].alias("lead"), F.min(purpose)["account"].alias("funding"))
-    return join_on(legs, roles.where(F.col("lead") != F.col("funding")), _TRANSACTION)
 
 
-def _payee_series(legs: DataFrame) -> DataFrame:
-    """One row per book, payee and lead account: its `dates`, and its `month_days` if it keeps to any."""
+def _payee_series(transactions: DataFrame) -> DataFrame:
+    """One row per book, payee and lead account: its `dates`, and the `month_days` or `dows` it keeps to."""
     months = month_number(F.array_max("dates")) - month_number(F.array_min("dates")) + 1
-    usual_days = F.filter(
-        F.array_distinct("days"), lambda day: _count("days", day) >= F.greatest(months * 0.4, F.lit(_MIN_MONTHLY_HITS))
-    )
-    few_others = F.size("dates") <= 1.25 * months * F.size("month_days")
-    return (
-        legs.where(F.col("account") == F.col("lead"))
-        .groupBy(*_SERIES)
-        .agg(
-            F.collect_list("xtn_date").alias("dates"),
-            F.sort_array(F.collect_list(F.dayofmonth("xtn_date"))).alias("days"),
-            F.mode("note", deterministic=True).alias("note"),
-        )
+    often = F.greatest(F.col("months") * 0.4, F.lit(_MIN_MONTHLY_HITS))
+    usual_days = F.sort_array(F.filter(F.array_distinct("days"), lambda day: _count("days", day) >= often))
+    day_count = F.size("month_days")
+    is_monthly = day_count.between(1, 4) & (F.size("dates") <= 1.25 * F.col("months") * day_count)
+    return _with_weekdays(
+        transactions.groupBy(*_SERIES)
+        .agg(F.collect_set("xtn_date").alias("dates"), F.mode("note", deterministic=True).alias("note"))
+        .where(F.size("dates") > 2)
+        .withColumns({"months": months, "days": F.transform("dates", lambda day: F.dayofmonth(day))})
         .withColumn("month_days", usual_days)
-        .withColumn("month_days", F.when(F.size("month_days").between(1, 4) & few_others, F.col("month_days")))
-        .drop("days")
+        .withColumn("month_days", F.when(is_monthly, F.col("month_days")))
+    ).select(*_SERIES, "note", "dates", "month_days", "dows")
+
+
+def _with_weekdays(rows: DataFrame) -> DataFrame:
+    """Adds the `hits` of `dates` on each weekday, and the `dows` that explain them best; all seven if none stand out."""
+
+    def candidate(least: Column) -> Column:
+        busy = F.filter("hits", lambda hits: hits >= least)
+        share, by_chance = F.aggregate(busy, F.lit(0), lambda so_far, hits: so_far + hits) / F.size("dates"), F.size(busy) / 7
+        return F.struct(share.alias("share"), by_chance.alias("by_chance"), least.alias("least"))
+
+    def evidence(each: Column) -> Column:
+        share, by_chance = each["share"], each["by_chance"]
+        rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - by_chance))).otherwise(0)
+        gain = F.size("dates") * (share * F.log(share / by_chance) + rest)
+        return F.when((gain >= _WEEKDAY_EVIDENCE) & (1 - share <= (1 - by_chance) / 3), F.array(gain, each["least"]))
+
+    best = F.array_max(F.transform(F.transform(F.array_distinct("hits"), candidate), evidence))
+    dows = F.filter(F.lit(list(_WEEK)), lambda day: F.get("hits", day) >= F.col("least_hits"))
+    return (
+        rows.withColumn("weekdays", F.transform("dates", lambda day: F.weekday(day)))
+        .withColumn("hits", F.array(*(_count("weekdays", F.lit(day)) for day in _WEEK)))
+        .withColumn("least_hits", evaluated_once(F.zeroifnull(best[1])))
+        .withColumn("dows", F.when(F.col("month_days").isNull(), dows))
     )
 
 
-def _assign_rules(series: DataFrame) -> DataFrame:
-    """Adds `rule_id`, which the regular payees of a lead account share unless they are monthly."""
+def _with_rule_ids(series: DataFrame) -> DataFrame:
+    """Adds `rule_id`, which the regular payees of a lead account share if they have the same weekdays."""
     unscheduled = F.when(F.col("month_days").isNull(), F.size("dates"))
     leads = series.groupBy("book_id", "lead").agg(F.sum(unscheduled).alias("unscheduled"))
     own_payee = F.when(unscheduled >= _REGULAR_SHARE * F.col("unscheduled"), None).otherwise(F.col("payee"))
-    repeated = series.where(F.size("dates") > 2)
-    return join_on(repeated, leads, ["book_id", "lead"]).withColumn("rule_id", F.xxhash64("book_id", "lead", own_payee))
+    rule_id = F.xxhash64("book_id", "lead", own_payee, "dows")
+    return join_on(series, leads, ["book_id", "lead"]).withColumn("rule_id", rule_id)
 
 
 def _timing(series: DataFrame) -> DataFrame:
     """One row per rule with its payees, date bounds, days or weekdays, and probability."""
     is_weekly = F.col("month_days").isNull()
-    week = F.sequence(F.lit(0), F.lit(6))
-    busy_days = F.filter(week, lambda day: F.get("hits", day) >= _WEEKDAY_SHARE * F.array_max("hits"))
-    weeks = (F.datediff("end_date", "start_date") + 7) / 7
-    months = month_number("end_date") - month_number("start_date") + 1
-    weekly_hits = F.aggregate("dows", F.lit(0), lambda so_far, day: so_far + F.get("hits", day))
-    kept = F.when(is_weekly, weekly_hits / (weeks * F.size("dows"))).otherwise(F.size("dates") / (months * F.size("month_days")))
-    return (
-        series.groupBy(*_RULE, "month_days")
+    rules = (
+        series.groupBy(*_RULE, "lead", "month_days")
         .agg(
             F.sort_array(F.collect_list("note")).alias("payees"),
+            F.collect_list("payee").alias("plain_payees"),
             F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
             F.sum(F.size("dates")).alias("occurrences"),
         )
         .where(~is_weekly | (F.col("occurrences") >= _MIN_WEEKLY_HITS))
         .withColumns({"start_date": F.array_min("dates"), "end_date": F.array_max("dates")})
-        .withColumn("weekdays", F.transform("dates", lambda day: F.weekday(day)))
-        .withColumn("hits", F.array(*(_count("weekdays", F.lit(day)) for day in range(7))))
-        .withColumn("dows", F.when(is_weekly, busy_days))
-        .withColumn("probability", F.when(kept < _CERTAIN_SHARE, F.round(kept, 4)))
+    )
+    weeks = (F.datediff("end_date", "start_date") + 7) / 7
+    months = month_number("end_date") - month_number("start_date") + 1
+    weekly = F.aggregate("dows", F.lit(0), lambda so_far, day: so_far + F.get("hits", day)) / (weeks * F.size("dows"))
+    monthly = F.size("dates") / (months * F.size("month_days"))
+    return (
+        _with_weekdays(rules)
+        .withColumn("kept", evaluated_once(F.when(is_weekly, weekly).otherwise(monthly)))
+        .where(F.col("kept") >= _MIN_PROBABILITY)
+        .withColumn("probability", F.when(F.col("kept") < _CERTAIN, F.round("kept", 4)))
+        .drop("dates", "weekdays")
     )
 
 
-def _leg_templates(rule_legs: DataFrame, rules: DataFrame) -> DataFrame:
+def _leg_templates(transactions: DataFrame) -> DataFrame:
     """Each rule's `legs`: the accounts in most of its transactions, then its usual funding account, blank.
 
     An amount that keeps repeating is fixed at its latest price. Any other becomes a triangular range
-    fitted to the middle of its values, so that a slipped decimal point does not stretch it.
+    fitted to the middle of its values, so that a refund or a slipped decimal point does not stretch it.
     """
-    repeats, amount = F.col("times") > 1, F.col("amount")
+    amount, times = F.col("amount"), F.col("times")
+    latest_price = F.max(F.when(times > 1, F.struct("last_seen", amount)))["amount"]
     accounts = (
-        rule_legs.groupBy(*_RULE, "lead", "account", (F.col("account") == F.col("funding")).alias("funds"), "amount")
+        transactions.select(*_RULE, "occurrences", "lead", "funding", "xtn_date", F.inline("legs"))
+        .groupBy(*_RULE, "occurrences", "lead", "account", "funding", "amount")
         .agg(F.count("*").alias("times"), F.max("xtn_date").alias("last_seen"))
-        .groupBy(*_RULE, "lead", "account", "funds")
+        .groupBy(*_RULE, "occurrences", "lead", "account")
         .agg(
-            F.sum("times").alias("times"),
-            F.when(F.max("times") >= 0.25 * F.sum("times"), F.max(F.when(repeats, F.struct("last_seen", amount)))["amount"]).alias("amount"),
-            F.percentile(amount, [0.02, 0.5, 0.98], F.col("times")).alias("quantiles"),
+            F.sum(times).alias("uses"),
+            F.mode("funding", deterministic=True).alias("funding"),
+            F.percentile(amount, [0.04, 0.5, 0.98], times).alias("quantiles"),
+            F.when(4 * F.max(times) >= F.sum(times), latest_price).alias("amount"),
+        )
+        .where(2 * F.col("uses") > F.col("occurrences"))
+        .withColumns(
+            {
+                name: F.when(amount.isNull(), F.round(F.col("quantiles")[index], 2))
+                for index, name in enumerate(("low", "median", "high"))
+            }
         )
     )
-    low, median, high = (F.when(amount.isNull(), F.round(F.col("quantiles")[index], 2)) for index in range(3))
-    leg = F.struct(
-        (F.col("account") != F.col("lead")).alias("follows"),
-        F.struct("account", amount, low.alias("low"), high.alias("high"), _peak(low, median, high).alias("peak")).alias("leg"),
-    )
-    funding = F.max(F.when(F.col("funds"), F.struct("times", "account")))["account"]
-    is_usual = ~F.col("funds") & (2 * F.col("times") > F.col("occurrences"))
-    given = F.sort_array(F.collect_list(F.when(is_usual, leg)))["leg"]
-    blank = F.array(F.struct(funding, *[F.lit(None)] * 4))
-    return (
-        join_on(accounts, rules.select(*_RULE, "occurrences"), _RULE)
-        .groupBy(*_RULE)
-        .agg(F.concat(given.cast(RULE_LEGS), blank.cast(RULE_LEGS)).alias("legs"))
-    )
+    is_lead = F.col("account") == F.col("lead")
+    leg = F.struct("account", "amount", "low", "high", _peak(F.col("low"), F.col("median"), F.col("high")))
+    given = F.sort_array(F.collect_list(F.struct(~is_lead, leg.alias("leg"))))["leg"]
+    blank = F.array(F.struct(F.max(F.when(is_lead, F.col("funding"))), *[F.lit(None)] * 4))
+    return accounts.groupBy(*_RULE).agg(F.concat(given.cast(RULE_LEGS), blank.cast(RULE_LEGS)).alias("legs"))
 
 
 def _peak(low: Column, median: Column, high: Column) -> Column:
     """The peak of the triangular distribution between the bounds that comes closest to having this median."""
-    left, right = median - low, high - median
-    peak = F.when(left >= right, low + F.try_divide(2 * left**2, high - low)).otherwise(high - F.try_divide(2 * right**2, high - low))
+    reach = F.try_divide(2 * F.greatest(median - low, high - median) ** 2, high - low)
+    peak = F.when(median - low >= high - median, low + reach).otherwise(high - reach)
     return F.greatest(low, F.least(high, F.round(peak, 2)))
 
 

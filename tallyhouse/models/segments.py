@@ -1,14 +1,16 @@
 """Groups books by how their spending is divided, with k-means.
 
-Profiles and segment means stay sparse tables keyed by category, so the number of categories is not
-limited. Only the starting points come from a sample of fixed size.
+Shares and segment means stay long tables keyed by category, so the number of categories is not
+limited. Only the starting points come from a sample, whose size is fixed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.config import SEED
@@ -18,7 +20,8 @@ from tallyhouse.operators.filters import filter_commodity
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.folders import checkpoint
 
-_SAMPLE_SIZE = 500
+# The sample has so many books, each with only its categories of at least this share.
+_SAMPLE_BOOKS, _SAMPLE_SHARE = 500, 0.01
 _SEEDING_TRIES = 200
 _MAX_PASSES = 100
 # The search ends once no more than this share of the books is nearer to another segment's mean.
@@ -27,51 +30,54 @@ _SETTLED_SHARE = 0.02
 
 def segment_books(enriched: DataFrame, segments: int = 5, seed: int = SEED) -> DataFrame:
     """Each book's `segment`, and the `distance` of its spending shares from that segment's mean."""
-    books = checkpoint(_profiles(enriched))
-    founders = _founding_books(books, segments, seed)
-    segment = F.nullif(F.array_position(F.lit(founders).cast("array<bigint>"), F.col("book_id")), F.lit(0)) - 1
-    members, sizes = books.withColumn("segment", segment.cast("int")), [1] * max(len(founders), 1)
+    shares = checkpoint(_spending_shares(enriched))
+    founders = _founding_books(shares, segments, seed)
+    place = F.array_position(F.lit(founders).cast("array<bigint>"), F.col("book_id"))
+    members, sizes = shares.withColumn("segment", (place - 1).cast("int")), [1] * max(len(founders), 1)
     for _ in range(_MAX_PASSES):
-        scored = checkpoint(_with_distances(members, sizes))
+        books = checkpoint(_distances(members, sizes))
         # At most one row for each pair of segments.
-        moves = scored.groupBy("segment", "nearest").count().collect()
+        moves = books.groupBy("segment", "nearest").count().collect()
         moving = sum(count for segment, nearest, count in moves if segment != nearest)
-        if sum(count for *_, count in moves) <= sum(sizes) and moving <= _SETTLED_SHARE * sum(sizes):
+        if moving <= _SETTLED_SHARE * sum(sizes) and all(move.segment >= 0 for move in moves):
             break
-        members, sizes = _after_moves(scored, moves, len(sizes))
+        moved, sizes = _after_moves(moves, len(sizes))
+        members = join_on(shares, books.select("book_id", moved.alias("segment")), ["book_id"])
     distance = F.sqrt(F.greatest(F.get("distances", F.col("segment")), F.lit(0.0)))
-    return scored.select("book_id", "spent", "top_category", "segment", distance.alias("distance"))
+    return books.select("book_id", "spent", "top_category", "segment", distance.alias("distance"))
 
 
-def _profiles(enriched: DataFrame) -> DataFrame:
-    """Each book's `profile`: its categories in order, with their shares of what it `spent`."""
-    books = (
+def _spending_shares(enriched: DataFrame) -> DataFrame:
+    """Each book's categories with their `share` of what it `spent`, and its `top_category`."""
+    categories = (
         filter_commodity(enriched)
         .where((F.col("amount") > 0) & F.col("account").startswith("Expenses:"))
         .groupBy("book_id", F.split_part("account", F.lit(":"), F.lit(2)).alias("category"))
         .agg(total().alias("amount"))
-        .groupBy("book_id")
-        .agg(
-            total().alias("spent"),
-            F.min(F.struct(-F.col("amount"), "category"))["category"].alias("top_category"),
-            F.sort_array(F.collect_list(F.struct("category", "amount"))).alias("profile"),
-        )
     )
-    spent = F.col("spent").cast("double")
-    shares = F.transform(
-        "profile", lambda each: F.struct(each["category"].alias("category"), (each["amount"].cast("double") / spent).alias("share"))
+    books = categories.groupBy("book_id").agg(
+        total().alias("spent"), F.min(F.struct(-F.col("amount"), "category"))["category"].alias("top_category")
     )
-    return books.withColumn("profile", shares)
+    share = F.col("amount").cast("double") / F.col("spent").cast("double")
+    return join_on(categories, books, ["book_id"]).withColumn("share", share).drop("amount")
 
 
-def _founding_books(books: DataFrame, segments: int, seed: int) -> list[int]:
+def _founding_books(shares: DataFrame, segments: int, seed: int) -> list[int]:
     """One book to start each segment: the best of several k-means++ draws from a sample of distinct profiles."""
-    distinct = books.groupBy("profile").agg(F.min("book_id").alias("book_id"))
-    sample = distinct.orderBy(uniform(seed, "segments", "book_id"), "book_id").take(_SAMPLE_SIZE)
+    main_shares = F.collect_list(F.when(F.col("share") >= _SAMPLE_SHARE, F.struct("category", "share")))
+    sample = (
+        shares.groupBy("book_id")
+        .agg(F.bit_xor(F.xxhash64("category", "share")).alias("profile"), F.sort_array(main_shares).alias("shares"))
+        .groupBy("profile")
+        .agg(F.min("book_id").alias("book_id"), F.first("shares").alias("shares"))
+        .orderBy(uniform(seed, "segments", "book_id"), "book_id")
+        .take(_SAMPLE_BOOKS)
+    )
     if len(sample) <= segments:
         return [row.book_id for row in sample]
-    points = pd.DataFrame([dict(row.profile) for row in sample]).fillna(0.0).to_numpy()
-    gaps = np.array([((points - point) ** 2).sum(axis=1) for point in points])
+    points = pd.DataFrame([dict(row.shares) for row in sample]).fillna(0.0).to_numpy(float)
+    # Profiles that differ only in minor categories still count as slightly apart.
+    gaps = np.array([((points - point) ** 2).sum(axis=1) for point in points]) + 1e-12 * (1 - np.eye(len(points)))
     random = np.random.default_rng(seed)
 
     def draw() -> list[int]:
@@ -85,28 +91,29 @@ def _founding_books(books: DataFrame, segments: int, seed: int) -> list[int]:
     return [sample[index].book_id for index in best]
 
 
-def _with_distances(members: DataFrame, sizes: list[int]) -> DataFrame:
-    """Adds each book's squared `distances` from the means of the segments, and the `nearest` of them."""
-    numbers, share = range(len(sizes)), F.col("share")
-    shares = members.select("book_id", "segment", F.inline("profile"))
-    mean_shares = (F.sum(F.when(F.col("segment") == number, share).otherwise(0.0)) / sizes[number] for number in numbers)
-    means = checkpoint(shares.groupBy("category").agg(F.array(*mean_shares).alias("means")))
-    norms = means.agg(*(F.zeroifnull(F.sum(F.col("means")[number] ** 2)) for number in numbers)).first()
-    distances = (norms[number] + F.sum(share * (share - 2 * F.col("means")[number])) for number in numbers)
-    scores = join_on(shares, means, ["category"]).groupBy("book_id").agg(F.array(*distances).alias("distances"))
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return members.join(scores, "book_id").withColumn("nearest", nearest.cast("int"))
+def _distances(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row per book, with its squared `distances` from the means of the segments and the `nearest` of them."""
+    share = F.col("share")
+    sums = (F.sum(F.when(F.col("segment") == number, share / size).otherwise(0.0)) for number, size in enumerate(sizes))
+    categories = checkpoint(members.groupBy("category").agg(F.array(*sums).alias("means")))
+    means = [F.col("means")[number] for number in range(len(sizes))]
+    norms = categories.agg(*(F.zeroifnull(F.sum(mean * mean)) for mean in means)).first()
+    distances = (norm + F.sum(share * (share - 2 * mean)) for mean, norm in zip(means, norms))
+    return (
+        join_on(members, categories, ["category"])
+        .groupBy("book_id", "spent", "top_category", "segment")
+        .agg(F.array(*distances).alias("distances"))
+        .withColumn("nearest", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
+    )
 
 
-def _after_moves(scored: DataFrame, moves: list, segments: int) -> tuple[DataFrame, list[int]]:
-    """Moves every book to its nearest segment, except that a segment about to be emptied keeps its books."""
+def _after_moves(moves: Sequence[Row], segments: int) -> tuple[Column, list[int]]:
+    """Each book's next segment, and the segments' next sizes. One that would be emptied keeps its books."""
     kept: list[int] = []
     while True:
         sizes = [0] * segments
         for segment, nearest, count in moves:
             sizes[segment if segment in kept else nearest] += count
         if all(sizes):
-            break
+            return F.when(F.col("segment").isin(kept), F.col("segment")).otherwise(F.col("nearest")), sizes
         kept.append(sizes.index(0))
-    segment = F.when(F.col("segment").isin(kept), F.col("segment")).otherwise(F.col("nearest"))
-    return scored.withColumn("segment", segment).drop("distances", "nearest"), sizes

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BALANCE_SHEET, CLEARED, EXPENSES, INCOME_STATEMENT, Selection
 from tallyhouse.functions.accounts import account_in
+from tallyhouse.functions.columns import ColumnOrName, evaluated_once
 from tallyhouse.functions.dates import Month, last_day, shift_months
 from tallyhouse.functions.money import total, total_or_zero
 from tallyhouse.operators.derived import enrich_postings
 from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, match_accounts, select_accounts, with_values
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordered import previous_key, running_sum
+from tallyhouse.operators.ordered import previous_key, split_hot_groups
+from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.schemas import MONEY
 from tallyhouse.sources.folders import checkpoint
 
@@ -65,7 +67,7 @@ def check_number_gaps(postings: DataFrame) -> DataFrame:
     )
     number, before = F.col("number"), F.col("before.number")
 
-    def finding(name, first, last, uses):
+    def finding(name: str, first: Column, last: Column, uses: Column) -> Column:
         return F.struct(
             first.alias("first_number"), last.alias("last_number"), F.lit(name).alias("finding"), uses.alias("uses")
         )
@@ -74,7 +76,8 @@ def check_number_gaps(postings: DataFrame) -> DataFrame:
         F.when(number - before > 1, finding("gap", before + 1, number - 1, F.lit(0))),
         F.when(F.col("uses") > 1, finding("reused", number, number, F.col("uses"))),
     )
-    return with_values(previous_key(numbers, account, ["number"], "before").select(*account, F.inline(findings)), "finding")
+    neighbours = previous_key(numbers, account, ["number"], "before")
+    return with_values(neighbours.select(*account, F.inline(findings)), "finding")
 
 
 def restated_months(postings: DataFrame) -> DataFrame:
@@ -105,22 +108,40 @@ def flag_unusual_amounts(
     """
     account = ["book_id", "account", "commodity"]
     spent = postings.where((F.col("amount") > 0) & account_in("account", EXPENSES))
-    amounts = checkpoint(spent.groupBy(*account, "amount").agg(F.count("*").alias("copies")))
-    sizes = amounts.groupBy(*account).agg(F.sum("copies").alias("size")).where(F.col("size") >= min_postings)
-    medians = checkpoint(_middle_rows(join_on(amounts, sizes, account), account, ["amount"]))
-    typical = medians.select(*account, "size", F.col("amount").alias("typical"))
-    distance = F.abs(F.col("amount") - F.col("typical")).cast(MONEY)
-    distances = join_on(amounts, typical, account).withColumn("spread", distance)
-    usual = _middle_rows(distances, account, ["spread", "amount"]).select(*account, "typical", "spread")
+    ordinary, hot = split_hot_groups(spent.select(*account, "amount"), account)
+    usual = _medians_by_sorting(ordinary, account, min_postings)
+    if hot is not None:
+        usual = usual.unionByName(_medians_by_counting(hot, account, min_postings))
     return (
         join_on(spent, usual, account)
-        .where(distance > spreads * F.greatest("spread", F.lit(min_spread)))
+        .where(_distance(F.col("amount")) > spreads * F.greatest("spread", F.lit(min_spread)))
         .select(*account, "xtn_date", "note", "amount", "typical", "spread")
     )
 
 
-def _middle_rows(histogram: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row holding each group's lower median, where a row stands for `copies` of the `size` values."""
-    middle = (F.col("size") + 1) / 2
-    counted = running_sum(histogram, group, order, "copies", "through")
-    return counted.where(F.floor(middle).between(F.col("through") - F.col("copies") + 1, F.col("through")))
+def _distance(amount: Column) -> Column:
+    return F.abs(amount - F.col("typical")).cast(MONEY)
+
+
+def _medians_by_sorting(amounts: DataFrame, group: Sequence[str], min_size: int) -> DataFrame:
+    """`typical` and `spread` from a single shuffle, for groups that are known to fit in a task."""
+
+    def median(values: ColumnOrName) -> Column:
+        return F.get(F.sort_array(values), F.shiftright(F.size("amounts") - 1, 1))
+
+    return (
+        amounts.groupBy(*group)
+        .agg(F.collect_list("amount").alias("amounts"))
+        .where(F.size("amounts") >= min_size)
+        .withColumn("typical", evaluated_once(median("amounts")))
+        .select(*group, "typical", median(F.transform("amounts", _distance)).alias("spread"))
+    )
+
+
+def _medians_by_counting(amounts: DataFrame, group: Sequence[str], min_size: int) -> DataFrame:
+    """`typical` and `spread` for groups of any size."""
+    counts = checkpoint(amounts.groupBy(*group, "amount").count())
+    large_enough = counts.groupBy(*group).agg(F.sum("count").alias("size")).where(F.col("size") >= min_size)
+    typical = join_on(exact_quantiles(counts, group, "amount", {"typical": 0.5}, "count"), large_enough, group)
+    distances = join_on(counts, typical, group).withColumn("distance", _distance(F.col("amount")))
+    return exact_quantiles(distances, [*group, "typical"], "distance", {"spread": 0.5}, "count")

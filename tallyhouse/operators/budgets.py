@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import evaluated_once, first_label, is_true
 from tallyhouse.functions.dates import Month, first_day, last_day, month_start
 from tallyhouse.functions.draws import triangular_mean
 from tallyhouse.functions.money import array_total, total, total_or_zero
-from tallyhouse.operators.filters import filter_commodity, in_months, select_accounts, with_values
+from tallyhouse.operators.filters import filter_commodity, filter_months, select_accounts, with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.net_worth import closing_net_worth
 from tallyhouse.operators.schedules import chance, due_dates, is_ranged, usable_rules
@@ -38,7 +38,7 @@ def schedule_variance(rules: DataFrame, postings: DataFrame, first: Month, last:
     plan = _due_legs(planned_legs, Horizon(first_day(first), last_day(last))).select(
         "book_id", "xtn_month", "account", (F.col("debit") + F.col("credit")).alias("planned")
     )
-    posted = filter_commodity(with_values(postings, "amount").where(in_months(postings, first, last)))
+    posted = filter_commodity(filter_months(with_values(postings, "amount"), (first, last)))
     actuals = select_accounts(posted, EXPENSES).select(
         "book_id", month_start("xtn_date").alias("xtn_month"), "account", "amount"
     )
@@ -63,20 +63,19 @@ def missed_payments(
     certain = usable_rules(rules).where(chance() >= 1).withColumn("account", F.get("legs", 0)["account"])
     rule = ["rule_id", "book_id", "account"]
     match = ["book_id", "account", "note"]
-    posting_days = with_values(postings, "xtn_date", *match).select(*match, "xtn_date").distinct()
     payees = certain.select(*rule, F.explode(F.array_distinct("payees")).alias("note"))
-    seen = join_on(payees, posting_days, match).select(*rule, "xtn_date", F.col("xtn_date").alias("seen_on"))
-    due = due_dates(certain, horizon).select(*rule, "xtn_date")
+    scheduled = join_on(with_values(postings, "xtn_date", *match), payees, match, "semi")
+    posting_days = scheduled.select(*match, F.col("xtn_date").alias("seen_on")).distinct()
+    seen = join_on(payees, posting_days, match).select("rule_id", "seen_on")
+    due = due_dates(certain, horizon).select(*rule, F.col("xtn_date").alias("due_date"))
 
-    # A due day has no `seen_on`, and so sorts just before the postings of the same day.
-    forwards = Window.partitionBy("rule_id").orderBy("xtn_date", "seen_on")
-    backwards = Window.partitionBy("rule_id").orderBy(F.desc("xtn_date"))
-    is_met = is_true(F.datediff("next_seen", "xtn_date") <= grace_days)
+    # A due day is judged when its grace ends. If the latest posting by then is older, none has met it.
+    timeline = Window.partitionBy("rule_id").orderBy(F.coalesce("seen_on", F.date_add("due_date", grace_days)))
     return (
         due.unionByName(seen, allowMissingColumns=True)
-        .withColumns({"last_seen": F.max("seen_on").over(forwards), "next_seen": F.min("seen_on").over(backwards)})
-        .where(F.col("seen_on").isNull() & ~is_met)
-        .select("rule_id", F.col("xtn_date").alias("due_date"), "book_id", "account", "last_seen")
+        .withColumn("last_seen", F.max("seen_on").over(timeline))
+        .where(F.col("due_date").isNotNull() & ~is_true(F.col("last_seen") >= F.col("due_date")))
+        .select("rule_id", "due_date", "book_id", "account", "last_seen")
     )
 
 

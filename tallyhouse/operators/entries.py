@@ -71,7 +71,8 @@ def explode_postings(entries: DataFrame) -> DataFrame:
     """One cleared posting per leg of entries in the home commodity. A blank leg is `inferred`."""
     return (
         entries.withColumn("_missing", -array_total("legs.amount"))
-        .select("*", F.posexplode("legs").alias("posting_idx", "_leg"))
+        # Every entry has legs. The inner form would make Catalyst compute them once more to check that.
+        .select("*", F.posexplode_outer("legs").alias("posting_idx", "_leg"))
         .withColumnRenamed("payee", "note")
         .withColumns(
             {

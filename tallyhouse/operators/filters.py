@@ -49,9 +49,10 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.col(name).isNotNull() for name in columns))
 
 
-def in_months(rows: DataFrame, first: Month, last: Month) -> Column:
-    """Whether a row is dated in the months from `first` to `last`."""
-    return all_of(day.between(first_day(first), last_day(last)) for day in _dates(rows))
+def filter_months(rows: DataFrame, *spans: tuple[Month, Month]) -> DataFrame:
+    """Keeps the rows dated within one of the spans, each given by its first and last month."""
+    days = [(first_day(first), last_day(last)) for first, last in spans]
+    return rows.where(all_of(any_of(day.between(*span) for span in days) for day in _dates(rows)))
 
 
 def filter_as_of(rows: DataFrame, month: Month) -> DataFrame:

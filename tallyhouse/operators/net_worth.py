@@ -23,11 +23,12 @@ from tallyhouse.operators.series import monthly_totals, order_by_month, running_
 
 
 def net_worth(
-    rows: DataFrame, month: Month, by: Sequence[str] = BOOK, selection: Selection = NET_WORTH
+    rows: DataFrame, month: Month, by: Sequence[str] = BOOK, selection: Selection = NET_WORTH, ordered: bool = True
 ) -> DataFrame:
     """The running total of assets and liabilities up to the report month. Quiet months have no row."""
     changes = monthly_totals(select_accounts(filter_as_of(rows, month), selection), by)
-    return order_by_month(running_total(changes, by).select(*by, "xtn_month", "total"), by)
+    series = running_total(changes, by).select(*by, "xtn_month", "total")
+    return order_by_month(series, by) if ordered else series
 
 
 def closing_net_worth(rows: DataFrame, month: Month) -> DataFrame:

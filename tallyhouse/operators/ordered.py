@@ -54,6 +54,20 @@ def previous_key(rows: DataFrame, group: Sequence[str], order: Sequence[str], na
     return _accumulate(rows, group, order, name, F.lag(key), F.max, key, inclusive=False)
 
 
+def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can hold, and those of the hot groups or None.
+
+    There is at most one hot group per shuffle partition, which makes their keys safe to broadcast. A
+    group that misses this list is no larger than an average partition.
+    """
+    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > threshold)
+    keys = checkpoint(sizes.orderBy(F.desc("_rows")).limit(shuffle_partitions(rows.sparkSession)).select(*group))
+    if keys.isEmpty():
+        return rows, None
+    return join_on(rows, F.broadcast(keys), group, "anti"), join_on(rows, F.broadcast(keys), group, "semi")
+
+
 def _accumulate(
     rows: DataFrame,
     group: Sequence[str],
@@ -67,28 +81,16 @@ def _accumulate(
 ) -> DataFrame:
     """Applies `window_function` to ordinary groups, and the equivalent fold of `value` to hot ones."""
     in_one_task = window_function.over(Window.partitionBy(*group).orderBy(*order))
-    hot_groups = _hot_groups(rows, group)
-    if hot_groups.isEmpty():
-        return rows.withColumn(name, in_one_task)
-    ordinary = join_on(rows, F.broadcast(hot_groups), group, "anti")
-    hot = join_on(rows, F.broadcast(hot_groups), group, "semi")
+    ordinary, hot = split_hot_groups(rows, group)
+    if hot is None:
+        return ordinary.withColumn(name, in_one_task)
     # Tied rows become one step first, so that even a mass of identical rows is spread out.
     steps = hot.groupBy(*group, *order).agg(fold(value).alias(name))
     folded = _fold_in_ranges(steps, group, order, name, fold, inclusive)
     if start is not None:
         folded = folded.withColumn(name, F.coalesce(F.col(name) + start, start))
-    return ordinary.withColumn(name, in_one_task).unionByName(join_on(hot, folded, [*group, *order]))
-
-
-def _hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The keys of the hot groups: at most one per shuffle partition, which makes them safe to broadcast.
-
-    A group that misses this list is no larger than an average partition, so one task can hold it.
-    """
-    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > threshold)
-    largest = sizes.orderBy(F.desc("_rows")).limit(shuffle_partitions(rows.sparkSession))
-    return checkpoint(largest.select(*group))
+    # Both sides are large, whatever their estimated size.
+    return ordinary.withColumn(name, in_one_task).unionByName(join_on(hot, folded.hint("merge"), [*group, *order]))
 
 
 def _fold_in_ranges(

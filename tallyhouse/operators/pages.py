@@ -29,7 +29,11 @@ _STYLE = (
 
 
 def render_pages(
-    balance_sheet: DataFrame, net_worth: DataFrame, income_statement: DataFrame, burn: DataFrame, month: Month
+    balance_sheet: DataFrame,
+    net_worth_by_month: DataFrame,
+    income_statement: DataFrame,
+    burn_report: DataFrame,
+    month: Month,
 ) -> DataFrame:
     """One page per book from its four reports, with the number of rows in the first three sections.
 
@@ -37,11 +41,12 @@ def render_pages(
     """
     statement = ["account", *PERIODS]
     point = F.struct(F.unix_date("xtn_month").alias("day"), F.col("total").cast("double").alias("total"))
+    charted = F.when(F.col("total").isNotNull(), point).alias("point")
     lines = [
         _lines(balance_sheet, "balance", statement),
-        _lines(net_worth, "series", ["xtn_month", "total"], F.when(F.col("total").isNotNull(), point).alias("point")),
+        _lines(net_worth_by_month, "series", ["xtn_month", "total"], charted),
         _lines(income_statement, "income", statement),
-        _lines(burn, "burn", ["burn", "months", "drop_dead"]),
+        _lines(burn_report, "burn", ["burn", "months", "drop_dead"]),
     ]
     sections = (
         reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), lines)

@@ -23,12 +23,14 @@ _ACCURACY = 10_000
 _LARGEST_SKETCHED = 10**13
 
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, shares: Shares) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, shares: Shares, copies: str | None = None
+) -> DataFrame:
     """The smallest value of each group with a given share of the group at or below it.
 
-    The values are counted, not gathered, so a group may be of any size.
+    The values are counted, not gathered, so a group may be of any size. A row counts `copies` times.
     """
-    counts = checkpoint(with_values(rows, value).groupBy(*group, value).agg(F.count("*").alias("_copies")))
+    counts = checkpoint(with_values(rows, value).groupBy(*group, value).agg(F.sum(copies or F.lit(1)).alias("_copies")))
     sizes = counts.groupBy(*group).agg(F.sum("_copies").alias("_size"))
     ranked = join_on(running_sum(counts, group, [value], "_copies", "_through"), sizes, group)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import HORIZON, SEED, Horizon
 from tallyhouse.functions.columns import ColumnOrName, evaluated_once, first_label, is_true
 from tallyhouse.functions.dates import date_parts
-from tallyhouse.functions.draws import pick, triangular, uniform
+from tallyhouse.functions.draws import pick, triangle, triangular, uniform
 from tallyhouse.functions.money import array_total
 from tallyhouse.operators.entries import explode_postings
 from tallyhouse.operators.filters import with_values
@@ -126,22 +126,28 @@ def sample_occurrences(
     return due_dates(started, horizon).where(passes).withColumn("payee", payee)
 
 
-def resolve_amounts(occurrences: DataFrame, seed: int = SEED, keys: Sequence[str] = RULE_ID) -> DataFrame:
-    """Turns each firing's leg templates into legs, drawing the ranged amounts. A blank leg stays blank."""
-
-    def resolve(leg: Column, position: Column) -> Column:
-        draw = uniform(seed, "amount", *keys, "xtn_date", position)
-        drawn = F.when(is_ranged(leg), triangular(leg["low"], leg["high"], leg["peak"], draw).cast(MONEY))
-        return F.struct(leg["account"].alias("account"), F.coalesce(leg["amount"], drawn).alias("amount"))
-
-    return occurrences.select(*keys, "book_id", "xtn_date", "payee", F.transform("legs", resolve).alias("legs"))
-
-
 def project_entries(
     rules: DataFrame, horizon: Horizon = HORIZON, seed: int = SEED, keys: Sequence[str] = RULE_ID
 ) -> DataFrame:
-    """One entry for every firing of every usable rule. The same seed always gives the same entries."""
-    return resolve_amounts(sample_occurrences(rules, horizon, seed, keys), seed, keys)
+    """One entry for every firing of every usable rule, with its ranged amounts drawn. A blank leg stays blank.
+
+    The same seed always gives the same entries.
+    """
+    shapes = F.transform("legs", lambda leg: F.when(is_ranged(leg), triangle(leg["low"], leg["high"], leg["peak"])))
+    prepared = rules.withColumn("shapes", evaluated_once(F.when(F.exists("legs", is_ranged), shapes)))
+
+    def resolve_amount(fixed: Column, position: Column) -> Column:
+        shape = F.get("shapes", position)
+        draws = (uniform(seed, purpose, "firing", position) for purpose in ("amount", "amount again"))
+        return F.coalesce(fixed, triangular(shape, *draws).cast(MONEY))
+
+    amounts = F.when(F.col("shapes").isNull(), F.col("legs.amount")).otherwise(F.transform("legs.amount", resolve_amount))
+    legs = F.arrays_zip(F.col("legs.account").alias("account"), amounts.alias("amount"))
+    return (
+        sample_occurrences(prepared, horizon, seed, keys)
+        .withColumn("firing", F.xxhash64(*keys, "xtn_date"))
+        .select(*keys, "book_id", "xtn_date", "payee", legs.alias("legs"))
+    )
 
 
 def project_postings(

@@ -14,7 +14,7 @@ from tallyhouse.functions.accounts import account_in, is_selected
 from tallyhouse.functions.dates import Month, first_day, month_start, pay_period
 from tallyhouse.functions.money import rounded_ratio, total, total_or_zero
 from tallyhouse.functions.text import ascii_lower, fold_spelling
-from tallyhouse.operators.filters import in_months, select_accounts, with_values
+from tallyhouse.operators.filters import filter_months, select_accounts, with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import rank_rows
 from tallyhouse.operators.series import running_total
@@ -43,7 +43,7 @@ def pay_period_spending(enriched: DataFrame, books: DataFrame) -> DataFrame:
 
 def top_payees(postings: DataFrame, month: Month, places: int = 5) -> DataFrame:
     """The payees that took most of each book's spending in the twelve months ending with `month`."""
-    year = with_values(postings, "amount", "note").where(in_months(postings, first_day(month, -11), month))
+    year = filter_months(with_values(postings, "amount", "note"), (first_day(month, -11), month))
     payees = checkpoint(
         select_accounts(year, EXPENSES.real_money())
         .groupBy("book_id", fold_spelling("note").alias("payee"))

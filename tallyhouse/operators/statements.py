@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BALANCE_SHEET, BOOK, INCOME_STATEMENT, PERIODS, TOTAL_LABEL, Selection
-from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import Month, first_day, shift_months
 from tallyhouse.functions.money import total_or_zero
-from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, in_months, select_accounts, with_values
+from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, filter_months, select_accounts, with_values
 from tallyhouse.operators.series import monthly_totals
 
 # Column names, each with its distance in months before the report month.
@@ -28,10 +27,12 @@ def income_statement(
     by: Sequence[str] = BOOK,
     selection: Selection = INCOME_STATEMENT,
     periods: Periods = PERIODS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Each account's activity in the comparison months, with a total. All-zero rows are left out."""
     detail = period_activity(select_accounts(rows, selection), month, by, periods)
-    return order_by_account(drop_zero_rows(append_total(detail, by, periods), periods), by)
+    statement = drop_zero_rows(append_total(detail, by, periods), periods)
+    return order_by_account(statement, by) if ordered else statement
 
 
 def balance_sheet(
@@ -40,16 +41,18 @@ def balance_sheet(
     by: Sequence[str] = BOOK,
     selection: Selection = BALANCE_SHEET,
     periods: Periods = PERIODS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Each account's balance at the end of the comparison months, with a total. All-zero rows are left out."""
     detail = period_balances(select_accounts(rows, selection), month, by, periods)
-    return order_by_account(drop_zero_rows(append_total(detail, by, periods), periods), by)
+    statement = drop_zero_rows(append_total(detail, by, periods), periods)
+    return order_by_account(statement, by) if ordered else statement
 
 
 def period_activity(rows: DataFrame, month: Month, by: Sequence[str] = BOOK, periods: Periods = PERIODS) -> DataFrame:
     """Per account, the amount dated within each comparison month. Only those months are read."""
     months = {name: first_day(month, -back) for name, back in periods.items()}
-    compared = with_values(rows, "amount").where(any_of(in_months(rows, each, each) for each in months.values()))
+    compared = filter_months(with_values(rows, "amount"), *((each, each) for each in months.values()))
     return compared.groupBy(*by, "account").agg(
         *(total_or_zero(where=F.col("xtn_month") == each).alias(name) for name, each in months.items())
     )
@@ -104,8 +107,8 @@ def income_statement_history(rows: DataFrame, first: Month, last: Month) -> Data
     Each monthly sum is sent to the five statements that show it, so the work does not grow with the
     number of report months.
     """
-    needed = in_months(rows, first_day(first, -max(PERIODS.values())), last)
-    selected = select_accounts(with_values(rows, "amount").where(needed), INCOME_STATEMENT)
+    needed = filter_months(rows, (first_day(first, -max(PERIODS.values())), last))
+    selected = select_accounts(with_values(needed, "amount"), INCOME_STATEMENT)
     shown = (
         monthly_totals(selected, by=("book_id", "account"))
         .withColumn("back", F.explode(F.lit(list(PERIODS.values()))))

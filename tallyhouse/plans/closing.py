@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.config import TOTAL_LABEL
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.functions.money import total_or_zero
+from tallyhouse.plans.derived_tables import MONTHLY
 from tallyhouse.plans.journal_loads import journal_status, replace_journals
-from tallyhouse.plans.publishing import publish_reports, read_report
+from tallyhouse.plans.publishing import read_report, write_reports
 from tallyhouse.plans.steps import require
 from tallyhouse.sources.files import JOURNALS, read_files
 from tallyhouse.sources.warehouse import Warehouse
@@ -19,11 +20,6 @@ from tallyhouse.sources.warehouse import Warehouse
 _OPEN_CLOSE = "loaded_but_unpublished"
 
 
-def reports_folder(target: str) -> str:
-    """Where a close publishes its reports."""
-    return f"{target}/reports"
-
-
 def close_month(spark: SparkSession, source: str, target: str, month: Month = None, resume: bool = True) -> DataFrame:
     """Loads the journals at `source`, publishes the month's reports, and returns one summary row per book.
 
@@ -37,7 +33,7 @@ def close_month(spark: SparkSession, source: str, target: str, month: Month = No
     if not resume or warehouse.mark(_OPEN_CLOSE) != this_close:
         replace_journals(warehouse, read_files(spark, source, JOURNALS))
         warehouse.commit({_OPEN_CLOSE: this_close})
-    publish_reports(spark, target, reports_folder(target), month)
+    write_reports(warehouse, warehouse.read(MONTHLY.name), month)
     warehouse.commit({_OPEN_CLOSE: None})
     return close_summary(warehouse, month)
 
@@ -46,7 +42,7 @@ def close_summary(warehouse: Warehouse, month: Month) -> DataFrame:
     """What was loaded for each book and the headline figures of its published reports."""
 
     def report(name: str) -> DataFrame:
-        return read_report(warehouse.spark, reports_folder(warehouse.root), name, first_day(month))
+        return read_report(warehouse, name, month)
 
     def total_row(name: str) -> DataFrame:
         return report(name).where(F.col("account") == TOTAL_LABEL).select("book_id", F.col("this_month").alias(name))

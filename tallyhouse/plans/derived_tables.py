@@ -1,7 +1,12 @@
-"""Keeps the stored postings, enriched postings and monthly totals: in full, or batch by batch."""
+"""Keeps the stored postings, enriched postings and monthly totals: in full, or batch by batch.
+
+`source` is a warehouse or a Parquet table of postings.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +14,8 @@ from tallyhouse.config import BOOK
 from tallyhouse.functions.money import total
 from tallyhouse.operators.derived import enrich_postings, monthly_account_totals
 from tallyhouse.plans.steps import add_to_table, require, together
-from tallyhouse.sources.folders import checkpoint
+from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.postings_csv import write_postings_csv
 from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -24,18 +30,20 @@ MONTHLY = Table("monthly", keys=BOOK, partition_by=_BY_MONTH)
 ENRICHED_LOG = Table("enriched", partition_by=_BY_MONTH)
 RUNNING_MONTHLY = Table("monthly", keys=("book_id", "xtn_month", "account", "commodity"), partition_by=_BY_MONTH)
 
+CSV_FILES = "postings_csv"
+
 
 def replace_postings(postings: DataFrame, target: str) -> DataFrame:
     """Makes `postings` the only postings at `target` and rebuilds the derived tables; returns them as stored."""
     require(target=target)
     warehouse = Warehouse(postings.sparkSession, target)
-    materialize_derived(warehouse, warehouse.replace(POSTINGS, postings))
+    store_postings(warehouse, POSTINGS, postings)
     warehouse.commit()
     return warehouse.read(POSTINGS.name)
 
 
 def rebuild_derived_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replaces both derived tables at `target` from the postings at `source`; returns `monthly`."""
+    """Replaces both derived tables at `target` from the postings at `source`; returns the monthly totals."""
     require(source=source, target=target)
     warehouse = Warehouse(spark, target)
     materialize_derived(warehouse, read_postings(spark, source))
@@ -43,18 +51,20 @@ def rebuild_derived_tables(spark: SparkSession, source: str, target: str) -> Dat
     return warehouse.read(MONTHLY.name)
 
 
-def materialize_derived(warehouse: Warehouse, postings: DataFrame, keep_other_books: bool = False) -> None:
-    """Writes the derived tables of `postings`, uncommitted, in place of the stored ones."""
-    write = warehouse.upsert if keep_other_books else warehouse.replace
-    enriched = enrich_postings(postings)
-    together(warehouse.spark, lambda: write(ENRICHED, enriched), lambda: write(MONTHLY, monthly_account_totals(enriched)))
+def export_postings(spark: SparkSession, source: str, target: str) -> str:
+    """Exports the postings at `source` as CSV files in place of an earlier export; returns their folder."""
+    require(source=source, target=target)
+    warehouse = Warehouse(spark, target)
+    warehouse.replace_files(CSV_FILES, partial(write_postings_csv, read_postings(spark, source)))
+    warehouse.commit()
+    return warehouse.folders(CSV_FILES)[0]
 
 
-def merge_postings_batch(postings: DataFrame, batch: int, target: str) -> DataFrame:
+def merge_postings_batch(postings: DataFrame, batch: int, target: str) -> None:
     """Adds a numbered batch of postings, however old their dates, to the stored monthly totals.
 
     The batch number is committed together with the totals, so a batch that is delivered again, or
-    rerun after a stop, counts exactly once. Returns the stored totals.
+    rerun after a stop, counts exactly once. `last_batch` tells which batch last touched a total.
     """
     require(target=target)
     warehouse = Warehouse(postings.sparkSession, target)
@@ -63,7 +73,20 @@ def merge_postings_batch(postings: DataFrame, batch: int, target: str) -> DataFr
         changes = monthly_account_totals(enrich_postings(postings)).withColumn("last_batch", F.lit(batch))
         add_to_monthly(warehouse, changes, last_batch=F.max("last_batch"))
         warehouse.commit({"merged_batches": [*merged, batch]})
-    return warehouse.read(RUNNING_MONTHLY.name)
+
+
+def store_postings(warehouse: Warehouse, table: Table, postings: DataFrame, keep_other_books: bool = False) -> None:
+    """Writes the postings and then their derived tables, uncommitted, in place of the stored ones."""
+    (warehouse.upsert if keep_other_books else warehouse.replace)(table, postings)
+    materialize_derived(warehouse, warehouse.last_written(table.name), keep_other_books)
+
+
+def materialize_derived(warehouse: Warehouse, postings: DataFrame, keep_other_books: bool = False) -> None:
+    """Writes the derived tables of the postings, uncommitted, in place of the stored ones."""
+    write = warehouse.upsert if keep_other_books else warehouse.replace
+    enriched = enrich_postings(postings)
+    monthly = monthly_account_totals(enriched)
+    together(warehouse.spark, partial(write, ENRICHED, enriched), partial(write, MONTHLY, monthly))
 
 
 def add_to_monthly(warehouse: Warehouse, changes: DataFrame, **combine: Column) -> None:
@@ -72,18 +95,18 @@ def add_to_monthly(warehouse: Warehouse, changes: DataFrame, **combine: Column)
 
 
 def read_postings(spark: SparkSession, source: str) -> DataFrame:
-    """The postings that a warehouse holds, or the Parquet postings at `source`."""
+    """The postings at `source`."""
     warehouse = Warehouse(spark, source)
     return warehouse.read(POSTINGS.name) if warehouse.exists() else read_parquet(spark, source, "postings")
 
 
-def read_monthly(spark: SparkSession, source: str, reused: bool = True) -> DataFrame:
-    """The monthly totals that a warehouse holds, or those of the Parquet postings at `source`.
-
-    Totals that will be `reused` are computed at once, so that the postings are scanned only once.
-    """
+def read_derived(spark: SparkSession, source: str) -> DataFrame:
+    """The cheapest input for one report: the stored monthly totals, or else the enriched postings."""
     warehouse = Warehouse(spark, source)
-    if warehouse.has(MONTHLY.name):
-        return warehouse.read(MONTHLY.name)
-    monthly = monthly_account_totals(enrich_postings(read_postings(spark, source)))
-    return checkpoint(monthly) if reused else monthly
+    return warehouse.read(MONTHLY.name) if warehouse.has(MONTHLY.name) else enrich_postings(read_postings(spark, source))
+
+
+def read_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """The input for several reports: the stored monthly totals, or else those totals computed once."""
+    rows = read_derived(spark, source)
+    return rows if "posting_count" in rows.columns else materialize(monthly_account_totals(rows))

@@ -61,9 +61,9 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
         .join(stored.select("txn_id", F.struct("*").alias("before")), "txn_id", "left")
         .where(F.col("before.edit_id").isNull() | (age > stored_age))
     )
-    after = warehouse.upsert(ENTRIES, changed.select(*stored.columns))
+    warehouse.upsert(ENTRIES, changed.select(*stored.columns))
     if warehouse.has(BALANCES.name):
-        changes = _balance_changes(added=_surviving(after), withdrawn=_surviving(changed.select("before.*")))
+        changes = _balance_changes(added=_surviving(changed), withdrawn=_surviving(changed.select("before.*")))
         add_to_table(warehouse, BALANCES, changes, balance=total("balance"), leg_count=F.sum("leg_count"))
 
 

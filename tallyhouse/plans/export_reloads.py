@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import BOOK
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import latest
-from tallyhouse.plans.derived_tables import MONTHLY, POSTINGS, materialize_derived
+from tallyhouse.plans.derived_tables import MONTHLY, POSTINGS, store_postings
 from tallyhouse.plans.steps import require, together
 from tallyhouse.schemas import POSTING_FIELDS
 from tallyhouse.sources.csv_exports import check_exports, read_records
@@ -39,14 +39,15 @@ def apply_exports(warehouse: Warehouse, files: TextFiles) -> None:
     records = checkpoint(read_records(files))
     exports = checkpoint(files.catalog.join(check_exports(records), ["export_id", "book_id"]))
     valid = exports.where("valid").select(*_EXPORT)
-    current = warehouse.read(IN_FORCE.name).join(valid, "book_id", "semi") if warehouse.has(IN_FORCE.name) else valid.limit(0)
-    newer = latest(valid.unionByName(current), BOOK, _EXPORT).join(current, "export_id", "anti")
-    chosen = join_on(records, warehouse.upsert(IN_FORCE, newer), ["export_id"], "semi")
+    current = warehouse.read(IN_FORCE.name) if warehouse.has(IN_FORCE.name) else valid.limit(0)
+    rivals = valid.unionByName(current.join(valid, "book_id", "semi"))
+    warehouse.upsert(IN_FORCE, latest(rivals, BOOK, _EXPORT).join(current, "export_id", "anti"))
+    chosen = join_on(records, warehouse.last_written(IN_FORCE.name), ["export_id"], "semi")
     postings = chosen.select("book_id", "export_id", *POSTING_FIELDS)
     together(
         warehouse.spark,
         lambda: warehouse.upsert(REJECTED, exports.where(~F.col("valid")).select(*_EXPORT, "fault")),
-        lambda: materialize_derived(warehouse, warehouse.upsert(POSTINGS, postings), keep_other_books=True),
+        lambda: store_postings(warehouse, POSTINGS, postings, keep_other_books=True),
     )
 
 

@@ -1,11 +1,13 @@
 """Jobs that write journals and postings from typed entries and from recurring rules.
 
-Journals go to `<target>/journals/book_id=N/`, where `load_journals` can read them. Whatever cannot
-be used is set aside with its reason in a table of the warehouse at `target`.
+Journals become the files `journal_files` of the warehouse at `target`, from where `load_journals` can
+read them. Whatever cannot be used is set aside with its reason in a table beside them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.schedules import check_rules, project_entries, project_postings
 from tallyhouse.plans.closing import close_month
 from tallyhouse.plans.steps import require, together
-from tallyhouse.sources.files import RULE_FILES, read_files
+from tallyhouse.sources.files import JOURNALS, RULE_FILES, read_files
 from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.journals import (
     check_writable,
@@ -36,25 +38,19 @@ UNUSABLE = Table("unusable_rules")
 REJECTED = Table("rejected_rule_files")
 
 
-def journals_folder(target: str) -> str:
-    """Where the jobs here write journal files."""
-    return f"{target}/journals"
-
-
 def write_journals(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Writes the Parquet entries at `source` as one journal per book; returns each entry's number and text."""
     require(source=source, target=target)
     warehouse = Warehouse(spark, target)
     entries = check_writable(read_parquet(spark, source, "journal_entries"))
     texts = journal_text(entries.where(F.col("fault").isNull()), BOOK, tie_break="txn_id")
-    texts = warehouse.replace(JOURNAL_TEXT, texts.select("txn_id", "book_id", "entry_no", "entry_text"))
     together(
         spark,
-        lambda: write_journal(texts, journals_folder(target), BOOK),
+        lambda: _store_journals(warehouse, texts.select("txn_id", "book_id", "entry_no", "entry_text"), BOOK),
         lambda: warehouse.replace(UNWRITABLE, with_values(entries, "fault")),
     )
     warehouse.commit()
-    return texts
+    return warehouse.read(JOURNAL_TEXT.name)
 
 
 def project_schedule(
@@ -98,15 +94,15 @@ def generate_journals(
     journal = ("book_id", "rule_file_id")
     entries = project_entries(rules.where(F.col("fault").isNull()), horizon, seed, RULE_KEYS)
     texts = journal_text(entries, journal, tie_break="rule_idx")
-    texts = warehouse.replace(JOURNAL_TEXT, texts.select(*RULE_KEYS, "xtn_date", "book_id", "entry_no", "entry_text"))
+    texts = texts.select(*RULE_KEYS, "xtn_date", "book_id", "entry_no", "entry_text")
     together(
         spark,
-        lambda: write_journal(texts, journals_folder(target), journal),
+        lambda: _store_journals(warehouse, texts, journal),
         lambda: warehouse.replace(REJECTED, with_values(check_rule_files(elements), "fault")),
         lambda: warehouse.replace(UNUSABLE, with_values(rules, "fault")),
     )
     warehouse.commit()
-    return texts
+    return warehouse.read(JOURNAL_TEXT.name)
 
 
 def run_what_if(
@@ -118,4 +114,11 @@ def run_what_if(
     has an entry.
     """
     generate_journals(spark, source, target, horizon, seed, check_text=True)
-    return close_month(spark, journals_folder(target), target, month or horizon.end, resume=False)
+    return close_month(spark, target, target, month or horizon.end, resume=False)
+
+
+def _store_journals(warehouse: Warehouse, texts: DataFrame, journal: Sequence[str]) -> None:
+    """Writes numbered entries as a table, and from that as journal files."""
+    warehouse.replace(JOURNAL_TEXT, texts)
+    stored = warehouse.read(JOURNAL_TEXT.name)
+    warehouse.replace_files(JOURNALS.table, lambda folder: write_journal(stored, folder, journal))

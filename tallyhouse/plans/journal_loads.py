@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import latest
-from tallyhouse.plans.derived_tables import MONTHLY, materialize_derived
+from tallyhouse.plans.derived_tables import MONTHLY, store_postings
 from tallyhouse.plans.steps import require, together
 from tallyhouse.sources.files import JOURNALS, TextFiles, read_files
 from tallyhouse.sources.folders import checkpoint
@@ -45,6 +45,8 @@ def replace_journals(warehouse: Warehouse, files: TextFiles) -> None:
     entries, arrived = _check(files)
     versions = arrived
     if warehouse.has(VERSIONS.name):
+        if arrived.isEmpty():
+            raise ValueError("the source lists no journals; refusing to unload all of them")
         earlier = warehouse.read(VERSIONS.name).join(arrived, "file_id", "anti").join(arrived, list(_NAME), "semi")
         versions = arrived.unionByName(earlier)
     in_force = checkpoint(_in_force(versions))
@@ -56,7 +58,7 @@ def replace_journals(warehouse: Warehouse, files: TextFiles) -> None:
         warehouse.spark,
         lambda: warehouse.replace(VERSIONS, versions),
         lambda: warehouse.replace(REJECTED, _rejects(entries, arrived)),
-        lambda: materialize_derived(warehouse, warehouse.replace(JOURNAL_POSTINGS, postings)),
+        lambda: store_postings(warehouse, JOURNAL_POSTINGS, postings),
     )
 
 

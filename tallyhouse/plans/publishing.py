@@ -1,7 +1,7 @@
-"""Publishes reports as plain Parquet tables, one per report, partitioned by `report_month`.
+"""Publishes reports to a warehouse: one table per report, kept in slices by `report_month`.
 
-A run overwrites the folders of its own months and no others, so it can be repeated at will.
-`source` is a warehouse or a Parquet table of postings.
+A run replaces its own months and no others, all in one commit, so it can be stopped and repeated
+at will. `source` is a warehouse or a Parquet table of postings.
 """
 
 from __future__ import annotations
@@ -12,20 +12,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Month, first_day
+from tallyhouse.functions.dates import Month, first_day, month_range
 from tallyhouse.operators.burn import burn_report
 from tallyhouse.operators.net_worth import net_worth
 from tallyhouse.operators.pages import render_pages
 from tallyhouse.operators.statements import balance_sheet, income_statement, income_statement_history
-from tallyhouse.plans.derived_tables import read_monthly
+from tallyhouse.plans.derived_tables import read_derived, read_monthly
 from tallyhouse.plans.steps import require, together
 from tallyhouse.schemas import TOTAL
-from tallyhouse.sources.folders import Folder, checkpoint
+from tallyhouse.sources.warehouse import Warehouse
 
+# Stored rows have no order, so none is paid for.
 REPORTS = {
-    "income_statement": income_statement,
-    "balance_sheet": balance_sheet,
-    "net_worth_by_month": net_worth,
+    "income_statement": partial(income_statement, ordered=False),
+    "balance_sheet": partial(balance_sheet, ordered=False),
+    "net_worth_by_month": partial(net_worth, ordered=False),
     "burn_report": burn_report,
 }
 PAGES = "pages"
@@ -34,76 +35,69 @@ PAGES = "pages"
 def publish_reports(spark: SparkSession, source: str, target: str, month: Month = None, *more_months: Month) -> None:
     """Stores the four reports of every book for a month, by default the current one, and then for any others."""
     require(source=source, target=target)
-    monthly = read_monthly(spark, source)
-    for each in map(first_day, (month, *more_months)):
-        together(spark, *(partial(_write_month, build(monthly, each), target, name, each) for name, build in REPORTS.items()))
+    warehouse, monthly = Warehouse(spark, target), read_monthly(spark, source)
+    for each in (month, *more_months):
+        write_reports(warehouse, monthly, first_day(each))
+        warehouse.commit()
+
+
+def write_reports(warehouse: Warehouse, monthly: DataFrame, month: date) -> None:
+    """Writes the four reports for one month, uncommitted."""
+    writes = (partial(_write_month, warehouse, name, build(monthly, month), month) for name, build in REPORTS.items())
+    together(warehouse.spark, *writes)
 
 
 def publish_pages(spark: SparkSession, source: str, target: str, month: Month = None) -> DataFrame:
     """Stores and returns every book's report page for one month, by default the current one."""
     require(source=source, target=target)
-    month, monthly = first_day(month), read_monthly(spark, source)
-    sections = (report(monthly, month) for report in (balance_sheet, net_worth, income_statement, burn_report))
-    _write_month(render_pages(*sections, month).sortWithinPartitions("book_id"), target, PAGES, month)
-    return read_report(spark, target, PAGES, month)
+    warehouse, monthly, month = Warehouse(spark, target), read_monthly(spark, source), first_day(month)
+    pages = render_pages(**{name: build(monthly, month) for name, build in REPORTS.items()}, month=month)
+    _write_month(warehouse, PAGES, pages.sortWithinPartitions("book_id"), month)
+    warehouse.commit()
+    return read_report(warehouse, PAGES, month)
 
 
 def read_page(spark: SparkSession, target: str, book_id: int, month: Month = None) -> str | None:
     """The stored HTML page of one book and month, or None if the book has none."""
-    page = read_report(spark, target, PAGES, first_day(month)).where(F.col("book_id") == book_id).first()
+    page = read_report(Warehouse(spark, target), PAGES, month).where(F.col("book_id") == book_id).first()
     return page.html if page else None
 
 
 def backfill_income_statements(spark: SparkSession, source: str, target: str, first: Month, last: Month) -> DataFrame:
     """Stores and returns the income statements of all report months from `first` to `last`."""
     require(source=source, target=target, first=first, last=last)
-    first, last, name = first_day(first), first_day(last), "income_statement"
-    history = income_statement_history(read_monthly(spark, source, reused=False), first, last)
-    published = {month for month in _published_months(spark, target, name) if first <= month <= last}
-    if published:
-        # A dynamic overwrite would leave a month alone that has lost all its rows.
-        history = checkpoint(history)
-        for month in published - set(history.agg(F.collect_set("report_month")).first()[0]):
-            _write_month(history.drop("report_month").limit(0), target, name, month)
-    writer = history.hint("rebalance", "report_month").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{target}/{name}", mode="overwrite", partitionBy="report_month")
-    stored = spark.read.schema(history.schema).parquet(f"{target}/{name}")
-    return stored.where(F.col("report_month").between(first, last)).select(*history.columns)
-
-
-def read_report(spark: SparkSession, target: str, name: str, month: Month = None) -> DataFrame:
-    """A stored report: one month of it, or all months with their `report_month`."""
-    if month is not None:
-        return spark.read.parquet(_month_folder(target, name, first_day(month)))
-    return spark.read.parquet(f"{target}/{name}").withColumn("report_month", F.col("report_month").cast("date"))
-
-
-def report_lines(spark: SparkSession, target: str) -> DataFrame:
+    warehouse, months = Warehouse(spark, target), month_range(first, last)
+    history = income_statement_history(read_derived(spark, source), first, last)
+    warehouse.replace_slices("income_statement", history, "report_month", months)
+    warehouse.commit()
+    return warehouse.read("income_statement", months)
+
+
+def read_report(warehouse: Warehouse, name: str, month: Month) -> DataFrame:
+    """One month of a stored report."""
+    return warehouse.read(name, [first_day(month)]).drop("report_month")
+
+
+def report_lines(warehouse: Warehouse) -> DataFrame:
     """The headline figures of all stored reports and months as one long table of `line` and `value`."""
-    statement = [(F.col("account"), "this_month")]
-    figures = {
+    statement = {"this_month": F.col("account")}
+    labels = {
         "income_statement": statement,
         "balance_sheet": statement,
-        "net_worth_by_month": [(F.col("xtn_month").cast("string"), "total")],
-        "burn_report": [(F.lit("burn"), "burn"), (F.lit("months"), "months")],
+        "net_worth_by_month": {"total": F.col("xtn_month").cast("string")},
+        "burn_report": {"burn": F.lit("burn"), "months": F.lit("months")},
     }
 
     def lines(name: str) -> DataFrame:
-        pairs = (F.struct(line.alias("line"), F.col(value).cast(TOTAL).alias("value")) for line, value in figures[name])
-        report = read_report(spark, target, name)
+        pairs = [
+            F.struct(label.alias("line"), F.col(figure).cast(TOTAL).alias("value"))
+            for figure, label in labels[name].items()
+        ]
+        report = warehouse.read(name)
         return report.select("report_month", "book_id", F.lit(name).alias("report"), F.inline(F.array(*pairs)))
 
-    return reduce(DataFrame.unionByName, map(lines, figures))
-
-
-def _write_month(report: DataFrame, target: str, name: str, month: date) -> None:
-    report.write.parquet(_month_folder(target, name, month), mode="overwrite")
-
-
-def _month_folder(target: str, name: str, month: date) -> str:
-    return f"{target}/{name}/report_month={month}"
+    return reduce(DataFrame.unionByName, map(lines, labels))
 
 
-def _published_months(spark: SparkSession, target: str, name: str) -> list[date]:
-    folders = (folder.partition("=") for folder in Folder(spark, f"{target}/{name}").names())
-    return [date.fromisoformat(value) for key, _, value in folders if key == "report_month"]
+def _write_month(warehouse: Warehouse, name: str, report: DataFrame, month: date) -> None:
+    warehouse.replace_slices(name, report.select(F.lit(month).alias("report_month"), "*"), "report_month", [month])

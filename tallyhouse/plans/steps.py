@@ -28,16 +28,16 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
-def add_to_table(warehouse: Warehouse, table: Table, changes: DataFrame, **combine: Column) -> DataFrame:
+def add_to_table(warehouse: Warehouse, table: Table, changes: DataFrame, **combine: Column) -> None:
     """Combines `changes`, one row per key, with the stored rows of the same keys, and upserts the result.
 
     `combine` gives the aggregate for every other column. Only the partitions that change are read.
     """
-    if not warehouse.has(table.name):
-        return warehouse.replace(table, changes)
-    changes, stored = checkpoint(changes), warehouse.read(table.name)
-    for name in table.partition_by:
-        folder = F.coalesce(F.col(name).cast("string"), F.lit(""))
-        stored = stored.where(folder.isin(changes.agg(F.collect_set(folder)).first()[0]))
-    both = join_on(stored, changes, table.keys, "semi").unionByName(changes)
-    return warehouse.upsert(table, both.groupBy(*table.keys).agg(*(how.alias(name) for name, how in combine.items())))
+    if warehouse.has(table.name):
+        changes, stored = checkpoint(changes), warehouse.read(table.name)
+        for name in table.partition_by:
+            folder = F.coalesce(F.col(name).cast("string"), F.lit(""))
+            stored = stored.where(folder.isin(changes.agg(F.collect_set(folder)).first()[0]))
+        both = join_on(stored, changes, table.keys, "semi").unionByName(changes)
+        changes = both.groupBy(*table.keys).agg(*(how.alias(name) for name, how in combine.items()))
+    warehouse.upsert(table, changes)

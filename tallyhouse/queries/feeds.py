@@ -46,8 +46,8 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str, target: str | Non
 def export_postings_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Exports all postings as CSV files, and returns those as read back."""
     target = target or fresh_folder(spark, "export")
-    postings_csv.write_postings_csv(postings(spark, data_dir), target)
-    return postings_csv.read_postings_csv(spark, target)
+    folder = derived_tables.export_postings(spark, table_path(data_dir, "postings"), target)
+    return postings_csv.read_postings_csv(spark, folder)
 
 
 def _files(spark: SparkSession, data_dir: str, kind: FileKind) -> TextFiles:

@@ -14,6 +14,7 @@ from tallyhouse.queries.inputs import enriched
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.folders import fresh_folder
 from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.warehouse import Warehouse
 
 ACCOUNT_BALANCES = f"""
     SELECT book_id, account, commodity,
@@ -56,7 +57,7 @@ def burn_report(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH)
 
 def net_worth_series_json(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
     """Each book's net worth series as a JSON array for a chart."""
-    return series.series_json(net_worth_by_month(spark, data_dir, month))
+    return series.series_json(net_worth.net_worth(enriched(spark, data_dir), month, ordered=False))
 
 
 def format_burn_report(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
@@ -98,7 +99,7 @@ def publish_monthly_reports(
     """
     target = target or fresh_folder(spark, "reports")
     publishing.publish_reports(spark, table_path(data_dir, "postings"), target, *months)
-    return publishing.report_lines(spark, target)
+    return publishing.report_lines(Warehouse(spark, target))
 
 
 def render_report_pages(

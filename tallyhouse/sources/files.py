@@ -5,6 +5,7 @@ A source is one of these:
 * a Parquet table, whose path ends in `.parquet`, with one row per file and its text in `body`;
 * an archive: a folder of files with a Parquet table `_catalog` that has the same columns, except
   for a relative `path` in place of `body`;
+* a warehouse in which a job has written such files;
 * any other folder, or a single file. Files under `book_id=N/` belong to book N, others to book 0, and
   each file's modification time stands for its version.
 """
@@ -24,6 +25,7 @@ from tallyhouse.schemas import TABLES
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder, checkpoint
 from tallyhouse.sources.tables import read_parquet, spread
+from tallyhouse.sources.warehouse import current_files
 
 CATALOG = "_catalog"
 
@@ -65,10 +67,11 @@ class TextFiles:
 
 def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     """The files of a source. A file that is listed but missing or empty has a null body."""
-    folder = Folder(spark, source)
-    if str(folder).endswith(".parquet"):
+    if source.rstrip("/").endswith(".parquet"):
         return TextFiles.of(read_parquet(spark, source, kind.table))
 
+    source = current_files(spark, source, kind.table)
+    folder = Folder(spark, source)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     path = _relative_path(F.col("_metadata.file_path"), folder).alias("path")
     catalog = spark.read.parquet(f"{folder}/{CATALOG}/*") if folder.has(CATALOG) else _describe(found, folder, kind)

@@ -88,3 +88,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes the rows once and keeps them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for large results whose readers skip columns or rows."""
+    folder = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

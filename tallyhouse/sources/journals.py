@@ -170,10 +170,10 @@ def journal_text(entries: DataFrame, journal: Sequence[str], tie_break: str) ->
 
 
 def write_journal(texts: DataFrame, folder: str, journal: Sequence[str]) -> None:
-    """Writes `journal_text` to one sub-folder per journal, replacing what `folder` held.
+    """Writes `journal_text` to a new folder, with one sub-folder per journal.
 
     A long journal is divided, between entries, into several files whose names sort in entry order.
     """
     order = [*journal, "entry_no"]
     in_order = texts.repartitionByRange(shuffle_partitions(texts.sparkSession), *order).sortWithinPartitions(*order)
-    in_order.select(*journal, "entry_text").write.mode("overwrite").partitionBy(*journal).text(folder)
+    in_order.select(*journal, "entry_text").write.partitionBy(*journal).text(folder)

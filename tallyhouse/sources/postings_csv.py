@@ -21,9 +21,9 @@ _EXACT_AMOUNT = r"\A-?0*[0-9]{1,16}(?:\.[0-9]{1,2}0*)?\z"
 
 
 def write_postings_csv(
-    postings: DataFrame, folder: str, keys: Sequence[str] = BOOK, records_per_file: int = 1_000_000
+    postings: DataFrame, folder: str, keys: Sequence[str] = BOOK, records_per_file: int = 250_000
 ) -> None:
-    """Writes the postings to `folder`, replacing an earlier export. Nothing is shuffled.
+    """Writes the postings to a new folder. Nothing is shuffled.
 
     Fields may hold line breaks, so a reader cannot divide a file; `records_per_file` keeps each one small.
     """
@@ -35,7 +35,7 @@ def write_postings_csv(
         return F.coalesce(value, F.lit(""))
 
     records = postings.select(F.concat_ws(",", *map(field, [*POSTING_FIELDS, *keys])))
-    records.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(folder)
+    records.write.option("maxRecordsPerFile", records_per_file).text(folder)
 
 
 def read_postings_csv(spark: SparkSession, path: str, keys: Sequence[str] = BOOK) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that change together, all or nothing.
+"""A folder of tables that change together, all or nothing.
 
 Plain Parquet has no transactions: an overwrite that stops half way loses the table, and changing
 a few rows means rewriting all of them. Here every write goes to a new folder, called a part, and
@@ -8,15 +8,16 @@ counts only once a small JSON commit file lists it:
     <root>/_commits/0000000007.json
 
 A job that stops before its commit has changed nothing and can simply run again. Nothing is ever
-deleted, so readers are never disturbed; `unused_parts` lists what a retention job may remove.
-One job at a time may write to a warehouse.
+overwritten or deleted, so readers are never disturbed; `unused_parts` lists what a retention job
+may remove. One job at a time may write to a warehouse.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -28,10 +29,12 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.folders import Folder
 
-# So many parts of one generation are merged into a single part of the next. A table then has a
-# logarithmic number of parts, and a row is rewritten a logarithmic number of times.
+# So many upserted parts of one generation are merged into a single part of the next. A table then
+# has a logarithmic number of parts, and a row is rewritten a logarithmic number of times.
 _PARTS_PER_GENERATION = 8
 
+_Part = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,9 +52,10 @@ class Warehouse:
         self.spark = spark
         self.root = str(Folder(spark, root))
         self._commits = Folder(spark, f"{self.root}/_commits")
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        empty = {"version": 0, "tables": {}, "marks": {}}
-        self._state = json.loads(self._commits.read_text(names[-1])) if names else empty
+        self._state = {"version": 0, "tables": {}, "marks": {}}
+        if version := _last_version(self._commits):
+            self._state = json.loads(self._commits.read_text(_commit_name(version)))
+        self._tables = self._state["tables"]
 
     def exists(self) -> bool:
         """Whether anything has been committed here."""
@@ -59,88 +63,143 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table has ever been written."""
-        return name in self._state["tables"]
+        return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        if not self.has(name):
-            raise LookupError(f"{self.root} has no table {name!r}")
-        return self._merged(name, self._state["tables"][name]["parts"])
+    def read(self, name: str, slices: Sequence[object] | None = None) -> DataFrame:
+        """The current rows of a table, or of some `slices` of one that `replace_slices` keeps."""
+        parts = self._parts(name)
+        if slices is not None:
+            parts = [part for part in parts if part["slice"] in map(str, slices)]
+        return self._merged(name, parts)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that a table now consists of, oldest first."""
+        return [self._path(name, part["folder"]) for part in self._parts(name)]
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that an earlier commit recorded, such as the last batch applied."""
         return self._state["marks"].get(name, default)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Makes `rows` the whole content of the table, and returns them as written."""
-        part = {"folder": self._write(table, rows), "generation": None}
-        self._state["tables"][table.name] = {
-            "schema": rows.schema.jsonValue(),
-            "keys": list(table.keys),
-            "parts": [part],
-        }
-        return self._part(table.name, part)
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Makes `rows` the whole content of the table."""
+        self._define(table, rows, [{"folder": self._write(table, rows)}])
+
+    def replace_slices(self, name: str, rows: DataFrame, column: str, values: Sequence[object]) -> None:
+        """Makes `rows` the table's only rows for these `values` of a column, even for a value that has none."""
+        slices = [str(value) for value in values]
+        if len(slices) == 1:
+            written = [{"folder": self._write(Table(name), rows), "slice": slices[0]}]
+        else:
+            folder = self._write(Table(name, partition_by=("slice",)), rows.withColumn("slice", F.col(column)))
+            found = Folder(self.spark, self._path(name, folder)).names()
+            written = [{"folder": f"{folder}/slice={each}", "slice": each} for each in slices if f"slice={each}" in found]
+        kept = [part for part in self._parts(name) if part["slice"] not in slices] if self.has(name) else []
+        self._define(Table(name), rows, kept + written)
+
+    def replace_files(self, name: str, write: Callable[[str], object]) -> None:
+        """Makes the files that `write` puts into the new folder it is given, in any format, the table's content."""
+        folder = uuid.uuid4().hex
+        write(self._path(name, folder))
+        self._tables[name] = {"parts": [{"folder": folder}]}
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Stores `rows` in place of all earlier rows with the same keys, and returns them as written.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Stores `rows` in place of all earlier rows with the same keys.
 
         Only the new rows are written; the ones they replace are left out when the table is read.
         """
         if not self.has(table.name):
-            return self.replace(table, rows)
-        stored = self._state["tables"][table.name]
-        columns = [field["name"] for field in stored["schema"]["fields"]]
-        if stored["keys"] != list(table.keys) or sorted(columns) != sorted(rows.columns):
+            self.replace(table, rows)
+            return
+        stored = self._tables[table.name]
+        if stored["keys"] != list(table.keys) or sorted(self._schema(table.name).names) != sorted(rows.columns):
             raise ValueError(f"{self.root}/{table.name} is kept by another job, with other keys or columns")
-        part = {"folder": self._write(table, rows), "generation": 0}
-        stored["parts"].append(part)
         self._compact(table, stored["parts"])
-        return self._part(table.name, part)
+        stored["parts"].append({"folder": self._write(table, rows), "generation": 0})
+
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that the latest `replace` or `upsert` of the table stored."""
+        return self._merged(name, self._parts(name)[-1:])
 
     def commit(self, marks: Mapping[str, Any] | None = None) -> None:
         """Makes all writes so far visible at once, together with notes of progress."""
         self._state["marks"].update(marks or {})
         self._state["version"] += 1
-        self._commits.create_text(f"{self._state['version']:010d}.json", json.dumps(self._state))
+        self._commits.create_text(_commit_name(self._state["version"]), json.dumps(self._state))
 
     def unused_parts(self) -> list[str]:
         """The folders that no table uses any more. They may go once no job is reading or writing."""
         return [
-            f"{self.root}/{name}/{folder}"
-            for name, stored in self._state["tables"].items()
+            self._path(name, folder)
+            for name in self._tables
             for folder in Folder(self.spark, f"{self.root}/{name}").names()
-            if folder not in {part["folder"] for part in stored["parts"]}
+            if not any(part["folder"].startswith(folder) for part in self._parts(name))
         ]
 
+    def _parts(self, name: str) -> list[_Part]:
+        if not self.has(name):
+            raise LookupError(f"{self.root} has no table {name!r}")
+        return self._tables[name]["parts"]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _path(self, name: str, folder: str) -> str:
+        return f"{self.root}/{name}/{folder}"
+
+    def _define(self, table: Table, rows: DataFrame, parts: list[_Part]) -> None:
+        layout = {"keys": list(table.keys), "partitioned": bool(table.partition_by)}
+        self._tables[table.name] = {"schema": rows.schema.jsonValue(), **layout, "parts": parts}
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/{folder}")
+        rows.write.partitionBy(*table.partition_by).parquet(self._path(table.name, folder))
         return folder
 
-    def _part(self, name: str, part: Mapping[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][name]["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{part['folder']}").select(*schema.names)
-
-    def _merged(self, name: str, parts: Sequence[Mapping[str, Any]]) -> DataFrame:
+    def _merged(self, name: str, parts: Sequence[_Part]) -> DataFrame:
         """The rows of the parts, keeping for each key only those of the newest part that has it."""
-        keys = self._state["tables"][name]["keys"]
-        frames = [self._part(name, part) for part in parts]
-        if len(frames) == 1 or not keys:
-            return reduce(DataFrame.unionByName, frames)
-        numbered = [frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)]
-        changes = reduce(DataFrame.unionByName, numbered[1:])
-        newest = changes.groupBy(*keys).agg(F.max("_part").alias("_newest"))
-        return (
-            join_on(numbered[0].unionByName(changes), newest, keys, "left")
-            .where(F.col("_part") == F.coalesce("_newest", "_part"))
-            .drop("_part", "_newest")
-        )
-
-    def _compact(self, table: Table, parts: list[dict[str, Any]]) -> None:
+        keys, schema = self._tables[name]["keys"], self._schema(name)
+
+        def scan(*some: _Part) -> DataFrame:
+            paths = (self._path(name, part["folder"]) for part in some)
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+        if len(parts) == 1 or not (keys or self._tables[name]["partitioned"]):
+            return scan(*parts)
+        oldest, *later = (scan(part).withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+        changes = reduce(DataFrame.unionByName, later)
+        rows = oldest.unionByName(changes)
+        if keys:
+            newest = changes.groupBy(*keys).agg(F.max("_part").alias("_newest"))
+            rows = join_on(rows, newest, keys, "left").where(F.col("_part") == F.coalesce("_newest", "_part"))
+        return rows.select(*schema.names)
+
+    def _compact(self, table: Table, parts: list[_Part]) -> None:
         generation = 0
-        while sum(part["generation"] == generation for part in parts) == _PARTS_PER_GENERATION:
+        while sum(part.get("generation") == generation for part in parts) == _PARTS_PER_GENERATION:
             merged = self._merged(table.name, parts[-_PARTS_PER_GENERATION:])
             generation += 1
             parts[-_PARTS_PER_GENERATION:] = [{"folder": self._write(table, merged), "generation": generation}]
+
+
+def current_files(spark: SparkSession, source: str, name: str) -> str:
+    """The folder of the files `name` if `source` is a warehouse, and otherwise `source` itself."""
+    warehouse = Warehouse(spark, source)
+    return warehouse.folders(name)[0] if warehouse.exists() else source
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _last_version(commits: Folder) -> int:
+    """Versions have no gaps, so a binary search finds the last without listing a long-running stream's commits."""
+
+    def is_missing(version: int) -> bool:
+        return not commits.has(_commit_name(version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1

@@ -27,7 +27,7 @@ def run(spark, monkeypatch, capsys):
 def test_from_rules_to_a_page_and_through_csv(run, tmp_path):
     rules = f"{write_files(tmp_path, {'plan.json': json.dumps(RULES)})}/plan.json"
     run("generate", source=rules, target=tmp_path / "plan", horizon="2011-01-01:2011-04-30", seed=1)
-    run("load-journals", source=tmp_path / "plan" / "journals", target=tmp_path / "books")
+    run("load-journals", source=tmp_path / "plan", target=tmp_path / "books")
     run("export-csv", source=tmp_path / "books", target=tmp_path / "csv")
     run("load-csv", source=tmp_path / "csv", target=tmp_path / "copy")
     run("pages", source=tmp_path / "copy", target=tmp_path / "site", month="2011-04")

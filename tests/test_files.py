@@ -4,6 +4,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyhouse.sources.postings_csv import read_postings_csv, write_postings_cs
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
 from tests import plain_rules
-from tests.helpers import assert_same_rows, data_dir, frame, posting, records, settings, tuples, write_archive, write_files
+from tests.helpers import assert_same_rows, data_dir, frame, posting, records, settings, tuples, write_archive, write_files, write_table
 
 JOURNAL = """2008/01/01 * Opening
     Liabilities:Loan    $-500.00
@@ -98,8 +99,13 @@ def test_a_bad_record_fails_a_trusted_read(spark, tmp_path, good, bad, complaint
         read_postings_csv(spark, source, keys=()).collect()
 
 
-def test_an_export_replaces_the_last_and_passes_the_strict_reader(spark, odd_dir, target):
-    write_postings_csv(frame(spark, "postings", [posting("2011-01-01", "Earlier", 1)]), target)
+def test_an_export_replaces_the_last(spark, odd_dir, tmp_path, target):
+    feeds.export_postings_csv(spark, odd_dir, target)
+    write_table(tmp_path, "postings", [posting("2011-01-01", "Later", 1)])
+    assert tuples(feeds.export_postings_csv(spark, str(tmp_path), target).select("account")) == [("Later",)]
+
+
+def test_an_export_passes_the_strict_reader(spark, odd_dir, target):
     postings = read_table(spark, odd_dir, "postings").drop("book_id", "received_at")
     write_postings_csv(postings, target, keys=(), records_per_file=1000)
     assert_same_rows(csv_exports.read_exports(read_files(spark, target, CSV_EXPORTS)).drop("export_id", "book_id"), postings)
@@ -119,15 +125,16 @@ def test_rule_files_read_as_in_plain_python(spark, odd_dir, tmp_path, tables):
 def test_written_journals_are_in_order_and_load_again(spark, odd_dir, target):
     written = transactions.write_journals(spark, odd_dir, target)
     texts = sorted(tuples(written.select("book_id", "entry_no", "entry_text")))
+    folder = urlparse(*Warehouse(spark, target).folders("journal_files")).path
     for book in {book for book, _, _ in texts}:
-        parts = sorted(Path(target, "journals", f"book_id={book}").glob("part-*"))
+        parts = sorted(Path(folder, f"book_id={book}").glob("part-*"))
         assert b"".join(part.read_bytes() for part in parts).decode() == "".join(
             f"{text}\n" for owner, _, text in texts if owner == book
         )
 
     entries = read_table(spark, odd_dir, "journal_entries")
     columns = ("book_id", "xtn_date", "posting_idx", "account", "amount", "inferred")
-    loaded = journals.read_journal(read_files(spark, f"{target}/journals", JOURNALS))
+    loaded = journals.read_journal(read_files(spark, target, JOURNALS))
     assert_same_rows(loaded.select(*columns), infer_elided_amounts(entries).join(written, "txn_id", "semi").select(*columns))
     aside = Warehouse(spark, target).read("unwritable_entries").where(F.col("fault").isNotNull())
     assert aside.count() + len(texts) == entries.count()

@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from html import unescape
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ def test_a_load_replaces_postings_but_a_bad_version_displaces_nothing(spark, tmp
         load_journals(spark, source, target)
     assert rents(Warehouse(spark, target).read("postings")) == dict.fromkeys((1, 2, 3, 4), 100)
 
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(ValueError, match="lists no journals"):
+        load_journals(spark, str(tmp_path / "nothing"), target)
+
     for _ in range(2):
         assert rents(load_journals(spark, source, target)) == {1: 7, 2: 100, 3: 100}
     warehouse = Warehouse(spark, target)
@@ -91,7 +96,8 @@ def test_a_batch_of_postings_counts_once_in_any_order(spark, odd_dir, target):
     with stopping(Warehouse, "commit"):
         derived_tables.merge_postings_batch(postings.where(~is_late), 1, target)
     derived_tables.merge_postings_batch(postings.where(~is_late), 1, target)
-    stored = derived_tables.merge_postings_batch(postings.where(is_late), 2, target)
+    derived_tables.merge_postings_batch(postings.where(is_late), 2, target)
+    stored = Warehouse(spark, target).read("monthly")
     assert_same_rows(stored.drop("last_batch"), steps.monthly_account_totals(spark, odd_dir))
 
 
@@ -111,12 +117,13 @@ def test_publishing_again_replaces_only_that_month(spark, tmp_path, target):
         return write_table(tmp_path / name, "postings", rows)
 
     def stored_rents():
-        statement = publishing.read_report(spark, target, "income_statement").where(F.col("account") != "Total")
+        statement = Warehouse(spark, target).read("income_statement").where(F.col("account") != "Total")
         return sorted(tuples(statement.select("report_month", "this_month")))
 
     publishing.publish_reports(spark, source("first", 100), target, JUNE, JULY)
     with stopping(publishing, "_write_month", after_calls=2):
         publishing.publish_reports(spark, source("second", 7), target, JULY)
+    assert stored_rents() == [(JUNE, 100), (JULY, 100)]
     publishing.publish_reports(spark, source("second", 7), target, JULY)
     assert stored_rents() == [(JUNE, 100), (JULY, 7)]
 
@@ -129,7 +136,7 @@ def test_publishing_again_replaces_only_that_month(spark, tmp_path, target):
 def test_the_month_to_publish_defaults_to_the_current_one(spark, tmp_path, target):
     source = write_table(tmp_path, "postings", transfer("2011-06-05", "Expenses:Rent", "Assets:Savings", 5))
     publishing.publish_reports(spark, source, target)
-    months = publishing.report_lines(spark, target).select("report_month").distinct()
+    months = publishing.report_lines(Warehouse(spark, target)).select("report_month").distinct()
     assert tuples(months) == [(date.today().replace(day=1),)]
 
 
@@ -177,9 +184,9 @@ def test_a_stopped_close_ends_like_an_unbroken_one(spark, odd_dir, target, unbro
     assert_same_rows(closing.close_month(spark, source, target, JULY), summary)
     for table in ("postings", "enriched", "monthly"):
         assert_same_rows(Warehouse(spark, target).read(table), Warehouse(spark, unbroken).read(table))
-    assert_same_rows(*(publishing.report_lines(spark, closing.reports_folder(each)) for each in (target, unbroken)))
+    assert_same_rows(*(publishing.report_lines(Warehouse(spark, each)) for each in (target, unbroken)))
     if owner is publishing:
-        assert not Warehouse(spark, target).unused_parts(), "the load was done twice"
+        assert len(os.listdir(f"{target}/postings")) == 1, "the load was done twice"
 
 
 def test_generated_journals_have_exact_text_and_order(spark, tmp_path, target):
@@ -198,9 +205,9 @@ def test_generated_journals_have_exact_text_and_order(spark, tmp_path, target):
         f"2008/01/02 {opening}",
     ]
     assert_same_rows(written.select("entry_no", "rule_idx", "entry_text"), zip((1, 2, 3), (2, 0, 2), texts))
-    parts = sorted(Path(target).glob("journals/book_id=3/**/part-*"))
-    assert "".join(part.read_text() for part in parts) == "\n".join(texts) + "\n"
     warehouse = Warehouse(spark, target)
+    parts = sorted(Path(urlparse(*warehouse.folders("journal_files")).path).glob("book_id=3/**/part-*"))
+    assert "".join(part.read_text() for part in parts) == "\n".join(texts) + "\n"
     assert tuples(warehouse.read("unusable_rules").select("rule_idx", "fault")) == [(1, "unbalanced")]
     assert tuples(warehouse.read("rejected_rule_files").select("book_id", "fault")) == [(4, "not_json")]
 
@@ -224,5 +231,5 @@ def test_a_what_if_plan_loses_nothing_on_its_way_through_text(spark, odd_dir, ta
     lines = warehouse.read("journal_text").groupBy("book_id").agg(F.sum(F.regexp_count("entry_text", F.lit("\n"))))
     assert_same_rows(summary.select("book_id", "posting_count"), lines)
     for name, report in publishing.REPORTS.items():
-        stored = publishing.read_report(spark, closing.reports_folder(target), name, "2010-06")
+        stored = publishing.read_report(warehouse, name, "2010-06")
         assert_same_rows(stored, report(warehouse.read("enriched"), "2010-06"))
