@@ -65,7 +65,12 @@ def run_sql(spark: SparkSession, source: str, sql: str, bind: Sequence[str] = ()
 
 
 def run_named(
-    spark: SparkSession, name: str, data_dir: str, target: str | None = None, month: Month = None, output: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    target: str | None = None,
+    month: Month = None,
+    output: str | None = None,
 ) -> None:
     """Runs one of the ready-made queries over a folder of input tables."""
     options = {key: value for key, value in {"target": target, "month": month}.items() if value}

@@ -41,6 +41,11 @@ def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Co
     return result.otherwise(otherwise)
 
 
+def heaviest(value: str, weight: str) -> Column:
+    """Aggregate: the value with the greatest weight. Unlike `max_by`, it gives a tie to the smallest value."""
+    return F.min(F.struct(-F.col(weight), value))[value]
+
+
 def evaluated_once(expression: Column) -> Column:
     """The expression, selected in a way that keeps later filters from being pushed through it.
 

@@ -43,9 +43,9 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int
     numerator, denominator = column(numerator), column(denominator)
     divisor = F.abs(denominator) * 2
     dividend = F.abs(numerator) * (2 * 10**scale) + F.abs(denominator)
-    size = ((dividend - dividend % divisor) / divisor).cast("decimal(30,0)") * F.lit(Decimal(1).scaleb(-scale))
-    sign = F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
-    return F.when(denominator != 0, (size * sign).cast(f"decimal(28,{scale})"))
+    units = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor).cast("decimal(30,0)")
+    unit = F.lit(Decimal(1).scaleb(-scale))
+    return (units * F.when((numerator < 0) == (denominator < 0), unit).otherwise(-unit)).cast(f"decimal(28,{scale})")
 
 
 def format_money(amount: ColumnOrName) -> Column:

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.text import plain_payee
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
@@ -47,18 +48,14 @@ def suggest_expense_accounts(enriched: DataFrame, learn_before: date) -> DataFra
     for name, (keys, dissent) in _VIEWS.items():
         asked = join_on(asked, _votes(examples, keys, dissent).withColumnRenamed("vote", name), keys, "left")
 
-    overall = _votes(examples, (), 0.0).first().vote
-    fallback = F.struct(
-        F.lit(overall.confidence).cast("double").alias("confidence"), F.lit(overall.suggested).cast("string").alias("suggested")
-    )
-    best = F.coalesce(F.greatest(*_VIEWS), fallback)
-    answers = asked.select("book_id", "note", best["suggested"].alias("suggested"), best["confidence"].alias("confidence"))
-    return join_on(expenses.where(~is_past), answers, ["book_id", "note"])
+    overall, best = _votes(examples, (), 0.0).first().vote, F.greatest(*_VIEWS)
+    answer = (F.coalesce(best[name], F.lit(overall[name])).alias(name) for name in ("suggested", "confidence"))
+    return join_on(expenses.where(~is_past), asked.select("book_id", "note", *answer), ["book_id", "note"])
 
 
 def _votes(examples: DataFrame, keys: Sequence[str], dissent: float) -> DataFrame:
     """Per key, the commonest label and the share of postings behind it."""
     labels = examples.groupBy(*keys, "label").agg(F.sum("postings").alias("postings"))
     confidence = F.max("postings") / (F.sum("postings") + dissent)
-    commonest = F.min(F.struct(-F.col("postings"), "label"))["label"]
-    return labels.groupBy(*keys).agg(F.struct(confidence.alias("confidence"), commonest.alias("suggested")).alias("vote"))
+    vote = F.struct(confidence.alias("confidence"), heaviest("label", "postings").alias("suggested"))
+    return labels.groupBy(*keys).agg(vote.alias("vote"))

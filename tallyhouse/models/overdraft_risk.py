@@ -96,7 +96,8 @@ def _fit(examples: DataFrame) -> Column:
     cases, overdrafts = examples.agg(F.count("*"), F.count_if("overdrawn")).first()
     if overdrafts in (0, cases):
         return F.lit(overdrafts / (cases + 1))
-    labelled = examples.select(F.col("overdrawn").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    label = F.col("overdrawn").cast("double")
+    labelled = examples.select(label.alias("label"), array_to_vector("features").alias("features"))
     model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(labelled)
     intercept, *weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
     score = sum((F.col("features")[index] * weight for index, weight in enumerate(weights)), F.lit(intercept))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import is_virtual
-from tallyhouse.functions.columns import first_label
+from tallyhouse.functions.columns import evaluated_once, first_label
 from tallyhouse.functions.text import fold_spelling, without_character
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
@@ -37,7 +37,7 @@ def suggest_account_rewrites(postings: DataFrame, rules: DataFrame, dominance: i
     )
     renamed = winning_rules(names, rules).select(*NAME, F.col("becomes").alias("renamed"))
     names = checkpoint(names.join(renamed, list(NAME), "left"))
-    proposals = checkpoint(_strays(names, dominance))
+    proposals = checkpoint(_best_targets(checkpoint(_related_names(names, dominance))))
     guarded = checkpoint(_guard(proposals, names).withColumn("longest_first", -F.length("match_text")))
     return rank_rows(guarded, ["book_id"], ["longest_first", "match_text"], "rule_order").select(
         "book_id",
@@ -57,44 +57,57 @@ def _plain_name(account: str) -> Column:
     return F.btrim(F.regexp_replace(bare, "[ :]*:[ :]*", ":"), F.lit(" :"))
 
 
-def _strays(names: DataFrame, dominance: int) -> DataFrame:
-    """One unguarded proposal for each stray name that no rule of its book rewrites yet."""
+def _related_names(names: DataFrame, dominance: int) -> DataFrame:
+    """Each name with the far busier, `usual` names that it may stand for, and the `reason`."""
     plain, levels = F.col("plain"), F.split("plain", ":")
-    near_spellings = F.transform(F.sequence(F.lit(0), F.length(plain)), lambda position: without_character(plain, position))
+    variants = F.transform(F.sequence(F.lit(0), F.length(plain)), lambda place: without_character(plain, place))
     ancestors = F.transform(levels, lambda _, index: F.array_join(F.slice(levels, 1, index + 1), ":"))
     unprefixed = F.array_join(F.slice(levels, 2, F.size(levels)), ":")
 
-    key = ["book_id", "is_envelope", "key"]
-    busy = names.where(F.col("postings") >= dominance).withColumn("key", F.explode(near_spellings))
-    targets = first_row(busy, key, [F.desc("postings"), "account"]).select(
+    key = ["key", "book_id", "is_envelope"]
+    offered = names.where(F.col("postings") >= dominance).withColumn("key", F.explode(variants))
+    targets = first_row(offered, key, [F.desc("postings"), "account"]).select(
         *key, F.struct("account", "plain", "postings", "renamed").alias("usual")
     )
+    sought = names.withColumn("key", F.explode(F.array_distinct(F.concat(variants, ancestors, F.array(unprefixed)))))
+
     usual = F.col("usual.plain")
+    # Numbered accounts, such as Box 1 and Box 2, are not typos of each other.
     same_digits = F.regexp_replace(plain, r"\D", "") == F.regexp_replace(usual, r"\D", "")
-    explanations = (
-        plain == usual,
-        same_digits & (F.levenshtein(plain, usual, 2) > 0) & (F.abs(F.length(plain) - F.length(usual)) <= 1),
-        usual.contains(":") & plain.startswith(F.concat(usual, F.lit(":"))),
-        usual.contains(":") & (unprefixed == usual),
-    )
-    keyed = names.withColumn("key", F.explode(F.array_distinct(F.concat(near_spellings, ancestors, F.array(unprefixed)))))
-    related = checkpoint(
-        join_on(keyed.where(plain != ""), targets, key)
+    reasons = {
+        "spelling": plain == usual,
+        "typo": (F.abs(F.length(plain) - F.length(usual)) <= 1) & (F.levenshtein(plain, usual, 2) > 0) & same_digits,
+        "detail": usual.contains(":") & plain.startswith(F.concat(usual, F.lit(":"))),
+        "prefix": usual.contains(":") & (unprefixed == usual),
+    }
+    return (
+        join_on(sought.where(plain != ""), targets, key)
         .where(F.col("usual.postings") >= dominance * F.col("postings"))
-        .withColumn("reason", first_label(dict(zip(_REASONS, explanations))))
+        .select(*names.columns, "usual")
+        .distinct()
+        .withColumn("reason", evaluated_once(first_label(reasons)))
         .where(F.col("reason").isNotNull())
     )
-    also_stray = related.select("book_id", F.col("account").alias("target")).distinct()
-    settled = join_on(related.withColumn("target", F.col("usual.account")), also_stray, ["book_id", "target"], "anti")
-    best = [F.array_position(F.lit(list(_REASONS)), F.col("reason")), F.length(usual).desc(), F.desc("usual.postings"), "target"]
-    return first_row(settled.where(F.col("renamed").isNull()), NAME, best).select(
-        "book_id",
-        F.col("account").alias("match_text"),
-        F.coalesce("usual.renamed", "target").alias("becomes"),
-        "reason",
-        F.col("postings").alias("stray_postings"),
-        F.col("usual.postings").alias("usual_postings"),
-    ).where(F.col("match_text") != F.col("becomes"))
+
+
+def _best_targets(related: DataFrame) -> DataFrame:
+    """One unguarded proposal for each stray name that no rule of its book rewrites yet."""
+    strays = related.select("book_id", F.col("account").alias("target")).distinct()
+    candidates = related.where(F.col("renamed").isNull()).withColumn("target", F.col("usual.account"))
+    doubt = F.array_position(F.lit(list(_REASONS)), F.col("reason"))
+    preference = [doubt, F.length("usual.plain").desc(), F.desc("usual.postings"), "target"]
+    return (
+        first_row(join_on(candidates, strays, ["book_id", "target"], "anti"), NAME, preference)
+        .select(
+            "book_id",
+            F.col("account").alias("match_text"),
+            F.coalesce("usual.renamed", "target").alias("becomes"),
+            "reason",
+            F.col("postings").alias("stray_postings"),
+            F.col("usual.postings").alias("usual_postings"),
+        )
+        .where(F.col("match_text") != F.col("becomes"))
+    )
 
 
 def _guard(proposals: DataFrame, names: DataFrame) -> DataFrame:

@@ -106,12 +106,16 @@ def _payee_series(transactions: DataFrame) -> DataFrame:
 
 
 def _with_weekdays(rows: DataFrame) -> DataFrame:
-    """Adds the `hits` of `dates` on each weekday, and the `dows` that explain them best; all seven if none stand out."""
+    """Adds the `hits` of `dates` on each weekday, and as `dows` the busy weekdays; all seven if none stand out.
+
+    Every number of hits is tried as the `least` that makes a weekday busy. The one wins under which
+    the busy days' share of the dates is least likely to have come about by chance.
+    """
 
     def candidate(least: Column) -> Column:
         busy = F.filter("hits", lambda hits: hits >= least)
-        share, by_chance = F.aggregate(busy, F.lit(0), lambda so_far, hits: so_far + hits) / F.size("dates"), F.size(busy) / 7
-        return F.struct(share.alias("share"), by_chance.alias("by_chance"), least.alias("least"))
+        share = F.aggregate(busy, F.lit(0), lambda so_far, hits: so_far + hits) / F.size("dates")
+        return F.struct(share.alias("share"), (F.size(busy) / 7).alias("by_chance"), least.alias("least"))
 
     def evidence(each: Column) -> Column:
         share, by_chance = each["share"], each["by_chance"]

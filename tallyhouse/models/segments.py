@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.config import SEED
+from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.draws import uniform
 from tallyhouse.functions.money import total
 from tallyhouse.operators.filters import filter_commodity
@@ -56,7 +57,7 @@ def _spending_shares(enriched: DataFrame) -> DataFrame:
         .agg(total().alias("amount"))
     )
     books = categories.groupBy("book_id").agg(
-        total().alias("spent"), F.min(F.struct(-F.col("amount"), "category"))["category"].alias("top_category")
+        total().alias("spent"), heaviest("category", "amount").alias("top_category")
     )
     share = F.col("amount").cast("double") / F.col("spent").cast("double")
     return join_on(categories, books, ["book_id"]).withColumn("share", share).drop("amount")

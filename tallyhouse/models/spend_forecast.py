@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import BURN_MONTHS, SPENDING
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.dates import Month, first_day, shift_months
+from tallyhouse.functions.dates import Month, first_day, month_range, shift_months
 from tallyhouse.functions.money import array_total, rounded_ratio
 from tallyhouse.operators.filters import select_accounts, with_values
-from tallyhouse.operators.series import monthly_totals
+from tallyhouse.operators.series import explode_months, monthly_totals
 from tallyhouse.sources.folders import checkpoint
 
 _TRAINING_MONTHS = 36
@@ -33,65 +33,59 @@ def forecast_monthly_spend(rows: DataFrame, month: Month, months_ahead: int = 3,
     spending in `min_months` of the last twelve.
     """
     month = first_day(month)
-    spending = select_accounts(with_values(rows, "xtn_month", "amount"), SPENDING.real_money())
-    books = checkpoint(
-        monthly_totals(spending).groupBy("book_id").agg(F.collect_list(F.struct("xtn_month", "amount")).alias("months"))
-    )
-    past_starts = shift_months(F.lit(month), F.col("back") * -1)
-    past = books.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_MONTHS))))
-    examples = _cases(past, past_starts, months_ahead, min_months).where(F.col("xtn_month") < month)
-    # There are at most 2 x 13 factors.
-    factors = F.broadcast(checkpoint(_best_factors(examples)))
-    seasonal = factors.where(F.col("examples") >= _MIN_SEASON_EXAMPLES).select("is_active", "season", F.col("factor").alias("seasonal"))
+    spending = monthly_totals(select_accounts(with_values(rows, "xtn_month", "amount"), SPENDING.real_money()))
+    books = checkpoint(spending.groupBy("book_id").agg(F.collect_list(F.struct("xtn_month", "amount")).alias("months")))
+
+    past_starts = month_range(first_day(month, -_TRAINING_MONTHS), first_day(month, -1))
+    past = _cases(books.withColumn("start", F.explode(F.lit(past_starts))), months_ahead, min_months)
+    present = _cases(books.withColumn("start", F.lit(month)), months_ahead, min_months)
+
+    # Two kinds of book times thirteen seasons make at most 26 factors.
+    factors = checkpoint(_best_factors(past.where(F.col("xtn_month") < month)))
+    seasonal = factors.where(F.col("examples") >= _MIN_SEASON_EXAMPLES).withColumnRenamed("factor", "seasonal")
     overall = factors.where(F.col("season").isNull()).select("is_active", F.col("factor").alias("overall"))
     factor = F.coalesce("seasonal", "overall", F.col("is_active").cast("double"))
     return (
-        _cases(books, F.lit(month), months_ahead, min_months)
-        .join(seasonal, ["is_active", "season"], "left")
-        .join(overall, "is_active", "left")
+        present.join(F.broadcast(seasonal), ["is_active", "season"], "left")
+        .join(F.broadcast(overall), "is_active", "left")
         .select("book_id", "xtn_month", "burn", "actual", (F.col("level").cast("double") * factor).alias("forecast"))
     )
 
 
-def _cases(books: DataFrame, start: Column, months_ahead: int, min_months: int) -> DataFrame:
+def _cases(books: DataFrame, months_ahead: int, min_months: int) -> DataFrame:
     """What was known of each book before `start`, once for every month to be forecast from there."""
 
-    def between(first: Column, last: Column) -> Column:
+    def amounts(first: Column, last: Column) -> Column:
         return F.filter("months", lambda each: each["xtn_month"].between(first, last))["amount"]
 
-    before = shift_months("start", -1)
-    size = F.size("year")
+    last_known, size = shift_months("start", -1), F.size("year")
     trimmed = F.floor((size + 1) / 4).cast("int")
-    middle = F.slice("year", trimmed + 1, size - 2 * trimmed)
-    return (
-        books.withColumn("start", start)
-        .withColumn("year", evaluated_once(F.sort_array(between(shift_months("start", -BURN_MONTHS), before))))
+    year = F.sort_array(amounts(shift_months("start", -BURN_MONTHS), last_known))
+    known = (
+        books.withColumn("year", evaluated_once(year))
         .where(size >= min_months)
-        .withColumns({"spent": array_total("year"), "middle": array_total(middle)})
-        .withColumns(
-            {
-                "burn": rounded_ratio("spent", size, 2),
-                "level": rounded_ratio("middle", size - 2 * trimmed, 2),
-                "is_active": F.size(between(before, before)) > 0,
-            }
-        )
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months_ahead - 1))))
-        .withColumn("xtn_month", shift_months("start", "ahead"))
-        .withColumns({"season": F.month("xtn_month"), "actual": array_total(between(F.col("xtn_month"), F.col("xtn_month")))})
+        .withColumn("middle", F.slice("year", trimmed + 1, size - 2 * trimmed))
+        .withColumns({"year_total": array_total("year"), "middle_total": array_total("middle")})
+        .withColumn("burn", rounded_ratio("year_total", size, 2))
+        .withColumn("level", evaluated_once(rounded_ratio("middle_total", F.size("middle"), 2)))
+        .withColumn("is_active", F.size(amounts(last_known, last_known)) > 0)
     )
+    month = F.col("xtn_month")
+    ahead = explode_months(known, F.col("start"), shift_months("start", months_ahead - 1), "xtn_month")
+    return ahead.withColumns({"season": F.month(month), "actual": array_total(amounts(month, month))})
 
 
 def _best_factors(examples: DataFrame) -> DataFrame:
     """The median of actual over level, weighted by level, which minimizes the absolute error."""
     ratio = F.col("actual").cast("double") / F.col("level").cast("double")
-    percent = F.round(F.least(F.greatest(100 * ratio, F.lit(0)), F.lit(_MAX_PERCENT)))
     cell = Window.partitionBy("is_active", "season")
+    past_half = 2 * F.sum("weight").over(cell.orderBy("percent")) >= F.sum("weight").over(cell)
     return (
         examples.where(F.col("level") > 0)
-        .withColumn("percent", percent)
+        .withColumn("percent", F.rint(F.least(F.greatest(100 * ratio, F.lit(0)), F.lit(_MAX_PERCENT))))
         .groupingSets([["is_active", "season", "percent"], ["is_active", "percent"]], "is_active", "season", "percent")
         .agg(F.sum("level").alias("weight"), F.count("*").alias("examples"))
-        .withColumn("past_half", 2 * F.sum("weight").over(cell.orderBy("percent")) >= F.sum("weight").over(cell))
+        .withColumn("factor", F.when(past_half, F.col("percent") / 100))
         .groupBy("is_active", "season")
-        .agg((F.min(F.when(F.col("past_half"), F.col("percent"))) / 100).alias("factor"), F.sum("examples").alias("examples"))
+        .agg(F.min("factor").alias("factor"), F.sum("examples").alias("examples"))
     )

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import Month, first_day, last_day, month_start
 from tallyhouse.functions.draws import triangular_mean
 from tallyhouse.functions.money import array_total, total, total_or_zero
 from tallyhouse.operators.filters import filter_commodity, filter_months, select_accounts, with_values
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, stacked
 from tallyhouse.operators.net_worth import closing_net_worth
 from tallyhouse.operators.schedules import chance, due_dates, is_ranged, usable_rules
 from tallyhouse.operators.series import by_month, explode_months
@@ -25,7 +25,8 @@ def expected_totals(rules: DataFrame, horizon: Horizon = HORIZON) -> DataFrame:
 
     Nothing is drawn. A leg counts with its mean, weighted by the rule's probability. One-offs are left out.
     """
-    return _due_legs(_expected_legs(rules), horizon).groupBy("book_id", "xtn_month", "account").agg(
+    legs = _due_legs(_expected_legs(rules), horizon)
+    return legs.groupBy("book_id", "xtn_month", "account").agg(
         F.sum("weight").alias("expected_postings"),
         F.sum("debit").alias("expected_debits"),
         F.sum("credit").alias("expected_credits"),
@@ -44,7 +45,7 @@ def schedule_variance(rules: DataFrame, postings: DataFrame, first: Month, last:
     )
     planned, actual = F.col("planned"), F.col("actual")
     return (
-        plan.unionByName(actuals, allowMissingColumns=True)
+        stacked(plan, actuals)
         .groupBy("book_id", "xtn_month", "account")
         .agg(F.sum("planned").alias("planned"), total().alias("actual"))
         .withColumn("ratio", F.when(F.abs(planned) >= _HALF_CENT, actual.cast("double") / planned))
@@ -72,7 +73,7 @@ def missed_payments(
     # A due day is judged when its grace ends. If the latest posting by then is older, none has met it.
     timeline = Window.partitionBy("rule_id").orderBy(F.coalesce("seen_on", F.date_add("due_date", grace_days)))
     return (
-        due.unionByName(seen, allowMissingColumns=True)
+        stacked(due, seen)
         .withColumn("last_seen", F.max("seen_on").over(timeline))
         .where(F.col("due_date").isNotNull() & ~is_true(F.col("last_seen") >= F.col("due_date")))
         .select("rule_id", "due_date", "book_id", "account", "last_seen")
@@ -87,16 +88,11 @@ def forecast_net_worth(rows: DataFrame, rules: DataFrame, month: Month, months_a
     horizon = Horizon(first_day(month, 1), last_day(month, months_ahead))
     legs = _expected_legs(rules).withColumn("account", evaluated_once(normalize_account("account")))
     flows = _due_legs(legs.where(account_in("account", NET_WORTH)), horizon).drop("account", "weight")
-    books = (
-        closing_net_worth(rows, month)
-        .unionByName(rules.select("book_id"), allowMissingColumns=True)
-        .groupBy("book_id")
-        .agg(total_or_zero("net_worth").alias("opening"))
-    )
+    books = stacked(closing_net_worth(rows, month), rules.select("book_id"))
+    openings = books.groupBy("book_id").agg(total_or_zero("net_worth").alias("opening"))
+    months = explode_months(openings, F.lit(horizon.start), F.lit(horizon.end), "xtn_month")
     return (
-        explode_months(books, F.lit(horizon.start), F.lit(horizon.end), "xtn_month")
-        .withColumns({"debit": F.lit(0.0), "credit": F.lit(0.0)})
-        .unionByName(flows, allowMissingColumns=True)
+        stacked(months.withColumns({"debit": F.lit(0.0), "credit": F.lit(0.0)}), flows)
         .groupBy("book_id", "xtn_month")
         .agg(F.max("opening").alias("opening"), F.sum("debit").alias("inflow"), F.sum("credit").alias("outflow"))
         .withColumns({name: F.sum(name).over(by_month("book_id")) for name in ("inflow", "outflow")})

@@ -106,7 +106,8 @@ def shortest_paths(links: DataFrame, from_source: Column, scope: Sequence[str] =
     """
     pair = [*scope, "source", "node"]
     elsewhere = F.col("node") != F.col("source")
-    reached = frontier = links.where(from_source).withColumns({"source": F.col("via"), "hops": F.lit(1)}).where(elsewhere)
+    first_hops = links.where(from_source).withColumns({"source": F.col("via"), "hops": F.lit(1)})
+    reached = frontier = first_hops.where(elsewhere)
     for hops in count(2):
         steps = join_on(frontier.select(*scope, "source", F.col("node").alias("via")), links, [*scope, "via"])
         arrivals = steps.where(elsewhere).groupBy(*pair).agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))

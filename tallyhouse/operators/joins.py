@@ -1,8 +1,9 @@
-"""The join that the operators use to look values up by key."""
+"""Ways of bringing tables together that hold up when one key is hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +21,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with nulls for missing columns. Grouping them does the work of outer joins."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)

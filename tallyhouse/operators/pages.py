@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import PERIODS
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.functions.text import escape_html
+from tallyhouse.operators.joins import stacked
 
 # The column headings of the page's tables.
 _STATEMENT_HEADINGS = ("Account", "3 years ago", "2 years ago", "1 year ago", "1 month ago", "This month")
@@ -42,19 +42,15 @@ def render_pages(
     statement = ["account", *PERIODS]
     point = F.struct(F.unix_date("xtn_month").alias("day"), F.col("total").cast("double").alias("total"))
     charted = F.when(F.col("total").isNotNull(), point).alias("point")
-    lines = [
+    lines = stacked(
         _lines(balance_sheet, "balance", statement),
         _lines(net_worth_by_month, "series", ["xtn_month", "total"], charted),
         _lines(income_statement, "income", statement),
         _lines(burn_report, "burn", ["burn", "months", "drop_dead"]),
-    ]
-    sections = (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), lines)
-        .groupBy("book_id")
-        .agg(
-            *(F.sort_array(F.collect_list(name))["html"].alias(name) for name in ("balance", "series", "income", "burn")),
-            F.sort_array(F.collect_list("point")).alias("points"),
-        )
+    )
+    sections = lines.groupBy("book_id").agg(
+        *(F.sort_array(F.collect_list(name))["html"].alias(name) for name in ("balance", "series", "income", "burn")),
+        F.sort_array(F.collect_list("point")).alias("points"),
     )
     title = f"{first_day(month)} Reports"
     html = F.concat_ws(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import EXPENSES
+from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.money import rounded_ratio, total
 from tallyhouse.functions.text import plain_payee, without_character
 from tallyhouse.operators.filters import exclude_virtual, filter_commodity, select_accounts, with_values
@@ -42,7 +43,7 @@ def cluster_payee_spellings(postings: DataFrame, min_length: int = 6) -> DataFra
     )
     grouped = checkpoint(join_on(notes, groups, ["book_id", "form"]))
     names = grouped.groupBy("group").agg(
-        F.min(F.struct(-F.col("postings"), "note"))["note"].alias("payee"),
+        heaviest("note", "postings").alias("payee"),
         F.count("*").alias("spellings"),
         F.sum("postings").alias("group_postings"),
     )

@@ -115,12 +115,11 @@ def sample_occurrences(
     Every day passes independently with the rule's probability, and a one-off fires on the first
     day that passes. The wait for that day is geometric, so it is drawn directly and becomes the start.
     """
-    failed_days = F.log1p(-uniform(seed, "wait", *keys)) / F.log1p(-chance())
+    failed_days = F.try_divide(F.log1p(-uniform(seed, "wait", *keys)), F.log1p(-chance()))
     days_left = F.datediff("end_date", "start_date") + 1
-    wait = F.when((chance() < 1) & (days_left > 0), F.least(failed_days, days_left).cast("int")).otherwise(0)
-    started = (
-        _within(usable_rules(rules), horizon).where(chance() > 0).withColumn("start_date", F.date_add("start_date", wait))
-    )
+    wait = F.when((failed_days > 0) & (days_left > 0), F.least(failed_days, days_left).cast("int")).otherwise(0)
+    possible = _within(usable_rules(rules), horizon).where(chance() > 0)
+    started = possible.withColumn("start_date", F.date_add("start_date", wait))
     passes = (F.col("xtn_date") == F.col("start_date")) | (uniform(seed, "gate", *keys, "xtn_date") < chance())
     payee = pick("payees", uniform(seed, "payee", *keys, "xtn_date"))
     return due_dates(started, horizon).where(passes).withColumn("payee", payee)
@@ -141,7 +140,8 @@ def project_entries(
         draws = (uniform(seed, purpose, "firing", position) for purpose in ("amount", "amount again"))
         return F.coalesce(fixed, triangular(shape, *draws).cast(MONEY))
 
-    amounts = F.when(F.col("shapes").isNull(), F.col("legs.amount")).otherwise(F.transform("legs.amount", resolve_amount))
+    drawn = F.when(F.col("shapes").isNotNull(), F.transform("legs.amount", resolve_amount))
+    amounts = F.coalesce(drawn, "legs.amount")
     legs = F.arrays_zip(F.col("legs.account").alias("account"), amounts.alias("amount"))
     return (
         sample_occurrences(prepared, horizon, seed, keys)

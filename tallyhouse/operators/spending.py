@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, Window
@@ -15,7 +14,7 @@ from tallyhouse.functions.dates import Month, first_day, month_start, pay_period
 from tallyhouse.functions.money import rounded_ratio, total, total_or_zero
 from tallyhouse.functions.text import ascii_lower, fold_spelling
 from tallyhouse.operators.filters import filter_months, select_accounts, with_values
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, stacked
 from tallyhouse.operators.ordered import rank_rows
 from tallyhouse.operators.series import running_total
 from tallyhouse.sources.folders import checkpoint
@@ -105,7 +104,7 @@ def selection_monthly_totals(postings: DataFrame, selections: DataFrame) -> Data
     passes = [_tag_selections(accounts, some) for some in batched(selections.toLocalIterator(), _SELECTIONS_PER_PASS)]
     series = ["selection_name", "book_id"]
     months = (
-        reduce(DataFrame.unionByName, passes or [_tag_selections(accounts, [])])
+        stacked(*passes or [_tag_selections(accounts, [])])
         .groupBy(*series, "xtn_month")
         .agg(total().alias("amount"), F.sum("posting_count").alias("posting_count"))
     )

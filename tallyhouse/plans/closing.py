@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import TOTAL_LABEL
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.functions.money import total_or_zero
+from tallyhouse.operators.joins import stacked
 from tallyhouse.plans.derived_tables import MONTHLY
 from tallyhouse.plans.journal_loads import journal_status, replace_journals
 from tallyhouse.plans.publishing import read_report, write_reports
@@ -48,22 +47,18 @@ def close_summary(warehouse: Warehouse, month: Month) -> DataFrame:
         return report(name).where(F.col("account") == TOTAL_LABEL).select("book_id", F.col("this_month").alias(name))
 
     burn_figures = ("burn", "months", "drop_dead")
-    facts = [
+    facts = stacked(
         journal_status(warehouse).select("book_id", "file_id", "posting_count"),
         total_row("income_statement"),
         total_row("balance_sheet"),
         report("net_worth_by_month"),
         report("burn_report").select("book_id", *burn_figures),
-    ]
-    return (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts)
-        .groupBy("book_id")
-        .agg(
-            F.count("file_id").alias("files_loaded"),
-            F.sum("posting_count").alias("posting_count"),
-            total_or_zero("income_statement").alias("income_total"),
-            total_or_zero("balance_sheet").alias("balance_total"),
-            F.max_by("total", "xtn_month").alias("net_worth"),
-            *(F.max(name).alias(name) for name in burn_figures),
-        )
+    )
+    return facts.groupBy("book_id").agg(
+        F.count("file_id").alias("files_loaded"),
+        F.sum("posting_count").alias("posting_count"),
+        total_or_zero("income_statement").alias("income_total"),
+        total_or_zero("balance_sheet").alias("balance_total"),
+        F.max_by("total", "xtn_month").alias("net_worth"),
+        *(F.max(name).alias(name) for name in burn_figures),
     )

@@ -103,7 +103,9 @@ def read_postings(spark: SparkSession, source: str) -> DataFrame:
 def read_derived(spark: SparkSession, source: str) -> DataFrame:
     """The cheapest input for one report: the stored monthly totals, or else the enriched postings."""
     warehouse = Warehouse(spark, source)
-    return warehouse.read(MONTHLY.name) if warehouse.has(MONTHLY.name) else enrich_postings(read_postings(spark, source))
+    if warehouse.has(MONTHLY.name):
+        return warehouse.read(MONTHLY.name)
+    return enrich_postings(read_postings(spark, source))
 
 
 def read_monthly(spark: SparkSession, source: str) -> DataFrame:

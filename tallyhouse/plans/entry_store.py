@@ -36,7 +36,11 @@ def store_entries(entries: DataFrame, target: str, with_balances: bool = False)
     """Replaces the stored entries. `with_balances` also stores account balances, which edits then keep right."""
     require(target=target)
     warehouse = Warehouse(entries.sparkSession, target)
-    unedited = {"edited_at": F.lit(None).cast("timestamp_ntz"), "edit_id": F.lit(None).cast("bigint"), "op": F.lit("put")}
+    unedited = {
+        "edited_at": F.lit(None).cast("timestamp_ntz"),
+        "edit_id": F.lit(None).cast("bigint"),
+        "op": F.lit("put"),
+    }
     warehouse.replace(ENTRIES, entries.select(*ENTRY_COLUMNS).withColumns(unedited))
     if with_balances or warehouse.has(BALANCES.name):
         warehouse.replace(BALANCES, _balance_changes(added=entries, withdrawn=entries.limit(0)))
@@ -54,7 +58,8 @@ def merge_entry_edits(edits: DataFrame, target: str) -> DataFrame:
 
 def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
     """Writes, uncommitted, the entries whose latest edit is newer than what is stored for them."""
-    stored = warehouse.read(ENTRIES.name)
+    # Narrowing first lets a small batch of edits be applied without shuffling all stored entries.
+    stored = warehouse.read(ENTRIES.name).join(edits.select("txn_id").distinct(), "txn_id", "semi")
     age, stored_age = F.struct("edited_at", "edit_id"), F.struct("before.edited_at", "before.edit_id")
     changed = checkpoint(
         winning_edits(edits)

@@ -39,9 +39,9 @@ def apply_exports(warehouse: Warehouse, files: TextFiles) -> None:
     records = checkpoint(read_records(files))
     exports = checkpoint(files.catalog.join(check_exports(records), ["export_id", "book_id"]))
     valid = exports.where("valid").select(*_EXPORT)
-    current = warehouse.read(IN_FORCE.name) if warehouse.has(IN_FORCE.name) else valid.limit(0)
-    rivals = valid.unionByName(current.join(valid, "book_id", "semi"))
-    warehouse.upsert(IN_FORCE, latest(rivals, BOOK, _EXPORT).join(current, "export_id", "anti"))
+    stored = warehouse.read(IN_FORCE.name) if warehouse.has(IN_FORCE.name) else valid.limit(0)
+    current = stored.join(valid, "book_id", "semi")
+    warehouse.upsert(IN_FORCE, latest(valid.unionByName(current), BOOK, _EXPORT).join(current, "export_id", "anti"))
     chosen = join_on(records, warehouse.last_written(IN_FORCE.name), ["export_id"], "semi")
     postings = chosen.select("book_id", "export_id", *POSTING_FIELDS)
     together(

@@ -18,6 +18,7 @@ from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.schedules import check_rules, project_entries, project_postings
 from tallyhouse.plans.closing import close_month
 from tallyhouse.plans.steps import require, together
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import JOURNALS, RULE_FILES, read_files
 from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.journals import (
@@ -87,9 +88,13 @@ def generate_journals(
     elements = checkpoint(read_elements(read_files(spark, source, RULE_FILES)))
     rules = check_rules(schedule_rules(elements))
     if check_text:
-        unwritable = {"payee": ~F.forall("payees", is_writable_payee), "account": ~F.forall("legs.account", is_writable_account)}
+        unwritable = {
+            "payee": ~F.forall("payees", is_writable_payee),
+            "account": ~F.forall("legs.account", is_writable_account),
+        }
         rules = rules.withColumn("fault", F.coalesce("fault", first_label(unwritable)))
-    rules = checkpoint(spread(rules))
+    # Dealing the rules out keeps a file with very many of them from being expanded by one task.
+    rules = checkpoint(rules.repartition(shuffle_partitions(spark), *RULE_KEYS))
 
     journal = ("book_id", "rule_file_id")
     entries = project_entries(rules.where(F.col("fault").isNull()), horizon, seed, RULE_KEYS)

@@ -7,13 +7,14 @@ at will. `source` is a warehouse or a Parquet table of postings.
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Month, first_day, month_range
 from tallyhouse.operators.burn import burn_report
+from tallyhouse.operators.joins import stacked
 from tallyhouse.operators.net_worth import net_worth
 from tallyhouse.operators.pages import render_pages
 from tallyhouse.operators.statements import balance_sheet, income_statement, income_statement_history
@@ -96,7 +97,7 @@ def report_lines(warehouse: Warehouse) -> DataFrame:
         report = warehouse.read(name)
         return report.select("report_month", "book_id", F.lit(name).alias("report"), F.inline(F.array(*pairs)))
 
-    return reduce(DataFrame.unionByName, map(lines, labels))
+    return stacked(*map(lines, labels))
 
 
 def _write_month(warehouse: Warehouse, name: str, report: DataFrame, month: date) -> None:

@@ -122,7 +122,9 @@ def backfill_income_statements(
     return publishing.backfill_income_statements(spark, table_path(data_dir, "postings"), target, first, last)
 
 
-def sql_bound_query(spark: SparkSession, data_dir: str, month: str = "2011-07-07", pattern: str = r"\[.*\]") -> DataFrame:
+def sql_bound_query(
+    spark: SparkSession, data_dir: str, month: str = "2011-07-07", pattern: str = r"\[.*\]"
+) -> DataFrame:
     """The balances of the accounts that match a pattern, by default the envelopes, through bound SQL."""
     parameters = {"month": month, "pattern": pattern}
     return sql_views.run_query(spark, table_path(data_dir, "postings"), ACCOUNT_BALANCES, parameters)

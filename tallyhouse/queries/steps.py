@@ -54,8 +54,8 @@ def this_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five months that the statements of each request compare."""
-    compared = {name: dates.within_calendar(dates.shift_months("report_month", -back)) for name, back in PERIODS.items()}
-    return this_month(spark, data_dir).withColumns(compared)
+    months = {name: dates.shift_months("report_month", -back) for name, back in PERIODS.items()}
+    return this_month(spark, data_dir).withColumns({name: dates.within_calendar(day) for name, day in months.items()})
 
 
 def format_money(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,12 +71,14 @@ def read_entries(files: TextFiles) -> DataFrame:
             "unbalanced": (blanks == 0) & (array_total("legs.amount") != 0),
         }
     )
-    return parsed.select(*_FILE, "entry_no", "line_no", "xtn_date", "payee", "legs", evaluated_once(fault).alias("fault"))
+    checked = parsed.withColumn("fault", evaluated_once(fault))
+    return checked.select(*_FILE, "entry_no", "line_no", "xtn_date", "payee", "legs", "fault")
 
 
 def _leg(line: Column) -> Column:
-    account, amount = (F.split_part(line, F.lit(_GAP), F.lit(part)) for part in (2, 3))
-    return F.struct(account.alias("account"), F.when(amount != "", F.substr(amount, F.lit(2)).cast(MONEY)).alias("amount"))
+    account, money = (F.split_part(line, F.lit(_GAP), F.lit(part)) for part in (2, 3))
+    amount = F.when(money != "", F.substr(money, F.lit(2)).cast(MONEY))
+    return F.struct(account.alias("account"), amount.alias("amount"))
 
 
 def _split_bodies(bodies: DataFrame) -> DataFrame:

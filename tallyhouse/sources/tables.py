@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import TABLES
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
 
 
@@ -25,13 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deals a table out over the cluster if it has fewer files than there are cores.
+    """Deals a scanned table out over the cluster if it has fewer partitions than there are cores.
 
     It is for tables whose rows each expand into much work, such as whole files and recurring rules.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return table if len(table.inputFiles()) >= cores else table.repartition(max(cores, shuffle_partitions(spark)))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 
 
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000) -> DataFrame:

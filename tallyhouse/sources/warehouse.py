@@ -50,10 +50,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(Folder(spark, root))
+        folder = Folder(spark, root)
+        self.root = str(folder)
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._state = {"version": 0, "tables": {}, "marks": {}}
-        if version := _last_version(self._commits):
+        if not folder.is_file() and (version := _last_version(self._commits)):
             self._state = json.loads(self._commits.read_text(_commit_name(version)))
         self._tables = self._state["tables"]
 
@@ -92,7 +93,8 @@ class Warehouse:
         else:
             folder = self._write(Table(name, partition_by=("slice",)), rows.withColumn("slice", F.col(column)))
             found = Folder(self.spark, self._path(name, folder)).names()
-            written = [{"folder": f"{folder}/slice={each}", "slice": each} for each in slices if f"slice={each}" in found]
+            filled = [each for each in slices if f"slice={each}" in found]
+            written = [{"folder": f"{folder}/slice={each}", "slice": each} for each in filled]
         kept = [part for part in self._parts(name) if part["slice"] not in slices] if self.has(name) else []
         self._define(Table(name), rows, kept + written)
 

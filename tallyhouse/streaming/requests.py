@@ -14,7 +14,9 @@ HEADLINES = Table("headlines", keys=BOOK)
 ANSWERS = Table("answers")
 
 
-def keep_requests_answered(requests: DataFrame, rows: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def keep_requests_answered(
+    requests: DataFrame, rows: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Stores one answer per request, however late it is delivered again.
 
     `rows` is either of the derived tables. It is summarized once at the start, not for every batch.
@@ -25,7 +27,9 @@ def keep_requests_answered(requests: DataFrame, rows: DataFrame, target: str, ev
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         if warehouse.has(ANSWERS.name):
-            batch = batch.distinct().join(warehouse.read(ANSWERS.name), "request_id", "anti")
+            batch = batch.distinct()
+            answered = warehouse.read(ANSWERS.name).join(batch, "request_id", "semi")
+            batch = batch.join(answered, "request_id", "anti")
         warehouse.upsert(ANSWERS, answer_requests(batch, warehouse.read(HEADLINES.name)))
 
     return start_stream(requests, target, "report_requests", apply_batch, every)
