@@ -37,7 +37,7 @@ def array_total(amounts: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int) -> Column:
     """The quotient as decimal(28, scale), halves away from zero; null for a zero denominator.
 
-    Spark rounds the quotient of wide decimals to six places, and rounding that again turns
+    Spark's quotient of wide decimals is rounded to six places, and rounding that again turns
     2.4499996 into 2.5. Taking the remainder off first makes the division exact.
     """
     numerator, denominator = column(numerator), column(denominator)

@@ -6,7 +6,8 @@ WITH legs AS (
 ), units AS (
     SELECT edited, txn_id, commodity, sum(amount) AS net FROM legs WHERE amount IS NOT NULL GROUP BY ALL
 ), entries AS (
-    SELECT edited, txn_id, count(*) AS unit_count, bool_and(net = 0) AS balances, min(commodity) AS unit, -sum(net) AS missing
+    SELECT edited, txn_id, count(*) AS unit_count, bool_and(net = 0) AS balances, min(commodity) AS unit,
+           -sum(net) AS missing
     FROM units
     GROUP BY ALL
 )

@@ -1,7 +1,6 @@
 WITH RECURSIVE notes AS (
     SELECT book_id, note, count(*) AS uses,
-           regexp_replace(trim(regexp_replace(translate(note, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                                              ' +', ' ', 'g'), ' '), ' #[0-9]+$', '') AS form
+           regexp_replace({folded_note}, ' #[0-9]+$', '') AS form
     FROM postings
     GROUP BY book_id, note
     HAVING form <> ''
@@ -10,13 +9,16 @@ WITH RECURSIVE notes AS (
 ), holes AS (
     -- The text on both sides of each character, and of each place between two.
     SELECT book_id, form, (form[:place], form[place + width + 1:]) AS around
-    FROM (SELECT *, unnest(range(length(form) + 1)) AS place FROM forms WHERE length(form) >= 6), (VALUES (0), (1)) AS widths(width)
+    FROM (SELECT *, unnest(range(length(form) + 1)) AS place FROM forms WHERE length(form) >= 6),
+        (VALUES (0), (1)) AS widths(width)
 ), links AS (
-    SELECT DISTINCT book_id, one.form, other.form AS neighbour FROM holes AS one JOIN holes AS other USING (book_id, around)
+    SELECT DISTINCT book_id, one.form, other.form AS neighbour FROM holes AS one
+    JOIN holes AS other USING (book_id, around)
 ), reach AS (
     SELECT book_id, form, form AS reached FROM forms
     UNION
-    SELECT reach.book_id, reach.form, neighbour FROM reach JOIN links ON links.book_id = reach.book_id AND links.form = reached
+    SELECT reach.book_id, reach.form, neighbour FROM reach
+    JOIN links ON links.book_id = reach.book_id AND links.form = reached
 )
 SELECT book_id, note, first(note ORDER BY uses DESC, note) OVER members AS payee, count(*) OVER members AS spellings,
        (sum(uses) OVER members)::BIGINT AS group_postings

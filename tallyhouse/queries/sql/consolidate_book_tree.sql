@@ -4,7 +4,8 @@ WITH RECURSIVE own AS (
     FROM books LEFT JOIN net_worth_by_month USING (book_id)
     GROUP BY book_id
 ), placed AS (
-    SELECT book_id, [book_id] AS path FROM books WHERE NOT EXISTS (FROM books AS up WHERE up.book_id = books.parent_book_id)
+    SELECT book_id, [book_id] AS path FROM books
+    WHERE NOT EXISTS (FROM books AS up WHERE up.book_id = books.parent_book_id)
     UNION ALL
     SELECT books.book_id, list_append(path, books.book_id) FROM books JOIN placed ON parent_book_id = placed.book_id
 ), families AS (

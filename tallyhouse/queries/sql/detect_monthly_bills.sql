@@ -7,7 +7,8 @@ WITH charges AS (
       AND contains(account, 'Expenses') AND account NOT LIKE '%[%]%'
     GROUP BY book_id, note, account, xtn_date
 )
-SELECT book_id, note, account, count(*) AS charges, first(day(xtn_date) ORDER BY on_this_day DESC, day(xtn_date))::INT AS usual_day,
+SELECT book_id, note, account, count(*) AS charges,
+       first(day(xtn_date) ORDER BY on_this_day DESC, day(xtn_date))::INT AS usual_day,
        min(xtn_date) AS first_date, arg_min(amount, xtn_date) AS first_amount,
        max(xtn_date) AS last_date, arg_max(amount, xtn_date) AS last_amount
 FROM charges

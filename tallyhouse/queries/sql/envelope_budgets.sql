@@ -8,7 +8,8 @@ WITH dated AS (
     SELECT book_id, account, xtn_month, amount AS put_in, 0 AS taken_out FROM envelopes
     UNION ALL
     SELECT book_id, account, xtn_month, 0, amount
-    FROM dated JOIN (SELECT book_id, account, min(xtn_month) AS since FROM envelopes GROUP BY ALL) USING (book_id, account)
+    FROM dated JOIN (SELECT book_id, account, min(xtn_month) AS since FROM envelopes
+          GROUP BY ALL) USING (book_id, account)
     WHERE xtn_month >= since
 )
 SELECT book_id, account, xtn_month, sum(put_in)::DECIMAL(28, 2) AS budgeted, sum(taken_out)::DECIMAL(28, 2) AS spent,

@@ -11,7 +11,8 @@ WITH means AS (
     FROM schedule_rules, generate_series(DATE '2008-01-01', DATE '2012-07-31', INTERVAL 1 DAY) AS days(day)
     WHERE once IS NOT TRUE AND coalesce(probability, 1) > 0
       AND due_date BETWEEN coalesce(start_date, due_date) AND coalesce(end_date, due_date)
-      AND (list_contains(month_days, day(due_date)) OR day_is_list IS NOT TRUE AND list_contains(dows, isodow(due_date) - 1))
+      AND (list_contains(month_days, day(due_date))
+           OR day_is_list IS NOT TRUE AND list_contains(dows, isodow(due_date) - 1))
 )
 SELECT book_id, due_date, date_trunc('month', due_date)::DATE AS xtn_month, account, weight, mean
 FROM due JOIN means USING (rule_id)

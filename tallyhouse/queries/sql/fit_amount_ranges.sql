@@ -7,6 +7,7 @@ WITH sums AS (
     HAVING posting_count >= 8
 )
 SELECT * EXCLUDE (scaled_peak),
-       least(high, greatest(low, ((2 * scaled_peak + posting_count) // (2 * posting_count))::DECIMAL(30, 0) * 0.01))::DECIMAL(18, 2)
+       least(high, greatest(low,
+           ((2 * scaled_peak + posting_count) // (2 * posting_count))::DECIMAL(30, 0) * 0.01))::DECIMAL(18, 2)
            AS peak
 FROM sums

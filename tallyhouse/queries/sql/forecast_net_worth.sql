@@ -6,7 +6,8 @@ WITH flows AS (
       AND NOT regexp_matches(account, '(?s)401K|WePay|Schwab|Vanguard|\[.*\]')
     GROUP BY ALL
 ), grid AS (
-    SELECT book_id, month::DATE AS xtn_month, coalesce(arg_max(total, net_worth_by_month.xtn_month), 0)::DECIMAL(28, 2) AS opening
+    SELECT book_id, month::DATE AS xtn_month,
+           coalesce(arg_max(total, net_worth_by_month.xtn_month), 0)::DECIMAL(28, 2) AS opening
     FROM (SELECT book_id FROM postings UNION SELECT book_id FROM schedule_rules)
     LEFT JOIN net_worth_by_month USING (book_id),
          generate_series(DATE '2011-08-01', DATE '2012-07-01', INTERVAL 1 MONTH) AS months(month)

@@ -7,7 +7,8 @@ SELECT *, NOT regexp_matches(line, '^[ \t]') AS is_header,
        (count(*) FILTER (is_header) OVER (PARTITION BY file_id ORDER BY line_no))::INT AS entry_no,
        if(regexp_matches(line, '^\d{4}/\d\d/\d\d \* ') AND line >= '0001',
           try_cast(replace(line[:10], '/', '-') AS DATE), NULL) AS xtn_date,
-       regexp_extract(line, '^    ([^ \t]+(?: [^ \t]+)*)(?:    \$(-?\d{1,12}\.\d\d))?$', ['account', 'amount']) AS posting,
+       regexp_extract(line, '^    ([^ \t]+(?: [^ \t]+)*)(?:    \$(-?\d{1,12}\.\d\d))?$', ['account', 'amount'])
+           AS posting,
        try_cast(posting['amount'] AS DECIMAL(18, 2)) AS amount
 FROM lines
 WHERE line <> ''

@@ -4,7 +4,8 @@ WITH certain AS (
     FROM schedule_rules JOIN validate_schedule_rules USING (rule_id, book_id)
     WHERE usable AND coalesce(probability, 1) >= 1
 ), seen AS (
-    SELECT DISTINCT rule_id, xtn_date FROM certain JOIN postings USING (book_id, account) WHERE list_contains(payees, note)
+    SELECT DISTINCT rule_id, xtn_date FROM certain JOIN postings USING (book_id, account)
+    WHERE list_contains(payees, note)
 )
 SELECT rule_id, due_date, book_id, account, max(xtn_date) FILTER (xtn_date < due_date) AS last_seen
 FROM certain JOIN schedule_due_dates USING (rule_id, book_id) LEFT JOIN seen USING (rule_id)

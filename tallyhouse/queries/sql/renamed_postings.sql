@@ -8,7 +8,8 @@ SELECT *,
            AND NOT regexp_matches(account, '401K|WePay|Schwab|Vanguard')
            AND NOT is_virtual AND commodity = '$' AS in_balance_sheet,
        in_balance_sheet AND regexp_matches(account, 'Assets|Liabilities') AS in_net_worth,
-       contains(account, 'Expenses') AND NOT regexp_matches(account, 'Depreciation|Taxes|Interest|Travel') AS is_spending,
+       contains(account, 'Expenses') AND NOT regexp_matches(account, 'Depreciation|Taxes|Interest|Travel')
+           AS is_spending,
        contains(account, 'Assets:Savings') AS is_savings
 FROM (
     SELECT *, translate(account, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered

@@ -24,7 +24,8 @@ WITH months AS (
     GROUP BY ALL
 ), ratios AS (
     SELECT *, sign(spent) * ((2 * abs(spent) + active_months) // nullif(2 * active_months, 0)) AS burn_cents,
-           sign(saved) * sign(spent) * ((20 * abs(saved) * active_months + abs(spent)) // nullif(2 * abs(spent), 0)) AS tenths,
+           sign(saved) * sign(spent) * ((20 * abs(saved) * active_months + abs(spent)) // nullif(2 * abs(spent), 0))
+               AS tenths,
            if(abs(tenths) < 1500000, tenths, NULL)::INT AS near_tenths,
            (report_month + to_months(1 + near_tenths // 10))::DATE + near_tenths % 10 * 3 AS runs_out
     FROM sums

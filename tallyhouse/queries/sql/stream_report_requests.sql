@@ -5,7 +5,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT request_id, book_id, report_month,
-       CASE WHEN report_month IS NULL THEN 'bad_month' WHEN count(known) = 0 THEN 'unknown_book' ELSE 'ok' END AS status,
+       CASE WHEN report_month IS NULL THEN 'bad_month' WHEN count(known) = 0 THEN 'unknown_book' ELSE 'ok' END
+           AS status,
        coalesce(sum(amount) FILTER (in_income_statement AND xtn_month = report_month),
                 if(status = 'ok', 0, NULL))::DECIMAL(28, 2) AS income_total,
        coalesce(sum(amount) FILTER (in_balance_sheet AND xtn_month <= report_month),

@@ -1,7 +1,6 @@
 WITH payees AS (
     SELECT book_id,
-           trim(regexp_replace(translate(note, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'), ' ')
-               AS payee,
+           {folded_note} AS payee,
            sum(amount)::DECIMAL(28, 2) AS spent, count(*) AS posting_count
     FROM postings
     WHERE amount IS NOT NULL AND commodity = '$' AND xtn_date BETWEEN DATE '2010-08-01' AND DATE '2011-07-31'

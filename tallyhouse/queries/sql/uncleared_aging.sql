@@ -6,6 +6,7 @@ SELECT book_id, account, commodity,
        count(age) AS open_count, arg_max(xtn_date, age) AS oldest_open
 FROM (SELECT *, if(cleared = '*', NULL, DATE '2011-07-31' - xtn_date) AS age FROM postings)
 WHERE amount IS NOT NULL AND xtn_date <= DATE '2011-07-31' AND account NOT LIKE '%[%]%'
-  AND regexp_matches(translate(account, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'assets|liabilities')
+  AND regexp_matches(translate(account, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      'assets|liabilities')
 GROUP BY ALL
 HAVING open_count > 0

@@ -10,8 +10,8 @@ WITH checked AS (
     FROM export_fields
     GROUP BY export_id
 ), faults AS (
-    SELECT *, CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN records IS NULL THEN 'syntax' WHEN bad_date THEN 'date'
-                   WHEN bad_amount THEN 'amount' WHEN bad_cleared THEN 'cleared' END AS fault
+    SELECT *, CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN records IS NULL THEN 'syntax'
+                   WHEN bad_date THEN 'date' WHEN bad_amount THEN 'amount' WHEN bad_cleared THEN 'cleared' END AS fault
     FROM csv_exports LEFT JOIN checked USING (export_id)
 )
 SELECT export_id, book_id, fault IS NULL AS valid, fault, if(fault IS NULL, records, NULL) AS record_count FROM faults

@@ -1,7 +1,7 @@
 """CSV exports that come from outside and cannot be trusted.
 
-Spark's CSV reader repairs what it can: it skips blank lines, accepts stray quotes and rounds
-amounts. An export that is about to replace a book's postings must instead be refused for any of
+Spark's CSV reader repairs what it can: it skips blank lines, accepts stray quotes and drops
+decimals. An export that is about to replace a book's postings must instead be refused for any of
 these, so its records are cut up and typed with expressions that accept nothing else.
 """
 

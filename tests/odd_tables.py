@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -27,7 +28,8 @@ ODD_ACCOUNTS = [
     *(None, "", " ", ":", ":Assets:", "Assets::Old", "Total", "assets:cash", "ASSETS:401k", "Assets:401K"),
     *("Assets:Savings:Expenses", "Expenses:Income Cover", "Expenses:Taxes:Income", "Expenses:Household"),
     *("[Expenses:Food:Budget]", "[Assets:Savings]", "[Assets:\nBudget]", "]Assets[", "(Assets:Checking)"),
-    *("İncome", "Aſſets", "Assets:401\u212a", "Liabilities:Amex", "Income:401K", "Expenses:", "Expenses:Crèche 😀", "[Expenses]"),
+    *("İncome", "Aſſets", "Assets:401\N{KELVIN SIGN}", "Liabilities:Amex", "Income:401K"),
+    *("Expenses:", "Expenses:Crèche 😀", "[Expenses]"),
     *("Expenses:<b>&'\"", "Assets:Two  Spaces", "Assets:Checking ", "Expenses:\uffee", "Expenses:P.ts"),
 ]
 COMMON_NOTES = ["Corner Cafe", "Corner Café", "corner  cafe #12", "Corner Caf", "Cornet Cafe", "Landlord", "LANDLORD "]
@@ -103,8 +105,9 @@ class OddTables:
             for _ in range(4000)
         ]
         plain = {**rows[0], "commodity": "$", "note": "Landlord", "xtn_date": date(2011, 3, 3)}
+        rent = {**plain, "book_id": 6, "account": "Expenses:Rent"}
         bills = [
-            {**plain, "book_id": 6, "account": "Expenses:Rent", "amount": 700 + month, "xtn_date": date(2010, month, 2 + month % 2)}
+            {**rent, "amount": 700 + month, "xtn_date": date(2010, month, 2 + month % 2)}
             for month in range(1, 13)
         ]
         outsized = [
@@ -134,13 +137,15 @@ class OddTables:
         def entry() -> str:
             debit, credit = (self.mostly(self.random.choice(COMMON_ACCOUNTS), ODD_ACCOUNTS[3:17]) for _ in range(2))
             amount = self.amount() or Decimal("5.00")
-            balance = self.mostly(self.random.choice(["", "    ", f"    ${-amount}"]), ["    $1.00", "\n    Equity"], 0.04)
+            balancing = self.random.choice(["", "    ", f"    ${-amount}"])
+            balance = self.mostly(balancing, ["    $1.00", "\n    Equity"], 0.04)
             header = f"{str(self.day() or '2011-02-30').replace('-', '/')} * {self.mostly('Shop', [' a  b', '😀'])}"
             return self.mostly(f"{header}\n    {debit}    ${amount}\n    {credit}{balance}\n", [f"{header}\n"], 0.02)
 
         def body() -> str | None:
             text = "".join(entry() for _ in range(self.random.randint(1, 6)))
-            text = self.mostly(text, [text.replace("\n", "\r\n"), text.rstrip(), f"\n \n{text}", f"\n    Stray\n{text}"], 0.3)
+            variants = [text.replace("\n", "\r\n"), text.rstrip(), f"\n \n{text}", f"\n    Stray\n{text}"]
+            text = self.mostly(text, variants, 0.3)
             return self.mostly(self.damaged(text, scraps, 0.4), [None, "", " \n\t\r\n", "    Stray"], 0.08)
 
         names = ["a.journal", "A.journal", "", "sub/dir ü+%.journal", "x" * 300]
@@ -164,7 +169,8 @@ class OddTables:
         def record() -> list[str | None]:
             day = self.day()
             odd_days = ["", "2011/02/30", "2011-01-01", "2011/1/1", "0000/01/01", "2011/01/01\n"]
-            amount = self.random.choice([None, "800", "7.5", "7.450", "-0", "0" * 40 + "1." + "0" * 45, str(LARGEST_AMOUNT)])
+            padded = "0" * 40 + "1." + "0" * 45
+            amount = self.random.choice([None, "800", "7.5", "7.450", "-0", padded, str(LARGEST_AMOUNT)])
             odd_amounts = ["", "7.456", "1e3", "+1", " 1", "1.", ".5", "1" + "0" * 16, "1\n", "٣"]
             return [
                 self.mostly(day and str(day).replace("-", "/"), odd_days, 0.02),
@@ -194,7 +200,11 @@ class OddTables:
         balance = self.mostly(self.random.choice([None, -sum(filter(None, amounts), Decimal(0))]), [Decimal(1)], 0.1)
         unit = self.commodity()
         legs = [
-            self.mostly({"account": self.account(), "commodity": self.mostly(unit, ["GBP", None], 0.03), "amount": amount}, [None], 0.02)
+            self.mostly(
+                {"account": self.account(), "commodity": self.mostly(unit, ["GBP", None], 0.03), "amount": amount},
+                [None],
+                0.02,
+            )
             for amount in (*amounts, balance)
         ]
         self.random.shuffle(legs)
@@ -239,10 +249,11 @@ class OddTables:
 
     def rule_files(self) -> list[dict]:
         wrong = [None, True, "7", 1.0, 2**31, -1e12, [], [None], ["7"], [[1]], {}, "2011/02/30", "2011/01/01\n", "[1]"]
-        wrong_legs = [[], [1], ["A", "1"], ["A", 1, 2], ["A", [1]], ["A", [1, None]], ["A", 1e12], ["A", True], "A", None]
+        wrong_legs = [None, "A", [], [1], ["A", 1, 2], *(["A", value] for value in ("1", [1], [1, None], 1e12, True))]
 
         def rule() -> str:
-            amount = self.random.choice([12, 2.675, -0.005, 1e-7, 999999999999.99, [1, 2], [9.5, 1, 3], [1, 2, 7], None])
+            amounts = [12, 2.675, -0.005, 1e-7, 999999999999.99, [1, 2], [9.5, 1, 3], [1, 2, 7], None]
+            amount = self.random.choice(amounts)
             keys = {
                 "payee": self.random.choice([self.note() or "", [self.note() or "", "Shop", "Shop"]]),
                 "postings": [self.mostly([self.account() or "", amount], wrong_legs, 0.04), ["Assets:Checking"]],
@@ -255,21 +266,26 @@ class OddTables:
                 "Day": {"nested": [1, {"once": 1}]},
             }
             kept = [key for key in keys if self.random.random() < (0.98 if key in ("payee", "postings") else 0.4)]
-            text = json.dumps({key: self.mostly(keys[key], wrong, 0.02) for key in kept}, ensure_ascii=self.random.random() < 0.5)
+            values = {key: self.mostly(keys[key], wrong, 0.02) for key in kept}
+            text = json.dumps(values, ensure_ascii=self.random.random() < 0.5)
             repeated = ['{"payee": 1, "day": "x", ' + text[1:], '{"once": {"a": 1, "a": 2}, ' + text[1:]]
-            return self.mostly(text, [*repeated, text[:-1] + ', "dow": {"a": 1, "a": 2}}', json.dumps(text), "null", "[]", "7"], 0.08)
+            repeated.append(text[:-1] + ', "dow": {"a": 1, "a": 2}}')
+            return self.mostly(text, [*repeated, json.dumps(text), "null", "[]", "7"], 0.08)
 
         def body() -> str | None:
             text = "[" + ", ".join(rule() for _ in range(self.random.randint(0, 4))) + "]"
-            odd = [None, "", " ", "{}", "null", '"[]"', "12", "[NaN]", "['a']", f"{text} x", f"{text}]", f"{text},{text}", f"\n{text}\t"]
+            odd = [None, "", " ", "{}", "null", '"[]"', "12", "[NaN]", "['a']"]
+            odd += [f"{text} x", f"{text}]", f"{text},{text}", f"\n{text}\t"]
             return self.mostly(self.damaged(text, [",", '"', "]", "\n", ""], 0.08), odd)
 
         return [{"rule_file_id": number, "book_id": self.random.choice(BOOKS), "body": body()} for number in range(300)]
 
     def schedule_rules(self) -> list[dict]:
         nan, infinity = float("nan"), float("inf")
+        probabilities = [0.0, -1.0, 1e-300, 0.3, 0.3, 0.9, 1.0, 2.0, infinity, -infinity, nan]
         ranges = [(5, 20, None), (20, 5, 6), (3, 3, 3), (-9, 4, -9)]
-        odd_ranges = [(1, 2, 3), (None, 2, None), (None, None, 1), (nan, 1, None), (1, 2, nan), (0, infinity, 1), (0, 1e12, 1)]
+        odd_ranges = [(1, 2, 3), (None, 2, None), (None, None, 1), (0, 1e12, 1)]
+        odd_ranges += [(nan, 1, None), (1, 2, nan), (0, infinity, 1)]
 
         def leg() -> dict | None:
             bounds = dict(zip(("low", "high", "peak"), self.mostly(self.random.choice(ranges), odd_ranges, 0.1)))
@@ -278,7 +294,7 @@ class OddTables:
 
         def legs() -> list | None:
             given = [leg() for _ in range(self.random.randint(1, 3))]
-            explicit = [{"account": "Expenses:Rent", "amount": Decimal(5)}, {"account": "Assets:Checking", "amount": Decimal(-5)}]
+            explicit = [{"account": "Expenses:Rent", "amount": 5}, {"account": "Assets:Checking", "amount": -5}]
             return self.mostly([*given, {"account": "Assets:Checking"}], [None, [], given, explicit, explicit])
 
         return [
@@ -292,7 +308,7 @@ class OddTables:
                 "month_days": self.random.choice([None, [], [31], [1, 15, 15], [0, 32, None, 29]]),
                 "day_is_list": self.random.choice([None, False, True]),
                 "dows": self.random.choice([None, [], [3], [None, 7, -1, 6]]),
-                "probability": self.mostly(None, [0.0, -1.0, 1e-300, 0.3, 0.3, 0.9, 1.0, 2.0, infinity, -infinity, nan], 0.5),
+                "probability": self.mostly(None, probabilities, 0.5),
                 "legs": legs(),
             }
             for number in range(250)
@@ -311,11 +327,12 @@ class OddTables:
             for _ in range(50)
         ]
         names = ["Total", *(f"Step {step};" for step in range(70))]
-        chain = [{"book_id": 1, "rule_order": 0, "match_text": old, "becomes": new} for old, new in zip(names, names[1:])]
+        chain = [{"book_id": 1, "rule_order": 0, "match_text": old, "becomes": new} for old, new in pairwise(names)]
         return [{"rewrite_id": number, **row} for number, row in enumerate(rows + chain)]
 
     def account_selections(self) -> list[dict]:
-        lists = [None, [], [None], [""], ["assets", None], ["P.ts", "["], ["CRÈCHE", "rent"], ["crèche 😀"], ["401k", "\n"], ["Income", "Rent"]]
+        lists = [None, [], [None], [""], ["assets", None], ["P.ts", "["], ["Income", "Rent"]]
+        lists += [["CRÈCHE", "rent"], ["crèche 😀"], ["401k", "\n"]]
         return [
             {
                 "selection_name": f"filter {number}" if number else "",
@@ -329,7 +346,7 @@ class OddTables:
         ]
 
     def report_requests(self) -> list[dict]:
-        texts = [None, "", "2011-07", "2011-7-1", " 2011-07-01", "2011-07-01\n", "2011-02-30", "0000-01-01", "2011/07/01"]
+        texts = [None, "", "2011-07", "2011-7-1", " 2011-07-01", "2011-07-01\n", "2011-02-30", "0000-01-01", "2011/7/1"]
         rows = [
             {
                 "request_id": number,

@@ -31,7 +31,8 @@ def test_from_rules_to_a_page_and_through_csv(run, tmp_path):
     run("export-csv", source=tmp_path / "books", target=tmp_path / "csv")
     run("load-csv", source=tmp_path / "csv", target=tmp_path / "copy")
     run("pages", source=tmp_path / "copy", target=tmp_path / "site", month="2011-04")
-    assert "<td>500.00</td><td>6.0</td><td>2011-11-01</td>" in run("page", target=tmp_path / "site", book=0, month="2011-04")
+    page = run("page", target=tmp_path / "site", book=0, month="2011-04")
+    assert "<td>500.00</td><td>6.0</td><td>2011-11-01</td>" in page
     sql = "SELECT months_at_current_burn(0, :day) AS months"
     assert "|6.0" in run("sql", source=tmp_path / "books", sql=sql, bind="day=2011-04-09")
 

@@ -45,7 +45,8 @@ def test_account_reach(spark, folder):
     for account, month, count, *estimated in found:
         number = month.year * 12 + month.month
         year = [row for back in range(12) for row in months.get((account, number - back), [])]
-        exact = [len({row[key] for row in rows} - {None, ""}) for rows in (months[account, number], year) for key in ("book_id", "note")]
+        spans = (months[account, number], year)
+        exact = [len({row[key] for row in rows} - {None, ""}) for rows in spans for key in ("book_id", "note")]
         assert count == len(months[account, number])
         assert estimated == pytest.approx(exact, rel=0.03)
 
@@ -107,7 +108,8 @@ def test_frequent_payees(spark, folder):
 
 def test_frequent_payees_among_more_notes_than_a_sketch_holds(spark):
     common = F.floor(F.sqrt(F.col("id") * 7919 % 90_000))
-    assert_frequent_payees(many_postings(spark, 400_000, note=F.when(F.col("id") % 7 < 3, common).otherwise(-F.col("id")).cast("string")))
+    note = F.when(F.col("id") % 7 < 3, common).otherwise(-F.col("id")).cast("string")
+    assert_frequent_payees(many_postings(spark, 400_000, note=note))
 
 
 def test_the_audit_sample_is_whole_uniform_and_repeatable(spark, folder):

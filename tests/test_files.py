@@ -17,7 +17,17 @@ from tallyhouse.sources.postings_csv import read_postings_csv, write_postings_cs
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
 from tests import plain_rules
-from tests.helpers import assert_same_rows, data_dir, frame, posting, records, settings, tuples, write_archive, write_files, write_table
+from tests.helpers import (
+    assert_same_rows,
+    data_dir,
+    posting,
+    records,
+    settings,
+    tuples,
+    write_archive,
+    write_files,
+    write_table,
+)
 
 JOURNAL = """2008/01/01 * Opening
     Liabilities:Loan    $-500.00
@@ -39,7 +49,8 @@ EXPORTED = [
 def test_a_single_journal_file(spark, tmp_path):
     source = f"{write_files(tmp_path, {'home.journal': JOURNAL})}/home.journal"
     postings = journals.read_journal(read_files(spark, source, JOURNALS))
-    assert sorted(tuples(postings.select("entry_no", "posting_idx", "book_id", "note", "account", "amount", "inferred"))) == [
+    columns = ("entry_no", "posting_idx", "book_id", "note", "account", "amount", "inferred")
+    assert sorted(tuples(postings.select(*columns))) == [
         (1, 0, 0, "Opening", "Liabilities:Loan", -500, False),
         (1, 1, 0, "Opening", "Assets:Checking", Decimal("120.50"), False),
         (1, 2, 0, "Opening", "Equity:Opening Balances", Decimal("379.50"), True),
@@ -83,15 +94,24 @@ def test_export_files_read_like_their_table(spark, odd_dir, tmp_path, file_readi
     assert_same_rows(csv_exports.read_exports(archive), csv_exports.read_exports(table))
 
 
+def strictly_read(spark, source):
+    return csv_exports.read_exports(read_files(spark, source, CSV_EXPORTS)).drop("export_id", "book_id")
+
+
 def test_both_csv_readers_keep_null_apart_from_empty(spark, tmp_path):
     source = write_files(tmp_path, {"a.csv": EXPORT})
     assert_same_rows(read_postings_csv(spark, source, keys=()), EXPORTED)
-    assert_same_rows(csv_exports.read_exports(read_files(spark, source, CSV_EXPORTS)).drop("export_id", "book_id"), EXPORTED)
+    assert_same_rows(strictly_read(spark, source), EXPORTED)
 
 
 @pytest.mark.parametrize(
     ("good", "bad", "complaint"),
-    [("7.45", "7.456", "bad amount"), ("01/03", "02/30", "bad date"), ('"*"', '"**"', "bad cleared"), (",,\n", "\n", "MALFORMED")],
+    [
+        ("7.45", "7.456", "bad amount"),
+        ("01/03", "02/30", "bad date"),
+        ('"*"', '"**"', "bad cleared"),
+        (",,\n", "\n", "MALFORMED"),
+    ],
 )
 def test_a_bad_record_fails_a_trusted_read(spark, tmp_path, good, bad, complaint):
     source = write_files(tmp_path, {"a.csv": EXPORT.replace(good, bad)})
@@ -108,7 +128,7 @@ def test_an_export_replaces_the_last(spark, odd_dir, tmp_path, target):
 def test_an_export_passes_the_strict_reader(spark, odd_dir, target):
     postings = read_table(spark, odd_dir, "postings").drop("book_id", "received_at")
     write_postings_csv(postings, target, keys=(), records_per_file=1000)
-    assert_same_rows(csv_exports.read_exports(read_files(spark, target, CSV_EXPORTS)).drop("export_id", "book_id"), postings)
+    assert_same_rows(strictly_read(spark, target), postings)
 
 
 @pytest.mark.parametrize("tables", ["shared", "odd"])
@@ -135,6 +155,7 @@ def test_written_journals_are_in_order_and_load_again(spark, odd_dir, target):
     entries = read_table(spark, odd_dir, "journal_entries")
     columns = ("book_id", "xtn_date", "posting_idx", "account", "amount", "inferred")
     loaded = journals.read_journal(read_files(spark, target, JOURNALS))
-    assert_same_rows(loaded.select(*columns), infer_elided_amounts(entries).join(written, "txn_id", "semi").select(*columns))
+    balanced = infer_elided_amounts(entries).join(written, "txn_id", "semi")
+    assert_same_rows(loaded.select(*columns), balanced.select(*columns))
     aside = Warehouse(spark, target).read("unwritable_entries").where(F.col("fault").isNotNull())
     assert aside.count() + len(texts) == entries.count()

@@ -107,13 +107,15 @@ def test_plain_payees(spark):
     assert_maps(spark, "string", text.plain_payee, cases)
 
 
-@pytest.mark.parametrize(("low", "high", "peak", "below_peak"), [(5, 50, 14, 0.2), (50, 5, 14, 0.2), (10, 30, None, 0.5)])
+@pytest.mark.parametrize(
+    ("low", "high", "peak", "below_peak"), [(5, 50, 14, 0.2), (50, 5, 14, 0.2), (10, 30, None, 0.5)]
+)
 def test_triangular_draws_follow_their_distribution(spark, low, high, peak, below_peak):
     bounds = [F.lit(value).cast("double") for value in (low, high, peak)]
     value = draws.triangular(draws.triangle(*bounds), draws.uniform(1, "one", "id"), draws.uniform(1, "other", "id"))
-    least, greatest, mean, share, expected = spark.range(200_000).agg(
-        F.min(value), F.max(value), F.avg(value), F.avg((value < (peak or 20)).cast("int")), draws.triangular_mean(*bounds)
-    ).first()
+    is_below_peak = (value < (peak or 20)).cast("int")
+    figures = (F.min(value), F.max(value), F.avg(value), F.avg(is_below_peak), draws.triangular_mean(*bounds))
+    least, greatest, mean, share, expected = spark.range(200_000).agg(*figures).first()
     assert min(low, high) <= least < greatest <= max(low, high)
     assert mean == pytest.approx(expected, abs=0.1)
     assert share == pytest.approx(below_peak, abs=0.005)

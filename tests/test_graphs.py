@@ -36,10 +36,10 @@ def test_roots_depths_and_totals_in_a_deep_forest_with_loops(spark):
     sizes = Counter(ancestor for node in parents for ancestor in path(node))
     nodes = spark.createDataFrame([(*link, 1) for link in parents.items()], "node int, parent int, size bigint")
     found = graphs.find_roots(nodes, totals=["size"])
-    assert_same_rows(
-        found.select("node", "root", "depth", F.when(F.col("root").isNotNull(), F.col("size"))),
-        [(node, path(node)[-1], len(path(node)) - 1, sizes[node]) if path(node) else (node, None, None, None) for node in parents],
-    )
+    rooted = [(node, path(node)[-1], len(path(node)) - 1, sizes[node]) for node in parents if path(node)]
+    looped = [(node, None, None, None) for node in parents if not path(node)]
+    size = F.when(F.col("root").isNotNull(), F.col("size"))
+    assert_same_rows(found.select("node", "root", "depth", size), rooted + looped)
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):

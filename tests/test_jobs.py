@@ -44,7 +44,8 @@ def test_missing_arguments_are_refused(spark, job):
 
 def test_a_load_replaces_postings_but_a_bad_version_displaces_nothing(spark, tmp_path, target):
     first = {f"book_id={book}/main": journal(100) for book in (1, 2, 3, 4)}
-    assert rents(load_journals(spark, write_files(tmp_path / "first", first), target)) == dict.fromkeys((1, 2, 3, 4), 100)
+    loaded = load_journals(spark, write_files(tmp_path / "first", first), target)
+    assert rents(loaded) == dict.fromkeys((1, 2, 3, 4), 100)
 
     second = {"book_id=1/main": journal(7), "book_id=2/main": journal(8) + "oops\n", "book_id=3/main": ""}
     source = write_files(tmp_path / "second", second)
@@ -113,7 +114,8 @@ def test_edits_merge_the_same_in_any_order_and_when_repeated(spark, odd_dir, tar
 
 def test_publishing_again_replaces_only_that_month(spark, tmp_path, target):
     def source(name, amount):
-        rows = [row for day in ("2011-06-05", "2011-07-05") for row in transfer(day, "Expenses:Rent", "Assets:Savings", amount)]
+        days = ("2011-06-05", "2011-07-05")
+        rows = [row for day in days for row in transfer(day, "Expenses:Rent", "Assets:Savings", amount)]
         return write_table(tmp_path / name, "postings", rows)
 
     def stored_rents():
@@ -140,6 +142,10 @@ def test_the_month_to_publish_defaults_to_the_current_one(spark, tmp_path, targe
     assert tuples(months) == [(date.today().replace(day=1),)]
 
 
+def table_cells(html):
+    return [list(map(unescape, row.split("</td><td>"))) for row in re.findall("(?s)<tr><td>(.*?)</td></tr>", html)]
+
+
 def test_pages_hold_exactly_the_rows_of_the_reports(spark, odd_dir, target):
     sections = {
         "Balance Sheet": reports.balance_sheet(spark, odd_dir),
@@ -157,10 +163,7 @@ def test_pages_hold_exactly_the_rows_of_the_reports(spark, odd_dir, target):
     assert sorted(page["book_id"] for page in pages) == sorted(expected)
     for page in pages:
         head, *parts = re.split("<h2>(.*?)</h2>", page["html"])
-        shown = {
-            heading: [list(map(unescape, row.split("</td><td>"))) for row in re.findall("(?s)<tr><td>(.*?)</td></tr>", body)]
-            for heading, body in zip(parts[::2], parts[1::2])
-        }
+        shown = dict(zip(parts[::2], map(table_cells, parts[1::2])))
         assert list(shown.items()) == list(expected[page["book_id"]].items())
         assert [page["balance_rows"], page["series_points"], page["income_rows"], 1] == list(map(len, shown.values()))
         assert page["file_name"] == "2011-07-01.html" and "<title>2011-07-01 Reports</title>" in head
@@ -215,7 +218,8 @@ def test_generated_journals_have_exact_text_and_order(spark, tmp_path, target):
 def test_generated_entries_are_numbered_within_their_file(spark, odd_dir, target):
     written = generation.generate_journals(spark, table_path(odd_dir, "rule_files"), target)
     files = defaultdict(list)
-    for file, day, _, number, text in sorted(tuples(written.select("rule_file_id", "xtn_date", "rule_idx", "entry_no", "entry_text"))):
+    columns = ("rule_file_id", "xtn_date", "rule_idx", "entry_no", "entry_text")
+    for file, day, _, number, text in sorted(tuples(written.select(*columns))):
         assert datetime.strptime(text[:13], "%Y/%m/%d * ").date() == day
         files[file].append(number)
     assert len(files) > 20

@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -40,7 +39,8 @@ def postings(spark, shared, odd_dir, request):
 
 def tampered(postings, since, **columns):
     """The postings in another order, with other values from a date on."""
-    changes = {name: F.when(F.col("xtn_date") >= since, value).otherwise(F.col(name)) for name, value in columns.items()}
+    is_later = F.col("xtn_date") >= since
+    changes = {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in columns.items()}
     return postings.withColumns(changes).repartition(5)
 
 
@@ -53,10 +53,12 @@ def test_the_spending_forecast_beats_the_burn_rate(shared):
 def test_the_spending_forecast_has_the_right_rows_and_ignores_later_postings(postings):
     rows = enrich_postings(postings)
     spent = {row[:2]: row[2] for row in tuples(monthly_totals(select_accounts(rows, SPENDING.real_money())))}
-    books = tuples(runway_history(rows, REPORT_MONTH, REPORT_MONTH).where("active_months >= 3").select("book_id", "burn"))
+    history = runway_history(rows, REPORT_MONTH, REPORT_MONTH).where("active_months >= 3")
+    books = tuples(history.select("book_id", "burn"))
     months = [date(2011, month, 1) for month in (7, 8, 9)]
     found = forecast_monthly_spend(rows, REPORT_MONTH)
-    assert_same_rows(found.drop("forecast"), [(book, month, burn, spent.get((book, month)) or 0) for book, burn in books for month in months])
+    expected = [(book, month, burn, spent.get((book, month)) or 0) for book, burn in books for month in months]
+    assert_same_rows(found.drop("forecast"), expected)
     assert np.isfinite(np.array(tuples(found.select("forecast")), float)).all()
     changed = enrich_postings(tampered(postings, REPORT_MONTH, amount=-F.col("amount")))
     assert_same_rows(forecast_monthly_spend(changed, REPORT_MONTH).drop("actual"), found.drop("actual"))
@@ -138,18 +140,20 @@ def test_fewer_distinct_profiles_than_segments(spark):
 
 def test_rules_are_learned_back_from_their_own_postings(spark):
     bank = {"account": "Assets:Bank"}
-    pay = [{"account": "Income:Salary", "amount": Decimal(-900)}, {"account": "Expenses:Taxes", "amount": Decimal(200)}, bank]
+    pay = [{"account": "Income:Salary", "amount": -900}, {"account": "Expenses:Taxes", "amount": 200}, bank]
+    bill = {"account": "Expenses:Power", "low": 50, "high": 60}
+    meal = {"account": "Expenses:Lunch", "low": 5, "high": 20, "peak": 6}
     rules = [
-        {"payees": ["Employer"], "month_days": [7, 22], "legs": pay},
-        {"payees": ["Power"], "month_days": [16], "end_date": date(2009, 6, 16), "legs": [{"account": "Expenses:Power", "low": 50, "high": 60}, bank]},
-        {"payees": ["Cafe", "Diner"], "dows": [0, 4], "probability": 0.5, "legs": [{"account": "Expenses:Lunch", "low": 5, "high": 20, "peak": 6}, bank]},
+        {"rule_id": 0, "payees": ["Employer"], "month_days": [7, 22], "legs": pay},
+        {"rule_id": 1, "payees": ["Power"], "month_days": [16], "end_date": date(2009, 6, 16), "legs": [bill, bank]},
+        {"rule_id": 2, "payees": ["Cafe", "Diner"], "dows": [0, 4], "probability": 0.5, "legs": [meal, bank]},
     ]
-    table = frame(spark, "schedule_rules", [{"rule_id": number, "book_id": 1, **rule} for number, rule in enumerate(rules)])
+    table = frame(spark, "schedule_rules", [{"book_id": 1, **rule} for rule in rules])
     projected = schedules.project_postings(table, Horizon(date(2008, 1, 1), date(2010, 12, 31)))
     lunch, salary, power = sorted(records(learn_schedule_rules(projected)), key=lambda rule: rule["payees"])
 
     assert (salary["month_days"], salary["probability"], salary["occurrences"]) == ([7, 22], None, 72)
-    assert [(leg["account"], leg["amount"]) for leg in salary["legs"]] == [(leg["account"], leg.get("amount")) for leg in pay]
+    assert [{key: value for key, value in leg.items() if value is not None} for leg in salary["legs"]] == pay
     assert (power["month_days"], power["start_date"], power["end_date"]) == ([16], date(2008, 1, 16), date(2009, 6, 16))
     assert (lunch["payees"], lunch["month_days"], lunch["dows"]) == (["Cafe", "Diner"], None, [0, 4])
     assert lunch["probability"] == pytest.approx(0.5, abs=0.1)
@@ -172,7 +176,8 @@ def test_most_monthly_rules_behind_the_shared_postings_are_found(spark, shared):
 
 
 def renames(postings, rules):
-    return {row[:2]: row[2] for row in tuples(rewrite_accounts_by_book(postings, rules).select("book_id", "account", "rewritten"))}
+    rewritten = rewrite_accounts_by_book(postings, rules).select("book_id", "account", "rewritten")
+    return {row[:2]: row[2] for row in tuples(rewritten)}
 
 
 def with_proposals(rules, proposals):
@@ -192,7 +197,8 @@ def test_strays_are_folded_and_other_accounts_left_alone(spark):
     }
     others = ["[Expenses:Petrol]", "Assets:Box 2", "Expenses:Rare", "Expenses:Rent:Garage", ""]
     postings = frame(spark, "postings", [posting(None, name, 1) for name in [*usual * 10, *strays, *others, None]])
-    rules = frame(spark, "account_rewrites", [{"rewrite_id": 1, "book_id": 1, "match_text": "Rent", "becomes": "Expenses:Home"}])
+    own_rule = {"rewrite_id": 1, "book_id": 1, "match_text": "Rent", "becomes": "Expenses:Home"}
+    rules = frame(spark, "account_rewrites", [own_rule])
     proposals = suggest_account_rewrites(postings, rules)
     assert dict(tuples(proposals.select("match_text", "becomes"))) == strays
     folded = {(1, name): becomes for name, becomes in strays.items()}

@@ -26,7 +26,8 @@ SMALL_PARTITIONS = {
 
 
 def plan(rows):
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}), redirect_stdout(StringIO()) as text:
+    unabridged = {"spark.sql.maxMetadataStringLength": 10_000}
+    with settings(rows.sparkSession, unabridged), redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue()
 

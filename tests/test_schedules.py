@@ -19,7 +19,8 @@ LEGS = [{"account": "Expenses:X", "amount": Decimal(10)}, {"account": "Assets:Ch
 
 
 def rules_of(spark, selectors):
-    rows = [{"rule_id": number, "book_id": 1, "payees": ["P"], "legs": LEGS, **each} for number, each in enumerate(selectors)]
+    common = {"book_id": 1, "payees": ["P"], "legs": LEGS}
+    rows = [{"rule_id": number, **common, **each} for number, each in enumerate(selectors)]
     return frame(spark, "schedule_rules", rows)
 
 
@@ -71,7 +72,8 @@ def test_every_day_passes_with_the_same_probability(spark):
 
 def test_firings_and_payees_match_their_probabilities(rules):
     usable = {row["rule_id"]: row for row in records(schedules.usable_rules(rules))}
-    chance = {key: 1.0 if row["probability"] is None else min(max(row["probability"], 0), 1) for key, row in usable.items()}
+    stated = {key: row["probability"] for key, row in usable.items()}
+    chance = {key: 1.0 if value is None else min(max(value, 0), 1) for key, value in stated.items()}
     due = {key for key in tuples(schedules.due_dates(rules).select("rule_id", "xtn_date")) if key[0] in usable}
     fired = tuples(schedules.sample_occurrences(rules).select("rule_id", "xtn_date", "payee"))
 
@@ -82,7 +84,8 @@ def test_firings_and_payees_match_their_probabilities(rules):
     assert {row[:2] for row in recurring} <= due
     assert_near(len(recurring), [chance[rule] for rule, _ in due if not usable[rule]["once"]])
     lists = [(usable[rule]["payees"], payee) for rule, _, payee in recurring]
-    assert_near(sum(payee == payees[0] for payees, payee in lists), [payees.count(payees[0]) / len(payees) for payees, _ in lists])
+    took_the_first = sum(payee == payees[0] for payees, payee in lists)
+    assert_near(took_the_first, [payees.count(payees[0]) / len(payees) for payees, _ in lists])
 
 
 def test_projected_postings_balance_and_follow_their_legs(rules):
