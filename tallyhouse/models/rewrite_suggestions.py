@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounts import is_virtual
 from tallyhouse.functions.columns import evaluated_once, first_label
-from tallyhouse.functions.text import fold_spelling, without_character
+from tallyhouse.functions.text import fold_spelling, occurrences, without_character
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import first_row, rank_rows
 from tallyhouse.operators.rewrites import NAME, applying_rules, winning_rules
 from tallyhouse.sources.folders import checkpoint
+from tallyhouse.sources.tables import spread
 
 # How a stray name differs from its usual one, from the surest explanation to the least sure.
 _REASONS = ("spelling", "typo", "detail", "prefix")
@@ -36,7 +37,7 @@ def suggest_account_rewrites(postings: DataFrame, rules: DataFrame, dominance: i
         .withColumns({"plain": _plain_name("account"), "is_envelope": is_virtual("account")})
     )
     renamed = winning_rules(names, rules).select(*NAME, F.col("becomes").alias("renamed"))
-    names = checkpoint(names.join(renamed, list(NAME), "left"))
+    names = checkpoint(names.join(renamed, list(NAME), "left").withColumn("id", F.monotonically_increasing_id()))
     proposals = checkpoint(_best_targets(checkpoint(_related_names(names, dominance))))
     guarded = checkpoint(_guard(proposals, names).withColumn("longest_first", -F.length("match_text")))
     return rank_rows(guarded, ["book_id"], ["longest_first", "match_text"], "rule_order").select(
@@ -57,37 +58,48 @@ def _plain_name(account: str) -> Column:
     return F.btrim(F.regexp_replace(bare, "[ :]*:[ :]*", ":"), F.lit(" :"))
 
 
-def _related_names(names: DataFrame, dominance: int) -> DataFrame:
-    """Each name with the far busier, `usual` names that it may stand for, and the `reason`."""
-    plain, levels = F.col("plain"), F.split("plain", ":")
-    variants = F.transform(F.sequence(F.lit(0), F.length(plain)), lambda place: without_character(plain, place))
-    ancestors = F.transform(levels, lambda _, index: F.array_join(F.slice(levels, 1, index + 1), ":"))
-    unprefixed = F.array_join(F.slice(levels, 2, F.size(levels)), ":")
-
-    key = ["key", "book_id", "is_envelope"]
-    offered = names.where(F.col("postings") >= dominance).withColumn("key", F.explode(variants))
-    targets = first_row(offered, key, [F.desc("postings"), "account"]).select(
-        *key, F.struct("account", "plain", "postings", "renamed").alias("usual")
+def _candidates(names: DataFrame, dominance: int) -> DataFrame:
+    """Links a name's `id` to the `usual_id` of far busier names that share a key with it.
+
+    Every name has itself and its spellings with one character dropped as keys. A stray also tries
+    its ancestors and its name without the first level. Only digests of these texts are shuffled.
+    """
+
+    def keyed(rows: DataFrame, last_place: Column, text: Column) -> DataFrame:
+        places = rows.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+        key = F.xxhash64("book_id", "is_envelope", text)
+        return places.select("id", "postings", F.xxhash64("account").alias("tie_break"), key.alias("key"))
+
+    place, names = F.col("place"), spread(names.where(F.col("plain") != ""))
+    unprefixed = F.substr("plain", F.instr("plain", ":") + 1)
+    relative = F.when(place == 0, unprefixed).otherwise(F.expr("substring_index(plain, ':', place)"))
+    spellings = keyed(names, F.length("plain"), without_character("plain", place))
+    relatives = keyed(names, occurrences("plain", ":"), relative)
+    busiest = first_row(spellings.where(F.col("postings") >= dominance), ["key"], [F.desc("postings"), "tie_break"])
+    usual = busiest.select("key", F.col("id").alias("usual_id"), F.col("postings").alias("usual_postings"))
+    return (
+        join_on(spellings.union(relatives), usual, ["key"])
+        .where(F.col("usual_postings") >= dominance * F.col("postings"))
+        .select("id", "usual_id")
+        .distinct()
     )
-    sought = names.withColumn("key", F.explode(F.array_distinct(F.concat(variants, ancestors, F.array(unprefixed)))))
 
-    usual = F.col("usual.plain")
+
+def _related_names(names: DataFrame, dominance: int) -> DataFrame:
+    """Each name with the far busier, `usual` names that it may stand for, and the `reason`."""
+    plain, usual = F.col("plain"), F.col("usual.plain")
     # Numbered accounts, such as Box 1 and Box 2, are not typos of each other.
     same_digits = F.regexp_replace(plain, r"\D", "") == F.regexp_replace(usual, r"\D", "")
     reasons = {
         "spelling": plain == usual,
         "typo": (F.abs(F.length(plain) - F.length(usual)) <= 1) & (F.levenshtein(plain, usual, 2) > 0) & same_digits,
         "detail": usual.contains(":") & plain.startswith(F.concat(usual, F.lit(":"))),
-        "prefix": usual.contains(":") & (unprefixed == usual),
+        "prefix": usual.contains(":") & plain.endswith(F.concat(F.lit(":"), usual)),
     }
-    return (
-        join_on(sought.where(plain != ""), targets, key)
-        .where(F.col("usual.postings") >= dominance * F.col("postings"))
-        .select(*names.columns, "usual")
-        .distinct()
-        .withColumn("reason", evaluated_once(first_label(reasons)))
-        .where(F.col("reason").isNotNull())
-    )
+    details = F.struct("account", "plain", "postings", "renamed")
+    targets = names.select(F.col("id").alias("usual_id"), "book_id", "is_envelope", details.alias("usual"))
+    pairs = join_on(names.join(_candidates(names, dominance), "id"), targets, ["usual_id", "book_id", "is_envelope"])
+    return with_values(pairs.withColumn("reason", evaluated_once(first_label(reasons))), "reason")
 
 
 def _best_targets(related: DataFrame) -> DataFrame:

@@ -26,22 +26,24 @@ def check_entries(entries: DataFrame) -> DataFrame:
 
     A sound entry either sums to zero in every commodity, or has one commodity and one blank leg.
     """
-    given = _legs_with_amounts()
-    blanks = F.size("legs") - F.size(given)
-    commodities = F.array_distinct(given["commodity"])
+    blanks, units = F.col("_blanks"), F.col("_units")
 
-    def is_unbalanced(commodity: Column) -> Column:
-        return array_total(F.filter("legs", lambda leg: leg["commodity"].eqNullSafe(commodity))["amount"]) != 0
+    def is_unbalanced(unit: Column) -> Column:
+        return array_total(F.filter("legs", lambda leg: leg["commodity"].eqNullSafe(unit))["amount"]) != 0
 
     fault = first_label(
         {
-            "no_amount": F.col("legs").isNull() | (F.size(given) == 0),
+            "no_amount": units.isNull() | (F.size(units) == 0),
             "many_blanks": blanks > 1,
-            "mixed_commodities": (blanks == 1) & (F.size(commodities) > 1),
-            "unbalanced": (blanks == 0) & F.exists(commodities, is_unbalanced),
+            "mixed_commodities": (blanks == 1) & (F.size(units) > 1),
+            "unbalanced": (blanks == 0) & F.exists(units, is_unbalanced),
         }
     )
-    return entries.withColumn("fault", evaluated_once(fault))
+    return (
+        entries.withColumn("_given", _legs_with_amounts())
+        .withColumns({"_blanks": F.size("legs") - F.size("_given"), "_units": F.array_distinct("_given.commodity")})
+        .select(*entries.columns, evaluated_once(fault).alias("fault"))
+    )
 
 
 def infer_elided_amounts(entries: DataFrame) -> DataFrame:

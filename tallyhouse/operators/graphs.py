@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.folders import checkpoint
 
-# Keeps the plan that gathers the levels of a deep search short.
-_UNIONS_PER_CHECKPOINT = 8
+# After every so many hops a search drops the sources that are done, so a few deep ones stay cheap.
+_HOPS_PER_NARROWING = 6
 
 
 def find_roots(nodes: DataFrame, scope: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
@@ -97,23 +97,27 @@ def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:
     return merged.withColumn(end, F.col("component")).drop("component")
 
 
-def shortest_paths(links: DataFrame, from_source: Column, scope: Sequence[str] = ()) -> DataFrame:
+def shortest_paths(links: DataFrame, from_source: Column, scope: Sequence[str]) -> DataFrame:
     """Every other `node` that can be reached from each `source` along distinct links from `via` to `node`.
 
     `from_source` picks the links that leave a source. `hops` is the least number of links, and `via`
     the smallest node that comes just before on such a path. All sources advance together, breadth
-    first, and only newly reached nodes are expanded. The links are read once per hop.
+    first, and only newly reached nodes are expanded. No link leaves its `scope`.
     """
     pair = [*scope, "source", "node"]
     elsewhere = F.col("node") != F.col("source")
     first_hops = links.where(from_source).withColumns({"source": F.col("via"), "hops": F.lit(1)})
-    reached = frontier = first_hops.where(elsewhere)
+    found = visited = frontier = first_hops.where(elsewhere)
     for hops in count(2):
         steps = join_on(frontier.select(*scope, "source", F.col("node").alias("via")), links, [*scope, "via"])
         arrivals = steps.where(elsewhere).groupBy(*pair).agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-        frontier = checkpoint(arrivals.join(reached, pair, "anti"))
+        frontier = checkpoint(arrivals.join(visited, pair, "anti"))
         if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
-        if hops % _UNIONS_PER_CHECKPOINT == 0:
-            reached = checkpoint(reached.hint("rebalance"))
+            return found
+        found, visited = found.unionByName(frontier), visited.unionByName(frontier)
+        if hops % _HOPS_PER_NARROWING == 0:
+            links, visited = _narrowed(links, frontier, scope), _narrowed(visited, frontier, [*scope, "source"])
+
+
+def _narrowed(rows: DataFrame, frontier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return checkpoint(join_on(rows, frontier.select(*keys).distinct(), keys, "semi").hint("rebalance"))

@@ -28,8 +28,12 @@ def headline_history(rows: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, headlines: DataFrame) -> DataFrame:
-    """One answer per distinct request, from `headline_history`. `status` says why figures are missing."""
-    asked = requests.select("request_id", "book_id", this_month("month_text", "requested_at").alias("report_month"))
+    """One answer per distinct request, from `headline_history`. `status` says why figures are missing.
+
+    The figures of a book and month are worked out once, however many requests ask for them.
+    """
+    question = ["book_id", "report_month"]
+    asked = requests.withColumn("report_month", this_month("month_text", "requested_at"))
     status = first_label(
         {"bad_month": F.col("report_month").isNull(), "unknown_book": F.col("history").isNull()}, otherwise="ok"
     )
@@ -40,9 +44,10 @@ def answer_requests(requests: DataFrame, headlines: DataFrame) -> DataFrame:
         "balance_total": array_total(so_far["balance"]),
         "net_worth": F.when(F.array_max(so_far["net_worth"]).isNotNull(), array_total(so_far["net_worth"])),
     }
-    return (
-        join_on(asked.distinct(), headlines, ["book_id"], "left")
+    answers = (
+        join_on(asked.select(*question).distinct(), headlines, ["book_id"], "left")
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == "ok", figure) for name, figure in figures.items()})
         .drop("history")
     )
+    return join_on(asked.select("request_id", *question).distinct(), answers, question)

@@ -63,7 +63,10 @@ def _substrings() -> Column:
 def winning_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     """The `rewrite_id` and `becomes` of the first rule that applies to each name, if any does."""
     order = [F.asc_nulls_last("rule_order"), "rewrite_id"]
-    return first_row(applying_rules(names.select(*NAME), rules), NAME, order).select(*NAME, "rewrite_id", "becomes")
+    # Of rules that test for the same texts, only the first can ever win.
+    contenders = first_row(with_values(rules, "becomes"), ["book_id", "match_text", "unless_text"], order)
+    applying = applying_rules(names.select(*NAME), contenders)
+    return first_row(applying, NAME, order).select(*NAME, "rewrite_id", "becomes")
 
 
 def rewrite_accounts_by_book(postings: DataFrame, rules: DataFrame) -> DataFrame:

@@ -26,12 +26,18 @@ ACCOUNT_BALANCES = f"""
 """
 
 REQUESTED_BURN = """
-    SELECT request_id, book_id,
-           this_month(day_text) AS report_month,
-           current_burn(book_id, day_text) AS burn,
-           months_at_current_burn(book_id, day_text) AS months
-    FROM (SELECT DISTINCT request_id, book_id, coalesce(month_text, string(date(requested_at))) AS day_text
-          FROM report_requests)
+    WITH asked AS (
+        SELECT DISTINCT request_id, book_id, coalesce(month_text, string(date(requested_at))) AS day_text
+        FROM report_requests
+    ), answers AS (
+        SELECT book_id, day_text,
+               this_month(day_text) AS report_month,
+               current_burn(book_id, day_text) AS burn,
+               months_at_current_burn(book_id, day_text) AS months
+        FROM (SELECT DISTINCT book_id, day_text FROM asked)
+    )
+    SELECT request_id, asked.book_id, report_month, burn, months
+    FROM asked JOIN answers ON asked.book_id <=> answers.book_id AND asked.day_text <=> answers.day_text
 """
 
 

@@ -20,17 +20,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import is_true
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder, checkpoint
-from tallyhouse.sources.tables import read_parquet, spread
+from tallyhouse.sources.tables import fills_cluster, read_parquet, spread
 from tallyhouse.sources.warehouse import current_files
 
 CATALOG = "_catalog"
 
 LARGE_FILE_SETTING = "spark.tallyhouse.largeFileBytes"
-_LARGE_FILE_BYTES = 32 * 2**20
+_LARGE_FILE_BYTES = 16 * 2**20
+_LINES_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
@@ -60,22 +62,31 @@ class TextFiles:
     lines: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame) -> TextFiles:
-        """The files that a table holds in its `body` column."""
-        return cls(catalog=table.drop("body"), bodies=spread(table))
+    def of(cls, table: DataFrame, kind: FileKind) -> TextFiles:
+        """The files that a table holds in its `body` column.
+
+        A table that fills the cluster is not searched for large bodies: no single value can be much of it.
+        """
+        is_large = is_true(F.octet_length("body") > _large_file_bytes(table.sparkSession))
+        if not kind.has_lines or fills_cluster(table) or table.where(is_large).isEmpty():
+            return cls(table.drop("body"), spread(table))
+        lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
+        numbered = table.where(is_large).select(kind.id, "book_id", F.posexplode(lines).alias("position", "line"))
+        blocks = numbered.withColumn("block", F.floor(F.col("position") / _LINES_PER_BLOCK))
+        return cls(table.drop("body"), spread(table.where(~is_large)), checkpoint(spread(blocks)))
 
 
 def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     """The files of a source. A file that is listed but missing or empty has a null body."""
     if source.rstrip("/").endswith(".parquet"):
-        return TextFiles.of(read_parquet(spark, source, kind.table))
+        return TextFiles.of(read_parquet(spark, source, kind.table), kind)
 
     source = current_files(spark, source, kind.table)
     folder = Folder(spark, source)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     path = _relative_path(F.col("_metadata.file_path"), folder).alias("path")
     catalog = spark.read.parquet(f"{folder}/{CATALOG}/*") if folder.has(CATALOG) else _describe(found, folder, kind)
-    is_large = F.col("_metadata.file_size") > int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
+    is_large = F.col("_metadata.file_size") > _large_file_bytes(spark)
 
     small, lines = catalog, None
     large = found.where(is_large).select(path)
@@ -96,6 +107,10 @@ def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     return TextFiles(catalog.drop("path"), bodies.drop("path"), lines)
 
 
+def _large_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
+
+
 def _relative_path(uri: Column, folder: Folder) -> Column:
     depth = folder.depth() - folder.is_file()
     encoded = F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.export_reloads import apply_exports
 from tallyhouse.plans.journal_loads import add_journal_versions
-from tallyhouse.sources.files import TextFiles
+from tallyhouse.sources.files import CSV_EXPORTS, JOURNALS, TextFiles
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import start_stream
 
@@ -16,7 +16,7 @@ def keep_journals_loaded(journal_files: DataFrame, target: str, every: str | Non
     """Replaces a file's stored postings whenever a newer good version arrives, in whatever order."""
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        add_journal_versions(warehouse, TextFiles.of(batch))
+        add_journal_versions(warehouse, TextFiles.of(batch, JOURNALS))
 
     return start_stream(journal_files, target, "journal_loads", apply_batch, every)
 
@@ -25,6 +25,6 @@ def keep_exports_loaded(csv_exports: DataFrame, target: str, every: str | None =
     """Replaces a book's postings and derived rows whenever a newer valid export arrives, in whatever order."""
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-        apply_exports(warehouse, TextFiles.of(batch))
+        apply_exports(warehouse, TextFiles.of(batch, CSV_EXPORTS))
 
     return start_stream(csv_exports, target, "export_reloads", apply_batch, every)

@@ -72,26 +72,30 @@ def test_a_plain_folder_is_described_by_its_paths_and_times(spark, tmp_path):
     assert files["loose"]["saved_at"] == datetime(1970, 1, 2)
 
 
-@pytest.fixture(params=[10**9, 4], ids=["whole", "in blocks"])
-def file_reading(spark, request):
-    """Reads files whole, or nearly all of them in blocks so small that entries and records straddle them."""
-    blocks = {"spark.sql.files.maxPartitionBytes": 97, "spark.sql.files.maxPartitionNum": 8}
-    with settings(spark, {LARGE_FILE_SETTING: request.param, **(blocks if request.param < 100 else {})}):
-        yield
-
-
-def test_journal_files_read_like_their_table(spark, odd_dir, tmp_path, file_reading):
-    from_table = journals.read_entries(read_files(spark, table_path(odd_dir, "journal_files"), JOURNALS))
-    archive = read_files(spark, write_archive(tmp_path, odd_dir, JOURNALS), JOURNALS)
-    assert_same_rows(journals.read_entries(archive), from_table)
-
-
-def test_export_files_read_like_their_table(spark, odd_dir, tmp_path, file_reading):
-    table = read_files(spark, table_path(odd_dir, "csv_exports"), CSV_EXPORTS)
-    archive = read_files(spark, write_archive(tmp_path, odd_dir, CSV_EXPORTS), CSV_EXPORTS)
-    verdicts = (csv_exports.check_exports(csv_exports.read_records(files)) for files in (archive, table))
-    assert_same_rows(*verdicts)
-    assert_same_rows(csv_exports.read_exports(archive), csv_exports.read_exports(table))
+# Nearly every file counts as large, and blocks are so small that entries and records straddle them.
+IN_BLOCKS = {LARGE_FILE_SETTING: 4, "spark.sql.files.maxPartitionBytes": 97, "spark.sql.files.maxPartitionNum": 8}
+
+
+def journal_results(files):
+    return [journals.read_entries(files)]
+
+
+def export_results(files):
+    return [csv_exports.check_exports(csv_exports.read_records(files)), csv_exports.read_exports(files)]
+
+
+@pytest.mark.parametrize(("kind", "results"), [(JOURNALS, journal_results), (CSV_EXPORTS, export_results)])
+@pytest.mark.parametrize(
+    ("layout", "reading"), [("files", {}), ("files", IN_BLOCKS), ("table", {LARGE_FILE_SETTING: 4})]
+)
+def test_every_way_of_reading_gives_the_same_rows(spark, odd_dir, tmp_path, kind, results, layout, reading):
+    table = table_path(odd_dir, kind.table)
+    expected = [tuples(result) for result in results(read_files(spark, table, kind))]
+    with settings(spark, reading):
+        files = read_files(spark, table if layout == "table" else write_archive(tmp_path, odd_dir, kind), kind)
+        assert (files.lines is not None) == bool(reading)
+        for actual, rows in zip(results(files), expected):
+            assert_same_rows(actual, rows)
 
 
 def strictly_read(spark, source):
