@@ -13,11 +13,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.text import plain_payee
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
-from tallyhouse.sources.folders import checkpoint
 
 # The columns that each view groups by, and the number of imagined dissenting postings it must outweigh.
 _VIEWS = {

@@ -11,12 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.dates import Month, first_day, month_number
 from tallyhouse.functions.money import array_total, total
 from tallyhouse.operators.balances import ACCOUNT, daily_asset_balances
 from tallyhouse.operators.filters import filter_as_of
-from tallyhouse.sources.folders import checkpoint
 
 _TRAINING_QUARTERS = 12
 # Sums of floats depend on task order in their last digits; weights this coarse do not.

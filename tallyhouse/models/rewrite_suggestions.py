@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, spread
 from tallyhouse.functions.accounts import is_virtual
 from tallyhouse.functions.columns import evaluated_once, first_label
 from tallyhouse.functions.text import fold_spelling, occurrences, without_character
@@ -17,8 +18,6 @@ from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import first_row, rank_rows
 from tallyhouse.operators.rewrites import NAME, applying_rules, winning_rules
-from tallyhouse.sources.folders import checkpoint
-from tallyhouse.sources.tables import spread
 
 # How a stray name differs from its usual one, from the surest explanation to the least sure.
 _REASONS = ("spelling", "typo", "detail", "prefix")

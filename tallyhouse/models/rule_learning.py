@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.accounts import contains_any
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.dates import month_number
@@ -21,7 +22,6 @@ from tallyhouse.functions.text import plain_payee
 from tallyhouse.operators.filters import filter_commodity, with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import RULE_LEGS, RULE_NUMBER_LIMIT
-from tallyhouse.sources.folders import checkpoint
 
 _SERIES = ("payee", "book_id", "lead")
 _RULE = ("rule_id", "book_id")

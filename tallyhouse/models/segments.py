@@ -13,13 +13,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, materialize
 from tallyhouse.config import SEED
 from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.draws import uniform
 from tallyhouse.functions.money import total
 from tallyhouse.operators.filters import filter_commodity
 from tallyhouse.operators.joins import join_on
-from tallyhouse.sources.folders import checkpoint
 
 # The sample has so many books, each with only its categories of at least this share.
 _SAMPLE_BOOKS, _SAMPLE_SHARE = 500, 0.01
@@ -36,7 +36,7 @@ def segment_books(enriched: DataFrame, segments: int = 5, seed: int = SEED) -> D
     place = F.array_position(F.lit(founders).cast("array<bigint>"), F.col("book_id"))
     members, sizes = shares.withColumn("segment", (place - 1).cast("int")), [1] * max(len(founders), 1)
     for _ in range(_MAX_PASSES):
-        books = checkpoint(_distances(members, sizes))
+        books = materialize(_distances(members, sizes))
         # At most one row for each pair of segments.
         moves = books.groupBy("segment", "nearest").count().collect()
         moving = sum(count for segment, nearest, count in moves if segment != nearest)

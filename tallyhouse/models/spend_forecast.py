@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.config import BURN_MONTHS, SPENDING
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.dates import Month, first_day, month_range, shift_months
 from tallyhouse.functions.money import array_total, rounded_ratio
 from tallyhouse.operators.filters import select_accounts, with_values
 from tallyhouse.operators.series import explode_months, monthly_totals
-from tallyhouse.sources.folders import checkpoint
 
 _TRAINING_MONTHS = 36
 # Factors are whole percentages up to this, which bounds the histogram they are read from.

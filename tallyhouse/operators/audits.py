@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.config import BALANCE_SHEET, CLEARED, EXPENSES, INCOME_STATEMENT, Selection
 from tallyhouse.functions.accounts import account_in
 from tallyhouse.functions.columns import ColumnOrName, evaluated_once
@@ -19,7 +20,6 @@ from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import previous_key, split_hot_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.schemas import MONEY
-from tallyhouse.sources.folders import checkpoint
 
 
 def unbalanced_days(postings: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.money import total
 from tallyhouse.operators.filters import filter_commodity, with_values
 from tallyhouse.operators.graphs import shortest_paths
-from tallyhouse.sources.folders import checkpoint
 
 
 def account_flows(postings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each runs until it is done, and checkpoints after every pass."""
+"""Graph algorithms as repeated joins. Each runs until it is done, and stores the result of every pass."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, materialize
 from tallyhouse.operators.joins import join_on
-from tallyhouse.sources.folders import checkpoint
 
 # After every so many hops a search drops the sources that are done, so a few deep ones stay cheap.
 _HOPS_PER_NARROWING = 6
@@ -26,32 +26,30 @@ def find_roots(nodes: DataFrame, scope: Sequence[str] = (), totals: Sequence[str
     and no list of ancestors is ever built.
     """
     is_root = F.col("parent").isNull()
-    state = checkpoint(nodes.withColumns({"root": F.when(is_root, F.col("node")), "depth": F.when(is_root, 0)}))
+    state = materialize(nodes.withColumns({"root": F.when(is_root, F.col("node")), "depth": F.when(is_root, 0)}))
     span = 1
     # All depths below `span` are known. A deeper node can exist only if the greatest of them occurs.
     while not state.where(F.col("depth") == span - 1).isEmpty():
-        state = checkpoint(_double_links(state, scope, totals, span))
+        state = materialize(_double_links(state, scope, totals, span))
         span *= 2
     return state.drop("parent")
 
 
 def _double_links(state: DataFrame, scope: Sequence[str], totals: Sequence[str], span: int) -> DataFrame:
     """One pass of `find_roots`, in which `parent` is the ancestor `span` links up, if there is one."""
-    climbing = state.where(F.col("parent").isNotNull())
-    ancestors = state.select(*scope, F.struct("parent", "root", "depth").alias("above"), F.col("node").alias("parent"))
+    # A node without such an ancestor is done. It looks itself up, which changes nothing.
+    is_climbing = F.col("parent").isNotNull()
+    ancestors = state.select(*scope, F.col("node").alias("next"), F.struct("parent", "root", "depth").alias("above"))
+    depth = F.col("above.depth") + F.when(is_climbing, span).otherwise(0)
     climbed = (
-        join_on(climbing, ancestors, [*scope, "parent"])
-        .withColumns(
-            {"parent": F.col("above.parent"), "root": F.col("above.root"), "depth": F.col("above.depth") + span}
-        )
-        .drop("above")
-        .unionByName(state.where(F.col("parent").isNull()))
+        join_on(state.withColumn("next", F.coalesce("parent", "node")), ancestors, [*scope, "next"])
+        .withColumns({"parent": F.col("above.parent"), "root": F.col("above.root"), "depth": depth})
+        .drop("next", "above")
     )
     if not totals:
         return climbed
-    handed_up = climbing.groupBy(*scope, F.col("parent").alias("node")).agg(
-        F.struct(*(F.sum(name).alias(name) for name in totals)).alias("below")
-    )
+    below = F.struct(*(F.sum(name).alias(name) for name in totals))
+    handed_up = state.where(is_climbing).groupBy(*scope, F.col("parent").alias("node")).agg(below.alias("below"))
     types = dict(state.dtypes)
     added = {name: F.coalesce(F.col(name) + F.col("below")[name], name).cast(types[name]) for name in totals}
     return climbed.join(handed_up, [*scope, "node"], "left").withColumns(added).drop("below")
@@ -70,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = remaining.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
         left_place, right_place = (F.xxhash64(end, F.lit(len(merges))) for end in ("left", "right"))
         leader = F.when(left_place <= right_place, F.col("left")).otherwise(F.col("right"))
-        merge = checkpoint(
+        merge = materialize(
             ends.groupBy("node").agg(F.min_by(leader, F.least(left_place, right_place)).alias("component"))
         )
         merges.append(merge)
@@ -89,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _proper_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges between two different nodes."""
     ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return checkpoint(ordered.where(F.col("left") != F.col("right")).distinct())
+    return materialize(ordered.where(F.col("left") != F.col("right")).distinct())
 
 
 def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:

@@ -15,10 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, shuffle_partitions
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.joins import join_on
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.folders import checkpoint
 
 HOT_GROUP_SETTING = "spark.tallyhouse.hotGroupRows"
 _HOT_GROUP_ROWS = 200_000

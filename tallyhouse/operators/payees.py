@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, shuffle_partitions
 from tallyhouse.config import EXPENSES
 from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.money import rounded_ratio, total
@@ -13,8 +14,6 @@ from tallyhouse.operators.filters import exclude_virtual, filter_commodity, sele
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import MONEY
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.folders import checkpoint
 
 _CHARGE = ("book_id", "note", "account")
 

@@ -8,11 +8,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.columns import any_of
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import running_sum
-from tallyhouse.sources.folders import checkpoint
 
 # Result columns, each with the share of values at or below it.
 Shares = Mapping[str, float]

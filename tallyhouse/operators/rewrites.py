@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.config import BALANCE_SHEET, INCOME_STATEMENT, NET_WORTH, SAVINGS, SPENDING
 from tallyhouse.functions.accounts import account_in, normalize_account
 from tallyhouse.functions.columns import is_true
@@ -13,7 +14,6 @@ from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.graphs import find_roots
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import first_row
-from tallyhouse.sources.folders import checkpoint
 
 NAME = ("book_id", "account")
 

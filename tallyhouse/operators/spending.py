@@ -8,6 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.config import EXPENSES, INCOME, Selection
 from tallyhouse.functions.accounts import account_in, is_selected
 from tallyhouse.functions.dates import Month, first_day, month_start, pay_period
@@ -17,7 +18,6 @@ from tallyhouse.operators.filters import filter_months, select_accounts, with_va
 from tallyhouse.operators.joins import join_on, stacked
 from tallyhouse.operators.ordered import rank_rows
 from tallyhouse.operators.series import running_total
-from tallyhouse.sources.folders import checkpoint
 
 _SELECTIONS_PER_PASS = 64
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import BALANCE_SHEET, BOOK, INCOME_STATEMENT, PERIODS, TOTAL_LABEL, Selection
 from tallyhouse.functions.dates import Month, first_day, shift_months
-from tallyhouse.functions.money import total_or_zero
+from tallyhouse.functions.money import total, total_or_zero
 from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, filter_months, select_accounts, with_values
 from tallyhouse.operators.series import monthly_totals
 
@@ -62,8 +62,11 @@ def period_balances(rows: DataFrame, month: Month, by: Sequence[str] = BOOK, per
     """Per account, the amount dated up to the end of each comparison month."""
     months = {name: first_day(month, -back) for name, back in periods.items()}
     known = filter_as_of(with_values(rows, "amount"), max(months.values()))
-    return known.groupBy(*by, "account").agg(
-        *(total_or_zero(where=F.col("xtn_month") <= each).alias(name) for name, each in months.items())
+    # A row is added to one sum, that of the first balance it is part of, rather than to all five.
+    since = F.coalesce(*(F.when(F.col("xtn_month") <= each, each) for each in sorted(months.values())))
+    changes = known.groupBy(*by, "account", since.alias("since")).agg(total().alias("amount"))
+    return changes.groupBy(*by, "account").agg(
+        *(total_or_zero(where=F.col("since") <= each).alias(name) for name, each in months.items())
     )
 
 

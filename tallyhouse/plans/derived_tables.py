@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import materialize
 from tallyhouse.config import BOOK
 from tallyhouse.functions.money import total
 from tallyhouse.operators.derived import enrich_postings, monthly_account_totals
 from tallyhouse.plans.steps import add_to_table, require, together
-from tallyhouse.sources.folders import materialize
 from tallyhouse.sources.postings_csv import write_postings_csv
 from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import Table, Warehouse

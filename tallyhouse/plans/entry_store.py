@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.money import total
 from tallyhouse.operators.entries import ENTRY_COLUMNS, check_entries, infer_elided_amounts, winning_edits
 from tallyhouse.operators.filters import with_values
 from tallyhouse.plans.steps import add_to_table, require, together
-from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # A deleted entry keeps its row, so that an older put arriving later cannot revive it.
@@ -58,8 +58,7 @@ def merge_entry_edits(edits: DataFrame, target: str) -> DataFrame:
 
 def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
     """Writes, uncommitted, the entries whose latest edit is newer than what is stored for them."""
-    # Narrowing first lets a small batch of edits be applied without shuffling all stored entries.
-    stored = warehouse.read(ENTRIES.name).join(edits.select("txn_id").distinct(), "txn_id", "semi")
+    stored = warehouse.lookup(ENTRIES.name, edits.select("txn_id"))
     age, stored_age = F.struct("edited_at", "edit_id"), F.struct("before.edited_at", "before.edit_id")
     changed = checkpoint(
         winning_edits(edits)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.config import BOOK
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import latest
@@ -13,7 +14,6 @@ from tallyhouse.plans.steps import require, together
 from tallyhouse.schemas import POSTING_FIELDS
 from tallyhouse.sources.csv_exports import check_exports, read_records
 from tallyhouse.sources.files import CSV_EXPORTS, TextFiles, read_files
-from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 IN_FORCE = Table("exports_in_force", keys=BOOK)
@@ -39,8 +39,7 @@ def apply_exports(warehouse: Warehouse, files: TextFiles) -> None:
     records = checkpoint(read_records(files))
     exports = checkpoint(files.catalog.join(check_exports(records), ["export_id", "book_id"]))
     valid = exports.where("valid").select(*_EXPORT)
-    stored = warehouse.read(IN_FORCE.name) if warehouse.has(IN_FORCE.name) else valid.limit(0)
-    current = stored.join(valid, "book_id", "semi")
+    current = warehouse.lookup(IN_FORCE.name, valid.select(*BOOK)) if warehouse.has(IN_FORCE.name) else valid.limit(0)
     warehouse.upsert(IN_FORCE, latest(valid.unionByName(current), BOOK, _EXPORT).join(current, "export_id", "anti"))
     chosen = join_on(records, warehouse.last_written(IN_FORCE.name), ["export_id"], "semi")
     postings = chosen.select("book_id", "export_id", *POSTING_FIELDS)

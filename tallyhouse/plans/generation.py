@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, shuffle_partitions, spread
 from tallyhouse.config import BOOK, HORIZON, SEED, Horizon
 from tallyhouse.functions.columns import first_label
 from tallyhouse.functions.dates import Month
@@ -18,9 +19,7 @@ from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.schedules import check_rules, project_entries, project_postings
 from tallyhouse.plans.closing import close_month
 from tallyhouse.plans.steps import require, together
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import JOURNALS, RULE_FILES, read_files
-from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.journals import (
     check_writable,
     is_writable_account,
@@ -29,7 +28,7 @@ from tallyhouse.sources.journals import (
     write_journal,
 )
 from tallyhouse.sources.rule_files import RULE_KEYS, check_rule_files, read_elements, schedule_rules
-from tallyhouse.sources.tables import read_parquet, spread
+from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 JOURNAL_TEXT = Table("journal_text")

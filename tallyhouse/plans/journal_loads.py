@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import latest
-from tallyhouse.plans.derived_tables import MONTHLY, store_postings
+from tallyhouse.plans.derived_tables import MONTHLY, materialize_derived, store_postings
 from tallyhouse.plans.steps import require, together
 from tallyhouse.sources.files import JOURNALS, TextFiles, read_files
-from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.journals import entry_postings, faulty_entries, read_entries
 from tallyhouse.sources.warehouse import Table, Warehouse
 
@@ -63,7 +63,10 @@ def replace_journals(warehouse: Warehouse, files: TextFiles) -> None:
 
 
 def add_journal_versions(warehouse: Warehouse, files: TextFiles) -> None:
-    """Takes in newly saved versions, uncommitted. Only files with a new version in force are written."""
+    """Takes in newly saved versions, uncommitted. Only files with a new version in force are written.
+
+    If the warehouse has derived tables, they are refreshed for the books of those files.
+    """
     entries, arrived = _check(files)
     together(
         warehouse.spark,
@@ -72,6 +75,9 @@ def add_journal_versions(warehouse: Warehouse, files: TextFiles) -> None:
     )
     rivals = warehouse.read(VERSIONS.name).join(arrived, list(_NAME), "semi")
     warehouse.upsert(JOURNAL_POSTINGS, _postings(entries, _in_force(rivals)))
+    if warehouse.has(MONTHLY.name):
+        books = warehouse.last_written(JOURNAL_POSTINGS.name).select("book_id")
+        materialize_derived(warehouse, warehouse.lookup(JOURNAL_POSTINGS.name, books), keep_other_books=True)
 
 
 def journal_status(warehouse: Warehouse) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_on
-from tallyhouse.sources.folders import checkpoint
+from tallyhouse.cluster import checkpoint
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 
@@ -34,10 +33,11 @@ def add_to_table(warehouse: Warehouse, table: Table, changes: DataFrame, **combi
     `combine` gives the aggregate for every other column. Only the partitions that change are read.
     """
     if warehouse.has(table.name):
-        changes, stored = checkpoint(changes), warehouse.read(table.name)
+        changes = checkpoint(changes)
+        stored = warehouse.lookup(table.name, changes.select(*table.keys))
         for name in table.partition_by:
             folder = F.coalesce(F.col(name).cast("string"), F.lit(""))
             stored = stored.where(folder.isin(changes.agg(F.collect_set(folder)).first()[0]))
-        both = join_on(stored, changes, table.keys, "semi").unionByName(changes)
-        changes = both.groupBy(*table.keys).agg(*(how.alias(name) for name, how in combine.items()))
+        combined = (how.alias(name) for name, how in combine.items())
+        changes = stored.unionByName(changes).groupBy(*table.keys).agg(*combined)
     warehouse.upsert(table, changes)

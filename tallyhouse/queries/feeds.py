@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cluster import fresh_folder
 from tallyhouse.plans import derived_tables
 from tallyhouse.queries.inputs import postings
 from tallyhouse.sources import csv_exports, journals, postings_csv, rule_files
 from tallyhouse.sources.files import CSV_EXPORTS, JOURNALS, RULE_FILES, FileKind, TextFiles, read_files
-from tallyhouse.sources.folders import fresh_folder
 from tallyhouse.sources.tables import table_path
 
 

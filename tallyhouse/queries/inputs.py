@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cluster import spread
 from tallyhouse.config import BOOK
 from tallyhouse.operators.derived import enrich_postings
-from tallyhouse.sources.tables import read_table, spread
+from tallyhouse.sources.tables import read_table
 
 
 def postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import fresh_folder
 from tallyhouse.config import HORIZON, REPORT_MONTH, SEED, Horizon
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.operators import budgets, schedules
 from tallyhouse.plans import generation
 from tallyhouse.queries.inputs import enriched, postings, rules
-from tallyhouse.sources.folders import fresh_folder
 from tallyhouse.sources.tables import read_table, table_path
 
 

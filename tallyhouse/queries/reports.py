@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cluster import fresh_folder
 from tallyhouse.config import HORIZON, REPORT_MONTH
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.operators import burn, net_worth, series, statements
 from tallyhouse.plans import publishing, sql_views
 from tallyhouse.queries.inputs import enriched
 from tallyhouse.schemas import TOTAL
-from tallyhouse.sources.folders import fresh_folder
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.cluster import fresh_folder
 from tallyhouse.config import SEED
 from tallyhouse.operators import entries, flows
 from tallyhouse.plans import entry_store, generation
-from tallyhouse.sources.folders import fresh_folder
 from tallyhouse.sources.tables import read_table, table_path
 
 

@@ -23,9 +23,3 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """The running session, or a new one. `settings` add to and override the library's own."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle before adaptive execution merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

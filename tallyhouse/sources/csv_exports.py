@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.columns import evaluated_once, first_label
 from tallyhouse.functions.text import occurrences
 from tallyhouse.operators.filters import with_values
@@ -17,7 +18,6 @@ from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import previous_key
 from tallyhouse.schemas import POSTING_FIELDS
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
-from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.postings_csv import bad_fields, typed_fields
 
 _EXPORT = ("export_id", "book_id")

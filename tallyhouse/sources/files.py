@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.cluster import checkpoint, fills_cluster, shuffle_partitions, spread
 from tallyhouse.functions.columns import is_true
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import TABLES
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.folders import Folder, checkpoint
-from tallyhouse.sources.tables import fills_cluster, read_parquet, spread
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import current_files
 
 CATALOG = "_catalog"
@@ -80,18 +80,21 @@ def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     """The files of a source. A file that is listed but missing or empty has a null body."""
     if source.rstrip("/").endswith(".parquet"):
         return TextFiles.of(read_parquet(spark, source, kind.table), kind)
+    return _read_folder(spark, current_files(spark, source, kind.table), kind)
 
-    source = current_files(spark, source, kind.table)
+
+def _read_folder(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     folder = Folder(spark, source)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    path = _relative_path(F.col("_metadata.file_path"), folder).alias("path")
     catalog = spark.read.parquet(f"{folder}/{CATALOG}/*") if folder.has(CATALOG) else _describe(found, folder, kind)
+    path = _relative_path(F.col("_metadata.file_path"), folder).alias("path")
     is_large = F.col("_metadata.file_size") > _large_file_bytes(spark)
 
-    small, lines = catalog, None
+    whole, lines = catalog, None
     large = found.where(is_large).select(path)
     if kind.has_lines and not large.isEmpty():
-        found, small = found.where(~is_large), catalog.join(large, "path", "anti")
+        found, whole = found.where(~is_large), catalog.join(large, "path", "anti")
+        owners = catalog.join(large, "path", "semi").select("path", kind.id, "book_id")
         text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(is_large)
         numbered = text.select(
             path,
@@ -99,11 +102,12 @@ def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
-        owners = catalog.join(large, "path", "semi").select("path", kind.id, "book_id")
-        lines = checkpoint(join_on(numbered, checkpoint(owners), ["path"]).drop("path"))
+        # Another scan might cut the files into other blocks, so this one is kept.
+        lines = checkpoint(join_on(numbered, owners, ["path"]).drop("path"))
 
+    # Texts are far too large to broadcast, and each is much work, so their partitions are not merged either.
     texts = found.select(path, F.col("content").cast("string").alias("body"))
-    bodies = small.join(texts.repartition(shuffle_partitions(spark), "path").hint("merge"), "path", "left")
+    bodies = whole.join(texts.repartition(shuffle_partitions(spark), "path").hint("merge"), "path", "left")
     return TextFiles(catalog.drop("path"), bodies.drop("path"), lines)
 
 

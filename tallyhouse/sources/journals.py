@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint, shuffle_partitions
 from tallyhouse.config import CLEARED, HOME_COMMODITY
 from tallyhouse.functions.columns import evaluated_once, first_label, is_true
 from tallyhouse.functions.dates import format_journal_date, journal_date
@@ -23,9 +24,7 @@ from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import rank_rows
 from tallyhouse.schemas import MONEY
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
-from tallyhouse.sources.folders import checkpoint
 
 _FILE = ("file_id", "book_id")
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.columns import all_of, evaluated_once, first_label, is_true
 from tallyhouse.functions.dates import journal_date
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import MONEY, RULE_NUMBER_LIMIT
 from tallyhouse.sources.files import TextFiles
-from tallyhouse.sources.folders import checkpoint
 
 RULE_KEYS = ("rule_file_id", "rule_idx")
 _FILE = ("rule_file_id", "book_id")

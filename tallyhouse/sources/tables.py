@@ -23,19 +23,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
-def fills_cluster(table: DataFrame) -> bool:
-    """Whether a scanned table has a partition for every core."""
-    return table.rdd.getNumPartitions() >= table.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deals a scanned table out over the cluster, unless it already fills it.
-
-    It is for tables whose rows each expand into much work, such as whole files and recurring rules.
-    """
-    return table if fills_cluster(table) else table.repartition(table.sparkSession.sparkContext.defaultParallelism)
-
-
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that arrive at `path` as a stream, with the schema of the table `name`."""
     if Folder(spark, path).is_file():

@@ -19,14 +19,13 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, stacked
 from tallyhouse.sources.folders import Folder
 
 # So many upserted parts of one generation are merged into a single part of the next. A table then
@@ -73,6 +72,14 @@ class Warehouse:
             parts = [part for part in parts if part["slice"] in map(str, slices)]
         return self._merged(name, parts)
 
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of `wanted`, whose columns are some or all of the table's keys.
+
+        Each part is narrowed before the parts are merged, so a few keys never cause a shuffle of the table.
+        """
+        keys = wanted.distinct()
+        return self._merged(name, self._parts(name), lambda rows: join_on(rows, keys, keys.columns, "semi"))
+
     def folders(self, name: str) -> list[str]:
         """The folders that a table now consists of, oldest first."""
         return [self._path(name, part["folder"]) for part in self._parts(name)]
@@ -159,7 +166,9 @@ class Warehouse:
         rows.write.partitionBy(*table.partition_by).parquet(self._path(table.name, folder))
         return folder
 
-    def _merged(self, name: str, parts: Sequence[_Part]) -> DataFrame:
+    def _merged(
+        self, name: str, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows of the parts, keeping for each key only those of the newest part that has it."""
         keys, schema = self._tables[name]["keys"], self._schema(name)
 
@@ -168,10 +177,10 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
         if len(parts) == 1 or not (keys or self._tables[name]["partitioned"]):
-            return scan(*parts)
+            return narrow(scan(*parts))
         oldest, *later = (scan(part).withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        changes = reduce(DataFrame.unionByName, later)
-        rows = oldest.unionByName(changes)
+        changes = narrow(stacked(*later))
+        rows = narrow(oldest).unionByName(changes)
         if keys:
             newest = changes.groupBy(*keys).agg(F.max("_part").alias("_newest"))
             rows = join_on(rows, newest, keys, "left").where(F.col("_part") == F.coalesce("_newest", "_part"))

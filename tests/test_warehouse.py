@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.sources.folders import shared_folder
+from tallyhouse.cluster import shared_folder
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tests.helpers import assert_same_rows
 
@@ -50,6 +50,7 @@ def test_many_upserts_keep_the_newest_rows_in_few_parts(spark, target, rows):
 
     reader = Warehouse(spark, target)
     assert_same_rows(reader.read("keyed"), [pair for pairs in newest.values() for pair in pairs])
+    assert_same_rows(reader.lookup("keyed", rows((None, 0), (3, 0), (3, 1)).select("key")), newest[None] + newest[3])
     assert_same_rows(reader.read("log"), appended)
     assert len({Path(file).parent for file in reader.read("keyed").inputFiles()}) == 5
 
