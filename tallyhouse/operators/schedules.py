@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import HORIZON, SEED, Horizon
 from tallyhouse.functions.columns import ColumnOrName, evaluated_once, first_label, is_true
-from tallyhouse.functions.dates import date_parts
+from tallyhouse.functions.dates import date_parts, month_start
 from tallyhouse.functions.draws import pick, triangle, triangular, uniform
 from tallyhouse.functions.money import array_total
 from tallyhouse.operators.entries import explode_postings
 from tallyhouse.operators.filters import with_values
+from tallyhouse.operators.series import explode_months
 from tallyhouse.schemas import MONEY, RULE_NUMBER_LIMIT
 
 RULE_ID = ("rule_id",)
@@ -65,14 +66,23 @@ def chance() -> Column:
     return F.least("probability", F.lit(1.0))
 
 
-def expand_calendar(rules: DataFrame, horizon: Horizon = HORIZON) -> DataFrame:
+def expand_calendar(rules: DataFrame, horizon: Horizon = HORIZON, only_days: Column | None = None) -> DataFrame:
     """Repeats each rule for every day, `xtn_date`, within both the horizon and its own bounds.
 
-    The bounds come back cut to the horizon.
+    Where `only_days` has a list, only those days of each month are produced. The bounds come back
+    cut to the horizon.
     """
-    bounded = _within(rules, horizon).where(F.col("start_date") <= F.col("end_date"))
-    days = bounded.withColumn("_day", F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date"))))
-    return days.withColumn("xtn_date", F.date_add("start_date", "_day")).drop("_day")
+    days = F.sequence(F.lit(1), F.lit(31))
+    if only_days is not None:
+        days = F.coalesce(F.array_intersect(days, only_days), days)
+    start, end = F.col("start_date"), F.col("end_date")
+    bounded = _within(rules, horizon).where(start <= end).withColumn("_day", F.explode(days))
+    return (
+        explode_months(bounded, month_start(start), end, "_month")
+        .withColumn("xtn_date", evaluated_once(F.date_add("_month", F.col("_day") - 1)))
+        .where(F.col("xtn_date").between(start, end) & (F.dayofmonth("xtn_date") == F.col("_day")))
+        .drop("_day", "_month")
+    )
 
 
 def _within(rules: DataFrame, horizon: Horizon) -> DataFrame:
@@ -104,7 +114,11 @@ def match_weekday(day: ColumnOrName = "xtn_date") -> Column:
 def due_dates(rules: DataFrame, horizon: Horizon = HORIZON) -> DataFrame:
     """Repeats each rule for every day on which it is due, before chance is applied, and adds the `reason`."""
     reason = first_label({"once": fire_once(), "day": match_day_of_month(), "dow": match_weekday()})
-    return with_values(expand_calendar(rules, horizon).withColumn("reason", reason), "reason")
+    # A rule without weekdays can be due on only a few days of the month, so the others are never produced.
+    once_day = F.when(F.col("once"), F.dayofmonth("start_date"))
+    has_weekdays = ~is_true("day_is_list") & is_true(F.size("dows") > 0)
+    candidates = F.when(~has_weekdays, F.array_append(F.coalesce("month_days", F.array()), once_day))
+    return with_values(expand_calendar(rules, horizon, candidates).withColumn("reason", reason), "reason")
 
 
 def sample_occurrences(
