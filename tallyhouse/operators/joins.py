@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of
 
+# Up to this many parts, trying each on every text is cheaper than looking up the text's substrings.
+_FEW_PARTS = 64
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once.
@@ -23,6 +26,31 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def join_containing(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], text: str, part: str, few: int = _FEW_PARTS
+) -> DataFrame:
+    """Joins each left row to the right rows with the same keys whose `part` occurs in its `text`.
+
+    Where the keys have few parts, all are tried on every text. Where they have more, each text looks
+    its own substrings up among them, so the work never grows as texts times parts.
+    """
+    groups = right.groupBy(*keys).agg(F.when(F.count("*") > few, F.collect_set(F.length(part))).alias("_lengths"))
+    texts = join_on(left, groups, keys).withColumn("_probe", F.explode_outer(_substrings(text, "_lengths")))
+    parts = join_on(right, groups, keys).withColumn("_probe", F.when(F.col("_lengths").isNotNull(), F.col(part)))
+    candidates = join_on(texts.drop("_lengths"), parts.drop("_lengths"), [*keys, "_probe"])
+    return candidates.where(F.contains(text, part)).drop("_probe")
+
+
+def _substrings(text: str, lengths: str) -> Column:
+    """The distinct substrings of a text that have one of the lengths."""
+    size = F.length(text)
+
+    def of_length(length: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), size - length + 1), lambda start: F.substr(text, start, length))
+
+    return F.array_distinct(F.flatten(F.transform(F.filter(lengths, lambda length: length <= size), of_length)))
+
+
 def stacked(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with nulls for missing columns. Grouping them does the work of outer joins."""
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)

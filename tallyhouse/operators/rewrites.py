@@ -12,14 +12,11 @@ from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.money import total
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.graphs import find_roots
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_containing, join_on
 from tallyhouse.operators.ordered import first_row
 
 NAME = ("book_id", "account")
 
-# Up to this many rules, trying each on every name of the book is cheaper than looking up substrings.
-_FEW_RULES = 64
-
 _REPORT_SELECTIONS = {
     "income_statement": INCOME_STATEMENT,
     "balance_sheet": BALANCE_SHEET,
@@ -29,35 +26,11 @@ _REPORT_SELECTIONS = {
 }
 
 
-def applying_rules(names: DataFrame, rules: DataFrame, few_rules: int = _FEW_RULES) -> DataFrame:
-    """Joins each (`book_id`, `account`) to the rules of its book that apply to it.
-
-    A book with few rules has all of them tried on every name. In a book with more, each name looks
-    its own substrings up among the match texts, so the work never grows as names times rules.
-    """
-    rules = with_values(rules, "becomes").where(F.col("match_text") != "")
-    books = rules.groupBy("book_id").agg(
-        F.when(F.count("*") > few_rules, F.collect_set(F.length("match_text"))).alias("lengths")
-    )
-    has_many = F.col("lengths").isNotNull()
-    keyed_rules = join_on(rules, books, ["book_id"]).withColumn("key", F.when(has_many, F.col("match_text")))
-    keyed_names = join_on(names, books, ["book_id"]).withColumn("key", F.explode_outer(_substrings()))
-    account, unless = F.col("account"), F.nullif("unless_text", F.lit(""))
-    return (
-        join_on(keyed_names.drop("lengths"), keyed_rules.drop("lengths"), ["book_id", "key"])
-        .where(account.contains(F.col("match_text")) & ~is_true(account.contains(unless)))
-        .drop("key")
-    )
-
-
-def _substrings() -> Column:
-    """The distinct substrings of `account` that have one of the `lengths`."""
-    size = F.length("account")
-
-    def of_length(length: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), size - length + 1), lambda start: F.substr("account", start, length))
-
-    return F.array_distinct(F.flatten(F.transform(F.filter("lengths", lambda length: length <= size), of_length)))
+def applying_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Joins each (`book_id`, `account`) to the rules of its book that apply to it."""
+    complete = with_values(rules, "becomes").where(F.col("match_text") != "")
+    is_blocked = is_true(F.contains("account", F.nullif("unless_text", F.lit(""))))
+    return join_containing(names, complete, ["book_id"], "account", "match_text").where(~is_blocked)
 
 
 def winning_rules(names: DataFrame, rules: DataFrame) -> DataFrame:

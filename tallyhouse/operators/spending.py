@@ -1,25 +1,19 @@
-"""Where the money goes: by pay period, payee, saved filter and year."""
+"""Where the money goes: by pay period, payee and year."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
 from tallyhouse.config import EXPENSES, INCOME, Selection
-from tallyhouse.functions.accounts import account_in, is_selected
+from tallyhouse.functions.accounts import account_in
 from tallyhouse.functions.dates import Month, first_day, month_start, pay_period
 from tallyhouse.functions.money import rounded_ratio, total, total_or_zero
 from tallyhouse.functions.text import ascii_lower, fold_spelling
 from tallyhouse.operators.filters import filter_months, select_accounts, with_values
-from tallyhouse.operators.joins import join_on, stacked
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import rank_rows
-from tallyhouse.operators.series import running_total
-
-_SELECTIONS_PER_PASS = 64
 
 
 def pay_period_spending(enriched: DataFrame, books: DataFrame) -> DataFrame:
@@ -88,37 +82,3 @@ def savings_rate(rows: DataFrame, books: DataFrame) -> DataFrame:
     return join_on(rank_rows(rated, peers, ["best_first"], "peer_rank"), peer_counts, peers).select(
         "book_id", "xtn_year", "kind", "income", "spending", "rate", "peer_rank", "peer_count"
     )
-
-
-def selection_monthly_totals(postings: DataFrame, selections: DataFrame) -> DataFrame:
-    """The monthly and running totals of every book under every saved account filter.
-
-    The filters are settings rather than data, so they are turned into predicates instead of being
-    joined to the postings. One pass applies 64 of them; any others get further passes.
-    """
-    accounts = (
-        with_values(postings, "xtn_date", "account", "amount")
-        .groupBy("book_id", month_start("xtn_date").alias("xtn_month"), "account", "commodity")
-        .agg(total().alias("amount"), F.count("*").alias("posting_count"))
-    )
-    passes = [_tag_selections(accounts, some) for some in batched(selections.toLocalIterator(), _SELECTIONS_PER_PASS)]
-    series = ["selection_name", "book_id"]
-    months = (
-        stacked(*passes or [_tag_selections(accounts, [])])
-        .groupBy(*series, "xtn_month")
-        .agg(total().alias("amount"), F.sum("posting_count").alias("posting_count"))
-    )
-    return running_total(months, series, name="running_total")
-
-
-def _tag_selections(rows: DataFrame, saved: Sequence[Row]) -> DataFrame:
-    """One copy of each row for every saved filter that keeps it."""
-    names = F.array(*(F.when(is_selected(_selection(row)), row.selection_name) for row in saved))
-    return with_values(rows.withColumn("selection_name", F.explode(names.cast("array<string>"))), "selection_name")
-
-
-def _selection(saved: Row) -> Selection:
-    includes, excludes = (
-        tuple(text for text in texts or () if text is not None) for texts in (saved.includes, saved.excludes)
-    )
-    return Selection(includes, excludes, bool(saved.ignore_case), bool(saved.drop_virtual), saved.commodity)

@@ -47,8 +47,7 @@ def replace_journals(warehouse: Warehouse, files: TextFiles) -> None:
     if warehouse.has(VERSIONS.name):
         if arrived.isEmpty():
             raise ValueError("the source lists no journals; refusing to unload all of them")
-        earlier = warehouse.read(VERSIONS.name).join(arrived, "file_id", "anti").join(arrived, list(_NAME), "semi")
-        versions = arrived.unionByName(earlier)
+        versions = arrived.unionByName(_stored_versions(warehouse, arrived).join(arrived, "file_id", "anti"))
     in_force = checkpoint(_in_force(versions))
     postings = _postings(entries, in_force)
     if warehouse.has(VERSIONS.name):
@@ -73,8 +72,7 @@ def add_journal_versions(warehouse: Warehouse, files: TextFiles) -> None:
         lambda: warehouse.upsert(VERSIONS, arrived),
         lambda: warehouse.upsert(REJECTED, _rejects(entries, arrived)),
     )
-    rivals = warehouse.read(VERSIONS.name).join(arrived, list(_NAME), "semi")
-    warehouse.upsert(JOURNAL_POSTINGS, _postings(entries, _in_force(rivals)))
+    warehouse.upsert(JOURNAL_POSTINGS, _postings(entries, _in_force(_stored_versions(warehouse, arrived))))
     if warehouse.has(MONTHLY.name):
         books = warehouse.last_written(JOURNAL_POSTINGS.name).select("book_id")
         materialize_derived(warehouse, warehouse.lookup(JOURNAL_POSTINGS.name, books), keep_other_books=True)
@@ -100,6 +98,11 @@ def _check(files: TextFiles) -> tuple[DataFrame, DataFrame]:
     return entries, checkpoint(files.catalog.join(verdicts, "file_id"))
 
 
+def _stored_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """All stored versions that have the book and name of one of the files."""
+    return join_on(warehouse.read(VERSIONS.name), files.select(*_NAME).distinct(), _NAME, "semi")
+
+
 def _in_force(versions: DataFrame) -> DataFrame:
     return latest(versions.where("valid"), _NAME, _AGE).select("file_id", "file_name")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import HORIZON, REPORT_MONTH
 from tallyhouse.functions.dates import Month
-from tallyhouse.operators import audits, balances, rewrites, spending
+from tallyhouse.operators import audits, balances, rewrites, selections, spending
 from tallyhouse.queries.inputs import enriched, postings
 from tallyhouse.sources.tables import read_table
 
@@ -70,8 +70,8 @@ def pay_period_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book's monthly totals under every saved account filter."""
-    selections = read_table(spark, data_dir, "account_selections")
-    return spending.selection_monthly_totals(postings(spark, data_dir), selections)
+    saved = read_table(spark, data_dir, "account_selections")
+    return selections.selection_monthly_totals(postings(spark, data_dir), saved)
 
 
 def top_payees(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Journals and exports are many small files; by default a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job or micro-batch has more stages than the default cache holds, so they would be compiled again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,17 +38,21 @@ def write_postings_csv(
     records.write.option("maxRecordsPerFile", records_per_file).text(folder)
 
 
-def read_postings_csv(spark: SparkSession, path: str, keys: Sequence[str] = BOOK) -> DataFrame:
+def read_postings_csv(
+    spark: SparkSession, path: str, keys: Sequence[str] = BOOK, escape: str = '"', multi_line: bool = True
+) -> DataFrame:
     """Reads files laid out as `write_postings_csv` writes them. A bad record fails the job.
 
-    Files that may be damaged belong in `csv_exports`, which sets them aside instead.
+    `escape` is the character before a quote inside a field. Turn `multi_line` off if no field has a line
+    break, and many tasks can share a file. Files that may be damaged belong in `csv_exports`, which
+    sets them aside instead.
     """
     schema = ", ".join([*(f"{name} string" for name in POSTING_FIELDS), *(f"{name} bigint" for name in keys)])
     texts = spark.read.csv(
         path,
         schema,
-        escape='"',
-        multiLine=True,
+        escape=escape,
+        multiLine=multi_line,
         lineSep="\n",
         mode="FAILFAST",
         # Spark turns every field equal to this text into null, quoted or not, so it must be one that never occurs.

@@ -108,6 +108,14 @@ def test_both_csv_readers_keep_null_apart_from_empty(spark, tmp_path):
     assert_same_rows(strictly_read(spark, source), EXPORTED)
 
 
+def test_a_trusted_read_can_take_another_escape_and_divide_files(spark, tmp_path):
+    source = write_files(tmp_path, {"a.csv": EXPORT.replace('""J""', r'\"J\"') * 10})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        postings = read_postings_csv(spark, source, keys=(), escape="\\", multi_line=False)
+        assert postings.select(F.spark_partition_id()).distinct().count() > 1
+        assert_same_rows(postings, EXPORTED * 10)
+
+
 @pytest.mark.parametrize(
     ("good", "bad", "complaint"),
     [

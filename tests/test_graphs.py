@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import graphs
 from tallyhouse.operators.payees import cluster_payee_spellings
-from tallyhouse.operators.rewrites import applying_rules
-from tallyhouse.sources.tables import read_table
 from tests.helpers import assert_same_rows, frame, posting, tuples
 
 
@@ -71,9 +69,3 @@ def test_payee_groups_match_comparing_all_pairs(spark):
     ]
     postings = frame(spark, "postings", [posting(None, None, None, note=note) for note in notes])
     assert_same_rows(cluster_payee_spellings(postings), expected)
-
-
-def test_looking_substrings_up_finds_the_same_rules_as_trying_all(spark, odd_dir):
-    names = read_table(spark, odd_dir, "postings").select("book_id", "account").distinct()
-    rules = read_table(spark, odd_dir, "account_rewrites")
-    assert_same_rows(applying_rules(names, rules, few_rules=0), applying_rules(names, rules, few_rules=10**6))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_containing, join_on
 from tallyhouse.operators.schedules import project_postings
+from tallyhouse.operators.selections import selection_monthly_totals
 from tallyhouse.operators.statements import income_statement
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.tables import read_table
@@ -115,3 +116,14 @@ def test_a_hot_group_is_divided_among_tasks_and_gives_the_same_rows(spark, ties)
         for divided, expected in zip(accumulated(), in_one_task):
             assert largest_share(divided) < 0.2
             assert_same_rows(divided, expected)
+
+
+def test_looking_substrings_up_finds_the_same_rules_as_trying_all(spark, odd_dir):
+    names = read_table(spark, odd_dir, "postings").select("book_id", "account").distinct()
+    rules = read_table(spark, odd_dir, "account_rewrites")
+    assert_same_rows(*(join_containing(names, rules, ["book_id"], "account", "match_text", few) for few in (0, 1000)))
+
+
+def test_saved_filters_give_the_same_totals_joined_as_turned_into_predicates(spark, odd_dir):
+    postings, saved = (read_table(spark, odd_dir, name) for name in ("postings", "account_selections"))
+    assert_same_rows(*(selection_monthly_totals(postings, saved, few) for few in (0, 1000)))
