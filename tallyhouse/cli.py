@@ -20,6 +20,7 @@ from tallyhouse.plans import (
     journal_loads,
     publishing,
     sql_views,
+    what_if,
 )
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import get_session
@@ -122,7 +123,7 @@ _COMMANDS: dict[str, Callable] = {
     "write-journals": generation.write_journals,
     "generate": generation.generate_journals,
     "project": generation.project_schedule,
-    "what-if": generation.run_what_if,
+    "what-if": what_if.run_what_if,
     "sql": run_sql,
     "query": run_named,
     "folders": list_folders,

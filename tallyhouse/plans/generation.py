@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint, shuffle_partitions, spread
 from tallyhouse.config import BOOK, HORIZON, SEED, Horizon
 from tallyhouse.functions.columns import first_label
-from tallyhouse.functions.dates import Month
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.schedules import check_rules, project_entries, project_postings
-from tallyhouse.plans.closing import close_month
 from tallyhouse.plans.steps import require, together
 from tallyhouse.sources.files import JOURNALS, RULE_FILES, read_files
 from tallyhouse.sources.journals import (
@@ -109,18 +107,6 @@ def generate_journals(
     return warehouse.read(JOURNAL_TEXT.name)
 
 
-def run_what_if(
-    spark: SparkSession, source: str, target: str, month: Month = None, horizon: Horizon = HORIZON, seed: int = SEED
-) -> DataFrame:
-    """Plays a plan through: expands rule files into journals, loads those and publishes the month's reports.
-
-    The month defaults to the horizon's last. Returns the summary of the close, one row per book that
-    has an entry.
-    """
-    generate_journals(spark, source, target, horizon, seed, check_text=True)
-    return close_month(spark, target, target, month or horizon.end, resume=False)
-
-
 def _store_journals(warehouse: Warehouse, texts: DataFrame, journal: Sequence[str]) -> None:
     """Writes numbered entries as a table, and from that as journal files."""
     warehouse.replace(JOURNAL_TEXT, texts)

@@ -9,7 +9,7 @@ from tallyhouse.cluster import fresh_folder
 from tallyhouse.config import HORIZON, REPORT_MONTH, SEED, Horizon
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.operators import budgets, schedules
-from tallyhouse.plans import generation
+from tallyhouse.plans import generation, what_if
 from tallyhouse.queries.inputs import enriched, postings, rules
 from tallyhouse.sources.tables import read_table, table_path
 
@@ -69,4 +69,4 @@ def rules_to_reports(
 ) -> DataFrame:
     """Plays the rule files through to published reports, and returns each book's headline figures."""
     target = target or fresh_folder(spark, "what-if")
-    return generation.run_what_if(spark, table_path(data_dir, "rule_files"), target, horizon=horizon, seed=seed)
+    return what_if.run_what_if(spark, table_path(data_dir, "rule_files"), target, horizon=horizon, seed=seed)

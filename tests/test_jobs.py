@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.config import Horizon
-from tallyhouse.plans import closing, derived_tables, entry_store, generation, publishing
+from tallyhouse.plans import closing, derived_tables, entry_store, generation, publishing, what_if
 from tallyhouse.plans.export_reloads import reload_csv_exports
 from tallyhouse.plans.journal_loads import load_journals
 from tallyhouse.queries import reports, steps, transactions
@@ -229,11 +229,12 @@ def test_generated_entries_are_numbered_within_their_file(spark, odd_dir, target
 @pytest.mark.parametrize("tables", ["shared", "odd"])
 def test_a_what_if_plan_loses_nothing_on_its_way_through_text(spark, odd_dir, target, tables):
     source = table_path(odd_dir if tables == "odd" else data_dir("sf0.001"), "rule_files")
-    summary = generation.run_what_if(spark, source, target, horizon=Horizon(date(2010, 1, 1), date(2010, 6, 9)))
+    summary = what_if.run_what_if(spark, source, target, horizon=Horizon(date(2010, 1, 1), date(2010, 6, 9)))
     warehouse = Warehouse(spark, target)
     assert warehouse.read("rejected_journal_entries").isEmpty()
     lines = warehouse.read("journal_text").groupBy("book_id").agg(F.sum(F.regexp_count("entry_text", F.lit("\n"))))
-    assert_same_rows(summary.select("book_id", "posting_count"), lines)
+    assert_same_rows(summary.where("entry_count > 0").select("book_id", "posting_count"), lines)
+    assert_same_rows(summary.select("book_id", "rule_files"), spark.read.parquet(source).groupBy("book_id").count())
     for name, report in publishing.REPORTS.items():
         stored = publishing.read_report(warehouse, name, "2010-06")
         assert_same_rows(stored, report(warehouse.read("enriched"), "2010-06"))
