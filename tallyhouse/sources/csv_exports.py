@@ -26,7 +26,7 @@ _EXPORT = ("export_id", "book_id")
 _FAULTS = ("empty", "syntax", "date", "amount", "cleared")
 
 _RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"\r\n]*+),'
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
 def read_records(files: TextFiles) -> DataFrame:
@@ -37,9 +37,10 @@ def read_records(files: TextFiles) -> DataFrame:
 
     record = F.col("record")
     unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{_FIELD},"), 1)
     texts = (
         records.withColumn("record", unended)
-        .withColumn("fields", evaluated_once(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)))
+        .withColumn("fields", evaluated_once(fields))
         .withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(POSTING_FIELDS)})
     )
     malformed = (F.size("fields") != len(POSTING_FIELDS)) | (F.array_join("fields", ",") != record)
@@ -60,11 +61,26 @@ def _split_bodies(bodies: DataFrame) -> DataFrame:
 
 
 def _gather_lines(lines: DataFrame) -> DataFrame:
-    """Groups the lines of large files into records. A record starts after an even number of quotes."""
+    """Groups the lines of large files into records. A record starts after an even number of quotes.
+
+    A stray quote would make one record of all the lines after it. So the quoting is first checked
+    line by line, and an export that fails is reduced to a single malformed record.
+    """
     quotes = occurrences("line", '"')
-    starts_record = (F.col("quotes") - quotes) % 2 == 0
-    numbered = count_through(count_through(lines, _EXPORT, quotes=quotes), _EXPORT, record_no=starts_record.cast("int"))
-    return numbered.groupBy(*_EXPORT, "record_no").agg(joined_lines().alias("record")).drop("record_no")
+    starts_quoted, ends_quoted = (F.col("quotes") - quotes) % 2 == 1, F.col("quotes") % 2 == 1
+    on_its_own = F.concat_ws("", F.when(starts_quoted, '"'), "line", F.when(ends_quoted, '"'))
+    well_quoted = on_its_own.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z")
+    ends_with_lf = F.sum(F.octet_length("line") + 1) == F.max("file_size")
+    ends_with_cr = F.max_by(F.col("line").endswith("\r"), F.struct("block", "position"))
+    is_sound = F.bool_and(well_quoted) & (F.max("quotes") % 2 == 0) & (ends_with_lf | ~ends_with_cr)
+
+    counted = checkpoint(count_through(lines, _EXPORT, quotes=quotes))
+    verdicts = counted.groupBy(*_EXPORT).agg(is_sound.alias("sound"))
+    damaged = checkpoint(verdicts.where(~F.col("sound")).select(*_EXPORT, F.lit('"').alias("record")))
+    sound = join_on(counted, damaged, _EXPORT, "anti")
+    numbered = count_through(sound, _EXPORT, record_no=(~starts_quoted).cast("int"))
+    records = numbered.groupBy(*_EXPORT, "record_no").agg(joined_lines().alias("record"))
+    return records.drop("record_no").unionByName(damaged)
 
 
 def check_exports(records: DataFrame) -> DataFrame:

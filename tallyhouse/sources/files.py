@@ -54,7 +54,8 @@ class TextFiles:
     """Files and their text.
 
     `catalog` describes every file. `bodies` adds the text of those that are read whole. Large files
-    are read in blocks by many tasks and appear in `lines` instead, ordered by `block` and `position`.
+    are read in blocks by many tasks and appear in `lines` instead, ordered by `block` and `position`
+    and with their `file_size` in bytes.
     """
 
     catalog: DataFrame
@@ -67,11 +68,12 @@ class TextFiles:
 
         A table that fills the cluster is not searched for large bodies: no single value can be much of it.
         """
-        is_large = is_true(F.octet_length("body") > _large_file_bytes(table.sparkSession))
+        size = F.octet_length("body").alias("file_size")
+        is_large = is_true(size > _large_file_bytes(table.sparkSession))
         if not kind.has_lines or fills_cluster(table) or table.where(is_large).isEmpty():
             return cls(table.drop("body"), spread(table))
         lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-        numbered = table.where(is_large).select(kind.id, "book_id", F.posexplode(lines).alias("position", "line"))
+        numbered = table.where(is_large).select(kind.id, "book_id", size, F.posexplode(lines).alias("position", "line"))
         blocks = numbered.withColumn("block", F.floor(F.col("position") / _LINES_PER_BLOCK))
         return cls(table.drop("body"), spread(table.where(~is_large)), checkpoint(spread(blocks)))
 
@@ -98,6 +100,7 @@ def _read_folder(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
         text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(is_large)
         numbered = text.select(
             path,
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
@@ -163,6 +166,7 @@ def count_through(lines: DataFrame, file: Sequence[str], **counts: Column) -> Da
     return counted.join(offsets, block).withColumns(through).drop("offset")
 
 
-def joined_lines() -> Column:
-    """Aggregate: the lines of a group in file order, joined by line feeds."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"], "\n")
+def joined_lines(where: Column | None = None) -> Column:
+    """Aggregate: the lines of a group for which `where` holds, in file order, joined by line feeds."""
+    line = F.struct("block", "position", "line")
+    return F.array_join(F.sort_array(F.collect_list(line if where is None else F.when(where, line)))["line"], "\n")

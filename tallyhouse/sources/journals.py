@@ -51,11 +51,13 @@ def read_entries(files: TextFiles) -> DataFrame:
     lines = F.array_remove(F.split(F.regexp_replace("text", _TRAILING_BLANKS, ""), "\n"), "")
     header, postings = F.get("lines", 0), F.slice("lines", 2, F.size("lines"))
     has_mark = F.substring(header, _DATE_WIDTH + 1, len(_AFTER_DATE)) == _AFTER_DATE
+    payee = F.substr(header, F.lit(_DATE_WIDTH + len(_AFTER_DATE) + 1))
+    well_formed = has_mark & F.forall(postings, lambda line: line.rlike(_POSTING))
     parsed = entries.withColumn("lines", evaluated_once(lines)).withColumns(
         {
             "xtn_date": F.when(has_mark, journal_date(F.left(header, F.lit(_DATE_WIDTH)))),
-            "payee": F.substr(header, F.lit(_DATE_WIDTH + len(_AFTER_DATE) + 1)),
-            "legs": F.when(F.forall(postings, lambda line: line.rlike(_POSTING)), F.transform(postings, _leg)),
+            "payee": F.when(has_mark, payee),
+            "legs": F.when(well_formed, F.transform(postings, _leg)),
         }
     )
     blanks = F.size(F.filter("legs", lambda leg: leg["amount"].isNull()))
@@ -98,11 +100,13 @@ def _split_bodies(bodies: DataFrame) -> DataFrame:
 def _gather_lines(lines: DataFrame) -> DataFrame:
     """Groups the lines of large files into the `text` of their entries."""
     is_visible = F.col("line").rlike(_VISIBLE)
+    # Lines without a header are a fault whatever they say, and may be the whole file. One stands for all.
+    text = F.coalesce(F.min(F.when(F.col("entry_no") == 0, F.col("line"))), joined_lines(F.col("entry_no") > 0))
     entries = (
         count_through(lines, _FILE, line_no=F.lit(1), entry_no=_opens_entry(F.col("line")).cast("int"))
         .where(is_visible)
         .groupBy(*_FILE, F.col("entry_no").cast("int").alias("entry_no"))
-        .agg(F.min("line_no").cast("int").alias("line_no"), joined_lines().alias("text"))
+        .agg(F.min("line_no").cast("int").alias("line_no"), text.alias("text"))
     )
     blank_files = (
         lines.groupBy(*_FILE)

@@ -190,10 +190,12 @@ class OddTables:
             scraps = ['"', ",", "\n", "\r", " ", ""]
             return self.mostly(self.damaged(text, scraps, 0.25), [None, "", "\n", ",,,,,,,", "no such book"], 0.08)
 
-        return [
+        rows = [
             {"export_id": number, "book_id": self.random.choice(BOOKS), "exported_at": self.moment(), "body": body()}
             for number in range(250)
-        ] + [{"export_id": 900, "book_id": 77, "exported_at": self.moment()}]
+        ]
+        failed = {"book_id": 77, "exported_at": self.moment()}
+        return [*rows, {"export_id": 900, **failed}, {"export_id": 901, "body": ",,,,,,,\r\n,,,,,,,\r", **failed}]
 
     def entry(self, txn_id: int) -> dict:
         amounts = [self.amount() for _ in range(self.mostly(1, [2, 3, 30], 0.3))]
