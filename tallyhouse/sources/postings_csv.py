@@ -52,6 +52,8 @@ def read_postings_csv(
         path,
         schema,
         escape=escape,
+        # Left unset, this is the NUL character, which is then dropped from fields that also hold a quote.
+        charToEscapeQuoteEscaping=escape,
         multiLine=multi_line,
         lineSep="\n",
         mode="FAILFAST",

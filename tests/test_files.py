@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,6 +21,7 @@ from tests import plain_rules
 from tests.helpers import (
     assert_same_rows,
     data_dir,
+    frame,
     posting,
     records,
     settings,
@@ -137,6 +139,13 @@ def test_an_export_replaces_the_last(spark, odd_dir, tmp_path, target):
     assert tuples(feeds.export_postings_csv(spark, str(tmp_path), target).select("account")) == [("Later",)]
 
 
+def test_every_short_text_of_awkward_characters_survives_an_export(spark, target):
+    texts = ["".join(chosen) for size in range(5) for chosen in product('",\n\r \\a\0', repeat=size)]
+    postings = frame(spark, "postings", [posting(None, text, None, tags=text) for text in texts]).drop("received_at")
+    write_postings_csv(postings, target)
+    assert_same_rows(read_postings_csv(spark, target), postings)
+
+
 def test_an_export_passes_the_strict_reader(spark, odd_dir, target):
     postings = read_table(spark, odd_dir, "postings").drop("book_id", "received_at")
     write_postings_csv(postings, target, keys=(), records_per_file=1000)
