@@ -3,10 +3,10 @@
 Postings have no transaction id, so those of one book, day and note are taken as one transaction.
 Its lead account says what it was for, and its funding account where the money came from or went.
 
-A payee that keeps to certain days of the month gives a monthly rule. The other transactions of a
-lead account give weekly rules: its regular payees share one if they keep to the same weekdays, and
-any other payee that is frequent enough has its own. Dates are gathered once per day, so the calendar
-bounds them, and a minimum share bounds the payees and legs of a rule.
+A payee that keeps to certain days of the month gives a monthly rule, or two if those days moved.
+The other transactions of a lead account give weekly rules: its regular payees share one if they keep
+to the same weekdays, and any other payee that is frequent enough has its own. Dates are gathered once
+per day, so the calendar bounds them, and a minimum share bounds the payees and legs of a rule.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.accounts import contains_any
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.dates import month_number
+from tallyhouse.functions.dates import month_number, shift_months
 from tallyhouse.functions.text import plain_payee
 from tallyhouse.operators.filters import filter_commodity, with_values
 from tallyhouse.operators.joins import join_on
@@ -33,6 +33,8 @@ _MIN_WEEKLY_HITS = 12
 _REGULAR_SHARE = 0.05
 # Below the first share of its due days a rule is mere chance; from the second on it counts as certain.
 _MIN_PROBABILITY, _CERTAIN = 0.05, 0.85
+# A rule has ended after a silence of so many times its usual gap.
+_GAPS_TO_END = 3
 # How much likelier, in log terms, a few weekdays must make the dates than all seven do.
 _WEEKDAY_EVIDENCE = 8.0
 
@@ -41,16 +43,23 @@ def learn_schedule_rules(postings: DataFrame) -> DataFrame:
     """Each book's recurring rules, in the layout of the `schedule_rules` table and ready to be expanded.
 
     `pattern` is 'monthly' or 'weekly', and `occurrences` counts the days of transactions behind the rule.
+    A rule that was still being kept when its book's postings end has no `end_date`.
     """
     transactions = checkpoint(_transactions(postings))
     series = checkpoint(_payee_series(transactions))
     rules = checkpoint(_timing(_with_rule_ids(series)))
-    members = rules.select(*_RULE, "lead", "occurrences", F.explode("plain_payees").alias("payee"))
-    return rules.join(_leg_templates(join_on(transactions, members, _SERIES)), list(_RULE)).select(
+    members = rules.withColumn("payee", F.explode("plain_payees")).select(
+        "rule_id", *_SERIES, "start_date", "end_date", "occurrences"
+    )
+    followed = join_on(transactions, members, _SERIES).where("xtn_date BETWEEN start_date AND end_date")
+    books = series.groupBy("book_id").agg(F.max(F.array_max("dates")).alias("book_end"))
+    usual_gap = F.datediff("end_date", "start_date") / F.col("occurrences")
+    has_ended = F.datediff("book_end", "end_date") > F.greatest(_GAPS_TO_END * usual_gap, F.lit(31))
+    return join_on(rules.join(_leg_templates(followed), list(_RULE)), books, ["book_id"]).select(
         *_RULE,
         "payees",
         "start_date",
-        "end_date",
+        F.when(has_ended, F.col("end_date")).alias("end_date"),
         F.lit(False).alias("once"),
         "month_days",
         F.col("month_days").isNotNull().alias("day_is_list"),
@@ -90,21 +99,43 @@ def _transactions(postings: DataFrame) -> DataFrame:
 
 def _payee_series(transactions: DataFrame) -> DataFrame:
     """One row per book, payee and lead account: its `dates`, and the `month_days` or `dows` it keeps to."""
-    months = month_number(F.array_max("dates")) - month_number(F.array_min("dates")) + 1
     often = F.greatest(F.col("months") * 0.4, F.lit(_MIN_MONTHLY_HITS))
     usual_days = F.sort_array(F.filter(F.array_distinct("days"), lambda day: _count("days", day) >= often))
     day_count = F.size("month_days")
     is_monthly = day_count.between(1, 4) & (F.size("dates") <= 1.25 * F.col("months") * day_count)
-    return _with_weekdays(
+    series = (
         transactions.groupBy(*_SERIES)
         .agg(F.collect_set("xtn_date").alias("dates"), F.mode("note", deterministic=True).alias("note"))
         .where(F.size("dates") > 2)
-        .withColumns({"months": months, "days": F.transform("dates", lambda day: F.dayofmonth(day))})
+    )
+    return _with_weekdays(
+        _split_where_days_move(series)
+        .withColumns({"months": _months_spanned(), "days": F.transform("dates", lambda day: F.dayofmonth(day))})
         .withColumn("month_days", usual_days)
         .withColumn("month_days", F.when(is_monthly, F.col("month_days")))
     ).select(*_SERIES, "note", "dates", "month_days", "dows")
 
 
+def _split_where_days_move(series: DataFrame) -> DataFrame:
+    """Cuts a series in two where a monthly run on one day ends and a run on another day begins."""
+    is_sparse = F.size("dates") <= 2.5 * _months_spanned()
+    recurring = F.array_intersect("dates", F.transform("dates", lambda day: shift_months(day, -1)))
+    runs = F.transform(
+        F.array_distinct(F.transform("recurring", lambda day: F.dayofmonth(day))),
+        lambda day_of_month: F.filter("recurring", lambda day: F.dayofmonth(day) == day_of_month),
+    )
+    starts, ends = (F.transform("runs", lambda run: edge(run)) for edge in (F.array_min, F.array_max))
+    moved_on = F.array_min(F.filter(starts, lambda start: start > F.array_min(ends)))
+    before = F.filter("dates", lambda day: day < F.col("moved_on"))
+    halves = F.when(F.col("moved_on").isNotNull(), F.array(before, F.array_except("dates", before)))
+    return (
+        series.withColumn("recurring", evaluated_once(F.when(is_sparse, recurring)))
+        .withColumn("runs", F.filter(runs, lambda run: F.size(run) >= _MIN_MONTHLY_HITS - 1))
+        .withColumn("moved_on", moved_on)
+        .withColumn("dates", F.explode(F.coalesce(halves, F.array("dates"))))
+    )
+
+
 def _with_weekdays(rows: DataFrame) -> DataFrame:
     """Adds the `hits` of `dates` on each weekday, and as `dows` the busy weekdays; all seven if none stand out.
 
@@ -137,8 +168,8 @@ def _with_rule_ids(series: DataFrame) -> DataFrame:
     """Adds `rule_id`, which the regular payees of a lead account share if they have the same weekdays."""
     unscheduled = F.when(F.col("month_days").isNull(), F.size("dates"))
     leads = series.groupBy("book_id", "lead").agg(F.sum(unscheduled).alias("unscheduled"))
-    own_payee = F.when(unscheduled >= _REGULAR_SHARE * F.col("unscheduled"), None).otherwise(F.col("payee"))
-    rule_id = F.xxhash64("book_id", "lead", own_payee, "dows")
+    shared, own = F.xxhash64("book_id", "lead", "dows"), F.xxhash64(*_SERIES, F.array_min("dates"))
+    rule_id = F.when(unscheduled >= _REGULAR_SHARE * F.col("unscheduled"), shared).otherwise(own)
     return join_on(series, leads, ["book_id", "lead"]).withColumn("rule_id", rule_id)
 
 
@@ -157,9 +188,8 @@ def _timing(series: DataFrame) -> DataFrame:
         .withColumns({"start_date": F.array_min("dates"), "end_date": F.array_max("dates")})
     )
     weeks = (F.datediff("end_date", "start_date") + 7) / 7
-    months = month_number("end_date") - month_number("start_date") + 1
     weekly = F.aggregate("dows", F.lit(0), lambda so_far, day: so_far + F.get("hits", day)) / (weeks * F.size("dows"))
-    monthly = F.size("dates") / (months * F.size("month_days"))
+    monthly = F.size("dates") / (_months_spanned() * F.size("month_days"))
     return (
         _with_weekdays(rules)
         .withColumn("kept", evaluated_once(F.when(is_weekly, weekly).otherwise(monthly)))
@@ -210,5 +240,9 @@ def _peak(low: Column, median: Column, high: Column) -> Column:
     return F.greatest(low, F.least(high, F.round(peak, 2)))
 
 
+def _months_spanned() -> Column:
+    return month_number(F.array_max("dates")) - month_number(F.array_min("dates")) + 1
+
+
 def _count(values: str, value: Column) -> Column:
     return F.size(values) - F.size(F.array_remove(values, value))

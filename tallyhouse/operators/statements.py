@@ -6,7 +6,7 @@ flipped, so income and liabilities are negative.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tallyhouse.config import BALANCE_SHEET, BOOK, INCOME_STATEMENT, PERIODS, TO
 from tallyhouse.functions.dates import Month, first_day, shift_months
 from tallyhouse.functions.money import total, total_or_zero
 from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, filter_months, select_accounts, with_values
-from tallyhouse.operators.series import monthly_totals
 
 # Column names, each with its distance in months before the report month.
 Periods = Mapping[str, int]
@@ -70,12 +69,12 @@ def period_balances(rows: DataFrame, month: Month, by: Sequence[str] = BOOK, per
     )
 
 
-def grand_total(detail: DataFrame, by: Sequence[str] = BOOK, periods: Periods = PERIODS) -> DataFrame:
+def grand_total(detail: DataFrame, by: Sequence[str] = BOOK, periods: Collection[str] = PERIODS) -> DataFrame:
     """The total row alone: the period columns summed over all accounts."""
     return detail.groupBy(*by).agg(F.lit(TOTAL_LABEL).alias("account"), *_sums(periods))
 
 
-def append_total(detail: DataFrame, by: Sequence[str] = BOOK, periods: Periods = PERIODS) -> DataFrame:
+def append_total(detail: DataFrame, by: Sequence[str] = BOOK, periods: Collection[str] = PERIODS) -> DataFrame:
     """The period columns summed by account, and the total row, from one pass over `detail`."""
     summed = detail.groupingSets([[*by, "account"], [*by]], *by, "account").agg(
         F.grouping("account").alias("is_total"), *_sums(periods)
@@ -112,15 +111,18 @@ def income_statement_history(rows: DataFrame, first: Month, last: Month) -> Data
     """
     needed = filter_months(rows, (first_day(first, -max(PERIODS.values())), last))
     selected = select_accounts(with_values(needed, "amount"), INCOME_STATEMENT)
-    shown = (
-        monthly_totals(selected, by=("book_id", "account"))
+    months = append_total(selected, by=("book_id", "xtn_month"), periods=["amount"])
+    statements = (
+        # Partitioning by account now means that the five copies of each sum are never shuffled.
+        months.repartition("book_id", "account")
         .withColumn("back", F.explode(F.lit(list(PERIODS.values()))))
         .withColumn("report_month", shift_months("xtn_month", "back"))
         .where(F.col("report_month").between(first_day(first), first_day(last)))
-        .withColumns({name: F.when(F.col("back") == back, F.col("amount")) for name, back in PERIODS.items()})
+        .groupBy("report_month", "book_id", "account")
+        .agg(*(total_or_zero(where=F.col("back") == back).alias(name) for name, back in PERIODS.items()))
     )
-    return drop_zero_rows(append_total(shown, by=("report_month", "book_id")), PERIODS)
+    return drop_zero_rows(statements, PERIODS)
 
 
-def _sums(periods: Periods) -> list[Column]:
+def _sums(periods: Collection[str]) -> list[Column]:
     return [total_or_zero(name).alias(name) for name in periods]

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -144,15 +145,19 @@ def test_rules_are_learned_back_from_their_own_postings(spark):
     bill = {"account": "Expenses:Power", "low": 50, "high": 60}
     meal = {"account": "Expenses:Lunch", "low": 5, "high": 20, "peak": 6}
     rules = [
-        {"rule_id": 0, "payees": ["Employer"], "month_days": [7, 22], "legs": pay},
+        {"rule_id": 0, "payees": ["Employer"], "month_days": [7, 22], "end_date": date(2009, 12, 31), "legs": pay},
+        {"rule_id": 3, "payees": ["Employer"], "month_days": [1, 15], "start_date": date(2010, 1, 1), "legs": pay},
         {"rule_id": 1, "payees": ["Power"], "month_days": [16], "end_date": date(2009, 6, 16), "legs": [bill, bank]},
         {"rule_id": 2, "payees": ["Cafe", "Diner"], "dows": [0, 4], "probability": 0.5, "legs": [meal, bank]},
     ]
     table = frame(spark, "schedule_rules", [{"book_id": 1, **rule} for rule in rules])
     projected = schedules.project_postings(table, Horizon(date(2008, 1, 1), date(2010, 12, 31)))
-    lunch, salary, power = sorted(records(learn_schedule_rules(projected)), key=lambda rule: rule["payees"])
+    learned = sorted(records(learn_schedule_rules(projected)), key=lambda rule: (rule["payees"], rule["start_date"]))
+    lunch, old_salary, salary, power = learned
 
-    assert (salary["month_days"], salary["probability"], salary["occurrences"]) == ([7, 22], None, 72)
+    timing = itemgetter("month_days", "start_date", "end_date", "probability", "occurrences")
+    assert timing(old_salary) == ([7, 22], date(2008, 1, 7), date(2009, 12, 22), None, 48)
+    assert timing(salary) == ([1, 15], date(2010, 1, 1), None, None, 24)
     assert [{key: value for key, value in leg.items() if value is not None} for leg in salary["legs"]] == pay
     assert (power["month_days"], power["start_date"], power["end_date"]) == ([16], date(2008, 1, 16), date(2009, 6, 16))
     assert (lunch["payees"], lunch["month_days"], lunch["dows"]) == (["Cafe", "Diner"], None, [0, 4])
