@@ -12,7 +12,7 @@ from tallyhouse.cluster import checkpoint, materialize
 from tallyhouse.operators.joins import join_on
 
 # After every so many hops a search drops the sources that are done, so a few deep ones stay cheap.
-_HOPS_PER_NARROWING = 6
+_HOPS_PER_NARROWING = 8
 
 
 def find_roots(nodes: DataFrame, scope: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
@@ -118,4 +118,4 @@ def shortest_paths(links: DataFrame, from_source: Column, scope: Sequence[str])
 
 
 def _narrowed(rows: DataFrame, frontier: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return checkpoint(join_on(rows, frontier.select(*keys).distinct(), keys, "semi").hint("rebalance"))
+    return checkpoint(join_on(rows, frontier.select(*keys).distinct(), keys).hint("rebalance"))
