@@ -17,17 +17,15 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.accounts import contains_any
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.dates import month_number, shift_months
 from tallyhouse.functions.text import plain_payee
+from tallyhouse.models.recurrence import share_of_due_days, split_where_days_move, with_month_days, with_weekdays
 from tallyhouse.operators.filters import filter_commodity, with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import RULE_LEGS, RULE_NUMBER_LIMIT
 
 _SERIES = ("payee", "book_id", "lead")
 _RULE = ("rule_id", "book_id")
-_WEEK = range(7)
 
-_MIN_MONTHLY_HITS = 4
 _MIN_WEEKLY_HITS = 12
 # A payee with this share of its lead account's transactions is a regular, so a rule has at most 20.
 _REGULAR_SHARE = 0.05
@@ -35,8 +33,9 @@ _REGULAR_SHARE = 0.05
 _MIN_PROBABILITY, _CERTAIN = 0.05, 0.85
 # A rule has ended after a silence of so many times its usual gap.
 _GAPS_TO_END = 3
-# How much likelier, in log terms, a few weekdays must make the dates than all seven do.
-_WEEKDAY_EVIDENCE = 8.0
+# An amount is fixed if one value makes up this share. Otherwise its range comes from these quantiles.
+_FIXED_SHARE = 0.25
+_RANGE_QUANTILES = {"low": 0.04, "median": 0.5, "high": 0.98}
 
 
 def learn_schedule_rules(postings: DataFrame) -> DataFrame:
@@ -99,69 +98,12 @@ def _transactions(postings: DataFrame) -> DataFrame:
 
 def _payee_series(transactions: DataFrame) -> DataFrame:
     """One row per book, payee and lead account: its `dates`, and the `month_days` or `dows` it keeps to."""
-    often = F.greatest(F.col("months") * 0.4, F.lit(_MIN_MONTHLY_HITS))
-    usual_days = F.sort_array(F.filter(F.array_distinct("days"), lambda day: _count("days", day) >= often))
-    day_count = F.size("month_days")
-    is_monthly = day_count.between(1, 4) & (F.size("dates") <= 1.25 * F.col("months") * day_count)
     series = (
         transactions.groupBy(*_SERIES)
         .agg(F.collect_set("xtn_date").alias("dates"), F.mode("note", deterministic=True).alias("note"))
         .where(F.size("dates") > 2)
     )
-    return _with_weekdays(
-        _split_where_days_move(series)
-        .withColumns({"months": _months_spanned(), "days": F.transform("dates", lambda day: F.dayofmonth(day))})
-        .withColumn("month_days", usual_days)
-        .withColumn("month_days", F.when(is_monthly, F.col("month_days")))
-    ).select(*_SERIES, "note", "dates", "month_days", "dows")
-
-
-def _split_where_days_move(series: DataFrame) -> DataFrame:
-    """Cuts a series in two where a monthly run on one day ends and a run on another day begins."""
-    is_sparse = F.size("dates") <= 2.5 * _months_spanned()
-    recurring = F.array_intersect("dates", F.transform("dates", lambda day: shift_months(day, -1)))
-    runs = F.transform(
-        F.array_distinct(F.transform("recurring", lambda day: F.dayofmonth(day))),
-        lambda day_of_month: F.filter("recurring", lambda day: F.dayofmonth(day) == day_of_month),
-    )
-    starts, ends = (F.transform("runs", lambda run: edge(run)) for edge in (F.array_min, F.array_max))
-    moved_on = F.array_min(F.filter(starts, lambda start: start > F.array_min(ends)))
-    before = F.filter("dates", lambda day: day < F.col("moved_on"))
-    halves = F.when(F.col("moved_on").isNotNull(), F.array(before, F.array_except("dates", before)))
-    return (
-        series.withColumn("recurring", evaluated_once(F.when(is_sparse, recurring)))
-        .withColumn("runs", F.filter(runs, lambda run: F.size(run) >= _MIN_MONTHLY_HITS - 1))
-        .withColumn("moved_on", moved_on)
-        .withColumn("dates", F.explode(F.coalesce(halves, F.array("dates"))))
-    )
-
-
-def _with_weekdays(rows: DataFrame) -> DataFrame:
-    """Adds the `hits` of `dates` on each weekday, and as `dows` the busy weekdays; all seven if none stand out.
-
-    Every number of hits is tried as the `least` that makes a weekday busy. The one wins under which
-    the busy days' share of the dates is least likely to have come about by chance.
-    """
-
-    def candidate(least: Column) -> Column:
-        busy = F.filter("hits", lambda hits: hits >= least)
-        share = F.aggregate(busy, F.lit(0), lambda so_far, hits: so_far + hits) / F.size("dates")
-        return F.struct(share.alias("share"), (F.size(busy) / 7).alias("by_chance"), least.alias("least"))
-
-    def evidence(each: Column) -> Column:
-        share, by_chance = each["share"], each["by_chance"]
-        rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - by_chance))).otherwise(0)
-        gain = F.size("dates") * (share * F.log(share / by_chance) + rest)
-        return F.when((gain >= _WEEKDAY_EVIDENCE) & (1 - share <= (1 - by_chance) / 3), F.array(gain, each["least"]))
-
-    best = F.array_max(F.transform(F.transform(F.array_distinct("hits"), candidate), evidence))
-    dows = F.filter(F.lit(list(_WEEK)), lambda day: F.get("hits", day) >= F.col("least_hits"))
-    return (
-        rows.withColumn("weekdays", F.transform("dates", lambda day: F.weekday(day)))
-        .withColumn("hits", F.array(*(_count("weekdays", F.lit(day)) for day in _WEEK)))
-        .withColumn("least_hits", evaluated_once(F.zeroifnull(best[1])))
-        .withColumn("dows", F.when(F.col("month_days").isNull(), dows))
-    )
+    return with_weekdays(with_month_days(split_where_days_move(series))).drop("hits")
 
 
 def _with_rule_ids(series: DataFrame) -> DataFrame:
@@ -187,15 +129,12 @@ def _timing(series: DataFrame) -> DataFrame:
         .where(~is_weekly | (F.col("occurrences") >= _MIN_WEEKLY_HITS))
         .withColumns({"start_date": F.array_min("dates"), "end_date": F.array_max("dates")})
     )
-    weeks = (F.datediff("end_date", "start_date") + 7) / 7
-    weekly = F.aggregate("dows", F.lit(0), lambda so_far, day: so_far + F.get("hits", day)) / (weeks * F.size("dows"))
-    monthly = F.size("dates") / (_months_spanned() * F.size("month_days"))
     return (
-        _with_weekdays(rules)
-        .withColumn("kept", evaluated_once(F.when(is_weekly, weekly).otherwise(monthly)))
+        with_weekdays(rules)
+        .withColumn("kept", evaluated_once(share_of_due_days()))
         .where(F.col("kept") >= _MIN_PROBABILITY)
         .withColumn("probability", F.when(F.col("kept") < _CERTAIN, F.round("kept", 4)))
-        .drop("dates", "weekdays")
+        .drop("dates", "hits")
     )
 
 
@@ -215,14 +154,14 @@ def _leg_templates(transactions: DataFrame) -> DataFrame:
         .agg(
             F.sum(times).alias("uses"),
             F.mode("funding", deterministic=True).alias("funding"),
-            F.percentile(amount, [0.04, 0.5, 0.98], times).alias("quantiles"),
-            F.when(4 * F.max(times) >= F.sum(times), latest_price).alias("amount"),
+            F.percentile(amount, list(_RANGE_QUANTILES.values()), times).alias("quantiles"),
+            F.when(F.max(times) >= _FIXED_SHARE * F.sum(times), latest_price).alias("amount"),
         )
         .where(2 * F.col("uses") > F.col("occurrences"))
         .withColumns(
             {
                 name: F.when(amount.isNull(), F.round(F.col("quantiles")[index], 2))
-                for index, name in enumerate(("low", "median", "high"))
+                for index, name in enumerate(_RANGE_QUANTILES)
             }
         )
     )
@@ -238,11 +177,3 @@ def _peak(low: Column, median: Column, high: Column) -> Column:
     reach = F.try_divide(2 * F.greatest(median - low, high - median) ** 2, high - low)
     peak = F.when(median - low >= high - median, low + reach).otherwise(high - reach)
     return F.greatest(low, F.least(high, F.round(peak, 2)))
-
-
-def _months_spanned() -> Column:
-    return month_number(F.array_max("dates")) - month_number(F.array_min("dates")) + 1
-
-
-def _count(values: str, value: Column) -> Column:
-    return F.size(values) - F.size(F.array_remove(values, value))

@@ -25,6 +25,7 @@ _EXPORT = ("export_id", "book_id")
 # What can be wrong with an export. It is reported under the first of these that it has.
 _FAULTS = ("empty", "syntax", "date", "amount", "cleared")
 
+# A record runs up to a line feed outside quotes. A field is wholly quoted, or has no quotes or line breaks.
 _RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _FIELD = r'("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 

@@ -34,6 +34,7 @@ _DATE_WIDTH = len("YYYY/MM/DD")
 _AFTER_DATE = f" {CLEARED} "
 _POSTING = rf"\A{_GAP}[^ \t]++(?: [^ \t]++)*+(?:{_GAP}\$-?[0-9]{{1,12}}\.[0-9]{{2}})?\z"
 
+# Blanks at the end of a line do not count. Any line with text that is not indented opens an entry.
 _VISIBLE = r"[^ \t\r\n]"
 _OPENS_ENTRY = rf"(?![ \t])[ \t\r]*+{_VISIBLE}"
 _TRAILING_BLANKS = r"(?<![ \t\r])[ \t\r]++(?=\n|\z)"
