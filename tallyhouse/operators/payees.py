@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, shuffle_partitions
 from tallyhouse.config import EXPENSES
-from tallyhouse.functions.columns import heaviest
+from tallyhouse.functions.columns import ColumnOrName, heaviest
 from tallyhouse.functions.money import rounded_ratio, total
 from tallyhouse.functions.text import plain_payee, without_character
 from tallyhouse.operators.filters import exclude_virtual, filter_commodity, select_accounts, with_values
@@ -17,6 +17,9 @@ from tallyhouse.schemas import MONEY
 
 _CHARGE = ("book_id", "note", "account")
 
+# A long note is varied one piece of this length at a time; digests stand for the text around the piece.
+_PIECE = 256
+
 
 def cluster_payee_spellings(postings: DataFrame, min_length: int = 6) -> DataFrame:
     """Groups the spellings of one payee within each book, and names the group after its commonest one.
@@ -56,13 +59,22 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     one text, forms that dropped the same position differ by a replacement, and all of them differ
     from the form that is the text itself by an insertion. Each is linked to one member only.
     """
-    rest = without_character("form", F.col("position"))
-    variants = forms.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("form")))).select(
+    start, position = F.col("start"), F.col("position")
+    pieces = forms.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("form"), F.lit(_PIECE)))).select(
         "node",
-        "position",
-        # A 128-bit digest stands for the text, so a long note does not shuffle the square of its length.
-        F.xxhash64("book_id", rest).alias("high_bits"),
-        F.xxhash64(rest, "book_id").alias("low_bits"),
+        _digest("book_id", F.left("form", start)).alias("before"),
+        # When a character is dropped, the one after the piece moves up into it.
+        F.substr("form", start + 1, F.lit(_PIECE + 1)).alias("piece"),
+        _digest(F.substr("form", start + _PIECE + 1)).alias("after"),
+        _digest(F.substr("form", start + _PIECE + 2)).alias("after_drop"),
+    )
+    unchanged = _digest("before", F.left("piece", F.lit(_PIECE)), "after")
+    shortened = _digest("before", without_character("piece", position), "after_drop")
+    positions = F.sequence(F.lit(0), F.least(F.length("piece"), F.lit(_PIECE)))
+    variants = (
+        pieces.withColumn("position", F.explode(positions))
+        .withColumn("text", F.when(position == 0, unchanged).otherwise(shortened))
+        .select("node", "position", "text.*")
     )
     # Both windows are bounded by the number of ways to add one character to a text.
     same_text = Window.partitionBy("high_bits", "low_bits").orderBy("position", "node")
@@ -71,6 +83,11 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     return variants.select(F.col("node").alias("left"), F.coalesce(whole_text, same_position, "node").alias("right"))
 
 
+def _digest(*values: ColumnOrName) -> Column:
+    """128 bits that stand for the values, so that no text needs to be shuffled."""
+    return F.struct(F.xxhash64(*values).alias("high_bits"), F.xxhash64(F.lit(1), *values).alias("low_bits"))
+
+
 def detect_monthly_bills(postings: DataFrame, min_charges: int = 6) -> DataFrame:
     """The payees that charge an account about monthly, with their usual day and first and last price.
 

@@ -4,10 +4,10 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import graphs
-from tallyhouse.operators.payees import cluster_payee_spellings
+from tallyhouse.operators import graphs, payees
 from tests.helpers import assert_same_rows, frame, posting, tuples
 
 
@@ -50,7 +50,10 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     assert sorted(sorted(nodes) for _, nodes in tuples(members)) == sorted(map(sorted, set(expected.values())))
 
 
-def test_payee_groups_match_comparing_all_pairs(spark):
+@pytest.mark.parametrize("piece", [3, payees._PIECE])
+def test_payee_groups_match_comparing_all_pairs(spark, monkeypatch, piece):
+    monkeypatch.setattr(payees, "_PIECE", piece)
+
     def one_edit_apart(short, long):
         if len(short) == len(long):
             return sum(one != other for one, other in zip(short, long)) == 1
@@ -68,4 +71,4 @@ def test_payee_groups_match_comparing_all_pairs(spark):
         for note, group in groups.items()
     ]
     postings = frame(spark, "postings", [posting(None, None, None, note=note) for note in notes])
-    assert_same_rows(cluster_payee_spellings(postings), expected)
+    assert_same_rows(payees.cluster_payee_spellings(postings), expected)
