@@ -116,7 +116,7 @@ _COMMANDS: dict[str, Callable] = {
     "store-entries": store_entries,
     "merge-edits": merge_edits,
     "publish": publishing.publish_reports,
-    "backfill": publishing.backfill_income_statements,
+    "backfill": publishing.backfill_statements,
     "pages": publishing.publish_pages,
     "page": show_page,
     "close": closing.close_month,
@@ -139,6 +139,7 @@ _OPTIONS = {
     "month": {"type": first_day, "help": "the report month, as YYYY-MM or any day of it"},
     "first": {"type": first_day, "help": "the first report month"},
     "last": {"type": first_day, "help": "the last report month"},
+    "report": {"choices": list(publishing.HISTORIES), "help": "the statement to produce"},
     "horizon": {"type": _horizon, "help": "the days to expand rules over, as YYYY-MM-DD:YYYY-MM-DD"},
     "seed": {"type": int, "help": "the seed of the random draws"},
     "batch": {"type": int, "help": "the number that identifies this batch"},

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import checkpoint
 from tallyhouse.config import CLEARED, HOME_COMMODITY, SEED
 from tallyhouse.functions.columns import evaluated_once, first_label
 from tallyhouse.functions.draws import uniform
@@ -15,7 +16,7 @@ from tallyhouse.functions.money import array_total
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordered import latest, previous_key
+from tallyhouse.operators.ordered import latest, previous_key, rank_rows
 from tallyhouse.schemas import MONEY, TOTAL
 
 ENTRY_COLUMNS = ("txn_id", "book_id", "xtn_date", "payee", "legs")
@@ -89,6 +90,23 @@ def explode_postings(entries: DataFrame) -> DataFrame:
     )
 
 
+def recover_transactions(postings: DataFrame) -> DataFrame:
+    """Gives postings, which have no transaction id, the `txn_no` of their transaction within the book.
+
+    Postings with the same date, note and check number are taken as one transaction, and numbered in
+    that order. It is `balanced` if it has no blank amount and sums to zero in every commodity.
+    """
+    order = ["xtn_date", "note", "checknum"]
+    sums_to_zero = (F.count("amount") == F.count("*")) & (F.sum("amount") == 0)
+    transactions = checkpoint(
+        postings.groupBy("book_id", *order, "commodity")
+        .agg(sums_to_zero.alias("balanced"))
+        .groupBy("book_id", *order)
+        .agg(F.bool_and("balanced").alias("balanced"))
+    )
+    return join_on(postings, rank_rows(transactions, ["book_id"], order, "txn_no").hint("merge"), ["book_id", *order])
+
+
 def winning_edits(edits: DataFrame) -> DataFrame:
     """Each entry's latest put or delete. Redelivered edits and their order make no difference."""
     return latest(edits.where(F.col("op").isin("put", "delete")), ["txn_id"], ["edited_at", "edit_id"])

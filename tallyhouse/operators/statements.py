@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import BALANCE_SHEET, BOOK, INCOME_STATEMENT, PERIODS, TOTAL_LABEL, Selection
 from tallyhouse.functions.dates import Month, first_day, shift_months
 from tallyhouse.functions.money import total, total_or_zero
+from tallyhouse.operators.balances import month_end_balances
 from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, filter_months, select_accounts, with_values
 
 # Column names, each with its distance in months before the report month.
@@ -104,14 +105,20 @@ def consolidated_statements(rows: DataFrame, month: Month) -> DataFrame:
 
 
 def income_statement_history(rows: DataFrame, first: Month, last: Month) -> DataFrame:
-    """The income statement of every report month from `first` to `last`, from one scan.
-
-    Each monthly sum is sent to the five statements that show it, so the work does not grow with the
-    number of report months.
-    """
+    """The income statement of every report month from `first` to `last`, from one scan."""
     needed = filter_months(rows, (first_day(first, -max(PERIODS.values())), last))
-    selected = select_accounts(with_values(needed, "amount"), INCOME_STATEMENT)
-    months = append_total(selected, by=("book_id", "xtn_month"), periods=["amount"])
+    return _history(select_accounts(with_values(needed, "amount"), INCOME_STATEMENT), first, last)
+
+
+def balance_sheet_history(rows: DataFrame, first: Month, last: Month) -> DataFrame:
+    """The balance sheet of every report month from `first` to `last`, from one scan."""
+    balances = month_end_balances(rows, first_day(first, -max(PERIODS.values())), last)
+    return _history(balances.withColumnRenamed("balance", "amount"), first, last)
+
+
+def _history(rows: DataFrame, first: Month, last: Month) -> DataFrame:
+    """Sends each account's `amount` of a month to the five statements that show that month."""
+    months = append_total(rows, by=("book_id", "xtn_month"), periods=["amount"])
     statements = (
         # Partitioning by account now means that the five copies of each sum are never shuffled.
         months.repartition("book_id", "account")

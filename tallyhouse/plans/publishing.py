@@ -17,7 +17,12 @@ from tallyhouse.operators.burn import burn_report
 from tallyhouse.operators.joins import stacked
 from tallyhouse.operators.net_worth import net_worth
 from tallyhouse.operators.pages import render_pages
-from tallyhouse.operators.statements import balance_sheet, income_statement, income_statement_history
+from tallyhouse.operators.statements import (
+    balance_sheet,
+    balance_sheet_history,
+    income_statement,
+    income_statement_history,
+)
 from tallyhouse.plans.derived_tables import read_derived, read_monthly
 from tallyhouse.plans.steps import require, together
 from tallyhouse.schemas import TOTAL
@@ -30,6 +35,7 @@ REPORTS = {
     "net_worth_by_month": partial(net_worth, ordered=False),
     "burn_report": burn_report,
 }
+HISTORIES = {"income_statement": income_statement_history, "balance_sheet": balance_sheet_history}
 PAGES = "pages"
 
 
@@ -64,14 +70,16 @@ def read_page(spark: SparkSession, target: str, book_id: int, month: Month = Non
     return page.html if page else None
 
 
-def backfill_income_statements(spark: SparkSession, source: str, target: str, first: Month, last: Month) -> DataFrame:
-    """Stores and returns the income statements of all report months from `first` to `last`."""
+def backfill_statements(
+    spark: SparkSession, source: str, target: str, first: Month, last: Month, report: str = "income_statement"
+) -> DataFrame:
+    """Stores and returns the income statements, or the balance sheets, of all months from `first` to `last`."""
     require(source=source, target=target, first=first, last=last)
     warehouse, months = Warehouse(spark, target), month_range(first, last)
-    history = income_statement_history(read_derived(spark, source), first, last)
-    warehouse.replace_slices("income_statement", history, "report_month", months)
+    history = HISTORIES[report](read_derived(spark, source), first, last)
+    warehouse.replace_slices(report, history, "report_month", months)
     warehouse.commit()
-    return warehouse.read("income_statement", months)
+    return warehouse.read(report, months)
 
 
 def read_report(warehouse: Warehouse, name: str, month: Month) -> DataFrame:

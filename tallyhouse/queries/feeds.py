@@ -32,6 +32,11 @@ def diff_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.diff_exports(_files(spark, data_dir, CSV_EXPORTS))
 
 
+def diff_journal_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that each good version of a journal file added or removed."""
+    return journals.diff_journals(_files(spark, data_dir, JOURNALS))
+
+
 def replace_postings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stores the postings in place of all earlier ones, with their derived tables, and returns them as stored."""
     return derived_tables.replace_postings(postings(spark, data_dir), target or fresh_folder(spark, "warehouse"))

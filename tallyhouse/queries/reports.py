@@ -125,7 +125,19 @@ def backfill_income_statements(
 ) -> DataFrame:
     """Stores and returns every book's income statement for a range of report months."""
     target = target or fresh_folder(spark, "reports")
-    return publishing.backfill_income_statements(spark, table_path(data_dir, "postings"), target, first, last)
+    return publishing.backfill_statements(spark, table_path(data_dir, "postings"), target, first, last)
+
+
+def backfill_balance_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    first: Month = HORIZON.start,
+    last: Month = REPORT_MONTH,
+    target: str | None = None,
+) -> DataFrame:
+    """Stores and returns every book's balance sheet for a range of report months."""
+    source, target = table_path(data_dir, "postings"), target or fresh_folder(spark, "reports")
+    return publishing.backfill_statements(spark, source, target, first, last, "balance_sheet")
 
 
 def sql_bound_query(

@@ -8,7 +8,8 @@ SELECT report_month, book_id, line AS account,
 FROM (
     SELECT report_month, book_id, amount, unnest([account, 'Total']) AS line,
            date_diff('month', xtn_month, report_month) AS age
-    FROM renamed_postings JOIN report_months ON xtn_month <= report_month
-    WHERE in_balance_sheet AND amount IS NOT NULL AND report_month >= DATE '2011-06-01')
+    FROM (SELECT book_id, account, xtn_month, sum(amount) AS amount
+          FROM renamed_postings WHERE in_balance_sheet AND amount IS NOT NULL GROUP BY ALL)
+    JOIN report_months ON xtn_month <= report_month)
 GROUP BY ALL
 HAVING years_ago_3 <> 0 OR years_ago_2 <> 0 OR years_ago_1 <> 0 OR months_ago_1 <> 0 OR this_month <> 0

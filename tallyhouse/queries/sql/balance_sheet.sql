@@ -1,2 +1,2 @@
--- uses: recent_balance_sheets
-SELECT * EXCLUDE (report_month) FROM recent_balance_sheets WHERE report_month = DATE '2011-07-01'
+-- uses: backfill_balance_sheets
+SELECT * EXCLUDE (report_month) FROM backfill_balance_sheets WHERE report_month = DATE '2011-07-01'

@@ -1,10 +1,10 @@
--- uses: backfill_income_statements, recent_balance_sheets, net_worth_by_month, runways, report_months
+-- uses: backfill_income_statements, backfill_balance_sheets, net_worth_by_month, runways, report_months
 SELECT * REPLACE (value::DECIMAL(28, 2) AS value)
 FROM (
     SELECT report_month, book_id, 'income_statement' AS report, account AS line, this_month AS value
     FROM backfill_income_statements
     UNION ALL
-    SELECT report_month, book_id, 'balance_sheet', account, this_month FROM recent_balance_sheets
+    SELECT report_month, book_id, 'balance_sheet', account, this_month FROM backfill_balance_sheets
     UNION ALL
     SELECT report_month, book_id, 'net_worth_by_month', xtn_month::VARCHAR, total
     FROM net_worth_by_month JOIN report_months ON xtn_month <= report_month

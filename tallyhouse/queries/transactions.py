@@ -1,4 +1,4 @@
-"""Queries on typed entries and their edits."""
+"""Queries on whole transactions and their edits."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def merge_entry_edits(spark: SparkSession, data_dir: str, target: str | None = N
     return entry_store.merge_entry_edits(read_table(spark, data_dir, "entry_edits"), target)
 
 
+def recover_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded posting with the number of the transaction it belongs to, and whether that balances."""
+    return entries.recover_transactions(read_table(spark, data_dir, "postings"))
+
+
 def suspected_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that were probably typed twice."""
     return entries.suspected_double_entries(_entries(spark, data_dir))

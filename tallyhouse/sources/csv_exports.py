@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import evaluated_once, first_label
 from tallyhouse.functions.text import occurrences
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordered import previous_key
+from tallyhouse.operators.versions import diff_versions
 from tallyhouse.schemas import POSTING_FIELDS
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
 from tallyhouse.sources.postings_csv import bad_fields, typed_fields
@@ -105,19 +105,5 @@ def read_exports(files: TextFiles) -> DataFrame:
 def diff_exports(files: TextFiles) -> DataFrame:
     """The records whose number of copies changed from one valid export of a book to the next."""
     records = checkpoint(read_records(files))
-    valid = checkpoint(files.catalog.join(check_exports(records).where("valid"), "export_id", "semi"))
-    pairs = with_values(previous_key(valid, ["book_id"], ["exported_at", "export_id"], "previous"), "previous")
-    # Every export is the newer side of at most one comparison and the older side of at most one.
-    sides = pairs.select(
-        F.col("export_id").alias("newer"),
-        F.col("previous.export_id").alias("previous_export_id"),
-        F.explode(F.array("export_id", "previous.export_id")).alias("export_id"),
-    )
-    is_newer = F.col("export_id") == F.col("newer")
-    return (
-        join_on(records, sides, ["export_id"])
-        .groupBy("newer", "previous_export_id", "book_id", *POSTING_FIELDS)
-        .agg(F.count_if(~is_newer).alias("copies_before"), F.count_if(is_newer).alias("copies_after"))
-        .where(F.col("copies_before") != F.col("copies_after"))
-        .withColumnRenamed("newer", "export_id")
-    )
+    valid = files.catalog.join(check_exports(records).where("valid"), "export_id", "semi")
+    return diff_versions(records.drop("fault"), valid, "export_id", ["book_id"], "exported_at")

@@ -23,6 +23,7 @@ from tallyhouse.operators.entries import check_entries, explode_postings
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import rank_rows
+from tallyhouse.operators.versions import diff_versions
 from tallyhouse.schemas import MONEY
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
 
@@ -140,6 +141,15 @@ def read_journal(files: TextFiles) -> DataFrame:
     return entry_postings(join_on(entries, faulty_files, ["file_id"], "anti"))
 
 
+def diff_journals(files: TextFiles) -> DataFrame:
+    """The postings whose number of copies changed from one faultless version of a file to the next."""
+    entries = checkpoint(read_entries(files))
+    faultless = files.catalog.join(faulty_entries(entries).select("file_id").distinct(), "file_id", "anti")
+    postings = explode_postings(entries.where(F.col("fault").isNull()))
+    compared = postings.select(*_FILE, "xtn_date", "note", "account", "amount")
+    return diff_versions(compared, faultless, "file_id", ["book_id", "file_name"], "saved_at")
+
+
 def is_writable_payee(payee: Column) -> Column:
     """Whether the payee fits on a header line."""
     return is_true(payee.rlike(r"\A *+[^\x00-\x1f]+\z"))

@@ -129,9 +129,9 @@ def test_publishing_again_replaces_only_that_month(spark, tmp_path, target):
     publishing.publish_reports(spark, source("second", 7), target, JULY)
     assert stored_rents() == [(JUNE, 100), (JULY, 7)]
 
-    publishing.backfill_income_statements(spark, source("third", 8), target, "2011-05", JUNE)
+    publishing.backfill_statements(spark, source("third", 8), target, "2011-05", JUNE)
     assert stored_rents() == [(JUNE, 8), (JULY, 7)]
-    publishing.backfill_income_statements(spark, source("fourth", 0), target, JULY, JULY)
+    publishing.backfill_statements(spark, source("fourth", 0), target, JULY, JULY)
     assert stored_rents() == [(JUNE, 8)]
 
 
