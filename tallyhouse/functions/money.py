@@ -14,7 +14,7 @@ from tallyhouse.schemas import TOTAL
 
 def or_zero(amount: ColumnOrName) -> Column:
     """The amount as a total, with 0 in place of null."""
-    return F.coalesce(column(amount).cast(TOTAL), F.lit(0).cast(TOTAL))
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
 def total(amount: ColumnOrName = "amount", where: Column | None = None) -> Column:

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.warehouse import Warehouse
 from tests.helpers import data_dir, write_files
 
 RULES = [
@@ -37,6 +39,24 @@ def test_from_rules_to_a_page_and_through_csv(run, tmp_path):
     assert "|6.0" in run("sql", source=tmp_path / "books", sql=sql, bind="day=2011-04-09")
 
 
+def test_the_commands_on_parquet_tables_fill_their_tables(spark, run, target):
+    def on(table):
+        return {"source": table_path(data_dir("sf0.001"), table), "target": target}
+
+    run("store-entries", **on("journal_entries"))
+    run("merge-edits", **on("entry_edits"))
+    run("write-journals", **on("journal_entries"))
+    run("project", **on("schedule_rules"), horizon="2011-01-01:2011-01-31")
+    run("merge-postings", **on("postings"), batch=0)
+    run("backfill", source=target, target=target, first="2011-01", last="2011-03", report="balance_sheet")
+    run("rebuild", **on("postings"))
+
+    warehouse = Warehouse(spark, target)
+    assert not any(warehouse.read(name).isEmpty() for name in ("entries", "projected_postings", "balance_sheet"))
+    assert run("folders", target=target, table="journal_files").split() == warehouse.folders("journal_files")
+    assert "/monthly/" in run("unused", target=target)
+
+
 def test_a_named_query_is_written_as_parquet(spark, run, target):
     run("query", name="burn_report", data_dir=data_dir("sf0.001"), month="2010-01", output=target)
     assert spark.read.parquet(target).columns == ["book_id", "burn", "savings", "months", "drop_dead"]

@@ -19,7 +19,7 @@ def groups_of(nodes, links):
     return groups
 
 
-def test_roots_depths_and_totals_in_a_deep_forest_with_loops(spark):
+def test_roots_depths_and_totals_in_a_deep_forest_with_loops(spark, capsys):
     random = Random(1)
     parents = {node: node - 1 if node else None for node in range(129)}
     parents |= {node: random.randrange(400) for node in range(129, 400)}
@@ -38,6 +38,8 @@ def test_roots_depths_and_totals_in_a_deep_forest_with_loops(spark):
     looped = [(node, None, None, None) for node in parents if not path(node)]
     size = F.when(F.col("root").isNotNull(), F.col("size"))
     assert_same_rows(found.select("node", "root", "depth", size), rooted + looped)
+    found.explain("cost")
+    assert "KiB" in capsys.readouterr().out, "size estimates that compound would stall a deeper search"
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
