@@ -143,7 +143,9 @@ def test_every_short_text_of_awkward_characters_survives_an_export(spark, target
     texts = ["".join(chosen) for size in range(5) for chosen in product('",\n\r \\a\0', repeat=size)]
     postings = frame(spark, "postings", [posting(None, text, None, tags=text) for text in texts]).drop("received_at")
     write_postings_csv(postings, target)
-    assert_same_rows(read_postings_csv(spark, target), postings)
+    # The reader steps over unneeded fields in another way than it reads them.
+    for columns in (postings.columns, ["book_id"], ["tags"]):
+        assert_same_rows(read_postings_csv(spark, target).select(*columns), postings.select(*columns))
 
 
 def test_an_export_passes_the_strict_reader(spark, odd_dir, target):
