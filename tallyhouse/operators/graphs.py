@@ -118,4 +118,5 @@ def shortest_paths(links: DataFrame, from_source: Column, scope: Sequence[str])
 
 
 def _narrowed(rows: DataFrame, frontier: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return checkpoint(join_on(rows, frontier.select(*keys).distinct(), keys).hint("rebalance"))
+    """The rows whose keys the frontier still has. They feed later frontiers, so their true size must be known."""
+    return materialize(join_on(rows, frontier.select(*keys).distinct(), keys).hint("rebalance"))

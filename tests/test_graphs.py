@@ -1,5 +1,6 @@
 """The graph algorithms and the jobs built on them, against brute force."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -7,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import materialize
 from tallyhouse.operators import graphs, payees
 from tests.helpers import assert_same_rows, frame, posting, tuples
 
@@ -52,6 +54,16 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     assert sorted(sorted(nodes) for _, nodes in tuples(members)) == sorted(map(sorted, set(expected.values())))
 
 
+def test_a_deep_search_finds_every_hop_without_its_size_estimates_compounding(spark, capsys):
+    chain = [(1, step, step + 1) for step in range(26)]
+    links = materialize(spark.createDataFrame([*chain, (1, 26, 0), (2, 0, 5)], "book int, via int, node int"))
+    found = graphs.shortest_paths(links, F.col("via") == 0, ["book"])
+    expected = [(book, node, node, via) for book, via, node in chain]
+    assert_same_rows(found.select("book", "node", "hops", "via"), [*expected, (2, 5, 1, 0)])
+    found.explain("cost")
+    assert all(int(digits) < 200 for digits in re.findall(r"E\+(\d+) B", capsys.readouterr().out))
+
+
 @pytest.mark.parametrize("piece", [3, payees._PIECE])
 def test_payee_groups_match_comparing_all_pairs(spark, monkeypatch, piece):
     monkeypatch.setattr(payees, "_PIECE", piece)
