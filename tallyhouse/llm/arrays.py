@@ -32,8 +32,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = combine(hashes[:-step], hashes[step:], covered)
         covered += step
+        hashes = combine(hashes[:-step], hashes[step:], covered)
     return hashes
 
 
@@ -77,6 +77,15 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def multiplicities(values: np.ndarray) -> np.ndarray:
+    """How often each element's value occurs in the array."""
+    order = np.argsort(values)
+    sizes = np.diff(np.flatnonzero(changes(values[order])), append=len(values))
+    counts = np.empty(len(values), np.int64)
+    counts[order] = np.repeat(sizes, sizes)
+    return counts
+
+
 def covered_by(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Flags the positions below `size` that lie in any of the half-open intervals."""
     depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -93,3 +102,23 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+class HashIndex:
+    """Finds hashes in a fixed set of them. A table of flags turns most absent ones away without a search."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = tally(hashes)[0]
+        self._shift = np.uint64(60 - len(self.hashes).bit_length())
+        self._possible = np.zeros(2 ** (64 - int(self._shift)), bool)
+        self._possible[self.hashes >> self._shift] = True
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the given hashes that are in the set, and their ranks in it."""
+        positions = np.flatnonzero(self._possible[(hashes >> self._shift).view(np.int64)])
+        ranks = np.minimum(np.searchsorted(self.hashes, hashes[positions]), len(self) - 1)
+        found = self.hashes[ranks] == hashes[positions]
+        return positions[found], ranks[found]

@@ -57,6 +57,10 @@ class Texts:
         """How many of each text's bytes are among the wanted ones."""
         return np.diff(np.searchsorted(np.flatnonzero(self.flags(wanted)), self.bounds))
 
+    def whole(self) -> Spans:
+        """Each text as one span."""
+        return Spans(self, self.bounds[:-1], self.bounds[1:] - 1)
+
     def words(self, separators: bytes = WHITE_SPACE) -> Spans:
         """The longest stretches without a separator. Space and line feed must be separators."""
         edges = np.flatnonzero(np.diff(self.flags(separators), prepend=True))
