@@ -8,8 +8,7 @@ import numpy as np
 
 from tallyhouse.llm.features import AdaGrad, Vectors, shuffled_passes, sigmoid
 
-_LINEAR_RATE = 0.3
-_FACTOR_RATE = 0.1
+_RATE = 0.3
 _DAMPING = 0.1
 _PENALTY = 1e-4
 _INITIAL_SPREAD = 0.02
@@ -30,12 +29,14 @@ class FactorisationMachine:
         return cls(bias, linear, factors, (factors**2).sum(axis=1))
 
     @classmethod
-    def fit(cls, rows: Vectors, labels: np.ndarray, size: int, rank: int, epochs: int, seed: int) -> FactorisationMachine:
+    def fit(
+        cls, rows: Vectors, labels: np.ndarray, size: int, rank: int, epochs: int, seed: int
+    ) -> FactorisationMachine:
         """Minimises the logistic loss on labels of 0 and 1, one example at a time. Unseen features weigh nothing."""
         random, seen = np.random.default_rng(seed), np.flatnonzero(np.bincount(rows.features, minlength=size))
         bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-        linear = AdaGrad(np.zeros((size, 1), np.float32), _LINEAR_RATE, _DAMPING)
-        factors = AdaGrad(np.zeros((size, rank), np.float32), _FACTOR_RATE, _DAMPING)
+        linear = AdaGrad(np.zeros((size, 1), np.float32), _RATE, _DAMPING)
+        factors = AdaGrad(np.zeros((size, rank), np.float32), _RATE, _DAMPING)
         factors.weights[seen] = random.normal(0, _INITIAL_SPREAD, (len(seen), rank))
         for example in shuffled_passes(np.arange(len(rows)), epochs, random):
             features, values = rows.row(example)

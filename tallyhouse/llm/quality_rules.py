@@ -24,13 +24,15 @@ class Rules:
     """The fixed rules, and the size of the forest.
 
     A text fails outright with fewer than `min_words` words, or more than `max_repeat_percent` of them in
-    repeats. Each tree is grown on `tree_documents` documents, as the method prescribes: small samples keep
-    clusters of junk from hiding one another. `rejection_cost` is how many kept bad documents weigh as much
-    as one rejected good one.
+    repeats. The forest sees the named `shares`; by default those that describe what words are made of, since
+    good prose varies freely in its digits and lines. Each tree is grown on `tree_documents` documents, as the
+    method prescribes: small samples keep clusters of junk from hiding one another. `rejection_cost` is how
+    many kept bad documents weigh as much as one rejected good one.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    shares: tuple[str, ...] = ("short_words", "top_word", "word_ends", "symbols", "capitals", "marks")
     trees: int = 200
     tree_documents: int = 64
     rejection_cost: float = 2.0
@@ -65,7 +67,8 @@ def grow_forest(docs: DataFrame, rules: Rules = Rules()) -> IsolationForest:
     sample = sample_documents(docs.select("doc_id", "text"), docs.select("doc_id"), rules.trees * rules.tree_documents)
     table = with_computed(sample, _COUNTS, measure).drop("text").toArrow().sort_by("doc_id")
     counts = Statistics(*(table[name].to_numpy() for name in Statistics._fields))
-    return IsolationForest.grow(counts.shares()[~rules.failed(counts)], rules.trees, rules.tree_documents, rules.seed)
+    points = counts.shares(rules.shares)[~rules.failed(counts)]
+    return IsolationForest.grow(points, rules.trees, rules.tree_documents, rules.seed)
 
 
 def score_anomalies(docs: DataFrame, forest: IsolationForest, rules: Rules = Rules()) -> DataFrame:
@@ -73,7 +76,7 @@ def score_anomalies(docs: DataFrame, forest: IsolationForest, rules: Rules = Rul
 
     def score(texts: Texts) -> tuple:
         counts = measure(texts)
-        return *counts, rules.failed(counts), forest.scores(counts.shares())
+        return *counts, rules.failed(counts), forest.scores(counts.shares(rules.shares))
 
     return with_computed(docs, f"{_COUNTS}, base_failed boolean, anomaly_score double", score)
 

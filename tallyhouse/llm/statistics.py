@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import combine, covered_by, multiplicities, row_sums, window_hashes
+from tallyhouse.llm.arrays import changes, combine, covered_by, multiplicities, row_sums, window_hashes
 from tallyhouse.llm.texts import Texts
 
 # The characters that count as symbols, and the bytes of UTF-8 that continue a character.
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 
+# Each ratio with the count that it is of another.
+SHARES = {
+    "repeats": ("n_repeat_words", "n_words"),
+    "short_words": ("n_short_words", "n_words"),
+    "top_word": ("n_top_word", "n_words"),
+    "distinct_words": ("n_distinct_words", "n_words"),
+    "doubled_words": ("n_doubled_words", "n_words"),
+    "line_ends": ("n_lines", "n_words"),
+    "word_ends": ("n_words", "word_chars"),
+    "symbols": ("n_symbols", "word_chars"),
+    "capitals": ("n_capitals", "word_chars"),
+    "digits": ("n_digits", "word_chars"),
+    "marks": ("n_marks", "word_chars"),
+    "dup_lines": ("n_dup_lines", "n_lines"),
+}
+
 _REPEAT_WIDTH = 3
 _SHORT_WORD_BYTES = 3
 
@@ -32,13 +49,13 @@ class Statistics(NamedTuple):
     n_marks: np.ndarray
     n_short_words: np.ndarray
     n_top_word: np.ndarray
+    n_distinct_words: np.ndarray
+    n_doubled_words: np.ndarray
 
-    def shares(self) -> np.ndarray:
-        """A row per text of ratios from 0 to 1 that do not grow with its length; all 0 without words."""
-        of_words = (self.n_repeat_words, self.n_short_words, self.n_top_word, self.n_lines)
-        of_chars = (self.n_words, self.n_symbols, self.n_capitals, self.n_digits, self.n_marks)
-        parts = ((of_words, self.n_words), (of_chars, self.word_chars), ((self.n_dup_lines,), self.n_lines))
-        return np.column_stack([count / np.maximum(whole, 1) for counts, whole in parts for count in counts])
+    def shares(self, names: Iterable[str] = tuple(SHARES)) -> np.ndarray:
+        """A row per text with the named ratios, which lie from 0 to 1; all are 0 for a text without words."""
+        ratios = (SHARES[name] for name in names)
+        return np.column_stack([getattr(self, part) / np.maximum(getattr(self, whole), 1) for part, whole in ratios])
 
 
 def measure(texts: Texts) -> Statistics:
@@ -46,12 +63,13 @@ def measure(texts: Texts) -> Statistics:
 
     `word_chars` are the code points in words. `n_lines` are the lines with a word, and `n_dup_lines` those
     of them that equal an earlier one. `n_repeat_words` lie in a window of three words that the text has
-    twice or more. `n_marks` is all ASCII punctuation, and `n_top_word` the uses of the commonest word.
+    twice or more. `n_marks` is all ASCII punctuation, `n_top_word` the uses of the commonest word, and
+    `n_doubled_words` are those equal to the word before them.
     """
     words, lines = texts.words(), texts.lines()
     own_words = combine(words.hashes, words.owners)
-    top_word = np.zeros(len(texts), np.int64)
-    np.maximum.at(top_word, words.owners, multiplicities(own_words))
+    uses, top_word = multiplicities(own_words), np.zeros(len(texts), np.int64)
+    np.maximum.at(top_word, words.owners, uses)
 
     windows = words.window_starts(_REPEAT_WIDTH)
     repeats = windows[multiplicities(window_hashes(own_words, _REPEAT_WIDTH)[windows]) > 1]
@@ -73,4 +91,6 @@ def measure(texts: Texts) -> Statistics:
         n_marks=texts.count(string.punctuation.encode()),
         n_short_words=row_sums(sizes <= _SHORT_WORD_BYTES, words.bounds),
         n_top_word=top_word,
+        n_distinct_words=np.rint(row_sums(1 / uses, words.bounds)).astype(np.int64),
+        n_doubled_words=row_sums(~changes(own_words), words.bounds),
     )
