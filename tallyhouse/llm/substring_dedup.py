@@ -6,12 +6,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import changes, covered_by, from_lists, owners_of, row_sums
 from tallyhouse.llm.recompression import anchors, fingerprints
-from tallyhouse.llm.tasks import columns_except, computed_rows, with_computed
+from tallyhouse.llm.tasks import columns_except, computed_rows
 from tallyhouse.llm.texts import Spans, Texts
 
 _RESULTS = ("doc_id", "text", "n_words", "n_removed")
@@ -60,13 +62,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.min_by("run", "doc_id").alias("run"))
     )
     judged = _with_runs(screened, first, "first")
-    cut = with_computed(judged, "kept string, n_words long, n_removed long", partial(_cut, width), "alone", "first")
-    carried = ["others.*"] if others else []
-    unnamed = rows.where(F.col("doc_id").isNull())
-    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    return cut.select(
-        "doc_id", F.when(F.col("text").isNotNull(), F.col("kept")).alias("text"), *carried, "n_words", "n_removed"
-    ).union(unnamed.select("doc_id", "text", *carried, n_words, F.lit(0)))
+    carried = rows.drop("text").schema
+    schema = StructType([*StructType.fromDDL("text string, n_words long, n_removed long"), *carried])
+    cut = computed_rows(judged, schema, partial(_cut, width), "text", "alone", "first", *carried.names)
+
+    n_words = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    unnamed = rows.where(F.col("doc_id").isNull()).withColumns({"n_words": n_words, "n_removed": F.lit(0)})
+    return cut.unionByName(unnamed).select("doc_id", "text", *(["others.*"] if others else []), "n_words", "n_removed")
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, name: str) -> DataFrame:
@@ -109,8 +111,9 @@ def _suspect_rows(width: int, texts: Texts, doc_ids: pa.Array, alone: pa.Array)
     return high[sent], low[sent].astype(np.int32), doc_ids.take(words.owners[starts[sent]]), runs
 
 
-def _cut(width: int, texts: Texts, alone: pa.Array, first: pa.Array) -> tuple:
+def _cut(width: int, texts: Texts, given: pa.Array, alone: pa.Array, first: pa.Array, *carried: pa.Array) -> tuple:
     words = texts.words()
     repeats = _windows_outside(words, width, alone, first)
     removed = covered_by(repeats, repeats + width, len(words))
-    return words.cut(removed), words.counts, row_sums(removed, words.bounds)
+    kept = pc.if_else(given.is_valid(), words.cut(removed), None)
+    return kept, words.counts, row_sums(removed, words.bounds), *carried

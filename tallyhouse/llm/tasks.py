@@ -54,10 +54,10 @@ def with_computed(
 
 
 def computed_rows(
-    rows: DataFrame, schema: str, compute: Compute, *inputs: str, slice_bytes: int = SLICE_BYTES
+    rows: DataFrame, schema: StructType | str, compute: Compute, *inputs: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """A new table with any number of rows for each `text`."""
-    kind = to_arrow_type(StructType.fromDDL(schema))
+    kind = to_arrow_type(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
