@@ -1,6 +1,6 @@
 """Recompression: a parsing of word sequences in which equal passages get equal symbols wherever they stand.
 
-Each round replaces every run of one symbol by a new symbol, then splits all symbols into a left and a
+Each level replaces every run of one symbol by a new symbol, then splits all symbols into a left and a
 right kind and replaces every left symbol followed by a right one (Jeż, "Recompression: a simple and
 powerful technique for word equations", 2016). A new symbol is named by a hash of what it replaces and
 gets its kind from its name, so every task of a cluster arrives at the same names without a shared dictionary.
@@ -11,13 +11,16 @@ step is its *interior*, which depends on the passage alone.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of, changes, combine, mix, ranges, window_hashes
+from tallyhouse.llm.arrays import bounds_of, changes, combine, mix, ranges, row_sums, window_hashes
 
 _POSITION_BITS = 32
+# A quarter of all neighbours are a left symbol and a right one, so this share of the symbols is left at each level.
+_KEPT_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -71,10 +74,10 @@ class Parse:
 def levels_for(width: int) -> int:
     """How many times a window can be recompressed and still be expected to keep several interior symbols.
 
-    Each time costs about three symbols at the ends and merges a quarter of the rest.
+    Each time costs about three symbols at the ends.
     """
     levels, symbols = 0, width
-    while (symbols := (symbols - 3) * 0.75) >= 5:
+    while (symbols := (symbols - 3) * _KEPT_SHARE) >= 5:
         levels += 1
     return max(levels, 1)
 
@@ -90,9 +93,9 @@ def recompress(words: np.ndarray, starts: np.ndarray, width: int, levels: int) -
 def anchors(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Cuts the windows into runs that share an anchor; returns each run's first window and its anchor.
 
-    A window's anchor is its longest interior symbol at the top level, together with the words next to it
-    that are sure to lie in the window too: one on each side for every level. A window with no interior
-    is its own anchor. So equal windows always have equal anchors, and the windows of one run all differ.
+    A window's anchor is its longest interior symbol after `levels_for` levels, together with the words
+    next to it that are sure to lie in the window too: one on each side for every level. A window with no
+    interior is its own anchor. So equal windows have equal anchors, and the windows of one run all differ.
     """
     if not len(starts):
         return starts, words[:0]
@@ -109,6 +112,25 @@ def anchors(words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarr
     return heads, keys
 
 
+def phrases(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Cuts the windows into runs that start within one high-level symbol; returns each run's first window.
+
+    The parse goes on until its symbols are about twice as long as a window. The copies of a long passage are
+    then cut at the same places, but for its ends.
+    """
+    if not len(starts):
+        return starts
+    opens = np.zeros(len(words) + 1, bool)
+    opens[recompress(words, starts[:0], width, round(math.log(2 * width, 1 / _KEPT_SHARE))).edges] = True
+    return np.flatnonzero(opens[starts] | changes(starts - np.arange(len(starts))))
+
+
+def stretch_fingerprints(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A hash of all the words of each stretch, for stretches of any sizes."""
+    offsets = ranges(np.zeros_like(sizes), sizes)
+    return row_sums(combine(words[np.repeat(starts, sizes) + offsets], offsets, seed), bounds_of(sizes))
+
+
 def fingerprints(words: np.ndarray, starts: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """A hash of all the words of each window, for ascending `starts`. Words outside them are not touched."""
     steps = np.minimum(np.diff(starts, append=len(words) + width), width)

@@ -7,16 +7,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import changes, covered_by, from_lists, owners_of, row_sums
-from tallyhouse.llm.recompression import anchors, fingerprints
-from tallyhouse.llm.tasks import columns_except, computed_rows
+from tallyhouse.llm.recompression import anchors, fingerprints, phrases, stretch_fingerprints
+from tallyhouse.llm.tasks import columns_except, computed_rows, with_computed
 from tallyhouse.llm.texts import Spans, Texts
 
 _RESULTS = ("doc_id", "text", "n_words", "n_removed")
+# A name of 64 or 96 bits, and a run of windows in a document that bears it.
+_NAMED_RUNS = "high long, low int, doc_id long, run long"
+# A run is one number: its size times this, plus where in its document it starts.
+_RUN_UNIT = 2**32
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
@@ -26,11 +30,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     `doc_id`, or further up in the same one. The result has the input's columns, with the white space around
     a cut left as it was, and `n_words` and `n_removed`, which replace any columns of those names.
 
-    Two aggregations settle which windows are new. The first counts anchors, the high-level symbols that
-    equal windows must share: a window whose anchor occurs once is new, which clears most of a corpus with
-    one row for several windows. The second verifies the others by a 96-bit fingerprint of all their words
-    and finds where each occurs first. Only new windows are reported back to their documents, so a passage
-    that a third of the corpus shares is reduced inside each task and never meets a join.
+    A first aggregation counts symbols of two levels across the corpus. A high-level symbol that was seen
+    before, with the same words after it, reveals a long repeat and settles all its windows at once. A window
+    whose anchor symbol occurs only once is new. A second aggregation finds the first use of each window that
+    is still in doubt. Every repeat is verified by a 96-bit fingerprint of all its words.
+
+    Only first uses are reported back to their documents. So a passage that a third of the corpus shares is
+    reduced inside each task, and never meets a join.
 
     A null or empty text stays as it is and has no words. Rows that share a `doc_id` are one document, and
     the one with the greatest text stands for it. A row without a `doc_id` has no place in the order, so it
@@ -48,72 +54,84 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
         .where(F.col("copy") == 1)
         .drop("copy")
     )
-    alone = (
-        computed_rows(named, "anchor long, doc_id long, run long", partial(_anchor_rows, width), "doc_id")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("run").alias("run"))
-        .where(F.col("uses") == 1)
-    )
-    screened = _with_runs(named, alone, "alone")
-    suspects = partial(_suspect_rows, width)
-    first = (
-        computed_rows(screened, "high long, low int, doc_id long, run long", suspects, "doc_id", "alone")
-        .groupBy("high", "low")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("run", "doc_id").alias("run"))
-    )
-    judged = _with_runs(screened, first, "first")
+    symbols = _first_uses(computed_rows(named, _NAMED_RUNS, partial(_symbol_rows, width), "doc_id"))
+    is_phrase = F.col("low").isNotNull()
+    screened = _with_runs(named, symbols, fresh=is_phrase, alone=~is_phrase & (F.col("uses") == 1))
+    doubtful = computed_rows(screened, _NAMED_RUNS, partial(_doubtful_rows, width), "doc_id", "fresh", "alone")
+    judged = _with_runs(screened, _first_uses(doubtful), first=F.lit(True))
     carried = rows.drop("text").schema
     schema = StructType([*StructType.fromDDL("text string, n_words long, n_removed long"), *carried])
-    cut = computed_rows(judged, schema, partial(_cut, width), "text", "alone", "first", *carried.names)
+    cut = computed_rows(judged, schema, partial(_cut, width), "text", "fresh", "alone", "first", *carried.names)
 
     n_words = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
     unnamed = rows.where(F.col("doc_id").isNull()).withColumns({"n_words": n_words, "n_removed": F.lit(0)})
     return cut.unionByName(unnamed).select("doc_id", "text", *(["others.*"] if others else []), "n_words", "n_removed")
 
 
-def _with_runs(docs: DataFrame, runs: DataFrame, name: str) -> DataFrame:
-    """Gives each document the list of its own runs of windows, which is shorter than its text."""
+def _first_uses(runs: DataFrame) -> DataFrame:
+    """Each name's number of `uses`, and its run in the first document that has it."""
+    first = (F.min("doc_id").alias("doc_id"), F.min_by("run", "doc_id").alias("run"))
+    return runs.groupBy("high", "low").agg(F.count("*").alias("uses"), *first)
+
+
+def _with_runs(docs: DataFrame, runs: DataFrame, **kinds: Column) -> DataFrame:
+    """Gives each document a list of its runs for each kind. The lists are shorter than its text."""
+    sorted_out = runs.select("doc_id", *(F.when(wanted, F.col("run")).alias(kind) for kind, wanted in kinds.items()))
     # A task holds few runs of any one document, so gathering them before the shuffle would save nothing.
-    lists = runs.select("doc_id", "run").repartition("doc_id").groupBy("doc_id").agg(F.collect_list("run").alias(name))
+    dealt = sorted_out.where(F.coalesce(*kinds).isNotNull()).repartition("doc_id")
+    lists = dealt.groupBy("doc_id").agg(*(F.collect_list(kind).alias(kind) for kind in kinds))
     return docs.join(lists.hint("merge"), "doc_id", "left")
 
 
-def _encode_runs(words: Spans, starts: np.ndarray, sizes: np.ndarray | int, width: int) -> np.ndarray:
-    """One number for a run of up to `width` windows: where in its document it starts, and its size."""
-    return (starts - words.bounds[words.owners[starts]]) * width + sizes - 1
+def _named_runs(words: Spans, doc_ids: pa.Array, starts: np.ndarray, sizes: np.ndarray | int) -> tuple:
+    owners = words.owners[starts]
+    return doc_ids.take(owners), sizes * _RUN_UNIT + starts - words.bounds[owners]
 
 
-def _windows_outside(words: Spans, width: int, *lists: pa.Array) -> np.ndarray:
-    """The first word of each window that lies in none of the listed runs."""
-    starts = words.window_starts(width)
-    for runs, bounds in map(from_lists, lists):
-        firsts = words.bounds[owners_of(bounds)] + runs // width
-        starts = starts[~covered_by(firsts, firsts + runs % width + 1, len(words))[starts]]
-    return starts
+def _starts_in(words: Spans, lists: pa.Array) -> np.ndarray:
+    """Flags the words at which a window of the listed runs starts."""
+    runs, bounds = from_lists(lists)
+    starts = words.bounds[owners_of(bounds)] + runs % _RUN_UNIT
+    return covered_by(starts, starts + runs // _RUN_UNIT, len(words))
 
 
-def _anchor_rows(width: int, texts: Texts, doc_ids: pa.Array) -> tuple:
+def _first_in_document(high: np.ndarray, low: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Of equal names in one document, only the first can be the first of the corpus."""
+    order = np.argsort(high, kind="stable")
+    return np.sort(order[changes(high[order], low[order], owners[order])])
+
+
+def _symbol_rows(width: int, texts: Texts, doc_ids: pa.Array) -> tuple:
+    """The phrases under their fingerprints, followed by the anchors, which have no `low`."""
     words = texts.words()
     starts = words.window_starts(width)
+    heads = phrases(words.hashes, starts, width)
+    firsts, sizes = starts[heads], np.diff(heads, append=len(starts))
+    high, low = (stretch_fingerprints(words.hashes, firsts, sizes + width - 1, seed) for seed in (0, 1))
+    sent = _first_in_document(high, low, words.owners[firsts])
+
     heads, keys = anchors(words.hashes, starts, width)
-    runs = _encode_runs(words, starts[heads], np.diff(heads, append=len(starts)), width)
-    return keys.view(np.int64), doc_ids.take(words.owners[starts[heads]]), runs
+    firsts = np.concatenate((firsts[sent], starts[heads]))
+    sizes = np.concatenate((sizes[sent], np.diff(heads, append=len(starts))))
+    lows = pa.concat_arrays([pa.array(low[sent].astype(np.int32)), pa.nulls(len(keys), pa.int32())])
+    return np.concatenate((high[sent], keys)).view(np.int64), lows, *_named_runs(words, doc_ids, firsts, sizes)
 
 
-def _suspect_rows(width: int, texts: Texts, doc_ids: pa.Array, alone: pa.Array) -> tuple:
+def _doubtful_rows(width: int, texts: Texts, doc_ids: pa.Array, fresh: pa.Array, alone: pa.Array) -> tuple:
     words = texts.words()
-    starts = _windows_outside(words, width, alone)
-    high, low = (fingerprints(words.hashes, starts, width, seed).view(np.int64) for seed in (0, 1))
-    # Of equal windows in one document, only the first can be the first of the corpus.
-    order = np.argsort(high, kind="stable")
-    sent = np.sort(order[changes(high[order], low[order], words.owners[starts[order]])])
-    runs = _encode_runs(words, starts[sent], 1, width)
-    return high[sent], low[sent].astype(np.int32), doc_ids.take(words.owners[starts[sent]]), runs
+    starts = np.flatnonzero(_starts_in(words, fresh) & ~_starts_in(words, alone))
+    high, low = (fingerprints(words.hashes, starts, width, seed) for seed in (0, 1))
+    sent = _first_in_document(high, low, words.owners[starts])
+    return high[sent].view(np.int64), low[sent].astype(np.int32), *_named_runs(words, doc_ids, starts[sent], 1)
 
 
-def _cut(width: int, texts: Texts, given: pa.Array, alone: pa.Array, first: pa.Array, *carried: pa.Array) -> tuple:
+def _cut(
+    width: int, texts: Texts, given: pa.Array, fresh: pa.Array, alone: pa.Array, first: pa.Array, *carried: pa.Array
+) -> tuple:
     words = texts.words()
-    repeats = _windows_outside(words, width, alone, first)
+    starts = words.window_starts(width)
+    is_new = _starts_in(words, fresh) & (_starts_in(words, alone) | _starts_in(words, first))
+    repeats = starts[~is_new[starts]]
     removed = covered_by(repeats, repeats + width, len(words))
     kept = pc.if_else(given.is_valid(), words.cut(removed), None)
     return kept, words.counts, row_sums(removed, words.bounds), *carried
