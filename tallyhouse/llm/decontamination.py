@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import HashIndex, covered_by, from_lists, owners_of, row_sums, to_lists, window_hashes
 from tallyhouse.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tallyhouse.llm.tasks import store, with_computed
-from tallyhouse.llm.texts import NOT_ALPHANUMERIC, Spans, Texts
+from tallyhouse.llm.texts import Spans, Texts
 
 _FINDINGS = "n_words long, n_hit long, hit_words array<int>, item_ids array<string>, clean_text string"
 
@@ -55,16 +55,11 @@ def decontaminate(
     return judged.withColumns({"contaminated": contaminated, "clean_text": F.coalesce("clean_text", "text")})
 
 
-def normalised_words(texts: Texts) -> Spans:
-    """The words by which documents and items are compared."""
-    return texts.lower().words(NOT_ALPHANUMERIC)
-
-
 class ItemIndex:
     """The suffix automaton of benchmark items, with the states marked at which a match is long enough."""
 
     def __init__(self, item_ids: Sequence[str | None], texts: Texts, min_words: int, min_coverage: float):
-        words = normalised_words(texts)
+        words = texts.plain_words()
         sequences = [words.hashes[start:end].tolist() for start, end in pairwise(words.bounds)]
         limits = np.clip(np.ceil(words.counts * min_coverage - 1e-9), 1, min_words).astype(np.int64)
         self._automaton = automaton = SuffixAutomaton(sequences)
@@ -115,7 +110,7 @@ class ItemIndex:
 
 
 def _judge(index: ItemIndex, texts: Texts, earlier_hits: pa.Array, earlier_items: pa.Array) -> tuple:
-    words = normalised_words(texts)
+    words = texts.plain_words()
     met = [set(items) for items in earlier_items.to_pylist()]
     starts, ends = [], []
     for start, end, items in index.matches(words):

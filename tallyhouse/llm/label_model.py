@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -10,6 +10,8 @@ from tallyhouse.llm.features import sigmoid
 
 _SMOOTHING = 0.05
 _TOLERANCE = 1e-6
+# Voters lean on each other from this correlation up. With weaker ties too, agreement would no longer be evidence.
+_ECHO = 0.7
 
 
 @dataclass(frozen=True)
@@ -17,8 +19,8 @@ class LabelModel:
     """A hidden label of 0 or 1 causes all votes, and each voter may also lean on one other, its parent.
 
     `joint[y, i, a, j, b]` is the probability that voter `i` says `a` and voter `j` says `b` when the label
-    is `y`, where 1 is firing and 0 abstaining. The parents form the tree that explains most of the voters'
-    dependence (Chow and Liu, 1968), so voters that echo one another are not counted as separate witnesses.
+    is `y`, where 1 is firing and 0 abstaining. The parents form the forest of strongest correlations, so
+    voters that echo one another are not counted as separate witnesses.
     """
 
     prior: float
@@ -74,10 +76,9 @@ class LabelModel:
         coins = 1 + np.kron(np.eye(voters), [[1, -1], [-1, 1]])
         totals = weights.sum(axis=1) + 4 * _SMOOTHING
         pairs = np.stack([(said.T * weight) @ said + _SMOOTHING * coins for weight in weights])
-        joint, shares = (pairs / totals[:, None, None]).reshape(2, voters, 2, voters, 2), totals / totals.sum()
-        single = np.einsum("yiaia->yia", joint)
-        surprise = np.log(np.where(joint > 0, joint, 1) / np.einsum("yia,yjb->yiajb", single, single))
-        return cls(float(shares[1]), joint, _heaviest_tree(np.einsum("y,yiajb->ij", shares, joint * surprise)))
+        joint = (pairs / totals[:, None, None]).reshape(2, voters, 2, voters, 2)
+        independent = cls(float(totals[1] / totals.sum()), joint, np.arange(voters))
+        return replace(independent, parents=_heaviest_forest(independent.correlations))
 
     def _log_probabilities(self, votes: np.ndarray) -> np.ndarray:
         voters, parent_votes = np.arange(len(self.parents)), votes[:, self.parents]
@@ -87,10 +88,10 @@ class LabelModel:
         return np.log(given_parent).sum(axis=2) + np.log([[1 - self.prior], [self.prior]])
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in the spanning tree of greatest weight; node 0 is the root and its own parent."""
-    parents, reached = np.zeros(len(weights), np.int64), np.arange(len(weights)) == 0
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in the spanning tree of greatest weight, less its weak links. A root is its own parent."""
+    parents, reached = np.arange(len(weights)), np.arange(len(weights)) == 0
     while not reached.all():
         parent, child = divmod(np.where(reached[:, None] & ~reached, weights, -np.inf).argmax(), len(weights))
-        parents[child], reached[child] = parent, True
+        parents[child], reached[child] = parent if weights[parent, child] >= _ECHO else child, True
     return parents

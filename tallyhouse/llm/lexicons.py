@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import HashIndex, mix, owners_of
+from tallyhouse.llm.arrays import HashIndex, combine, mix, owners_of
 from tallyhouse.llm.features import Vectors, collect_vectors
-from tallyhouse.llm.tasks import computed_rows
-from tallyhouse.llm.texts import NOT_ALPHANUMERIC, Spans, Texts
+from tallyhouse.llm.tasks import computed_rows, store
+from tallyhouse.llm.texts import Spans, Texts
 
-_STEM_BYTES = (5, 6, 7)
-# A term is considered if its marked documents add up to this, and to more than half of all that have it.
-_LEAST_SUPPORT = 1.5
+_STEM_BYTES = range(4, 9)
+_USES_PER_TEXT = 3
 _LEAST_STRENGTH = 0.05
 _UNEXPLAINED = 0.01
 _ITERATIONS = 20
@@ -25,25 +24,32 @@ _ITERATIONS = 20
 
 def word_terms(words: Iterable[str]) -> np.ndarray:
     """The terms of whole words."""
-    return Texts.of(list(words)).lower().words(NOT_ALPHANUMERIC).hashes
+    return Texts.of(list(words)).plain_words().hashes
 
 
-def terms_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every lower-cased word, and of its first five, six and seven bytes."""
-    words = texts.lower().words(NOT_ALPHANUMERIC)
-    owners, terms = [words.owners], [words.hashes]
+def terms_of(words: Spans) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words that have a stem of each size, with its hashes; then all words with their own."""
     for size in _STEM_BYTES:
         long = np.flatnonzero(words.ends - words.starts >= size)
-        owners.append(words.owners[long])
-        terms.append(mix(Spans(words.texts, words.starts[long], words.starts[long] + size).hashes))
-    return np.concatenate(owners), np.concatenate(terms)
+        yield long, mix(Spans(words.texts, words.starts[long], words.starts[long] + size).hashes)
+    yield np.arange(len(words)), words.hashes
 
 
 def count_terms(lexicon: HashIndex, texts: Texts) -> Vectors:
     """How often each text has each of the lexicon's terms."""
-    owners, terms = terms_of(texts)
+    words = texts.plain_words()
+    places, terms = map(np.concatenate, zip(*terms_of(words)))
     positions, ranks = lexicon.find(terms)
-    return Vectors.counted(owners[positions], ranks, len(texts))
+    return Vectors.counted(words.owners[places[positions]], ranks, len(texts))
+
+
+def count_longest_terms(lexicon: HashIndex, words: Spans) -> Vectors:
+    """Like `count_terms`, but a word counts only for the longest of its terms that the lexicon has."""
+    longest = np.full(len(words), -1)
+    for places, terms in terms_of(words):
+        positions, ranks = lexicon.find(terms)
+        longest[places[positions]] = ranks
+    return Vectors.counted(words.owners[longest >= 0], longest[longest >= 0], len(words.texts))
 
 
 def learn_lexicon(sample: DataFrame) -> np.ndarray:
@@ -53,14 +59,7 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
     noisy-or model. A rare term that only happens to stand beside the true causes has nothing left to explain
     and fades, which counting alone could not tell.
     """
-    marked, documents = F.sum("mark"), F.count("*")
-    frequent = (
-        computed_rows(sample, "term long, mark double", _distinct_terms, "mark")
-        .groupBy("term")
-        .agg(((marked >= _LEAST_SUPPORT) & (2 * marked > documents)).alias("considered"))
-        .where("considered")
-    )
-    candidates = HashIndex(frequent.toArrow()["term"].to_numpy().view(np.uint64))
+    candidates = HashIndex(telling_terms(sample))
     counts, known = collect_vectors(sample, partial(count_terms, candidates))
     present, marks = counts.with_values(np.ones_like(counts.values)), known["mark"].to_numpy()
     # One imagined unmarked document for each term keeps strengths below 1, and weighs most on rare terms.
@@ -72,8 +71,34 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
     return candidates.hashes[strengths >= _LEAST_STRENGTH]
 
 
-def _distinct_terms(texts: Texts, marks: pa.Array) -> tuple:
-    owners, terms = terms_of(texts)
+def telling_terms(sample: DataFrame) -> np.ndarray:
+    """The terms whose documents are mostly marked, and more so than chance gives any equally common term."""
+    uses, marked = F.col("uses"), F.col("marked")
+    terms = store(
+        computed_rows(sample, "term long, uses int, mark double", _term_uses, "mark")
+        .groupBy("term")
+        .agg(F.count("*").alias("texts"), F.sum(uses).alias("uses"), F.sum(uses * F.col("mark")).alias("marked"))
+        .where(F.col("texts") > 2)
+    )
+    usual = terms.agg((F.sum(marked) + 1) / (F.sum(uses) + 2)).first()[0] or 0.5
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.zeroifnull(count * F.log(count / (uses * share)))
+
+    # At most one row for each document of the sample.
+    rivals = F.broadcast(terms.groupBy("uses").agg(F.count("*").alias("rivals")))
+    evidence = surprise(marked, usual) + surprise(uses - marked, 1 - usual)
+    telling = terms.where(2 * marked > uses).join(rivals, "uses").where(evidence > F.log1p("rivals"))
+    return telling.select("term").toArrow()["term"].to_numpy().view(np.uint64)
+
+
+def _term_uses(texts: Texts, marks: pa.Array) -> tuple:
+    """Each text's terms. A stem counts once for each different word that it begins, up to a few."""
+    words = texts.plain_words()
+    distinct = np.sort(np.unique(combine(words.hashes, words.owners), return_index=True)[1])
+    words = Spans(words.texts, words.starts[distinct], words.ends[distinct])
+    places, terms = map(np.concatenate, zip(*terms_of(words)))
     vocabulary, ranks = np.unique(terms, return_inverse=True)
-    present = Vectors.counted(owners, ranks, len(texts))
-    return vocabulary[present.features].view(np.int64), marks.take(owners_of(present.bounds))
+    counts = Vectors.counted(words.owners[places], ranks, len(texts))
+    uses = np.minimum(counts.values, _USES_PER_TEXT).astype(np.int32)
+    return vocabulary[counts.features].view(np.int64), uses, marks.take(owners_of(counts.bounds))

@@ -66,6 +66,10 @@ class Texts:
         edges = np.flatnonzero(np.diff(self.flags(separators), prepend=True))
         return Spans(self, edges[0::2].copy(), edges[1::2].copy())
 
+    def plain_words(self) -> Spans:
+        """The words with A-Z lowered and without any ASCII punctuation, which separates them too."""
+        return self.lower().words(NOT_ALPHANUMERIC)
+
     def lines(self) -> Spans:
         """The stretches between line feeds, empty ones too."""
         ends = np.flatnonzero(self.codes == ord("\n"))

@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import HashIndex, to_lists
+from tallyhouse.llm.arrays import HashIndex, row_sums, to_lists
 from tallyhouse.llm.features import AdaGrad, Vectors, collect_vectors, in_order, sigmoid
 from tallyhouse.llm.label_model import LabelModel
-from tallyhouse.llm.lexicons import count_terms, learn_lexicon, word_terms
+from tallyhouse.llm.lexicons import count_longest_terms, learn_lexicon, telling_terms, word_terms
 from tallyhouse.llm.samples import binary_labels, sample_documents
 from tallyhouse.llm.superminhash import band_keys, shingle_sets
 from tallyhouse.llm.tasks import store, with_computed
@@ -25,8 +25,10 @@ _LIKENESS_BANDS = 6
 _LIKENESS_ROWS = 2
 _SHINGLE_WORDS = 5
 
-_RATE = 1.0
-_STEPS = 400
+_SUMMARIES = 2
+_PASSAGE_WORDS = 100
+_RATE = 2.0
+_STEPS = 1000
 _PENALTY = 0.3
 
 
@@ -47,7 +49,7 @@ def fit_toxicity_model(
     label: str = "toxic",
     lexicons: Mapping[str, Iterable[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
-    learned_voters: int = 10,
+    learned_voters: int = 8,
     max_examples: int = 10_000,
 ) -> ToxicityModel:
     """Learns in three steps; `labels` marks some documents with 1 for toxic or 0, and may be empty.
@@ -56,8 +58,8 @@ def fit_toxicity_model(
        further lexicons.
     2. All voters vote on all documents. The label model learns their accuracies and correlations from how
        often each combination of votes occurs, held in place by the labels where there are any.
-    3. At most `max_examples` random documents get its posterior as their label, and logistic regression
-       learns from those. It so picks up terms that no voter knows.
+    3. At most `max_examples` random documents get its posterior as their label, unless they have one,
+       and logistic regression learns from those. It so picks up terms that no voter knows.
 
     Labels that are null or have no document are ignored, and of contradictory ones the toxic one holds. A
     null text is an empty one. With no documents, every score is 0.5.
@@ -78,23 +80,25 @@ def fit_toxicity_model(
         return [label_model.posteriors(voters.votes(voters.ballots(batch)))]
 
     sample = _without_copies(sample_documents(texts, texts.select("doc_id"), max_examples))
-    believed = store(with_computed(sample, "mark double", believe))
-    terms = HashIndex(np.concatenate((voters.terms.hashes, learn_lexicon(believed))))
-    rows, beliefs = collect_vectors(believed, partial(_term_features, terms))
-    return ToxicityModel(terms, *_fit_logistic(rows, beliefs["mark"].to_numpy(), len(terms)), voters, label_model)
+    believed = with_computed(sample, "belief double", believe).join(known, "doc_id", "left")
+    believed = store(believed.select("doc_id", "text", F.coalesce("mark", "belief").alias("mark")))
+    terms = HashIndex(np.concatenate((voters.terms.hashes, telling_terms(believed))))
+    rows, beliefs = collect_vectors(believed, partial(_features, terms))
+    weights, bias = _fit_logistic(rows, beliefs["mark"].to_numpy(), len(terms) + _SUMMARIES)
+    return ToxicityModel(terms, weights, bias, voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Adds `score`, the probability that the whole text is toxic, and `predicted`, 1 from `threshold` up.
 
-    They replace any columns of those names. Abuse is not diluted by the length of the text around it. Every
+    They replace any columns of those names. Terms count however long the text around them is. Every
     row is scored alone and without a shuffle, so ids may be null or repeated. A null or empty text gets the
     score of any text without a known term, and no rows give no rows.
     """
     terms, weights, bias = model.terms, model.weights, model.bias
 
     def score(texts: Texts) -> tuple:
-        scores = sigmoid(bias + _term_features(terms, texts).times(weights))
+        scores = sigmoid(bias + _features(terms, texts).times(weights))
         return scores, (scores >= threshold).astype(np.int32)
 
     return with_computed(docs, "score double, predicted int", score)
@@ -113,18 +117,25 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return keyed.drop("keys").join(F.broadcast(copies.where(F.col("doc_id") != F.col("first"))), "doc_id", "anti")
 
 
-def _term_features(terms: HashIndex, texts: Texts) -> Vectors:
-    counts = count_terms(terms, texts)
-    return counts.with_values(1 + np.log(counts.values))
+def _features(terms: HashIndex, texts: Texts) -> Vectors:
+    """The damped count of each term, then two summaries: the sum of those, and how dense the terms are.
+
+    The sum gives all terms a common weight, which is all that a term unseen in training has.
+    """
+    words = texts.plain_words()
+    counts = count_longest_terms(terms, words)
+    damped = counts.with_values(1 + np.log(counts.values))
+    density = row_sums(counts.values, counts.bounds) / (1 + words.counts / _PASSAGE_WORDS)
+    summaries = np.column_stack((row_sums(damped.values, damped.bounds), np.log1p(density)))
+    numbers = np.tile(len(terms) + np.arange(_SUMMARIES), (len(texts), 1))
+    return Vectors.joined(damped, Vectors.dense(numbers, summaries))
 
 
 def _fit_logistic(rows: Vectors, targets: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities. Weights shrink towards their mean, which an unseen term gets."""
-    model = AdaGrad(np.zeros((size + 2, 1)), _RATE, _PENALTY)
-    own, shared, bias = np.split(model.weights[:, 0], [size, size + 1])
+    """The weights and bias of a penalised logistic regression whose targets are probabilities."""
+    model = AdaGrad(np.zeros((size + 1, 1)), _RATE, _PENALTY)
+    weights, bias = model.weights[:size, 0], model.weights[size]
     for _ in range(_STEPS):
-        errors = sigmoid(bias + rows.times(own + shared)) - targets
-        slopes = rows.feature_sums(errors, size)
-        gradient = np.concatenate((slopes + _PENALTY * own, slopes.sum() + _PENALTY * shared, [errors.sum()]))
-        model.step(slice(None), gradient[:, None])
-    return own + shared, float(bias[0])
+        errors = sigmoid(bias + rows.times(weights)) - targets
+        model.step(slice(None), np.append(rows.feature_sums(errors, size) + _PENALTY * weights, errors.sum())[:, None])
+    return weights, float(bias[0])

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import HashIndex, owners_of
-from tallyhouse.llm.lexicons import count_terms
+from tallyhouse.llm.arrays import HashIndex, owners_of, row_sums
+from tallyhouse.llm.lexicons import count_longest_terms
 from tallyhouse.llm.texts import Texts
 
 # Everyday English words of abuse, by kind. Other words and languages are learned from labelled documents.
@@ -29,17 +29,20 @@ PATTERNS = {
     "shouting": r"\bYOU(?: [A-Z]{2,})+!",
 }
 
+# Voters that fire from so many words of any lexicon on. One such word may be innocent; several seldom are.
+_FREQUENCIES = {"repeated": 2, "persistent": 4}
+
 # A document's votes are the bits of one integer, and the label model sees each distinct one.
 _MAX_VOTERS = 20
 
 
 class Voters:
-    """Lexicon voters, given as their terms, followed by pattern voters."""
+    """Lexicon voters, given as their terms, then pattern and frequency voters. A word votes by its longest term."""
 
     def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]):
-        self.names = [*lexicons, *patterns]
-        if not 0 < len(self.names) <= _MAX_VOTERS:
-            raise ValueError(f"there must be from 1 to {_MAX_VOTERS} voters")
+        self.names = [*lexicons, *patterns, *_FREQUENCIES]
+        if len(self.names) > _MAX_VOTERS:
+            raise ValueError(f"there can be at most {_MAX_VOTERS} voters")
         self.terms = HashIndex(np.concatenate([np.empty(0, np.uint64), *lexicons.values()]))
         self._term_ballots = np.zeros(len(self.terms), np.int64)
         for voter, terms in enumerate(lexicons.values()):
@@ -48,11 +51,13 @@ class Voters:
 
     def ballots(self, texts: Texts) -> np.ndarray:
         """For each text, an integer with bit `i` set if voter `i` fires anywhere in it."""
-        found, ballots = count_terms(self.terms, texts), np.zeros(len(texts), np.int64)
+        found, ballots = count_longest_terms(self.terms, texts.plain_words()), np.zeros(len(texts), np.int64)
         np.bitwise_or.at(ballots, owners_of(found.bounds), self._term_ballots[found.features])
         whole = texts.whole().contents()
         for voter, pattern in self._patterns.items():
             ballots[pc.match_substring_regex(whole, pattern).to_numpy(zero_copy_only=False)] |= 1 << voter
+        for name, least in _FREQUENCIES.items():
+            ballots[row_sums(found.values, found.bounds) >= least] |= 1 << self.names.index(name)
         return ballots
 
     def votes(self, ballots: np.ndarray) -> np.ndarray:
