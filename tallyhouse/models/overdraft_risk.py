@@ -1,6 +1,6 @@
 """Predicts which asset accounts will fall below zero, by logistic regression on earlier quarters.
 
-Every account is looked at as it stood at the start of each past quarter. The features compare its
+Every account is looked at as it stood at the start of every past quarter. The features compare its
 balance then with how far it had dipped in the year before; the label is what the quarter brought.
 """
 
@@ -18,7 +18,6 @@ from tallyhouse.functions.money import array_total, total
 from tallyhouse.operators.balances import ACCOUNT, daily_asset_balances
 from tallyhouse.operators.filters import filter_as_of
 
-_TRAINING_QUARTERS = 12
 # Sums of floats depend on task order in their last digits; weights this coarse do not.
 _WEIGHT_DECIMALS = 3
 
@@ -58,7 +57,7 @@ def _cases(postings: DataFrame, month: Month) -> DataFrame:
         return F.filter("quarters", is_within)
 
     return (
-        accounts.withColumn("start", F.explode(F.sequence(F.lit(-_TRAINING_QUARTERS), F.lit(0))))
+        accounts.withColumn("start", F.explode(F.sequence(F.array_min("quarters.quarter"), F.lit(0))))
         .withColumn("past", evaluated_once(quarters(None, -1)))
         .withColumns({"balance": array_total("past.change"), "year": quarters(-4, -1), "last": quarters(-1, -1)})
         .where((F.size("past") > 0) & (F.col("balance") >= 0))

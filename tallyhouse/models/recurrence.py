@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.dates import month_number, shift_months
+from tallyhouse.functions.dates import month_number, month_start, shift_months
 
 _WEEK = range(7)
 
-# A day of the month is usual if it occurs so often, and in this share of the months.
+# A day of the month is usual if it occurs so often, and in this share of the months that have it.
 _MIN_MONTHLY_HITS, _USUAL_DAY_SHARE = 4, 0.4
-# Dates are monthly if they have at most so many usual days, and at most this many dates per due day.
-_MAX_USUAL_DAYS, _MAX_DATES_PER_DUE_DAY = 4, 1.25
-# Dates denser than this per month form monthly runs by mere chance, so they are never split.
-_MAX_SPLIT_DENSITY = 2.5
+# Monthly dates may stray from their usual days, but there can be only this many for each due day.
+_MAX_DATES_PER_DUE_DAY = 1.25
+# A monthly run goes on across a silence of up to so many months.
+_RUN_GAP_MONTHS = 4
+# How much likelier, in log terms, a monthly run must make its dates than chance does.
+_RUN_EVIDENCE = 9.0
 # How much likelier, in log terms, a few weekdays must make the dates than all seven do.
 _WEEKDAY_EVIDENCE = 8.0
 # The other weekdays may have at most this part of the dates that an even spread would give them.
@@ -23,46 +27,92 @@ _QUIET_WEEKDAY_SHARE = 1 / 3
 
 
 def split_where_days_move(rows: DataFrame) -> DataFrame:
-    """Cuts the dates in two rows where a monthly run on one day ends and a run on another day begins."""
-    is_sparse = F.size("dates") <= _MAX_SPLIT_DENSITY * _months_spanned()
-    recurring = F.array_intersect("dates", F.transform("dates", lambda day: shift_months(day, -1)))
-    runs = F.transform(
-        F.array_distinct(F.transform("recurring", F.dayofmonth)),
-        lambda day_of_month: F.filter("recurring", lambda day: F.dayofmonth(day) == day_of_month),
-    )
-    first_end = F.array_min(F.transform("runs", F.array_max))
-    moved_on = F.array_min(F.filter(F.transform("runs", F.array_min), lambda start: start > first_end))
-    before = F.filter("dates", lambda day: day < F.col("moved_on"))
-    halves = F.when(F.col("moved_on").isNotNull(), F.array(before, F.array_except("dates", before)))
+    """Cuts the dates into several rows, wherever a monthly run begins after another has ended.
+
+    A run is a stretch in which one day of the month keeps recurring, more steadily than the density of the
+    dates explains.
+    """
+
+    def stands_alone(day: Column, direction: int) -> Column:
+        neighbours = F.array(*(shift_months(day, direction * months) for months in range(1, _RUN_GAP_MONTHS + 1)))
+        return ~F.arrays_overlap("recurring", neighbours)
+
+    def run_from(start: Column) -> Column:
+        def onwards(days: str) -> Column:
+            return F.filter(days, lambda day: (day >= start) & (F.dayofmonth(day) == F.dayofmonth(start)))
+
+        end = F.array_min(onwards("ends"))
+        return F.struct(start.alias("start"), end.alias("end"), onwards("recurring").alias("on"))
+
+    def is_steady(run: Column) -> Column:
+        months, density = month_number(run["end"]) - month_number(run["start"]) + 1, F.size("dates") / F.col("days")
+        share = F.array_position(run["on"], run["end"]) / months
+        return (share > density) & (_evidence(months, share, density) >= _RUN_EVIDENCE)
+
+    def next_start(end: Column) -> Column:
+        return F.array_min(F.filter("runs.start", lambda start: start > end))
+
+    def part(number: Column) -> Column:
+        return F.filter("dates", lambda day: F.size(F.filter("cuts", lambda cut: cut <= day)) == number)
+
+    recurring = F.sort_array(F.array_intersect("dates", F.transform("dates", lambda day: shift_months(day, -1))))
+    starts = F.filter("recurring", lambda day: stands_alone(day, -1))
     return (
-        rows.withColumn("recurring", evaluated_once(F.when(is_sparse, recurring)))
-        .withColumn("runs", F.filter(runs, lambda run: F.size(run) >= _MIN_MONTHLY_HITS - 1))
-        .withColumn("moved_on", moved_on)
-        .withColumn("dates", F.explode(F.coalesce(halves, F.array("dates"))))
+        rows.withColumn("recurring", evaluated_once(recurring))
+        .withColumn("days", evaluated_once(_days_of_months_spanned()))
+        .withColumn("ends", evaluated_once(F.filter("recurring", lambda day: stands_alone(day, 1))))
+        .withColumn("runs", evaluated_once(F.filter(F.transform(starts, run_from), is_steady)))
+        .withColumn("cuts", evaluated_once(F.array_compact(F.array_distinct(F.transform("runs.end", next_start)))))
+        .withColumn("dates", F.explode(F.transform(F.sequence(F.lit(0), F.size("cuts")), part)))
         .select(*rows.columns)
     )
 
 
 def with_month_days(rows: DataFrame) -> DataFrame:
-    """Adds the `month_days` that the dates keep to; null if they are not monthly."""
-    often = F.greatest(_USUAL_DAY_SHARE * F.col("months"), F.lit(_MIN_MONTHLY_HITS))
-    usual_days = F.sort_array(F.filter(F.array_distinct("days"), lambda day: _count("days", day) >= often))
-    due_days = F.col("months") * F.size("month_days")
-    has_few_days = F.size("month_days").between(1, _MAX_USUAL_DAYS)
-    is_monthly = has_few_days & (F.size("dates") <= _MAX_DATES_PER_DUE_DAY * due_days)
+    """Adds the `month_days` that the dates keep to; null unless those fit better than weekdays or chance do.
+
+    Each day must earn what it costs to name one out of 31, so there may be any number of them.
+    """
+
+    def is_usual(day: Column) -> Column:
+        return _count("days", day) >= F.greatest(_USUAL_DAY_SHARE * _months_having(day), F.lit(_MIN_MONTHLY_HITS))
+
+    dates, due_days = F.size("dates"), F.col("due_days")
+    on_usual_days = _sum(F.transform("month_days", lambda day: _count("days", day)))
+    fit = _evidence(dates, on_usual_days / dates, due_days / _days_of_months_spanned())
+    fits_best = fit - math.log(31) * F.size("month_days") > F.zeroifnull("weekly.gain")
+    is_monthly = (dates <= _MAX_DATES_PER_DUE_DAY * due_days) & fits_best
     return (
-        rows.withColumns({"months": _months_spanned(), "days": F.transform("dates", F.dayofmonth)})
-        .withColumn("month_days", usual_days)
-        .withColumn("month_days", F.when(is_monthly, F.col("month_days")))
-        .drop("months", "days")
+        _with_weekly_fit(rows)
+        .withColumn("days", evaluated_once(F.transform("dates", F.dayofmonth)))
+        .withColumn("month_days", evaluated_once(F.sort_array(F.filter(F.array_distinct("days"), is_usual))))
+        .withColumn("due_days", _due_days())
+        .select(*rows.columns, F.when(is_monthly, F.col("month_days")).alias("month_days"))
     )
 
 
 def with_weekdays(rows: DataFrame) -> DataFrame:
     """Adds the `hits` on each weekday and, unless there are `month_days`, the busy weekdays as `dows`.
 
-    Every number of hits is tried as the least that makes a weekday busy. The one wins under which the
-    busy days' share of the dates is least likely to be chance. If none stands out, all seven are busy.
+    If no weekdays stand out, all seven are busy.
+    """
+    dows = F.filter(F.lit(list(_WEEK)), lambda day: F.get("hits", day) >= F.zeroifnull("weekly.least"))
+    return _with_weekly_fit(rows).withColumn("dows", F.when(F.col("month_days").isNull(), dows)).drop("weekly")
+
+
+def share_of_due_days() -> Column:
+    """After `with_weekdays`, about which share of the due days between the first and last date was kept."""
+    weeks = (F.datediff(F.array_max("dates"), F.array_min("dates")) + 7) / 7
+    weekly = _sum(F.transform("dows", lambda day: F.get("hits", day))) / (weeks * F.size("dows"))
+    monthly = F.size("dates") / _due_days()
+    return F.when(F.col("month_days").isNull(), weekly).otherwise(monthly)
+
+
+def _with_weekly_fit(rows: DataFrame) -> DataFrame:
+    """Adds `hits`, and as `weekly` the `least` hits of a busy weekday with the `gain` in likelihood, or null.
+
+    Every number of hits is tried as that least. The one wins under which the busy days' share of the dates
+    is least likely to be chance.
     """
 
     def candidate(least: Column) -> Column:
@@ -70,34 +120,44 @@ def with_weekdays(rows: DataFrame) -> DataFrame:
         share = _sum(busy) / F.size("dates")
         return F.struct(share.alias("share"), (F.size(busy) / 7).alias("by_chance"), least.alias("least"))
 
-    def evidence(each: Column) -> Column:
+    def judged(each: Column) -> Column:
         share, by_chance = each["share"], each["by_chance"]
-        rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - by_chance))).otherwise(0)
-        gain = F.size("dates") * (share * F.log(share / by_chance) + rest)
+        gain = _evidence(F.size("dates"), share, by_chance)
         stands_out = (gain >= _WEEKDAY_EVIDENCE) & (1 - share <= _QUIET_WEEKDAY_SHARE * (1 - by_chance))
         return F.when(stands_out, F.struct(gain.alias("gain"), each["least"].alias("least")))
 
-    best = F.array_max(F.transform(F.transform(F.array_distinct("hits"), candidate), evidence))
-    dows = F.filter(F.lit(list(_WEEK)), lambda day: F.get("hits", day) >= F.col("least_hits"))
+    best = F.array_max(F.transform(F.transform(F.array_distinct("hits"), candidate), judged))
     return (
         rows.withColumn("weekdays", F.transform("dates", F.weekday))
         .withColumn("hits", F.array(*(_count("weekdays", F.lit(day)) for day in _WEEK)))
-        .withColumn("least_hits", evaluated_once(F.zeroifnull(best["least"])))
-        .withColumn("dows", F.when(F.col("month_days").isNull(), dows))
-        .drop("weekdays", "least_hits")
+        .withColumn("weekly", evaluated_once(best))
+        .drop("weekdays")
     )
 
 
-def share_of_due_days() -> Column:
-    """After `with_weekdays`, about which share of the due days between the first and last date was kept."""
-    weeks = (F.datediff(F.array_max("dates"), F.array_min("dates")) + 7) / 7
-    weekly = _sum(F.transform("dows", lambda day: F.get("hits", day))) / (weeks * F.size("dows"))
-    monthly = F.size("dates") / (_months_spanned() * F.size("month_days"))
-    return F.when(F.col("month_days").isNull(), weekly).otherwise(monthly)
+def _evidence(trials: Column, share: Column, by_chance: Column) -> Column:
+    """The log of how much likelier so many trials are with the share of successes they had than with another."""
+
+    def part(seen: Column, expected: Column) -> Column:
+        return F.zeroifnull(seen * F.log(F.try_divide(seen, expected)))
+
+    return trials * (part(share, by_chance) + part(1 - share, 1 - by_chance))
+
+
+def _days_of_months_spanned() -> Column:
+    return F.datediff(F.last_day(F.array_max("dates")), month_start(F.array_min("dates"))) + 1
+
+
+def _months_having(day: Column) -> Column:
+    """How many of the months from the first date to the last are long enough for a day of the month."""
+    first = F.array_min("dates")
+    months = month_number(F.array_max("dates")) - month_number(first) + 1
+    ends = F.transform(F.array_repeat(first, months), lambda start, later: F.last_day(F.add_months(start, later)))
+    return F.when(day <= 28, months).otherwise(F.size(F.filter(ends, lambda last: F.dayofmonth(last) >= day)))
 
 
-def _months_spanned() -> Column:
-    return month_number(F.array_max("dates")) - month_number(F.array_min("dates")) + 1
+def _due_days() -> Column:
+    return _sum(F.transform("month_days", _months_having))
 
 
 def _count(values: str, value: Column) -> Column:

@@ -27,7 +27,8 @@ def suggest_account_rewrites(postings: DataFrame, rules: DataFrame, dominance: i
     """Proposed rules in the layout of `account_rewrites`, without ids, each with its `reason` and evidence.
 
     A usual account has at least `dominance` times the postings of its strays. Names that the book's
-    own `rules` rewrite get no proposal, and adding the proposals changes no name that is not stray.
+    own `rules` rewrite get no proposal. Where no rule could spare the other names that contain a stray one,
+    `withheld` says so and the stray is left to a person. Adding all the rest changes no name that is not stray.
     """
     names = checkpoint(
         with_values(postings, "account")
@@ -48,6 +49,7 @@ def suggest_account_rewrites(postings: DataFrame, rules: DataFrame, dominance: i
         "reason",
         "stray_postings",
         "usual_postings",
+        "withheld",
     )
 
 
@@ -124,7 +126,7 @@ def _best_targets(related: DataFrame) -> DataFrame:
 def _guard(proposals: DataFrame, names: DataFrame) -> DataFrame:
     """Adds the `unless_text` that keeps a rule off other names containing its match text.
 
-    The shortest such name serves if the others contain it; otherwise the proposal is withdrawn.
+    The shortest such name serves if the others contain it; otherwise the proposal is `withheld`.
     """
     rule = ["book_id", "match_text"]
     bystanders = names.join(proposals.withColumnRenamed("match_text", "account"), list(NAME), "anti")
@@ -133,4 +135,5 @@ def _guard(proposals: DataFrame, names: DataFrame) -> DataFrame:
     caught = checkpoint(caught.select(*rule, "account"))
     guards = first_row(caught, rule, [F.length("account"), "account"]).withColumnRenamed("account", "unless_text")
     unsafe = join_on(caught, guards, rule).where(~F.col("account").contains(F.col("unless_text")))
-    return proposals.join(guards, rule, "left").join(unsafe.select(*rule).distinct(), rule, "anti")
+    withheld = unsafe.groupBy(*rule).agg(F.concat(F.lit("it would also rename "), F.min("account")).alias("withheld"))
+    return proposals.join(guards, rule, "left").join(withheld, rule, "left")

@@ -3,7 +3,7 @@
 Postings have no transaction id, so those of one book, day and note are taken as one transaction.
 Its lead account says what it was for, and its funding account where the money came from or went.
 
-A payee that keeps to certain days of the month gives a monthly rule, or two if those days moved.
+A payee that keeps to certain days of the month gives a monthly rule, and another whenever those days move.
 The other transactions of a lead account give weekly rules: its regular payees share one if they keep
 to the same weekdays, and any other payee that is frequent enough has its own. Dates are gathered once
 per day, so the calendar bounds them, and a minimum share bounds the payees and legs of a rule.
@@ -25,6 +25,7 @@ from tallyhouse.schemas import RULE_LEGS, RULE_NUMBER_LIMIT
 
 _SERIES = ("payee", "book_id", "lead")
 _RULE = ("rule_id", "book_id")
+_TRANSACTION = ("xtn_date", "book_id", "note")
 
 _MIN_WEEKLY_HITS = 12
 # A payee with this share of its lead account's transactions is a regular, so a rule has at most 20.
@@ -44,17 +45,19 @@ def learn_schedule_rules(postings: DataFrame) -> DataFrame:
     `pattern` is 'monthly' or 'weekly', and `occurrences` counts the days of transactions behind the rule.
     A rule that was still being kept when its book's postings end has no `end_date`.
     """
-    transactions = checkpoint(_transactions(postings))
+    legs = checkpoint(_legs(postings))
+    transactions = checkpoint(_transactions(legs))
     series = checkpoint(_payee_series(transactions))
     rules = checkpoint(_timing(_with_rule_ids(series)))
     members = rules.withColumn("payee", F.explode("plain_payees")).select(
         "rule_id", *_SERIES, "start_date", "end_date", "occurrences"
     )
     followed = join_on(transactions, members, _SERIES).where("xtn_date BETWEEN start_date AND end_date")
+    templates = _leg_templates(join_on(legs, followed, _TRANSACTION).where(F.col("account") != F.col("funding")))
     books = series.groupBy("book_id").agg(F.max(F.array_max("dates")).alias("book_end"))
     usual_gap = F.datediff("end_date", "start_date") / F.col("occurrences")
     has_ended = F.datediff("book_end", "end_date") > F.greatest(_GAPS_TO_END * usual_gap, F.lit(31))
-    return join_on(rules.join(_leg_templates(followed), list(_RULE)), books, ["book_id"]).select(
+    return join_on(rules.join(templates, list(_RULE)), books, ["book_id"]).select(
         *_RULE,
         "payees",
         "start_date",
@@ -70,29 +73,32 @@ def learn_schedule_rules(postings: DataFrame) -> DataFrame:
     )
 
 
-def _transactions(postings: DataFrame) -> DataFrame:
-    """One row per transaction, with its `lead` and `funding` accounts and its `legs` other than the funding.
-
-    Of several amounts on one account the largest is kept, so a transaction entered twice counts once.
-    """
-    transaction, size = ("xtn_date", "book_id", "note"), F.abs("amount")
+def _legs(postings: DataFrame) -> DataFrame:
+    """One `amount` per transaction and account: the largest, so that a transaction entered twice counts once."""
+    size = F.abs("amount")
     largest = F.when(F.max("amount") >= -F.min("amount"), F.max("amount")).otherwise(F.min("amount"))
+    return (
+        filter_commodity(with_values(postings, "xtn_date", "account"))
+        .where((F.col("note") != "") & (size > 0) & (size < RULE_NUMBER_LIMIT))
+        .groupBy(*_TRANSACTION, "account")
+        .agg(largest.alias("amount"))
+    )
+
+
+def _transactions(legs: DataFrame) -> DataFrame:
+    """One row per transaction of several legs, with its `payee` and its `lead` and `funding` accounts."""
     # Income and expenses say what a transaction is for; of two money accounts, the one that receives does.
     purpose = (
         F.when(contains_any("account", ["Assets", "Liabilities"], ignore_case=True), (F.col("amount") > 0).cast("int"))
         .when(F.col("account").startswith("Income"), 3)
         .otherwise(2)
     )
+    ranked = F.struct(purpose, F.abs("amount"), "account")
     return (
-        filter_commodity(with_values(postings, "xtn_date", "account"))
-        .where((F.col("note") != "") & (size > 0) & (size < RULE_NUMBER_LIMIT))
-        .groupBy(*transaction, "account")
-        .agg(largest.alias("amount"))
-        .groupBy(*transaction)
-        .agg(F.sort_array(F.collect_list(F.struct(purpose, size, "account", "amount"))).alias("legs"))
-        .where(F.size("legs") > 1)
-        .withColumns({"funding": F.col("legs")[0]["account"], "lead": F.element_at("legs", -1)["account"]})
-        .withColumns({"payee": plain_payee("note"), "legs": F.slice("legs", 2, F.size("legs"))})
+        legs.groupBy(*_TRANSACTION)
+        .agg(F.min(ranked)["account"].alias("funding"), F.max(ranked)["account"].alias("lead"))
+        .where(F.col("funding") != F.col("lead"))
+        .withColumn("payee", plain_payee("note"))
     )
 
 
@@ -138,7 +144,7 @@ def _timing(series: DataFrame) -> DataFrame:
     )
 
 
-def _leg_templates(transactions: DataFrame) -> DataFrame:
+def _leg_templates(legs: DataFrame) -> DataFrame:
     """Each rule's `legs`: the accounts in most of its transactions, then its usual funding account, blank.
 
     An amount that keeps repeating is fixed at its latest price. Any other becomes a triangular range
@@ -147,8 +153,7 @@ def _leg_templates(transactions: DataFrame) -> DataFrame:
     amount, times = F.col("amount"), F.col("times")
     latest_price = F.max(F.when(times > 1, F.struct("last_seen", amount)))["amount"]
     accounts = (
-        transactions.select(*_RULE, "occurrences", "lead", "funding", "xtn_date", F.inline("legs"))
-        .groupBy(*_RULE, "occurrences", "lead", "account", "funding", "amount")
+        legs.groupBy(*_RULE, "occurrences", "lead", "account", "funding", "amount")
         .agg(F.count("*").alias("times"), F.max("xtn_date").alias("last_seen"))
         .groupBy(*_RULE, "occurrences", "lead", "account")
         .agg(

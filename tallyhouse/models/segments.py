@@ -1,15 +1,13 @@
 """Groups books by how their spending is divided, with k-means.
 
 Shares and segment means stay long tables keyed by category, so the number of categories is not
-limited. Only the starting points come from a sample, whose size is fixed.
+limited. The starting points are drawn from all books, and passes go on until the books have settled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -21,10 +19,10 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.filters import filter_commodity
 from tallyhouse.operators.joins import join_on
 
-# The sample has so many books, each with only its categories of at least this share.
-_SAMPLE_BOOKS, _SAMPLE_SHARE = 500, 0.01
-_SEEDING_TRIES = 200
-_MAX_PASSES = 100
+# So many books are drawn for each starting point, and the best of them is taken.
+_CANDIDATES = 6
+# Squared distances are kept to this many places, which the order of adding floats does not reach.
+_DECIMALS = 12
 # The search ends once no more than this share of the books is nearer to another segment's mean.
 _SETTLED_SHARE = 0.02
 
@@ -33,16 +31,16 @@ def segment_books(enriched: DataFrame, segments: int = 5, seed: int = SEED) -> D
     """Each book's `segment`, and the `distance` of its spending shares from that segment's mean."""
     shares = checkpoint(_spending_shares(enriched))
     founders = _founding_books(shares, segments, seed)
-    place = F.array_position(F.lit(founders).cast("array<bigint>"), F.col("book_id"))
-    members, sizes = shares.withColumn("segment", (place - 1).cast("int")), [1] * max(len(founders), 1)
-    for _ in range(_MAX_PASSES):
+    members, sizes = _as_founders(shares, founders), [1] * max(len(founders), 1)
+    while True:
         books = materialize(_distances(members, sizes))
         # At most one row for each pair of segments.
         moves = books.groupBy("segment", "nearest").count().collect()
-        moving = sum(count for segment, nearest, count in moves if segment != nearest)
+        held, next_sizes = _after_moves(moves, len(sizes))
+        moving = sum(count for segment, nearest, count in moves if segment != nearest and segment not in held)
         if moving <= _SETTLED_SHARE * sum(sizes) and all(move.segment >= 0 for move in moves):
             break
-        moved, sizes = _after_moves(moves, len(sizes))
+        moved, sizes = F.when(F.col("segment").isin(held), F.col("segment")).otherwise(F.col("nearest")), next_sizes
         members = join_on(shares, books.select("book_id", moved.alias("segment")), ["book_id"])
     distance = F.sqrt(F.greatest(F.get("distances", F.col("segment")), F.lit(0.0)))
     return books.select("book_id", "spent", "top_category", "segment", distance.alias("distance"))
@@ -64,36 +62,46 @@ def _spending_shares(enriched: DataFrame) -> DataFrame:
 
 
 def _founding_books(shares: DataFrame, segments: int, seed: int) -> list[int]:
-    """One book to start each segment: the best of several k-means++ draws from a sample of distinct profiles."""
-    main_shares = F.collect_list(F.when(F.col("share") >= _SAMPLE_SHARE, F.struct("category", "share")))
-    sample = (
-        shares.groupBy("book_id")
-        .agg(F.bit_xor(F.xxhash64("category", "share")).alias("profile"), F.sort_array(main_shares).alias("shares"))
-        .groupBy("profile")
-        .agg(F.min("book_id").alias("book_id"), F.first("shares").alias("shares"))
-        .orderBy(uniform(seed, "segments", "book_id"), "book_id")
-        .take(_SAMPLE_BOOKS)
-    )
-    if len(sample) <= segments:
-        return [row.book_id for row in sample]
-    points = pd.DataFrame([dict(row.shares) for row in sample]).fillna(0.0).to_numpy(float)
-    # Profiles that differ only in minor categories still count as slightly apart.
-    gaps = np.array([((points - point) ** 2).sum(axis=1) for point in points]) + 1e-12 * (1 - np.eye(len(points)))
-    random = np.random.default_rng(seed)
+    """One book to start each segment, by greedy k-means++; fewer if there are fewer distinct profiles.
+
+    Candidates are drawn in proportion to their squared `gap` from the founders so far. The one that
+    narrows the gaps of all books most becomes the next founder.
+    """
+    profile = F.bit_xor(F.xxhash64("category", "share")).alias("profile")
+    gaps, founders = shares.groupBy("book_id").agg(profile, F.lit(2.0).alias("gap")), []
+    while len(founders) < segments:
+        # The books whose exponential clocks ring first are a weighted sample.
+        clock = -F.log1p(-uniform(seed, f"founder {len(founders)}", "book_id")) / (F.col("gap") + 10**-_DECIMALS)
+        if not (candidates := gaps.orderBy(clock, "book_id").take(_CANDIDATES)):
+            break
+        tried = _distances(_as_founders(shares, [row.book_id for row in candidates]), [1] * len(candidates))
+        tried = materialize(gaps.join(tried, "book_id"))
+        narrowed = [F.least("gap", _rounded(F.col("distances")[number])) for number in range(len(candidates))]
+        spreads = tried.agg(*(F.sum(gap.cast(f"decimal(18,{_DECIMALS})")) for gap in narrowed)).first()
+        best = spreads.index(min(spreads))
+        founders.append(candidates[best].book_id)
+        others = tried.where(F.col("profile") != candidates[best].profile)
+        gaps = others.select("book_id", "profile", narrowed[best].alias("gap"))
+    return founders
 
-    def draw() -> list[int]:
-        chosen = [random.integers(len(points))]
-        while len(chosen) < segments:
-            nearest = gaps[chosen].min(axis=0)
-            chosen.append(random.choice(len(points), p=nearest / nearest.sum()))
-        return chosen
 
-    best = min((draw() for _ in range(_SEEDING_TRIES)), key=lambda chosen: gaps[chosen].min(axis=0).sum())
-    return [sample[index].book_id for index in best]
+def _as_founders(shares: DataFrame, books: Sequence[int]) -> DataFrame:
+    """Gives each of the books a `segment` of its own, and all others the segment -1."""
+    place = F.array_position(F.lit(list(books)).cast("array<bigint>"), F.col("book_id"))
+    return shares.withColumn("segment", (place - 1).cast("int"))
+
+
+def _rounded(distance: Column) -> Column:
+    return F.round(F.abs(distance), _DECIMALS)
 
 
 def _distances(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per book, with its squared `distances` from the means of the segments and the `nearest` of them."""
+    """One row per book, with its squared `distances` from the means of the segments and the `nearest` of them.
+
+    A tie goes to the book's own segment. Every move then tightens the segments, so the passes come to an end.
+    """
+    own, least = F.get("distances", F.col("segment")), F.array_min("distances")
+    closest = (F.array_position("distances", least) - 1).cast("int")
     share = F.col("share")
     sums = (F.sum(F.when(F.col("segment") == number, share / size).otherwise(0.0)) for number, size in enumerate(sizes))
     categories = checkpoint(members.groupBy("category").agg(F.array(*sums).alias("means")))
@@ -104,17 +112,17 @@ def _distances(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
         join_on(members, categories, ["category"])
         .groupBy("book_id", "spent", "top_category", "segment")
         .agg(F.array(*distances).alias("distances"))
-        .withColumn("nearest", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
+        .withColumn("nearest", F.when(own <= least + 10**-_DECIMALS, F.col("segment")).otherwise(closest))
     )
 
 
-def _after_moves(moves: Sequence[Row], segments: int) -> tuple[Column, list[int]]:
-    """Each book's next segment, and the segments' next sizes. One that would be emptied keeps its books."""
-    kept: list[int] = []
+def _after_moves(moves: Sequence[Row], segments: int) -> tuple[list[int], list[int]]:
+    """The segments that must hold on to their books because they would be emptied, and all segments' next sizes."""
+    held: list[int] = []
     while True:
         sizes = [0] * segments
         for segment, nearest, count in moves:
-            sizes[segment if segment in kept else nearest] += count
-        if all(sizes):
-            return F.when(F.col("segment").isin(kept), F.col("segment")).otherwise(F.col("nearest")), sizes
-        kept.append(sizes.index(0))
+            sizes[segment if segment in held else nearest] += count
+        if all(sizes) or not moves:
+            return held, sizes
+        held.append(sizes.index(0))

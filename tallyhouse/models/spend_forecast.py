@@ -14,37 +14,38 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint
 from tallyhouse.config import BURN_MONTHS, SPENDING
 from tallyhouse.functions.columns import evaluated_once
-from tallyhouse.functions.dates import Month, first_day, month_range, shift_months
+from tallyhouse.functions.dates import Month, first_day, shift_months
 from tallyhouse.functions.money import array_total, rounded_ratio
 from tallyhouse.operators.filters import select_accounts, with_values
 from tallyhouse.operators.series import explode_months, monthly_totals
 
-_TRAINING_MONTHS = 36
-# Factors are whole percentages up to this, which bounds the histogram they are read from.
-_MAX_PERCENT = 300
-# With fewer examples, a month of the year takes the factor of all months together.
-_MIN_SEASON_EXAMPLES = 300
+# Ratios of any size are counted in steps of 1% of one plus the ratio, which keeps their histogram small.
+_RATIO_STEP = 0.01
+# The factor of all months together counts as this many examples of each month of the year.
+_OVERALL_WEIGHT = 300
 
 
 def forecast_monthly_spend(rows: DataFrame, month: Month, months_ahead: int = 3, min_months: int = 3) -> DataFrame:
     """Each book's `forecast` for `month` and those after it, beside its `burn` and the `actual` spending.
 
-    `rows` is either of the derived tables. Only earlier months are learned from. A book needs
+    `rows` is either of the derived tables. All earlier months are learned from. A book needs
     spending in `min_months` of the last twelve.
     """
     month = first_day(month)
     spending = monthly_totals(select_accounts(with_values(rows, "xtn_month", "amount"), SPENDING.real_money()))
     books = checkpoint(spending.groupBy("book_id").agg(F.collect_list(F.struct("xtn_month", "amount")).alias("months")))
 
-    past_starts = month_range(first_day(month, -_TRAINING_MONTHS), first_day(month, -1))
-    past = _cases(books.withColumn("start", F.explode(F.lit(past_starts))), months_ahead, min_months)
+    years_after = F.transform("months.xtn_month", lambda spent_in: _months_after(spent_in, BURN_MONTHS))
+    starts = books.withColumn("start", F.explode(F.array_distinct(F.flatten(years_after))))
+    past = _cases(starts.where(F.col("start") < month), months_ahead, min_months)
     present = _cases(books.withColumn("start", F.lit(month)), months_ahead, min_months)
 
     # Two kinds of book times thirteen seasons make at most 26 factors.
     factors = checkpoint(_best_factors(past.where(F.col("xtn_month") < month)))
-    seasonal = factors.where(F.col("examples") >= _MIN_SEASON_EXAMPLES).withColumnRenamed("factor", "seasonal")
+    seasonal = factors.withColumnRenamed("factor", "seasonal")
     overall = factors.where(F.col("season").isNull()).select("is_active", F.col("factor").alias("overall"))
-    factor = F.coalesce("seasonal", "overall", F.col("is_active").cast("double"))
+    usual, examples = F.coalesce("overall", F.col("is_active").cast("double")), F.col("examples")
+    factor = usual + F.zeroifnull((F.col("seasonal") - usual) * examples / (examples + _OVERALL_WEIGHT))
     return (
         present.join(F.broadcast(seasonal), ["is_active", "season"], "left")
         .join(F.broadcast(overall), "is_active", "left")
@@ -52,6 +53,10 @@ def forecast_monthly_spend(rows: DataFrame, month: Month, months_ahead: int = 3,
     )
 
 
+def _months_after(month: Column, count: int) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda later: F.add_months(month, later))
+
+
 def _cases(books: DataFrame, months_ahead: int, min_months: int) -> DataFrame:
     """What was known of each book before `start`, once for every month to be forecast from there."""
 
@@ -78,14 +83,16 @@ def _cases(books: DataFrame, months_ahead: int, min_months: int) -> DataFrame:
 def _best_factors(examples: DataFrame) -> DataFrame:
     """The median of actual over level, weighted by level, which minimizes the absolute error."""
     ratio = F.col("actual").cast("double") / F.col("level").cast("double")
+    step = F.signum(ratio) * F.rint(F.log1p(F.abs(ratio)) / _RATIO_STEP)
+    ratio_of_step = F.signum("step") * F.expm1(F.abs("step") * _RATIO_STEP)
     cell = Window.partitionBy("is_active", "season")
-    past_half = 2 * F.sum("weight").over(cell.orderBy("percent")) >= F.sum("weight").over(cell)
+    past_half = 2 * F.sum("weight").over(cell.orderBy("step")) >= F.sum("weight").over(cell)
     return (
         examples.where(F.col("level") > 0)
-        .withColumn("percent", F.rint(F.least(F.greatest(100 * ratio, F.lit(0)), F.lit(_MAX_PERCENT))))
-        .groupingSets([["is_active", "season", "percent"], ["is_active", "percent"]], "is_active", "season", "percent")
+        .withColumn("step", step)
+        .groupingSets([["is_active", "season", "step"], ["is_active", "step"]], "is_active", "season", "step")
         .agg(F.sum("level").alias("weight"), F.count("*").alias("examples"))
-        .withColumn("factor", F.when(past_half, F.col("percent") / 100))
+        .withColumn("factor", F.when(past_half, ratio_of_step))
         .groupBy("is_active", "season")
         .agg(F.min("factor").alias("factor"), F.sum("examples").alias("examples"))
     )

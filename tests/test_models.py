@@ -1,7 +1,7 @@
 """The learned models: held-out accuracy, no use of later data, and odd input."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from operator import itemgetter
 
 import numpy as np
@@ -23,7 +23,7 @@ from tallyhouse.operators.filters import select_accounts
 from tallyhouse.operators.rewrites import rewrite_accounts_by_book
 from tallyhouse.operators.series import monthly_totals
 from tallyhouse.sources.tables import read_table
-from tests.helpers import assert_same_rows, data_dir, frame, posting, records, tuples
+from tests.helpers import assert_same_rows, data_dir, frame, posting, records, transfer, tuples
 
 NEW_YEAR = date(2011, 1, 1)
 
@@ -65,6 +65,17 @@ def test_the_spending_forecast_has_the_right_rows_and_ignores_later_postings(pos
     assert_same_rows(forecast_monthly_spend(changed, REPORT_MONTH).drop("actual"), found.drop("actual"))
 
 
+def test_the_spending_forecast_learns_a_large_season_from_distant_years(spark):
+    def year(number, book):
+        spent = {month: 800 if month == 7 else 100 for month in range(1, 13)}
+        return [posting(f"{number}-{month:02}-01", "Expenses:A", amount, book) for month, amount in spent.items()]
+
+    rows = [row for book in range(1, 901) for row in year(2001, book)] + year(2011, 0)
+    found = forecast_monthly_spend(enrich_postings(frame(spark, "postings", rows)), REPORT_MONTH).orderBy("xtn_month")
+    # Each old July is an example from three starting months, beside which the overall factor counts as 300.
+    assert [row.forecast for row in found.collect()] == pytest.approx([100 + 700 * 2700 / 3000, 100, 100], rel=0.01)
+
+
 def test_overdraft_risk_is_calibrated_and_ranks_well(spark):
     found = predict_overdrafts(read_table(spark, data_dir("sf0.1"), "postings"), REPORT_MONTH).toPandas()
     assert abs(found.risk.mean() - found.overdrawn.mean()) < 0.01
@@ -139,6 +150,14 @@ def test_fewer_distinct_profiles_than_segments(spark):
     assert {row[0] for row in tuples(found.select("segment"))} == {0, 1}
 
 
+def test_a_rare_profile_among_thousands_gets_its_own_segment(spark):
+    rows = [posting(None, "Expenses:Rare", 1, -1)]
+    for book in range(3000):
+        rows += [posting(None, "Expenses:A", 10**7, book), posting(None, "Expenses:B", book + 1, book)]
+    found = segment_books(enrich_postings(frame(spark, "postings", rows)), segments=2)
+    assert sorted(tuples(found.groupBy("segment").count().select("count"))) == [(1,), (3000,)]
+
+
 def test_rules_are_learned_back_from_their_own_postings(spark):
     bank = {"account": "Assets:Bank"}
     pay = [{"account": "Income:Salary", "amount": -900}, {"account": "Expenses:Taxes", "amount": 200}, bank]
@@ -165,6 +184,33 @@ def test_rules_are_learned_back_from_their_own_postings(spark):
     assert [lunch["legs"][0][bound] for bound in ("low", "high", "peak")] == pytest.approx([5, 20, 6], abs=2.5)
 
 
+def test_any_number_of_days_and_of_moves_is_learned_exactly(spark):
+    years = {
+        "Many days": [[1, 7, 13, 19, 25]] * 3,
+        "Long months": [[31]] * 3,
+        "Moves twice": [[5], [12], [20]],
+        "Moves back": [[5], [12], [5]],
+        "Dense move": [[2, 9, 16, 23], [4, 11, 18, 25], [4, 11, 18, 25]],
+    }
+    rows = [
+        row
+        for payee, plans in years.items()
+        for day in (date(2008, 1, 1) + timedelta(number) for number in range(1096))
+        if day.day in plans[day.year - 2008]
+        for row in transfer(str(day), "Expenses:Bills", "Assets:Bank", 10, note=payee)
+    ]
+    learned = learn_schedule_rules(frame(spark, "postings", rows))
+    assert_same_rows(
+        learned.select(F.col("payees")[0], F.year("start_date"), "month_days", "probability"),
+        [
+            (payee, 2008 + year, days, None)
+            for payee, plans in years.items()
+            for year, days in enumerate(plans)
+            if plans[year - 1 : year] != [days]
+        ],
+    )
+
+
 def test_learned_rules_are_usable(postings):
     learned = schedules.check_rules(learn_schedule_rules(postings))
     rules, ids, faults = learned.agg(F.count("*"), F.count_distinct("rule_id"), F.count("fault")).first()
@@ -186,7 +232,7 @@ def renames(postings, rules):
 
 
 def with_proposals(rules, proposals):
-    return rules.unionByName(proposals.withColumn("rewrite_id", F.lit(0)).select(*rules.columns))
+    return rules.unionByName(proposals.where("withheld IS NULL").withColumn("rewrite_id", F.lit(0)).select(*rules.columns))
 
 
 def test_strays_are_folded_and_other_accounts_left_alone(spark):
@@ -210,11 +256,21 @@ def test_strays_are_folded_and_other_accounts_left_alone(spark):
     assert renames(postings, with_proposals(rules, proposals)) == renames(postings, rules) | folded
 
 
+def test_a_stray_that_no_rule_can_fold_safely_is_reported_with_the_reason(spark):
+    names = [*["Expenses:Pets", "Expenses:Petrol", "Expenses:Petty Cash"] * 10, "Expenses:Pet"]
+    postings = frame(spark, "postings", [posting(None, name, 1) for name in names])
+    proposals = suggest_account_rewrites(postings, frame(spark, "account_rewrites", []))
+    assert tuples(proposals.select("match_text", "becomes", "withheld")) == [
+        ("Expenses:Pet", "Expenses:Pets", "it would also rename Expenses:Petty Cash")
+    ]
+
+
 @pytest.mark.parametrize("tables", ["shared", "odd"])
 def test_adopting_all_proposals_changes_exactly_the_strays(spark, odd_dir, tables):
     folder = odd_dir if tables == "odd" else data_dir("sf0.01")
     postings, rules = (read_table(spark, folder, name) for name in ("postings", "account_rewrites"))
     proposals = suggest_account_rewrites(postings, rules)
-    folded = {row[:2]: row[2] for row in tuples(proposals.select("book_id", "match_text", "becomes"))}
+    offered = proposals.where("withheld IS NULL").select("book_id", "match_text", "becomes")
+    folded = {row[:2]: row[2] for row in tuples(offered)}
     assert folded
     assert renames(postings, with_proposals(rules, proposals)) == renames(postings, rules) | folded
