@@ -93,18 +93,27 @@ def explode_postings(entries: DataFrame) -> DataFrame:
 def recover_transactions(postings: DataFrame) -> DataFrame:
     """Gives postings, which have no transaction id, the `txn_no` of their transaction within the book.
 
-    Postings with the same date, note and check number are taken as one transaction, and numbered in
-    that order. It is `balanced` if it has no blank amount and sums to zero in every commodity.
+    Postings with the same date, note and check number that arrived together and balance are a transaction.
+    Those that do not balance alone, such as a leg that came late, are joined into one more. Transactions are
+    numbered in that order and then by arrival. One is `balanced` if it has no blank amount and sums to zero
+    in every commodity.
     """
-    order = ["xtn_date", "note", "checknum"]
-    sums_to_zero = (F.count("amount") == F.count("*")) & (F.sum("amount") == 0)
-    transactions = checkpoint(
-        postings.groupBy("book_id", *order, "commodity")
-        .agg(sums_to_zero.alias("balanced"))
-        .groupBy("book_id", *order)
-        .agg(F.bool_and("balanced").alias("balanced"))
-    )
-    return join_on(postings, rank_rows(transactions, ["book_id"], order, "txn_no").hint("merge"), ["book_id", *order])
+    alike = ["xtn_date", "note", "checknum"]
+    part, order = ["book_id", *alike, "received_at"], [*alike, "stands_alone", "arrival"]
+
+    def is_balanced(sums: DataFrame, group: list[str], name: str) -> DataFrame:
+        sums_to_zero = ~F.bool_or("has_blank") & (F.sum("amount") == 0)
+        by_commodity = sums.groupBy(*group, "commodity").agg(sums_to_zero.alias(name))
+        return by_commodity.groupBy(*group).agg(F.bool_and(name).alias(name))
+
+    has_blank = F.bool_or(F.col("amount").isNull()).alias("has_blank")
+    sums = checkpoint(postings.groupBy(*part, "commodity").agg(F.sum("amount").alias("amount"), has_blank))
+    arrival = F.when(F.col("stands_alone"), F.col("received_at"))
+    parts = checkpoint(is_balanced(sums, part, "stands_alone").withColumn("arrival", arrival))
+    transactions = checkpoint(is_balanced(join_on(sums, parts.hint("merge"), part), ["book_id", *order], "balanced"))
+    numbered = rank_rows(transactions, ["book_id"], order, "txn_no").hint("merge")
+    numbered_parts = join_on(parts, numbered, ["book_id", *order]).select(*part, "balanced", "txn_no")
+    return join_on(postings, numbered_parts.hint("merge"), part)
 
 
 def winning_edits(edits: DataFrame) -> DataFrame:
