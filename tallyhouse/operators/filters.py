@@ -49,6 +49,12 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.col(name).isNotNull() for name in columns))
 
 
+def without_faults(rows: DataFrame, *place: str) -> DataFrame:
+    """Drops the column `fault`, which must be null: any other value fails the job, naming the `place` columns."""
+    complaint = F.concat_ws(" ", F.lit("fault"), "fault", F.lit("at"), F.to_json(F.struct(*place)))
+    return rows.where(F.assert_true(F.col("fault").isNull(), complaint).isNull()).drop("fault")
+
+
 def filter_months(rows: DataFrame, *spans: tuple[Month, Month]) -> DataFrame:
     """Keeps the rows dated within one of the spans, each given by its first and last month."""
     days = [(first_day(first), last_day(last)) for first, last in spans]
@@ -72,7 +78,9 @@ def in_burn_window(month: Month, as_of: bool = False) -> Column:
 
 def filter_burn_window(rows: DataFrame, month: Month, as_of: bool = False) -> DataFrame:
     """Keeps the rows whose month counts towards the burn rate."""
-    return rows.where(in_burn_window(month, as_of))
+    # The bounds are repeated on the day, because only a stored column can spare the scan any reading.
+    recent = rows.where(all_of(day >= first_day(month, -BURN_MONTHS) for day in _dates(rows)))
+    return (filter_as_of(recent, month) if as_of else recent).where(in_burn_window(month, as_of))
 
 
 def drop_zero_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
