@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.config import PERIODS
+from tallyhouse.config import PERIODS, TOTAL_LABEL
 from tallyhouse.functions.dates import Month, first_day
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import escape_html
 from tallyhouse.operators.joins import stacked
+from tallyhouse.schemas import TOTAL
 
 # The column headings of the page's tables.
 _STATEMENT_HEADINGS = ("Account", "3 years ago", "2 years ago", "1 year ago", "1 month ago", "This month")
@@ -78,6 +80,28 @@ def render_pages(
     )
 
 
+def page_figures(pages: DataFrame) -> DataFrame:
+    """Each page with the `title` and the headline figures that its `html` shows."""
+
+    def section(heading: str) -> Column:
+        return F.substring_index(F.substring_index("html", f"<h2>{heading}</h2>", -1), "</table>", 1)
+
+    def figure(heading: str, pattern: str) -> Column:
+        return F.regexp_extract(section(heading), pattern, 1).try_cast(TOTAL)
+
+    last_of_total = rf"<tr><td>{TOTAL_LABEL}</td>(?:<td>([^<]*)</td>)+</tr>"
+    return pages.select(
+        "book_id",
+        "file_name",
+        F.regexp_extract("html", "<title>([^<]*)</title>", 1).alias("title"),
+        or_zero(figure("Balance Sheet", last_of_total)).alias("balance_total"),
+        or_zero(figure("Income Statement", last_of_total)).alias("income_total"),
+        figure("Net Worth by Month", r"<td>([^<]*)</td></tr>\n</tbody>").alias("net_worth"),
+        figure("Burn Rate", "<tr><td>([^<]*)</td>").alias("burn"),
+        "html",
+    )
+
+
 def _lines(report: DataFrame, section: str, columns: Sequence[str], *extra: Column) -> DataFrame:
     """Each report row as an HTML table row, with its first cell as the key to sort by."""
     cells = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
