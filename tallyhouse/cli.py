@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.config import Horizon
 from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.plans import (
+    archiving,
     closing,
     derived_tables,
     entry_store,
     export_reloads,
     generation,
+    holdings,
     journal_loads,
     publishing,
     sql_views,
@@ -26,19 +28,18 @@ from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import get_session
 from tallyhouse.sources import postings_csv
 from tallyhouse.sources.tables import read_parquet
-from tallyhouse.sources.warehouse import Warehouse, current_files
+from tallyhouse.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 50
 
 
 def load_csv(spark: SparkSession, source: str, target: str) -> None:
-    """Replaces the stored postings by CSV files that `export-csv` wrote, and rebuilds the derived tables."""
-    folder = current_files(spark, source, derived_tables.CSV_FILES)
-    derived_tables.replace_postings(postings_csv.read_postings_csv(spark, folder), target)
+    """Replaces the stored postings by all the CSV files of a source, and rebuilds the derived tables."""
+    derived_tables.replace_postings(postings_csv.read_postings_csv(spark, source), target)
 
 
 def merge_postings(spark: SparkSession, source: str, target: str, batch: int) -> None:
-    """Adds a numbered batch of Parquet postings to the stored monthly totals, exactly once."""
+    """Adds a numbered batch of Parquet postings to the stored tables, exactly once."""
     derived_tables.merge_postings_batch(read_parquet(spark, source, "postings"), batch, target)
 
 
@@ -52,6 +53,16 @@ def merge_edits(spark: SparkSession, source: str, target: str) -> None:
     entry_store.merge_entry_edits(read_parquet(spark, source, "entry_edits"), target)
 
 
+def start_history(spark: SparkSession, source: str, target: str) -> None:
+    """Starts an audit trail from a Parquet table of typed entries."""
+    entry_store.start_history(read_parquet(spark, source, "journal_entries"), target)
+
+
+def record_edits(spark: SparkSession, source: str, target: str) -> None:
+    """Adds a Parquet table of edits to the audit trail."""
+    entry_store.record_edits(read_parquet(spark, source, "entry_edits"), target)
+
+
 def show_page(spark: SparkSession, target: str, book: int, month: Month = None) -> None:
     """Prints one book's stored report page as HTML."""
     page = publishing.read_page(spark, target, book, month)
@@ -110,15 +121,20 @@ _COMMANDS: dict[str, Callable] = {
     "load-journals": journal_loads.load_journals,
     "reload-exports": export_reloads.reload_csv_exports,
     "load-csv": load_csv,
+    "load-holdings": holdings.load_holdings,
     "export-csv": derived_tables.export_postings,
     "rebuild": derived_tables.rebuild_derived_tables,
     "merge-postings": merge_postings,
+    "archive": archiving.archive_closed_years,
     "store-entries": store_entries,
     "merge-edits": merge_edits,
+    "start-history": start_history,
+    "record-edits": record_edits,
     "publish": publishing.publish_reports,
     "backfill": publishing.backfill_statements,
     "pages": publishing.publish_pages,
     "page": show_page,
+    "page-files": publishing.write_page_files,
     "close": closing.close_month,
     "write-journals": generation.write_journals,
     "generate": generation.generate_journals,
@@ -133,12 +149,15 @@ _COMMANDS: dict[str, Callable] = {
 _OPTIONS = {
     "source": {"help": "the input file, folder, Parquet table or warehouse"},
     "target": {"help": "the folder that holds the job's tables"},
+    "folder": {"help": "the folder that the files are written to"},
     "table": {"help": "the name of a table in the warehouse"},
     "data_dir": {"help": "the folder of input tables"},
     "output": {"help": f"a new folder for the result as Parquet; without it {_ROWS_SHOWN} rows are shown"},
     "month": {"type": first_day, "help": "the report month, as YYYY-MM or any day of it"},
     "first": {"type": first_day, "help": "the first report month"},
     "last": {"type": first_day, "help": "the last report month"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day that stays live, as YYYY-MM-DD"},
+    "decimals": {"type": int, "help": "how many decimals an amount may have"},
     "report": {"choices": list(publishing.HISTORIES), "help": "the statement to produce"},
     "horizon": {"type": _horizon, "help": "the days to expand rules over, as YYYY-MM-DD:YYYY-MM-DD"},
     "seed": {"type": int, "help": "the seed of the random draws"},

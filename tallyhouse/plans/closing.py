@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import Month, first_day
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.operators.joins import stacked
 from tallyhouse.plans.derived_tables import MONTHLY
-from tallyhouse.plans.journal_loads import journal_status, replace_journals
+from tallyhouse.plans.journal_loads import REJECTED, journal_status, replace_journals
 from tallyhouse.plans.publishing import read_report, write_reports
 from tallyhouse.plans.steps import require
 from tallyhouse.sources.files import JOURNALS, read_files
@@ -19,18 +19,22 @@ from tallyhouse.sources.warehouse import Warehouse
 _OPEN_CLOSE = "loaded_but_unpublished"
 
 
-def close_month(spark: SparkSession, source: str, target: str, month: Month = None, resume: bool = True) -> DataFrame:
+def close_month(
+    spark: SparkSession, source: str, target: str, month: Month = None, resume: bool = True, strict: bool = False
+) -> DataFrame:
     """Loads the journals at `source`, publishes the month's reports, and returns one summary row per book.
 
     The load's commit records that this close is under way. A close that stops before that commit
     has changed nothing. One that stops after it resumes with the reports, on the tables as loaded,
-    unless `resume` is off.
+    unless `resume` is off. With `strict`, a faulty journal stops the close instead of being set aside.
     """
     require(source=source, target=target)
     month, warehouse = first_day(month), Warehouse(spark, target)
     this_close = {"source": source, "month": str(month)}
     if not resume or warehouse.mark(_OPEN_CLOSE) != this_close:
         replace_journals(warehouse, read_files(spark, source, JOURNALS))
+        if strict and (rejected := warehouse.read(REJECTED.name).first()):
+            raise ValueError(f"entry {rejected.entry_no} of {rejected.file_name} cannot be loaded: {rejected.fault}")
         warehouse.commit({_OPEN_CLOSE: this_close})
     write_reports(warehouse, warehouse.read(MONTHLY.name), month)
     warehouse.commit({_OPEN_CLOSE: None})

@@ -1,13 +1,15 @@
-"""Keeps the stored postings, enriched postings and monthly totals: in full, or batch by batch.
+"""Keeps the stored postings, enriched postings and monthly totals: in full, by book, or batch by batch.
 
+Each of the three has one layout, so loads, merges and streams can take turns on one warehouse.
 `source` is a warehouse or a Parquet table of postings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import materialize
@@ -15,31 +17,33 @@ from tallyhouse.config import BOOK
 from tallyhouse.functions.money import total
 from tallyhouse.operators.derived import enrich_postings, monthly_account_totals
 from tallyhouse.plans.steps import add_to_table, require, together
+from tallyhouse.schemas import POSTING_FIELDS, TABLES, TOTAL
+from tallyhouse.sources.files import CSV_EXPORTS
 from tallyhouse.sources.postings_csv import write_postings_csv
 from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-_BY_MONTH = ("xtn_month",)
+# Where a posting came from; null in the columns of the other feeds.
+_ORIGIN = "file_id bigint, file_name string, entry_no int, posting_idx int, inferred boolean, export_id bigint"
+_TOTAL_KEYS = ("book_id", "xtn_month", "account", "commodity")
+_TOTALS = f"book_id bigint, xtn_month date, account string, commodity string, amount {TOTAL}, posting_count bigint"
 
-# Where whole books are loaded, an upsert replaces a book.
-POSTINGS = Table("postings", keys=BOOK)
-ENRICHED = Table("enriched", keys=BOOK, partition_by=_BY_MONTH)
-MONTHLY = Table("monthly", keys=BOOK, partition_by=_BY_MONTH)
+POSTINGS = Table("postings", "book_id", columns=f"{TABLES['postings']}, {_ORIGIN}")
+ENRICHED = Table("enriched", "book_id", by_month=True)
+MONTHLY = Table("monthly", "book_id", by_month=True, columns=f"{_TOTALS}, last_batch int")
 
-# Where postings trickle in, they are appended and an upsert replaces a single total.
-ENRICHED_LOG = Table("enriched", partition_by=_BY_MONTH)
-RUNNING_MONTHLY = Table("monthly", keys=("book_id", "xtn_month", "account", "commodity"), partition_by=_BY_MONTH)
-
-CSV_FILES = "postings_csv"
+# What the file loaders know of the stored postings. It no longer holds once another job has replaced them.
+JOURNAL_VERSIONS = Table("journal_versions", "book_id")
+EXPORTS_IN_FORCE = Table("exports_in_force", "book_id")
 
 
 def replace_postings(postings: DataFrame, target: str) -> DataFrame:
     """Makes `postings` the only postings at `target` and rebuilds the derived tables; returns them as stored."""
     require(target=target)
     warehouse = Warehouse(postings.sparkSession, target)
-    store_postings(warehouse, POSTINGS, postings)
+    replace_all_postings(warehouse, postings)
     warehouse.commit()
-    return warehouse.read(POSTINGS.name)
+    return read_postings(postings.sparkSession, target)
 
 
 def rebuild_derived_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -48,67 +52,88 @@ def rebuild_derived_tables(spark: SparkSession, source: str, target: str) -> Dat
     warehouse = Warehouse(spark, target)
     materialize_derived(warehouse, read_postings(spark, source))
     warehouse.commit()
-    return warehouse.read(MONTHLY.name)
+    return stored_totals(warehouse)
 
 
 def export_postings(spark: SparkSession, source: str, target: str) -> str:
     """Exports the postings at `source` as CSV files in place of an earlier export; returns their folder."""
     require(source=source, target=target)
     warehouse = Warehouse(spark, target)
-    warehouse.replace_files(CSV_FILES, partial(write_postings_csv, read_postings(spark, source)))
+    warehouse.replace_files(CSV_EXPORTS.table, partial(write_postings_csv, read_postings(spark, source)))
     warehouse.commit()
-    return warehouse.folders(CSV_FILES)[0]
+    return warehouse.folders(CSV_EXPORTS.table)[0]
 
 
 def merge_postings_batch(postings: DataFrame, batch: int, target: str) -> None:
-    """Adds a numbered batch of postings, however old their dates, to the stored monthly totals.
+    """Adds a numbered batch of postings, however old their dates, to the stored tables.
 
-    The batch number is committed together with the totals, so a batch that is delivered again, or
+    The batch number is committed together with them, so a batch that is delivered again, or
     rerun after a stop, counts exactly once. `last_batch` tells which batch last touched a total.
     """
     require(target=target)
     warehouse = Warehouse(postings.sparkSession, target)
     merged = warehouse.mark("merged_batches", [])
     if batch not in merged:
-        changes = monthly_account_totals(enrich_postings(postings)).withColumn("last_batch", F.lit(batch))
-        add_to_monthly(warehouse, changes, last_batch=F.max("last_batch"))
+        add_postings(warehouse, postings, batch)
         warehouse.commit({"merged_batches": [*merged, batch]})
 
 
-def store_postings(warehouse: Warehouse, table: Table, postings: DataFrame, keep_other_books: bool = False) -> None:
-    """Writes the postings and then their derived tables, uncommitted, in place of the stored ones."""
-    (warehouse.upsert if keep_other_books else warehouse.replace)(table, postings)
-    materialize_derived(warehouse, warehouse.last_written(table.name), keep_other_books)
+def replace_all_postings(warehouse: Warehouse, postings: DataFrame) -> None:
+    """Writes the postings and then their derived tables, uncommitted, in place of all stored ones."""
+    warehouse.forget(JOURNAL_VERSIONS, EXPORTS_IN_FORCE)
+    warehouse.replace(POSTINGS, postings)
+    materialize_derived(warehouse, warehouse.read(POSTINGS.name))
 
 
-def materialize_derived(warehouse: Warehouse, postings: DataFrame, keep_other_books: bool = False) -> None:
+def materialize_derived(warehouse: Warehouse, postings: DataFrame) -> None:
     """Writes the derived tables of the postings, uncommitted, in place of the stored ones."""
-    write = warehouse.upsert if keep_other_books else warehouse.replace
+    _write_derived(warehouse, postings, warehouse.replace)
+
+
+def refresh_books(warehouse: Warehouse, postings: DataFrame) -> None:
+    """Given all postings of some books, writes their derived rows, uncommitted. Other books keep theirs."""
+    _write_derived(warehouse, postings, partial(warehouse.upsert, keys=BOOK))
+
+
+def add_postings(warehouse: Warehouse, postings: DataFrame, batch: int | None = None) -> None:
+    """Adds new postings, uncommitted, to both derived tables, and to the postings if those are stored too."""
     enriched = enrich_postings(postings)
-    monthly = monthly_account_totals(enriched)
-    together(warehouse.spark, partial(write, ENRICHED, enriched), partial(write, MONTHLY, monthly))
+    changes = monthly_account_totals(enriched).withColumn("last_batch", F.lit(batch).cast("int"))
+    sums = {"amount": total(), "posting_count": F.sum("posting_count"), "last_batch": F.max("last_batch")}
+    steps = [
+        partial(warehouse.append, ENRICHED, enriched),
+        partial(add_to_table, warehouse, MONTHLY, changes, _TOTAL_KEYS, **sums),
+    ]
+    if warehouse.has(POSTINGS.name):
+        steps.append(partial(warehouse.append, POSTINGS, postings))
+    together(warehouse.spark, *steps)
 
 
-def add_to_monthly(warehouse: Warehouse, changes: DataFrame, **combine: Column) -> None:
-    """Adds the monthly totals of new postings to the stored ones, uncommitted."""
-    add_to_table(warehouse, RUNNING_MONTHLY, changes, amount=total(), posting_count=F.sum("posting_count"), **combine)
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """The monthly totals, without the batches that touched them."""
+    return warehouse.read(MONTHLY.name).drop("last_batch")
 
 
 def read_postings(spark: SparkSession, source: str) -> DataFrame:
     """The postings at `source`."""
     warehouse = Warehouse(spark, source)
-    return warehouse.read(POSTINGS.name) if warehouse.exists() else read_parquet(spark, source, "postings")
+    postings = warehouse.read(POSTINGS.name) if warehouse.exists() else read_parquet(spark, source, "postings")
+    return postings.select(*BOOK, *POSTING_FIELDS, "received_at")
 
 
 def read_derived(spark: SparkSession, source: str) -> DataFrame:
     """The cheapest input for one report: the stored monthly totals, or else the enriched postings."""
     warehouse = Warehouse(spark, source)
-    if warehouse.has(MONTHLY.name):
-        return warehouse.read(MONTHLY.name)
-    return enrich_postings(read_postings(spark, source))
+    return stored_totals(warehouse) if warehouse.has(MONTHLY.name) else enrich_postings(read_postings(spark, source))
 
 
 def read_monthly(spark: SparkSession, source: str) -> DataFrame:
     """The input for several reports: the stored monthly totals, or else those totals computed once."""
     rows = read_derived(spark, source)
     return rows if "posting_count" in rows.columns else materialize(monthly_account_totals(rows))
+
+
+def _write_derived(warehouse: Warehouse, postings: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
+    enriched = enrich_postings(postings)
+    monthly = monthly_account_totals(enriched)
+    together(warehouse.spark, partial(write, ENRICHED, enriched), partial(write, MONTHLY, monthly))

@@ -1,4 +1,4 @@
-"""Stores typed entries, balances them into postings, and applies a feed of edits to them."""
+"""Stores typed entries, balances them into postings, applies a feed of edits to them, and keeps their history."""
 
 from __future__ import annotations
 
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.money import total
 from tallyhouse.operators.entries import ENTRY_COLUMNS, check_entries, infer_elided_amounts, winning_edits
+from tallyhouse.operators.entry_history import original_versions, with_edits
 from tallyhouse.operators.filters import with_values
 from tallyhouse.plans.steps import add_to_table, require, together
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 # A deleted entry keeps its row, so that an older put arriving later cannot revive it.
-ENTRIES = Table("entries", keys=("txn_id",))
-BALANCES = Table("balances", keys=("book_id", "account", "commodity"))
+ENTRIES = Table("entries", "txn_id")
+BALANCES = Table("balances", "book_id")
+HISTORY = Table("entry_history", "txn_id")
 ENTRY_POSTINGS = Table("entry_postings")
 UNSOUND = Table("unsound_entries")
 
+_HOLDING = ("book_id", "account", "commodity")
+
 
 def balance_entries(entries: DataFrame, target: str) -> DataFrame:
     """Stores and returns the postings of the sound entries, and sets the others aside with their reason."""
@@ -58,17 +62,17 @@ def merge_entry_edits(edits: DataFrame, target: str) -> DataFrame:
 
 def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
     """Writes, uncommitted, the entries whose latest edit is newer than what is stored for them."""
-    stored = warehouse.lookup(ENTRIES.name, edits.select("txn_id"))
+    stored = warehouse.lookup(ENTRIES, edits.select("txn_id"))
     age, stored_age = F.struct("edited_at", "edit_id"), F.struct("before.edited_at", "before.edit_id")
     changed = checkpoint(
         winning_edits(edits)
         .join(stored.select("txn_id", F.struct("*").alias("before")), "txn_id", "left")
         .where(F.col("before.edit_id").isNull() | (age > stored_age))
     )
-    warehouse.upsert(ENTRIES, changed.select(*stored.columns))
+    warehouse.upsert(ENTRIES, changed.select(*stored.columns), ["txn_id"])
     if warehouse.has(BALANCES.name):
         changes = _balance_changes(added=_surviving(changed), withdrawn=_surviving(changed.select("before.*")))
-        add_to_table(warehouse, BALANCES, changes, balance=total("balance"), leg_count=F.sum("leg_count"))
+        add_to_table(warehouse, BALANCES, changes, _HOLDING, balance=total("balance"), leg_count=F.sum("leg_count"))
 
 
 def current_entries(warehouse: Warehouse) -> DataFrame:
@@ -81,6 +85,24 @@ def current_balances(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(BALANCES.name).where(F.col("leg_count") > 0)
 
 
+def start_history(entries: DataFrame, target: str) -> None:
+    """Stores the entries as the first versions of an audit trail, unless `target` already has one."""
+    require(target=target)
+    warehouse = Warehouse(entries.sparkSession, target)
+    if not warehouse.has(HISTORY.name):
+        warehouse.replace(HISTORY, original_versions(entries))
+        warehouse.commit()
+
+
+def record_edits(edits: DataFrame, target: str) -> DataFrame:
+    """Adds edits, however late or often delivered, to the audit trail at `target`; returns the whole trail."""
+    require(target=target)
+    warehouse = Warehouse(edits.sparkSession, target)
+    warehouse.upsert(HISTORY, with_edits(warehouse.lookup(HISTORY, edits.select("txn_id")), edits), ["txn_id"])
+    warehouse.commit()
+    return warehouse.read(HISTORY.name)
+
+
 def _surviving(versions: DataFrame) -> DataFrame:
     return versions.where(F.col("op") == "put")
 
@@ -88,6 +110,6 @@ def _surviving(versions: DataFrame) -> DataFrame:
 def _balance_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
     legs = infer_elided_amounts(added).withColumn("sign", F.lit(1))
     legs = legs.unionByName(infer_elided_amounts(withdrawn).withColumn("sign", F.lit(-1)))
-    return legs.groupBy(*BALANCES.keys).agg(
+    return legs.groupBy(*_HOLDING).agg(
         total(F.col("sign") * F.col("amount")).alias("balance"), F.sum("sign").alias("leg_count")
     )

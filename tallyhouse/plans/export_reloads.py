@@ -9,15 +9,14 @@ from tallyhouse.cluster import checkpoint
 from tallyhouse.config import BOOK
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import latest
-from tallyhouse.plans.derived_tables import MONTHLY, POSTINGS, store_postings
+from tallyhouse.plans.derived_tables import EXPORTS_IN_FORCE, MONTHLY, POSTINGS, refresh_books
 from tallyhouse.plans.steps import require, together
-from tallyhouse.schemas import POSTING_FIELDS
-from tallyhouse.sources.csv_exports import check_exports, read_records
+from tallyhouse.schemas import CENT_DECIMALS, POSTING_FIELDS
+from tallyhouse.sources.csv_exports import check_exports, read_records, valid_postings
 from tallyhouse.sources.files import CSV_EXPORTS, TextFiles, read_files
 from tallyhouse.sources.warehouse import Table, Warehouse
 
-IN_FORCE = Table("exports_in_force", keys=BOOK)
-REJECTED = Table("rejected_exports", keys=("export_id",))
+REJECTED = Table("rejected_exports", "book_id")
 
 _EXPORT = ("book_id", "exported_at", "export_id")
 
@@ -28,30 +27,47 @@ def reload_csv_exports(spark: SparkSession, source: str, target: str) -> DataFra
     warehouse = Warehouse(spark, target)
     apply_exports(warehouse, read_files(spark, source, CSV_EXPORTS))
     warehouse.commit()
-    return warehouse.read(POSTINGS.name)
+    return warehouse.read(POSTINGS.name).select("book_id", "export_id", *POSTING_FIELDS)
 
 
 def apply_exports(warehouse: Warehouse, files: TextFiles) -> None:
     """Replaces, uncommitted, the postings and derived rows of the books that have a newer valid export.
 
-    Other books are not rewritten. Faulty exports are set aside with their reason.
+    Faulty exports are set aside with their reason. All exports are parsed down to a verdict, and only those
+    that come into force are read again for their postings.
     """
-    records = checkpoint(read_records(files))
-    exports = checkpoint(files.catalog.join(check_exports(records), ["export_id", "book_id"]))
+    exports = judge_exports(files)
     valid = exports.where("valid").select(*_EXPORT)
-    current = warehouse.lookup(IN_FORCE.name, valid.select(*BOOK)) if warehouse.has(IN_FORCE.name) else valid.limit(0)
-    warehouse.upsert(IN_FORCE, latest(valid.unionByName(current), BOOK, _EXPORT).join(current, "export_id", "anti"))
-    chosen = join_on(records, warehouse.last_written(IN_FORCE.name), ["export_id"], "semi")
-    postings = chosen.select("book_id", "export_id", *POSTING_FIELDS)
+    newest = latest(valid, BOOK, _EXPORT)
+    if warehouse.has(EXPORTS_IN_FORCE.name):
+        current = warehouse.lookup(EXPORTS_IN_FORCE, valid.select(*BOOK))
+        newest = latest(valid.unionByName(current), BOOK, _EXPORT).join(current, "export_id", "anti")
+    postings = valid_postings(read_records(files.only(newest)))
     together(
         warehouse.spark,
-        lambda: warehouse.upsert(REJECTED, exports.where(~F.col("valid")).select(*_EXPORT, "fault")),
-        lambda: store_postings(warehouse, POSTINGS, postings, keep_other_books=True),
+        lambda: refresh_books(warehouse, warehouse.upsert(POSTINGS, postings, BOOK)),
+        lambda: warehouse.upsert(EXPORTS_IN_FORCE, newest, BOOK),
+        lambda: warehouse.upsert(REJECTED, rejected_exports(exports), ("book_id", "export_id")),
     )
 
 
+def newest_records(files: TextFiles) -> DataFrame:
+    """The postings of each book's newest valid export, without storing them."""
+    return valid_postings(read_records(files.only(latest(judge_exports(files).where("valid"), BOOK, _EXPORT))))
+
+
+def judge_exports(files: TextFiles, decimals: int = CENT_DECIMALS) -> DataFrame:
+    """The catalog of the exports with each one's verdict, computed once."""
+    return checkpoint(files.catalog.join(check_exports(read_records(files, decimals)), ["export_id", "book_id"]))
+
+
+def rejected_exports(exports: DataFrame) -> DataFrame:
+    """Those of `judge_exports` that have a fault."""
+    return exports.where(~F.col("valid")).select(*_EXPORT, "fault")
+
+
 def monthly_by_export(warehouse: Warehouse) -> DataFrame:
     """The stored monthly totals, each with the export it came from."""
-    return join_on(warehouse.read(MONTHLY.name), warehouse.read(IN_FORCE.name), BOOK).select(
+    return join_on(warehouse.read(MONTHLY.name), warehouse.read(EXPORTS_IN_FORCE.name), BOOK).select(
         "book_id", "xtn_month", "account", "commodity", "export_id", "amount", "posting_count"
     )

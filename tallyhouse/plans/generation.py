@@ -6,14 +6,14 @@ read them. Whatever cannot be used is set aside with its reason in a table besid
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint, shuffle_partitions, spread
 from tallyhouse.config import BOOK, HORIZON, SEED, Horizon
-from tallyhouse.functions.columns import first_label
+from tallyhouse.functions.columns import all_of, first_label
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.schedules import check_rules, project_entries, project_postings
 from tallyhouse.plans.steps import require, together
@@ -21,8 +21,10 @@ from tallyhouse.sources.files import JOURNALS, RULE_FILES, read_files
 from tallyhouse.sources.journals import (
     check_writable,
     is_writable_account,
+    is_writable_amount,
     is_writable_payee,
     journal_text,
+    number_entries,
     write_journal,
 )
 from tallyhouse.sources.rule_files import RULE_KEYS, check_rule_files, read_elements, schedule_rules
@@ -44,7 +46,7 @@ def write_journals(spark: SparkSession, source: str, target: str) -> DataFrame:
     texts = journal_text(entries.where(F.col("fault").isNull()), BOOK, tie_break="txn_id")
     together(
         spark,
-        lambda: _store_journals(warehouse, texts.select("txn_id", "book_id", "entry_no", "entry_text"), BOOK),
+        *_journal_writes(warehouse, texts, BOOK, ("txn_id", "book_id")),
         lambda: warehouse.replace(UNWRITABLE, with_values(entries, "fault")),
     )
     warehouse.commit()
@@ -68,38 +70,32 @@ def project_schedule(
 
 
 def generate_journals(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    horizon: Horizon = HORIZON,
-    seed: int = SEED,
-    check_text: bool = False,
+    spark: SparkSession, source: str, target: str, horizon: Horizon = HORIZON, seed: int = SEED
 ) -> DataFrame:
     """Writes one journal per JSON rule file at `source`; returns each entry's number and text.
 
-    Payees and accounts are written as they stand. With `check_text`, a rule whose text would keep
-    its journal from loading, such as a payee with a line break, is set aside instead.
+    A rule that would keep its journal from loading, by a payee with a line break or an amount that is too
+    long for instance, is set aside like an unusable one. The other rules of its file stay in.
     """
     require(source=source, target=target)
     warehouse = Warehouse(spark, target)
     elements = checkpoint(read_elements(read_files(spark, source, RULE_FILES)))
-    rules = check_rules(schedule_rules(elements))
-    if check_text:
-        unwritable = {
-            "payee": ~F.forall("payees", is_writable_payee),
-            "account": ~F.forall("legs.account", is_writable_account),
-        }
-        rules = rules.withColumn("fault", F.coalesce("fault", first_label(unwritable)))
+    numbers = (F.forall(f"legs.{name}", is_writable_amount) for name in ("amount", "low", "high"))
+    unwritable = {
+        "payee": ~F.forall("payees", is_writable_payee),
+        "account": ~F.forall("legs.account", is_writable_account),
+        "amount": ~all_of(numbers),
+    }
+    rules = check_rules(schedule_rules(elements)).withColumn("fault", F.coalesce("fault", first_label(unwritable)))
     # Dealing the rules out keeps a file with very many of them from being expanded by one task.
     rules = checkpoint(rules.repartition(shuffle_partitions(spark), *RULE_KEYS))
 
     journal = ("book_id", "rule_file_id")
     entries = project_entries(rules.where(F.col("fault").isNull()), horizon, seed, RULE_KEYS)
     texts = journal_text(entries, journal, tie_break="rule_idx")
-    texts = texts.select(*RULE_KEYS, "xtn_date", "book_id", "entry_no", "entry_text")
     together(
         spark,
-        lambda: _store_journals(warehouse, texts, journal),
+        *_journal_writes(warehouse, texts, journal, (*RULE_KEYS, "xtn_date", "book_id")),
         lambda: warehouse.replace(REJECTED, with_values(check_rule_files(elements), "fault")),
         lambda: warehouse.replace(UNUSABLE, with_values(rules, "fault")),
     )
@@ -107,8 +103,11 @@ def generate_journals(
     return warehouse.read(JOURNAL_TEXT.name)
 
 
-def _store_journals(warehouse: Warehouse, texts: DataFrame, journal: Sequence[str]) -> None:
-    """Writes numbered entries as a table, and from that as journal files."""
-    warehouse.replace(JOURNAL_TEXT, texts)
-    stored = warehouse.read(JOURNAL_TEXT.name)
-    warehouse.replace_files(JOURNALS.table, lambda folder: write_journal(stored, folder, journal))
+def _journal_writes(
+    warehouse: Warehouse, texts: DataFrame, journal: Sequence[str], keys: Sequence[str]
+) -> list[Callable[[], None]]:
+    """The steps that write entries as a numbered table, and as journal files."""
+    return [
+        lambda: warehouse.replace(JOURNAL_TEXT, number_entries(texts, journal).select(*keys, "entry_no", "entry_text")),
+        lambda: warehouse.replace_files(JOURNALS.table, lambda folder: write_journal(texts, folder, journal)),
+    ]

@@ -1,7 +1,8 @@
 """Loads journal files into a warehouse.
 
 Of all versions of a book's file, the newest without a fault is in force. A faulty or empty
-version is set aside and never displaces a good one.
+version is set aside and never displaces a good one. All versions are parsed down to their
+faults, and only those that come into force are read again for their postings.
 """
 
 from __future__ import annotations
@@ -11,20 +12,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.money import total_or_zero
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import stacked
 from tallyhouse.operators.ordered import latest
-from tallyhouse.plans.derived_tables import MONTHLY, materialize_derived, store_postings
+from tallyhouse.plans.derived_tables import (
+    JOURNAL_VERSIONS,
+    MONTHLY,
+    POSTINGS,
+    refresh_books,
+    replace_all_postings,
+    stored_totals,
+)
 from tallyhouse.plans.steps import require, together
 from tallyhouse.sources.files import JOURNALS, TextFiles, read_files
 from tallyhouse.sources.journals import entry_postings, faulty_entries, read_entries
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 _NAME = ("book_id", "file_name")
+_VERSION = ("book_id", "file_id")
 _AGE = ("saved_at", "file_id")
 
-JOURNAL_POSTINGS = Table("postings", keys=_NAME)
-VERSIONS = Table("journal_versions", keys=("file_id",))
-REJECTED = Table("rejected_journal_entries", keys=("file_id",))
+REJECTED = Table("rejected_journal_entries", "book_id")
 
 
 def load_journals(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -37,80 +44,75 @@ def load_journals(spark: SparkSession, source: str, target: str) -> DataFrame:
     warehouse = Warehouse(spark, target)
     replace_journals(warehouse, read_files(spark, source, JOURNALS))
     warehouse.commit()
-    return warehouse.read(MONTHLY.name)
+    return stored_totals(warehouse)
 
 
 def replace_journals(warehouse: Warehouse, files: TextFiles) -> None:
     """The writes of `load_journals`, uncommitted."""
-    entries, arrived = _check(files)
-    versions = arrived
-    if warehouse.has(VERSIONS.name):
+    rejects, arrived = _check(files)
+    versions, was_loaded = arrived, warehouse.has(JOURNAL_VERSIONS.name)
+    if was_loaded:
         if arrived.isEmpty():
             raise ValueError("the source lists no journals; refusing to unload all of them")
         versions = arrived.unionByName(_stored_versions(warehouse, arrived).join(arrived, "file_id", "anti"))
-    in_force = checkpoint(_in_force(versions))
-    postings = _postings(entries, in_force)
-    if warehouse.has(VERSIONS.name):
-        kept = in_force.join(arrived, "file_id", "anti")
-        postings = postings.unionByName(join_on(warehouse.read(JOURNAL_POSTINGS.name), kept, ["file_id"], "semi"))
+    in_force = _in_force(versions)
+    postings = _postings(files, in_force)
+    if was_loaded:
+        kept = in_force.join(arrived, "file_id", "anti").select(*_VERSION)
+        postings = stacked(postings, warehouse.lookup(POSTINGS, checkpoint(kept)))
+    replace_all_postings(warehouse, postings)
     together(
         warehouse.spark,
-        lambda: warehouse.replace(VERSIONS, versions),
-        lambda: warehouse.replace(REJECTED, _rejects(entries, arrived)),
-        lambda: store_postings(warehouse, JOURNAL_POSTINGS, postings),
+        lambda: warehouse.replace(JOURNAL_VERSIONS, versions),
+        lambda: warehouse.replace(REJECTED, rejects),
     )
 
 
 def add_journal_versions(warehouse: Warehouse, files: TextFiles) -> None:
-    """Takes in newly saved versions, uncommitted. Only files with a new version in force are written.
+    """Takes in newly saved versions, uncommitted. Only the buckets of their books are read and written.
 
-    If the warehouse has derived tables, they are refreshed for the books of those files.
+    If the warehouse has derived tables, they are refreshed for the books with a new version in force.
     """
-    entries, arrived = _check(files)
+    rejects, arrived = _check(files)
     together(
         warehouse.spark,
-        lambda: warehouse.upsert(VERSIONS, arrived),
-        lambda: warehouse.upsert(REJECTED, _rejects(entries, arrived)),
+        lambda: warehouse.upsert(JOURNAL_VERSIONS, arrived, _VERSION),
+        lambda: warehouse.upsert(REJECTED, rejects, _VERSION),
     )
-    warehouse.upsert(JOURNAL_POSTINGS, _postings(entries, _in_force(_stored_versions(warehouse, arrived))))
+    in_force = checkpoint(_in_force(_stored_versions(warehouse, arrived)))
+    loaded = warehouse.upsert(POSTINGS, _postings(files, in_force), _NAME)
     if warehouse.has(MONTHLY.name):
-        books = warehouse.last_written(JOURNAL_POSTINGS.name).select("book_id")
-        materialize_derived(warehouse, warehouse.lookup(JOURNAL_POSTINGS.name, books), keep_other_books=True)
+        refresh_books(warehouse, warehouse.lookup(POSTINGS, loaded.select("book_id")))
 
 
 def journal_status(warehouse: Warehouse) -> DataFrame:
     """One row per book and file name: its versions, the one in force and the postings stored for it."""
-    files = warehouse.read(VERSIONS.name).groupBy(*_NAME).agg(
+    files = warehouse.read(JOURNAL_VERSIONS.name).groupBy(*_NAME).agg(
         F.max(F.when(F.col("valid"), F.struct(*_AGE)))["file_id"].alias("file_id"),
         F.count("*").alias("versions_seen"),
         F.count_if(~F.col("valid")).alias("versions_rejected"),
     )
-    stored = warehouse.read(JOURNAL_POSTINGS.name).groupBy(*_NAME).agg(
+    stored = warehouse.read(POSTINGS.name).groupBy(*_NAME).agg(
         F.count("*").alias("posting_count"), total_or_zero(where=F.col("amount") > 0).alias("debit_total")
     )
     return files.join(stored, list(_NAME), "left").fillna(0, ["posting_count", "debit_total"])
 
 
 def _check(files: TextFiles) -> tuple[DataFrame, DataFrame]:
-    """Parses the files once. Returns their entries, and their catalog with a `valid` flag."""
-    entries = checkpoint(read_entries(files))
-    verdicts = entries.groupBy("file_id").agg((F.count("fault") == 0).alias("valid"))
-    return entries, checkpoint(files.catalog.join(verdicts, "file_id"))
+    """The faulty entries of the files, and their catalog with a `valid` flag."""
+    rejects = checkpoint(faulty_entries(read_entries(files), "file_name"))
+    faulty = rejects.select("file_id", F.lit(False).alias("valid")).distinct()
+    return rejects, checkpoint(files.catalog.join(faulty, "file_id", "left").fillna({"valid": True}))
 
 
 def _stored_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """All stored versions that have the book and name of one of the files."""
-    return join_on(warehouse.read(VERSIONS.name), files.select(*_NAME).distinct(), _NAME, "semi")
+    return warehouse.lookup(JOURNAL_VERSIONS, files.select(*_NAME))
 
 
 def _in_force(versions: DataFrame) -> DataFrame:
-    return latest(versions.where("valid"), _NAME, _AGE).select("file_id", "file_name")
+    return latest(versions.where("valid"), _NAME, _AGE)
 
 
-def _postings(entries: DataFrame, in_force: DataFrame) -> DataFrame:
-    postings = entry_postings(join_on(entries, in_force, ["file_id"]), "file_name")
-    return postings.withColumns(dict.fromkeys(("checknum", "tags"), F.lit(None).cast("string")))
-
-
-def _rejects(entries: DataFrame, versions: DataFrame) -> DataFrame:
-    return join_on(faulty_entries(entries), versions.select("file_id", "file_name"), ["file_id"])
+def _postings(files: TextFiles, in_force: DataFrame) -> DataFrame:
+    return entry_postings(read_entries(files.only(in_force)), "file_name")

@@ -6,6 +6,7 @@ at will. `source` is a warehouse or a Parquet table of postings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -26,6 +27,9 @@ from tallyhouse.operators.statements import (
 from tallyhouse.plans.derived_tables import read_derived, read_monthly
 from tallyhouse.plans.steps import require, together
 from tallyhouse.schemas import TOTAL
+from tallyhouse.sources.files import book_of
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.storage import write_contents
 from tallyhouse.sources.warehouse import Warehouse
 
 # Stored rows have no order, so none is paid for.
@@ -58,8 +62,7 @@ def publish_pages(spark: SparkSession, source: str, target: str, month: Month =
     """Stores and returns every book's report page for one month, by default the current one."""
     require(source=source, target=target)
     warehouse, monthly, month = Warehouse(spark, target), read_monthly(spark, source), first_day(month)
-    pages = render_pages(**{name: build(monthly, month) for name, build in REPORTS.items()}, month=month)
-    _write_month(warehouse, PAGES, pages.sortWithinPartitions("book_id"), month)
+    _write_month(warehouse, PAGES, _pages(monthly, month).sortWithinPartitions("book_id"), month)
     warehouse.commit()
     return read_report(warehouse, PAGES, month)
 
@@ -70,6 +73,26 @@ def read_page(spark: SparkSession, target: str, book_id: int, month: Month = Non
     return page.html if page else None
 
 
+def write_page_files(spark: SparkSession, source: str, folder: str, month: Month = None, *more_months: Month) -> None:
+    """Writes every book's page of a month, by default the current one, as `book_id=N/YYYY-MM-01.html`.
+
+    The executors write the files, and each appears whole. A rerun replaces that month's files and no others.
+    """
+    require(source=source, folder=folder)
+    monthly, site = read_monthly(spark, source), Folder(spark, folder)
+    site.create()
+    uri = F.concat(F.lit(f"{site}/book_id="), F.col("book_id").cast("string"), F.lit("/"), "file_name").alias("uri")
+    for each in (month, *more_months):
+        write_contents(_pages(monthly, first_day(each)).select(uri, F.col("html").cast("binary").alias("content")))
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `book_id`, `file_name` and `html` of every page that `write_page_files` has written to a folder."""
+    pages = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+    book = book_of("_metadata.file_path").alias("book_id")
+    return pages.select(book, "_metadata.file_name", F.col("value").alias("html"))
+
+
 def backfill_statements(
     spark: SparkSession, source: str, target: str, first: Month, last: Month, report: str = "income_statement"
 ) -> DataFrame:
@@ -87,8 +110,8 @@ def read_report(warehouse: Warehouse, name: str, month: Month) -> DataFrame:
     return warehouse.read(name, [first_day(month)]).drop("report_month")
 
 
-def report_lines(warehouse: Warehouse) -> DataFrame:
-    """The headline figures of all stored reports and months as one long table of `line` and `value`."""
+def report_lines(warehouse: Warehouse, months: Sequence[date] | None = None) -> DataFrame:
+    """The headline figures of the stored reports, of all months or some, as one long table of `line` and `value`."""
     statement = {"this_month": F.col("account")}
     labels = {
         "income_statement": statement,
@@ -102,11 +125,15 @@ def report_lines(warehouse: Warehouse) -> DataFrame:
             F.struct(label.alias("line"), F.col(figure).cast(TOTAL).alias("value"))
             for figure, label in labels[name].items()
         ]
-        report = warehouse.read(name)
+        report = warehouse.read(name, months)
         return report.select("report_month", "book_id", F.lit(name).alias("report"), F.inline(F.array(*pairs)))
 
     return stacked(*map(lines, labels))
 
 
+def _pages(monthly: DataFrame, month: date) -> DataFrame:
+    return render_pages(**{name: build(monthly, month) for name, build in REPORTS.items()}, month=month)
+
+
 def _write_month(warehouse: Warehouse, name: str, report: DataFrame, month: date) -> None:
     warehouse.replace_slices(name, report.select(F.lit(month).alias("report_month"), "*"), "report_month", [month])

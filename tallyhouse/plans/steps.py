@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -27,17 +27,15 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
-def add_to_table(warehouse: Warehouse, table: Table, changes: DataFrame, **combine: Column) -> None:
-    """Combines `changes`, one row per key, with the stored rows of the same keys, and upserts the result.
+def add_to_table(
+    warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequence[str], **combine: Column
+) -> DataFrame:
+    """Combines `changes`, one row per key, with the stored rows of the same keys; upserts and returns the result.
 
     `combine` gives the aggregate for every other column. Only the partitions that change are read.
     """
     if warehouse.has(table.name):
         changes = checkpoint(changes)
-        stored = warehouse.lookup(table.name, changes.select(*table.keys))
-        for name in table.partition_by:
-            folder = F.coalesce(F.col(name).cast("string"), F.lit(""))
-            stored = stored.where(folder.isin(changes.agg(F.collect_set(folder)).first()[0]))
         combined = (how.alias(name) for name, how in combine.items())
-        changes = stored.unionByName(changes).groupBy(*table.keys).agg(*combined)
-    warehouse.upsert(table, changes)
+        changes = warehouse.lookup(table, changes.select(*keys)).unionByName(changes).groupBy(*keys).agg(*combined)
+    return warehouse.upsert(table, changes, keys)

@@ -20,10 +20,11 @@ def run_what_if(
     """Expands the rule files at `source` into journals, loads those and publishes the month's reports.
 
     The month defaults to the horizon's last. Returns one row per book: how much of its plan was used
-    and set aside, and the headline figures that the plan leads to.
+    and set aside, and the headline figures that the plan leads to. If a journal does not load, nothing
+    is published.
     """
-    generate_journals(spark, source, target, horizon, seed, check_text=True)
-    figures = close_month(spark, target, target, month or horizon.end, resume=False).drop("files_loaded")
+    generate_journals(spark, source, target, horizon, seed)
+    figures = close_month(spark, target, target, month or horizon.end, resume=False, strict=True).drop("files_loaded")
     warehouse = Warehouse(spark, target)
     counted = {
         "rule_files": read_files(spark, source, RULE_FILES).catalog,

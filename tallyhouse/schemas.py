@@ -1,6 +1,7 @@
 """Column types and the schemas of the input tables."""
 
-MONEY = "decimal(18,2)"
+WHOLE_DIGITS, CENT_DECIMALS = 16, 2
+MONEY = f"decimal({WHOLE_DIGITS + CENT_DECIMALS},{CENT_DECIMALS})"
 TOTAL = "decimal(28,2)"
 MONTHS = "decimal(28,1)"
 

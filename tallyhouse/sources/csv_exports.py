@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
 from tallyhouse.functions.columns import evaluated_once, first_label
+from tallyhouse.functions.dates import journal_date
 from tallyhouse.functions.text import occurrences
-from tallyhouse.operators.filters import with_values
+from tallyhouse.operators.filters import without_faults
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.versions import diff_versions
-from tallyhouse.schemas import POSTING_FIELDS
+from tallyhouse.schemas import CENT_DECIMALS, POSTING_FIELDS, WHOLE_DIGITS
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
-from tallyhouse.sources.postings_csv import bad_fields, typed_fields
 
 _EXPORT = ("export_id", "book_id")
+_PART = (*_EXPORT, "part")
 
 # What can be wrong with an export. It is reported under the first of these that it has.
 _FAULTS = ("empty", "syntax", "date", "amount", "cleared")
@@ -30,11 +31,19 @@ _RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _FIELD = r'("(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
-def read_records(files: TextFiles) -> DataFrame:
-    """One row per record with its typed fields and a `fault` or null. An empty export has one row too."""
-    records = _split_bodies(files.bodies)
+def read_records(files: TextFiles, decimals: int = CENT_DECIMALS, escape: str = '"') -> DataFrame:
+    """One row per record with its typed fields and a `fault` or null. An empty export has one row too.
+
+    Amounts keep so many `decimals`, and one that needs more is a fault. `escape` is the character before a
+    quote inside a field.
+    """
+
+    def with_quotes_doubled(rows: DataFrame, text: str) -> DataFrame:
+        return rows if escape == '"' else rows.withColumn(text, F.replace(text, F.lit(f'{escape}"'), F.lit('""')))
+
+    records = _split_bodies(with_quotes_doubled(files.bodies, "body"))
     if files.lines is not None:
-        records = records.unionByName(_gather_lines(files.lines))
+        records = records.unionByName(_gather_lines(with_quotes_doubled(files.lines, "line")))
 
     record = F.col("record")
     unended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -45,8 +54,19 @@ def read_records(files: TextFiles) -> DataFrame:
         .withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(POSTING_FIELDS)})
     )
     malformed = (F.size("fields") != len(POSTING_FIELDS)) | (F.array_join("fields", ",") != record)
-    fault = first_label({"empty": record.isNull(), "syntax": malformed, **bad_fields()})
-    return texts.select(*_EXPORT, *typed_fields(), fault.alias("fault"))
+    fits = F.col("amount").rlike(rf"\A-?0*[0-9]{{1,{WHOLE_DIGITS}}}(?:\.(?=[0-9])[0-9]{{0,{decimals}}}0*)?\z")
+    fault = first_label(
+        {
+            "empty": record.isNull(),
+            "syntax": malformed,
+            "date": F.col("xtn_date").isNotNull() & journal_date("xtn_date").isNull(),
+            "amount": ~fits,
+            "cleared": F.length("cleared") > 1,
+        }
+    )
+    amount = F.when(fits, F.col("amount").cast(f"decimal({WHOLE_DIGITS + decimals},{decimals})"))
+    typed = {"xtn_date": journal_date("xtn_date"), "amount": amount, "fault": fault}
+    return texts.select(*_EXPORT, *(typed.get(name, F.col(name)).alias(name) for name in (*POSTING_FIELDS, "fault")))
 
 
 def _unquote(field: Column) -> Column:
@@ -75,13 +95,13 @@ def _gather_lines(lines: DataFrame) -> DataFrame:
     ends_with_cr = F.max_by(F.col("line").endswith("\r"), F.struct("block", "position"))
     is_sound = F.bool_and(well_quoted) & (F.max("quotes") % 2 == 0) & (ends_with_lf | ~ends_with_cr)
 
-    counted = checkpoint(count_through(lines, _EXPORT, quotes=quotes))
-    verdicts = counted.groupBy(*_EXPORT).agg(is_sound.alias("sound"))
-    damaged = checkpoint(verdicts.where(~F.col("sound")).select(*_EXPORT, F.lit('"').alias("record")))
-    sound = join_on(counted, damaged, _EXPORT, "anti")
-    numbered = count_through(sound, _EXPORT, record_no=(~starts_quoted).cast("int"))
-    records = numbered.groupBy(*_EXPORT, "record_no").agg(joined_lines().alias("record"))
-    return records.drop("record_no").unionByName(damaged)
+    counted = checkpoint(count_through(lines, _PART, quotes=quotes))
+    verdicts = counted.groupBy(*_PART).agg(is_sound.alias("sound"))
+    damaged = checkpoint(verdicts.where(~F.col("sound")).select(*_PART, F.lit('"').alias("record")))
+    sound = join_on(counted, damaged, _PART, "anti")
+    numbered = count_through(sound, _PART, record_no=(~starts_quoted).cast("int"))
+    records = numbered.groupBy(*_PART, "record_no").agg(joined_lines().alias("record"))
+    return records.drop("record_no").unionByName(damaged).drop("part")
 
 
 def check_exports(records: DataFrame) -> DataFrame:
@@ -95,11 +115,15 @@ def check_exports(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_postings(records: DataFrame) -> DataFrame:
+    """The postings of records that must all be without a fault; one that has a fault fails the job."""
+    return without_faults(records, *_EXPORT)
+
+
 def read_exports(files: TextFiles) -> DataFrame:
-    """One posting per record of every export that has no fault."""
-    records = checkpoint(read_records(files))
-    faulty_exports = with_values(records, "fault").select("export_id").distinct()
-    return join_on(records, faulty_exports, ["export_id"], "anti").drop("fault")
+    """One posting per record of every export that has no fault. Only verdicts are kept in between."""
+    valid = checkpoint(check_exports(read_records(files)).where("valid"))
+    return valid_postings(read_records(files.only(valid)))
 
 
 def diff_exports(files: TextFiles) -> DataFrame:

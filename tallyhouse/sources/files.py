@@ -6,24 +6,28 @@ A source is one of these:
 * an archive: a folder of files with a Parquet table `_catalog` that has the same columns, except
   for a relative `path` in place of `body`;
 * a warehouse in which a job has written such files;
-* any other folder, or a single file. Files under `book_id=N/` belong to book N, others to book 0, and
-  each file's modification time stands for its version.
+* any other folder, or a single file. A file belongs to book N if the nearest folder of the form `book_id=N`
+  above it, at any height, says so, and otherwise to book 0. Its modification time stands for its version.
+  Every file counts, whatever its name, but for the markers of Hadoop's writers.
+
+A file is judged by its raw bytes, whatever its size: nothing is unpacked, and no byte order mark is dropped.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.cluster import checkpoint, fills_cluster, shuffle_partitions, spread
-from tallyhouse.functions.columns import is_true
+from tallyhouse.cluster import checkpoint, spread
+from tallyhouse.functions.columns import ColumnOrName, is_true
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import TABLES
+from tallyhouse.sources import storage
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import current_files
@@ -33,19 +37,34 @@ CATALOG = "_catalog"
 LARGE_FILE_SETTING = "spark.tallyhouse.largeFileBytes"
 _LARGE_FILE_BYTES = 16 * 2**20
 _LINES_PER_BLOCK = 50_000
+_TASK_BYTES = 64 * 2**20
+# Up to this many ids, 32 MB of them, are sent to every task that scans a table of files.
+_BROADCAST_IDS = 4_000_000
+# The name that Spark gives each of the files into which it divides one write.
+_PART_NAME = r"(?<![^/])part-[0-9]+-([0-9a-f-]{36})[^/]*\z"
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """A sort of file: its table, the column of its id, and whether it can be read line by line."""
+    """A sort of file: its table, the column of its id, and how it may be divided.
+
+    With `has_lines` it can be read line by line. With `has_parts`, the files of one Spark write in one
+    folder are taken as a single file, which is accepted or rejected whole.
+    """
 
     table: str
     id: str
     has_lines: bool = True
+    has_parts: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that describe a file."""
+        return [name for name in StructType.fromDDL(TABLES[self.table]).names if name != "body"]
 
 
 JOURNALS = FileKind("journal_files", "file_id")
-CSV_EXPORTS = FileKind("csv_exports", "export_id")
+CSV_EXPORTS = FileKind("csv_exports", "export_id", has_parts=True)
 RULE_FILES = FileKind("rule_files", "rule_file_id", has_lines=False)
 
 
@@ -53,99 +72,110 @@ RULE_FILES = FileKind("rule_files", "rule_file_id", has_lines=False)
 class TextFiles:
     """Files and their text.
 
-    `catalog` describes every file. `bodies` adds the text of those that are read whole. Large files
-    are read in blocks by many tasks and appear in `lines` instead, ordered by `block` and `position`
-    and with their `file_size` in bytes.
+    `catalog` describes every file. Those in `whole` are read in one piece, from a table's `body` or by so many
+    `tasks` from their `uri`. Large files are read in blocks by many tasks and appear in `lines` instead: for
+    each `part` of a file with its `file_size` in bytes, ordered by `block` and `position`.
     """
 
+    kind: FileKind
     catalog: DataFrame
-    bodies: DataFrame
+    whole: DataFrame
     lines: DataFrame | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(cls, table: DataFrame, kind: FileKind) -> TextFiles:
-        """The files that a table holds in its `body` column.
-
-        A table that fills the cluster is not searched for large bodies: no single value can be much of it.
-        """
+        """The files that a table holds in its `body` column."""
         size = F.octet_length("body").alias("file_size")
         is_large = is_true(size > _large_file_bytes(table.sparkSession))
-        if not kind.has_lines or fills_cluster(table) or table.where(is_large).isEmpty():
-            return cls(table.drop("body"), spread(table))
-        lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-        numbered = table.where(is_large).select(kind.id, "book_id", size, F.posexplode(lines).alias("position", "line"))
+        if not kind.has_lines or table.where(is_large).count() == 0:
+            return cls(kind, table.drop("body"), spread(table))
+        lines = _split_lines(F.regexp_replace("body", r"\n\z", ""))
+        numbered = table.where(is_large).select(*kind.columns, F.lit(0).alias("part"), size, lines)
         blocks = numbered.withColumn("block", F.floor(F.col("position") / _LINES_PER_BLOCK))
-        return cls(table.drop("body"), spread(table.where(~is_large)), checkpoint(spread(blocks)))
+        dealt = checkpoint(blocks.hint("rebalance", kind.id, "block"))
+        return cls(kind, table.drop("body"), spread(table.where(~is_large)), dealt)
+
+    @property
+    def bodies(self) -> DataFrame:
+        """The files that are read whole, with their text in `body`. A file is read by the task that parses it."""
+        if self.tasks is None:
+            return self.whole
+        contents = storage.with_contents(self.whole.repartition(self.tasks, "uri"))
+        return contents.select(*self.kind.columns, F.col("content").cast("string").alias("body"))
+
+    def only(self, chosen: DataFrame) -> TextFiles:
+        """The files whose ids `chosen`, which should be cheap to read, lists. The others are not parsed."""
+        ids = chosen.select(self.kind.id)
+        if self.tasks is None and ids.count() <= _BROADCAST_IDS:
+            ids = F.broadcast(ids)
+        tables = {name: rows for name in ("catalog", "whole", "lines") if (rows := getattr(self, name)) is not None}
+        return replace(self, **{name: join_on(rows, ids, ids.columns, "semi") for name, rows in tables.items()})
 
 
 def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     """The files of a source. A file that is listed but missing or empty has a null body."""
     if source.rstrip("/").endswith(".parquet"):
         return TextFiles.of(read_parquet(spark, source, kind.table), kind)
-    return _read_folder(spark, current_files(spark, source, kind.table), kind)
-
-
-def _read_folder(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
-    folder = Folder(spark, source)
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    catalog = spark.read.parquet(f"{folder}/{CATALOG}/*") if folder.has(CATALOG) else _describe(found, folder, kind)
-    path = _relative_path(F.col("_metadata.file_path"), folder).alias("path")
-    is_large = F.col("_metadata.file_size") > _large_file_bytes(spark)
-
-    whole, lines = catalog, None
-    large = found.where(is_large).select(path)
-    if kind.has_lines and not large.isEmpty():
-        found, whole = found.where(~is_large), catalog.join(large, "path", "anti")
-        owners = catalog.join(large, "path", "semi").select("path", kind.id, "book_id")
-        text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(is_large)
-        numbered = text.select(
-            path,
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-        # Another scan might cut the files into other blocks, so this one is kept.
-        lines = checkpoint(join_on(numbered, owners, ["path"]).drop("path"))
-
-    # Texts are far too large to broadcast, and each is much work, so their partitions are not merged either.
-    texts = found.select(path, F.col("content").cast("string").alias("body"))
-    bodies = whole.join(texts.repartition(shuffle_partitions(spark), "path").hint("merge"), "path", "left")
-    return TextFiles(catalog.drop("path"), bodies.drop("path"), lines)
+    folder = Folder(spark, current_files(spark, source, kind.table))
+    if not folder.exists():
+        raise FileNotFoundError(str(folder))
+    files = checkpoint(_catalogued(folder, kind) if folder.has(CATALOG) else _described(folder, kind))
+    total, largest = files.agg(F.zeroifnull(F.sum("file_size")), F.zeroifnull(F.max("file_size"))).first()
+    tasks, limit = max(spark.sparkContext.defaultParallelism, math.ceil(total / _TASK_BYTES)), _large_file_bytes(spark)
+    catalog = files.select(*kind.columns).distinct() if kind.has_parts else files.select(*kind.columns)
+    if not kind.has_lines or largest <= limit:
+        return TextFiles(kind, catalog, files, None, tasks)
+
+    is_large = is_true(F.col("file_size") > limit)
+    blocks = (
+        files.where(is_large)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(limit))))
+        .withColumn("block_end", F.col("block") + limit)
+        .repartition(tasks, "uri", "block")
+    )
+    part, lines = F.xxhash64("uri").alias("part"), _split_lines(F.col("content").cast("string"))
+    numbered = storage.with_lines(blocks).select(*kind.columns, part, "file_size", "block", lines)
+    return TextFiles(kind, catalog, files.where(~is_large), numbered, tasks)
+
+
+def book_of(path: ColumnOrName) -> Column:
+    """The book that the nearest `book_id=N` folder in a path names, or 0."""
+    book = F.regexp_extract(path, r"(?s)\A.*/book_id=(-?[0-9]+)/", 1)
+    return F.coalesce(F.nullif(book, F.lit("")).cast("bigint"), F.lit(0))
 
 
 def _large_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_FILE_SETTING, str(_LARGE_FILE_BYTES)))
 
 
-def _relative_path(uri: Column, folder: Folder) -> Column:
-    depth = folder.depth() - folder.is_file()
-    encoded = F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _split_lines(text: Column) -> Column:
+    return F.posexplode(F.split(text, "\n")).alias("position", "line")
 
 
-def _describe(found: DataFrame, folder: Folder, kind: FileKind) -> DataFrame:
-    """The catalog of a folder that has none. Spark never scans empty files, so names come from its listing."""
-    spark = found.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    times = found.select(
-        _relative_path(F.col("_metadata.file_path"), folder).alias("path"), F.col("modificationTime").alias("time")
-    )
-    in_utc = F.timestamp_add("microsecond", F.unix_micros("time"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    book = F.nullif(F.regexp_extract("path", r"\Abook_id=(-?[0-9]+)/", 1), F.lit(""))
+def _catalogued(folder: Folder, kind: FileKind) -> DataFrame:
+    """The files that an archive lists."""
+    catalog = folder.spark.read.schema(f"{TABLES[kind.table]}, path string").parquet(f"{folder}/{CATALOG}/*")
+    return storage.with_sizes(spread(catalog.select(*kind.columns, F.concat(F.lit(f"{folder}/"), "path").alias("uri"))))
+
+
+def _described(folder: Folder, kind: FileKind) -> DataFrame:
+    """The files of a folder without a catalog, described by their paths and times."""
+    root = str(folder).rpartition("/")[0] if folder.is_file() else str(folder)
+    files = storage.list_files(folder).withColumn("path", F.substr("uri", F.lit(len(root) + 2)))
+    if kind.has_parts:
+        parts = checkpoint(files.withColumn("path", F.regexp_replace("path", _PART_NAME, "$1")))
+        finished = parts.groupBy("path").agg(F.max("modified").alias("modified"))
+        files = join_on(parts.drop("modified"), finished, ["path"])
+    in_utc = F.timestamp_add("microsecond", F.col("modified"), F.lit("1970-01-01").cast("timestamp_ntz"))
     described = {
-        kind.id: F.xxhash64("path", "time"),
-        "book_id": F.coalesce(book.cast("bigint"), F.lit(0)),
+        kind.id: F.xxhash64(book_of("uri"), "path", "modified"),
+        "book_id": book_of("uri"),
         "file_name": F.col("path"),
         "saved_at": in_utc,
         "exported_at": in_utc,
     }
-    columns = [name for name in StructType.fromDDL(TABLES[kind.table]).names if name != "body"]
-    return (
-        listed.select(_relative_path(F.col("uri"), folder).alias("path"))
-        .join(times, "path", "left")
-        .select("path", *(described[name].alias(name) for name in columns))
-    )
+    return files.select("uri", "file_size", *(described[name].alias(name) for name in kind.columns))
 
 
 def count_through(lines: DataFrame, file: Sequence[str], **counts: Column) -> DataFrame:

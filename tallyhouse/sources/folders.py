@@ -13,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         if not path:
             raise ValueError("a path is required")
-        self._spark = spark
+        self.spark = spark
         location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._files.makeQualified(location)
@@ -25,9 +25,13 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._files.isFile(self._location)
 
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._location.depth()
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._location)
+
+    def create(self) -> None:
+        """Makes the folder, unless it is there."""
+        self._files.mkdirs(self._location)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
@@ -35,7 +39,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 

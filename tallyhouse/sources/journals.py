@@ -11,23 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, shuffle_partitions
+from tallyhouse.cluster import checkpoint, materialize, shuffle_partitions
 from tallyhouse.config import CLEARED, HOME_COMMODITY
 from tallyhouse.functions.columns import evaluated_once, first_label, is_true
 from tallyhouse.functions.dates import format_journal_date, journal_date
 from tallyhouse.functions.money import array_total, format_money
 from tallyhouse.operators.entries import check_entries, explode_postings
-from tallyhouse.operators.filters import with_values
-from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordered import rank_rows
+from tallyhouse.operators.filters import with_values, without_faults
 from tallyhouse.operators.versions import diff_versions
-from tallyhouse.schemas import MONEY
+from tallyhouse.schemas import MONEY, RULE_NUMBER_LIMIT
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
 
-_FILE = ("file_id", "book_id")
+_FILE = ("file_id", "book_id", "file_name")
 
 # The layout of an entry.
 _GAP = "    "
@@ -123,22 +121,22 @@ def _opens_entry(line: Column) -> Column:
     return line.rlike(rf"\A{_OPENS_ENTRY}")
 
 
-def faulty_entries(entries: DataFrame) -> DataFrame:
+def faulty_entries(entries: DataFrame, *extra: str) -> DataFrame:
     """The entries of `read_entries` that cannot be loaded, with their file, line and reason."""
-    return with_values(entries, "fault").select("file_id", "entry_no", "book_id", "line_no", "fault")
+    return with_values(entries, "fault").select("file_id", "entry_no", "book_id", "line_no", "fault", *extra)
 
 
 def entry_postings(entries: DataFrame, *extra: str) -> DataFrame:
-    """The postings of faultless entries of `read_entries`, with blank amounts filled in."""
+    """The postings of entries of `read_entries`, with blank amounts filled in. A faulty entry fails the job."""
     columns = ("book_id", "xtn_date", "note", "account", "commodity", "amount", "cleared", "inferred")
-    return explode_postings(entries).select("file_id", "entry_no", "posting_idx", *columns, *extra)
+    postings = explode_postings(without_faults(entries, "file_name", "entry_no"))
+    return postings.select("file_id", "entry_no", "posting_idx", *columns, *extra)
 
 
 def read_journal(files: TextFiles) -> DataFrame:
-    """One row per posting of every file that has no faulty entry."""
-    entries = checkpoint(read_entries(files))
-    faulty_files = faulty_entries(entries).select("file_id").distinct()
-    return entry_postings(join_on(entries, faulty_files, ["file_id"], "anti"))
+    """One row per posting of every file that has no faulty entry. Only verdicts are kept in between."""
+    faulty_files = faulty_entries(read_entries(files)).select("file_id").distinct()
+    return entry_postings(read_entries(files.only(checkpoint(files.catalog.join(faulty_files, "file_id", "anti")))))
 
 
 def diff_journals(files: TextFiles) -> DataFrame:
@@ -146,7 +144,7 @@ def diff_journals(files: TextFiles) -> DataFrame:
     entries = checkpoint(read_entries(files))
     faultless = files.catalog.join(faulty_entries(entries).select("file_id").distinct(), "file_id", "anti")
     postings = explode_postings(entries.where(F.col("fault").isNull()))
-    compared = postings.select(*_FILE, "xtn_date", "note", "account", "amount")
+    compared = postings.select("file_id", "book_id", "xtn_date", "note", "account", "amount")
     return diff_versions(compared, faultless, "file_id", ["book_id", "file_name"], "saved_at")
 
 
@@ -160,6 +158,11 @@ def is_writable_account(account: Column) -> Column:
     return is_true(account.rlike(r"\A[^\x00-\x20]++(?: [^\x00-\x20]++)*+\z"))
 
 
+def is_writable_amount(amount: Column) -> Column:
+    """Whether the number, if there is one, has no more digits than a journal may once it is rounded to cents."""
+    return amount.isNull() | is_true(F.abs(amount.try_cast(MONEY)) < int(RULE_NUMBER_LIMIT))
+
+
 def check_writable(entries: DataFrame) -> DataFrame:
     """Adds `fault`, the reason why a typed entry cannot be written to a journal, or null."""
     fault = first_label(
@@ -176,20 +179,39 @@ def check_writable(entries: DataFrame) -> DataFrame:
 
 
 def journal_text(entries: DataFrame, journal: Sequence[str], tie_break: str) -> DataFrame:
-    """Replaces `payee` and `legs` by `entry_text`, and numbers each journal's entries in date order."""
+    """Replaces `payee` and `legs` by `entry_text`, and keeps the rows in order of journal and date.
+
+    They are sorted across all partitions, so a long journal spans several, and rendered only after that.
+    """
     header = F.concat(format_journal_date("xtn_date"), F.lit(_AFTER_DATE), "payee")
     postings = F.transform(
         "legs", lambda leg: F.concat(F.lit(_GAP), leg["account"], F.lit(_GAP), format_money(leg["amount"]))
     )
-    texts = entries.withColumn("entry_text", F.concat_ws("\n", header, postings)).drop("payee", "legs")
-    return rank_rows(texts, journal, ["xtn_date", tie_break], "entry_no")
+    order = [*journal, "xtn_date", tie_break]
+    added = {
+        "entry_text": F.concat_ws("\n", header, postings),
+        "_range": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    ranged = entries.repartitionByRange(shuffle_partitions(entries.sparkSession), *order).sortWithinPartitions(*order)
+    return checkpoint(ranged.withColumns(added).drop("payee", "legs"))
+
+
+def number_entries(texts: DataFrame, journal: Sequence[str]) -> DataFrame:
+    """Adds `entry_no` to `journal_text`: an entry's place in its partition, plus its journal's entries before that."""
+    earlier = Window.partitionBy(*journal).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("entries").over(earlier)) + 1 - F.col("first")
+    stretches = texts.groupBy(*journal, "_range").agg(F.count("*").alias("entries"), F.min("_place").alias("first"))
+    # Stored, so that Spark knows its size and leaves the texts where they are whenever it can be broadcast.
+    shifts = materialize(stretches.select(*journal, "_range", shift.alias("_shift")))
+    numbered = texts.join(shifts, [*journal, "_range"]).withColumn("entry_no", F.col("_place") + F.col("_shift"))
+    return numbered.drop("_range", "_place", "_shift")
 
 
 def write_journal(texts: DataFrame, folder: str, journal: Sequence[str]) -> None:
-    """Writes `journal_text` to a new folder, with one sub-folder per journal.
+    """Writes `journal_text` to a new folder, with one sub-folder per journal. Nothing is shuffled.
 
     A long journal is divided, between entries, into several files whose names sort in entry order.
     """
-    order = [*journal, "entry_no"]
-    in_order = texts.repartitionByRange(shuffle_partitions(texts.sparkSession), *order).sortWithinPartitions(*order)
+    in_order = texts.sortWithinPartitions(*journal, "_place")
     in_order.select(*journal, "entry_text").write.partitionBy(*journal).text(folder)

@@ -1,83 +1,39 @@
-"""Postings as headerless CSV: the eight fields by position, then any key columns such as `book_id`.
+"""Postings as headerless CSV of eight fields, in a `book_id=N` folder for each book.
 
 An unquoted empty field is null and a quoted one is the empty string. Quotes inside a field are doubled.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import BOOK
-from tallyhouse.functions.columns import first_label
-from tallyhouse.functions.dates import format_journal_date, journal_date
-from tallyhouse.schemas import MONEY, POSTING_FIELDS
-
-# A number that decimal(18,2) holds without rounding.
-_EXACT_AMOUNT = r"\A-?0*[0-9]{1,16}(?:\.[0-9]{1,2}0*)?\z"
+from tallyhouse.functions.dates import format_journal_date
+from tallyhouse.schemas import CENT_DECIMALS, POSTING_FIELDS
+from tallyhouse.sources.csv_exports import read_records, valid_postings
+from tallyhouse.sources.files import CSV_EXPORTS, read_files
 
 
-def write_postings_csv(
-    postings: DataFrame, folder: str, keys: Sequence[str] = BOOK, records_per_file: int = 250_000
-) -> None:
-    """Writes the postings to a new folder. Nothing is shuffled.
+def write_postings_csv(postings: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
+    """Writes the postings to a new folder, as one export per book that `reload_csv_exports` can load.
 
-    Fields may hold line breaks, so a reader cannot divide a file; `records_per_file` keeps each one small.
+    A large book is written by several tasks and in several files, which are read as one export.
     """
 
     def field(name: str) -> Column:
         value = format_journal_date(name) if name == "xtn_date" else F.col(name).cast("string")
-        if POSTING_FIELDS.get(name) == "string":
+        if POSTING_FIELDS[name] == "string":
             value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(value, F.lit(""))
 
-    records = postings.select(F.concat_ws(",", *map(field, [*POSTING_FIELDS, *keys])))
-    records.write.option("maxRecordsPerFile", records_per_file).text(folder)
+    records = postings.select("book_id", F.concat_ws(",", *map(field, POSTING_FIELDS))).hint("rebalance", "book_id")
+    records.write.partitionBy("book_id").option("maxRecordsPerFile", records_per_file).text(folder)
 
 
-def read_postings_csv(
-    spark: SparkSession, path: str, keys: Sequence[str] = BOOK, escape: str = '"', multi_line: bool = True
-) -> DataFrame:
-    """Reads files laid out as `write_postings_csv` writes them. A bad record fails the job.
+def read_postings_csv(spark: SparkSession, source: str, decimals: int = CENT_DECIMALS, escape: str = '"') -> DataFrame:
+    """The records of all the CSV files of a source, each with its book. A bad record fails the job.
 
-    `escape` is the character before a quote inside a field. Turn `multi_line` off if no field has a line
-    break, and many tasks can share a file. Files that may be damaged belong in `csv_exports`, which
-    sets them aside instead.
+    `escape` is the character before a quote inside a field. To have damaged files set aside instead, use
+    `csv_exports.read_exports`, which parses in the same way.
     """
-    schema = ", ".join([*(f"{name} string" for name in POSTING_FIELDS), *(f"{name} bigint" for name in keys)])
-    texts = spark.read.csv(
-        path,
-        schema,
-        escape=escape,
-        # Left unset, this is the NUL character, which is then dropped from fields that also hold a quote.
-        charToEscapeQuoteEscaping=escape,
-        multiLine=multi_line,
-        lineSep="\n",
-        mode="FAILFAST",
-        # Spark turns every field equal to this text into null, quoted or not, so it must be one that never occurs.
-        nullValue=uuid.uuid4().hex,
-    )
-    fault = first_label(bad_fields())
-    complaint = F.concat_ws(" ", F.lit("bad"), fault, F.lit("in"), F.col("_metadata.file_path"))
-    return texts.where(F.assert_true(fault.isNull(), complaint).isNull()).select(*keys, *typed_fields())
-
-
-def typed_fields() -> list[Column]:
-    """The posting fields, converted from text columns of the same names; null where the text is bad."""
-    converted = {
-        "xtn_date": journal_date("xtn_date"),
-        "amount": F.when(F.col("amount").rlike(_EXACT_AMOUNT), F.col("amount").cast(MONEY)),
-    }
-    return [converted.get(name, F.col(name)).alias(name) for name in POSTING_FIELDS]
-
-
-def bad_fields() -> dict[str, Column]:
-    """For each kind of field that can be wrong, whether its text column is."""
-    return {
-        "date": F.col("xtn_date").isNotNull() & journal_date("xtn_date").isNull(),
-        "amount": ~F.col("amount").rlike(_EXACT_AMOUNT),
-        "cleared": F.length("cleared") > 1,
-    }
+    return valid_postings(read_records(read_files(spark, source, CSV_EXPORTS), decimals, escape)).drop("export_id")

@@ -1,7 +1,7 @@
 """Hand-written JSON files of recurring rules.
 
-    [{"payee": ["Corner Cafe", "Tea Room"], "dow": 3, "probability": 0.5,
-      "postings": [["Expenses:Food:Lunch", [5, 20, 6]], ["Assets:Checking"]]}]
+    [{"payee": ["North Ferry", "Harbour Taxi"], "dow": 5, "probability": 0.35,
+      "postings": [["Expenses:Outings", [12, 48, 19]], ["Assets:Wallet"]]}]
 
 Most keys take either one value or a list, so no schema fits. Values are read as their JSON text,
 checked, and only then typed. Strings lose their quotes on the way, so each is first given a leading

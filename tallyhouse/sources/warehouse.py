@@ -1,12 +1,14 @@
-"""A folder of tables that change together, all or nothing.
+"""A folder of Parquet tables that change together, all or nothing.
 
-Plain Parquet has no transactions: an overwrite that stops half way loses the table, and changing
-a few rows means rewriting all of them. Here every write goes to a new folder, called a part, and
-counts only once a small JSON commit file lists it:
+Plain Parquet has no transactions: an overwrite that stops half way loses the table. Here every write goes to
+a new folder, called a part, and counts only once a small JSON commit file lists it:
 
-    <root>/<table>/<part>/*.parquet
+    <root>/<table>/part=<id>/bucket=3/xtn_month=2011-07-01/*.parquet
     <root>/_commits/0000000007.json
 
+The commit says in which parts each partition of a table now lies. A change writes the partitions that it
+touches anew and leaves the others where they are, so a read is always a plain scan.
+
 A job that stops before its commit has changed nothing and can simply run again. Nothing is ever
 overwritten or deleted, so readers are never disturbed; `unused_parts` lists what a retention job
 may remove. One job at a time may write to a warehouse.
@@ -15,33 +17,42 @@ may remove. One job at a time may write to a warehouse.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_on, stacked
+from tallyhouse.cluster import materialize
+from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.folders import Folder
 
-# So many upserted parts of one generation are merged into a single part of the next. A table then
-# has a logarithmic number of parts, and a row is rewritten a logarithmic number of times.
-_PARTS_PER_GENERATION = 8
+BUCKETS_SETTING = "spark.tallyhouse.buckets"
 
-_Part = Mapping[str, Any]
+_BUCKET, _MONTH = "bucket", "xtn_month"
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition that appends have spread over this many parts is written anew with the next one.
+_MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored. An upsert replaces the rows that share its `keys`; without keys it appends."""
+    """How a table is stored, the same for every job that writes it.
+
+    Rows are partitioned into buckets by a hash of the column `bucket_by`, and with `by_month` also by
+    `xtn_month`. If `columns` declares a schema, rows are brought to it, with nulls for what they lack.
+    """
 
     name: str
-    keys: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    by_month: bool = False
+    columns: str | None = None
 
 
 class Warehouse:
@@ -62,72 +73,81 @@ class Warehouse:
         return self._state["version"] > 0
 
     def has(self, name: str) -> bool:
-        """Whether the table has ever been written."""
+        """Whether there is a table of that name."""
         return name in self._tables
 
     def read(self, name: str, slices: Sequence[object] | None = None) -> DataFrame:
         """The current rows of a table, or of some `slices` of one that `replace_slices` keeps."""
-        parts = self._parts(name)
-        if slices is not None:
-            parts = [part for part in parts if part["slice"] in map(str, slices)]
-        return self._merged(name, parts)
+        return self._scan(name, self._partitions(name) if slices is None else (f"slice={each}" for each in slices))
 
-    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, whose columns are some or all of the table's keys.
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of `wanted` in all its columns. Only their partitions are read.
 
-        Each part is narrowed before the parts are merged, so a few keys never cause a shuffle of the table.
+        `wanted` is read twice, so it should be cheap to read.
         """
-        keys = wanted.distinct()
-        return self._merged(name, self._parts(name), lambda rows: join_on(rows, keys, keys.columns, "semi"))
+        return join_on(self._scan(table.name, self._touched(table, wanted)), wanted.distinct(), wanted.columns, "semi")
 
     def folders(self, name: str) -> list[str]:
-        """The folders that a table now consists of, oldest first."""
-        return [self._path(name, part["folder"]) for part in self._parts(name)]
+        """The folders that a table now consists of."""
+        return self._folders(name, self._partitions(name))
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that an earlier commit recorded, such as the last batch applied."""
         return self._state["marks"].get(name, default)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Makes `rows` the whole content of the table."""
-        self._define(table, rows, [{"folder": self._write(table, rows)}])
+        """Makes `rows` the whole content of the table.
+
+        This fixes its number of buckets: `spark.tallyhouse.buckets`, or else one for each core of the cluster.
+        A table that is divided by month too has that many partitions in a year.
+        """
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        buckets, rows = math.ceil(buckets / 12) if table.by_month else buckets, _conform(table, rows)
+        partitions = self._write(table.name, rows, _partitioning(table, buckets))
+        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "buckets": buckets, "partitions": partitions}
 
     def replace_slices(self, name: str, rows: DataFrame, column: str, values: Sequence[object]) -> None:
         """Makes `rows` the table's only rows for these `values` of a column, even for a value that has none."""
-        slices = [str(value) for value in values]
-        if len(slices) == 1:
-            written = [{"folder": self._write(Table(name), rows), "slice": slices[0]}]
+        if len(values) == 1:
+            part, only = _new_part(), f"slice={values[0]}"
+            rows.write.parquet(f"{self.root}/{name}/{part}/{only}")
+            written = {only: [part]}
         else:
-            folder = self._write(Table(name, partition_by=("slice",)), rows.withColumn("slice", F.col(column)))
-            found = Folder(self.spark, self._path(name, folder)).names()
-            filled = [each for each in slices if f"slice={each}" in found]
-            written = [{"folder": f"{folder}/slice={each}", "slice": each} for each in filled]
-        kept = [part for part in self._parts(name) if part["slice"] not in slices] if self.has(name) else []
-        self._define(Table(name), rows, kept + written)
+            written = self._write(name, rows, {"slice": F.col(column)})
+        self._tables.setdefault(name, {"partitions": {}})["schema"] = rows.schema.jsonValue()
+        self._exchange(name, [f"slice={value}" for value in values], written)
 
     def replace_files(self, name: str, write: Callable[[str], object]) -> None:
         """Makes the files that `write` puts into the new folder it is given, in any format, the table's content."""
-        folder = uuid.uuid4().hex
-        write(self._path(name, folder))
-        self._tables[name] = {"parts": [{"folder": folder}]}
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Stores `rows` in place of all earlier rows with the same keys.
+        part = _new_part()
+        write(f"{self.root}/{name}/{part}")
+        self._tables[name] = {"partitions": {"": [part]}}
 
-        Only the new rows are written; the ones they replace are left out when the table is read.
-        """
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Adds `rows` to the table."""
         if not self.has(table.name):
             self.replace(table, rows)
             return
-        stored = self._tables[table.name]
-        if stored["keys"] != list(table.keys) or sorted(self._schema(table.name).names) != sorted(rows.columns):
-            raise ValueError(f"{self.root}/{table.name} is kept by another job, with other keys or columns")
-        self._compact(table, stored["parts"])
-        stored["parts"].append({"folder": self._write(table, rows), "generation": 0})
+        scattered = [partition for partition, parts in self._partitions(table.name).items() if len(parts) >= _MAX_PARTS]
+        self._rewrite(table, scattered, self._scan(table.name, scattered).unionByName(_conform(table, rows)))
+
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Stores `rows` in place of all earlier rows with the same keys; returns them, cheap to read again."""
+        if not self.has(table.name):
+            self.replace(table, rows)
+            return self.read(table.name)
+        rows = materialize(_conform(table, rows))
+        if touched := self._touched(table, rows.select(*keys)):
+            kept = join_on(self._scan(table.name, touched), rows.select(*keys).distinct(), keys, "anti")
+            self._rewrite(table, touched, kept.unionByName(rows))
+        else:
+            self.append(table, rows)
+        return rows
 
-    def last_written(self, name: str) -> DataFrame:
-        """The rows that the latest `replace` or `upsert` of the table stored."""
-        return self._merged(name, self._parts(name)[-1:])
+    def forget(self, *tables: Table) -> None:
+        """Leaves the tables out of the next commit. Their files stay."""
+        for table in tables:
+            self._tables.pop(table.name, None)
 
     def commit(self, marks: Mapping[str, Any] | None = None) -> None:
         """Makes all writes so far visible at once, together with notes of progress."""
@@ -137,61 +157,67 @@ class Warehouse:
 
     def unused_parts(self) -> list[str]:
         """The folders that no table uses any more. They may go once no job is reading or writing."""
+        used = {part for name in self._tables for parts in self._partitions(name).values() for part in parts}
         return [
-            self._path(name, folder)
-            for name in self._tables
-            for folder in Folder(self.spark, f"{self.root}/{name}").names()
-            if not any(part["folder"].startswith(folder) for part in self._parts(name))
+            f"{self.root}/{name}/{part}"
+            for name in Folder(self.spark, self.root).names()
+            if not name.startswith("_")
+            for part in Folder(self.spark, f"{self.root}/{name}").names()
+            if part.startswith("part=") and part not in used
         ]
 
-    def _parts(self, name: str) -> list[_Part]:
+    def _partitions(self, name: str) -> dict[str, list[str]]:
+        """The parts that hold each partition, which is named by its path within them."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name!r}")
-        return self._tables[name]["parts"]
+        return self._tables[name]["partitions"]
+
+    def _folders(self, name: str, partitions: Iterable[str]) -> list[str]:
+        stored = self._partitions(name)
+        return [f"{self.root}/{name}/{part}/{each}".rstrip("/") for each in partitions for part in stored.get(each, ())]
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _path(self, name: str, folder: str) -> str:
-        return f"{self.root}/{name}/{folder}"
-
-    def _define(self, table: Table, rows: DataFrame, parts: list[_Part]) -> None:
-        layout = {"keys": list(table.keys), "partitioned": bool(table.partition_by)}
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), **layout, "parts": parts}
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._path(table.name, folder))
-        return folder
-
-    def _merged(
-        self, name: str, parts: Sequence[_Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The rows of the parts, keeping for each key only those of the newest part that has it."""
-        keys, schema = self._tables[name]["keys"], self._schema(name)
-
-        def scan(*some: _Part) -> DataFrame:
-            paths = (self._path(name, part["folder"]) for part in some)
-            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
-
-        if len(parts) == 1 or not (keys or self._tables[name]["partitioned"]):
-            return narrow(scan(*parts))
-        oldest, *later = (scan(part).withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        changes = narrow(stacked(*later))
-        rows = narrow(oldest).unionByName(changes)
-        if keys:
-            newest = changes.groupBy(*keys).agg(F.max("_part").alias("_newest"))
-            rows = join_on(rows, newest, keys, "left").where(F.col("_part") == F.coalesce("_newest", "_part"))
-        return rows.select(*schema.names)
-
-    def _compact(self, table: Table, parts: list[_Part]) -> None:
-        generation = 0
-        while sum(part.get("generation") == generation for part in parts) == _PARTS_PER_GENERATION:
-            merged = self._merged(table.name, parts[-_PARTS_PER_GENERATION:])
-            generation += 1
-            parts[-_PARTS_PER_GENERATION:] = [{"folder": self._write(table, merged), "generation": generation}]
+    def _scan(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        folders, schema = self._folders(name, partitions), self._schema(name)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _touched(self, table: Table, keys: DataFrame) -> list[str]:
+        """The stored partitions that may hold rows with these keys. No more than one name each is fetched."""
+        stored = self._partitions(table.name)
+        known = {
+            name: F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in _partitioning(table, self._tables[table.name]["buckets"]).items()
+            if (table.bucket_by if name == _BUCKET else name) in keys.columns
+        }
+        wanted = {tuple(row) for row in keys.select(*known.values()).distinct().collect()}
+        return [each for each in stored if tuple(step for step in each.split("/") if _column(step) in known) in wanted]
+
+    def _rewrite(self, table: Table, replaced: Iterable[str], rows: DataFrame) -> None:
+        typed = rows.to(self._schema(table.name).toNullable())
+        partitioning = _partitioning(table, self._tables[table.name]["buckets"])
+        self._exchange(table.name, replaced, self._write(table.name, typed, partitioning))
+
+    def _exchange(self, name: str, replaced: Iterable[str], written: Mapping[str, list[str]]) -> None:
+        stored = self._partitions(name)
+        for partition in replaced:
+            stored.pop(partition, None)
+        for partition, parts in written.items():
+            stored.setdefault(partition, []).extend(parts)
+
+    def _write(self, name: str, rows: DataFrame, partitioning: Mapping[str, Column]) -> dict[str, list[str]]:
+        """Writes a new part, and returns the partitions that it turned out to have."""
+        part, partitions = _new_part(), [""]
+        folder = f"{self.root}/{name}/{part}"
+        if partitioning:
+            rows = rows.withColumns(dict(partitioning)).hint("rebalance", *partitioning)
+        rows.write.partitionBy(*partitioning).parquet(folder)
+        for column in partitioning:
+            below = ((above, step) for above in partitions for step in Folder(self.spark, folder + above).names())
+            partitions = [f"{above}/{step}" for above, step in below if _column(step) == column]
+        return {partition.lstrip("/"): [part] for partition in partitions}
 
 
 def current_files(spark: SparkSession, source: str, name: str) -> str:
@@ -200,6 +226,23 @@ def current_files(spark: SparkSession, source: str, name: str) -> str:
     return warehouse.folders(name)[0] if warehouse.exists() else source
 
 
+def _conform(table: Table, rows: DataFrame) -> DataFrame:
+    return rows if table.columns is None else rows.to(StructType.fromDDL(table.columns))
+
+
+def _partitioning(table: Table, buckets: int) -> dict[str, Column]:
+    bucket = {_BUCKET: F.pmod(F.xxhash64(F.col(table.bucket_by).cast("bigint")), buckets)} if table.bucket_by else {}
+    return bucket | ({_MONTH: F.col(_MONTH)} if table.by_month else {})
+
+
+def _column(step: str) -> str:
+    return step.partition("=")[0]
+
+
+def _new_part() -> str:
+    return f"part={uuid.uuid4()}"
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Books accept postings however late they come, so no job here has a watermark. Their state lives in
-the stored tables, where readers want it anyway, and each micro-batch writes only the rows it changes.
+the stored tables, where readers want it anyway, and a micro-batch reads and writes only the
+partitions that it touches.
 """

@@ -10,8 +10,8 @@ from tallyhouse.operators.requests import answer_requests, headline_history
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming.sink import start_stream
 
-HEADLINES = Table("headlines", keys=BOOK)
-ANSWERS = Table("answers")
+HEADLINES = Table("headlines", "book_id")
+ANSWERS = Table("answers", "book_id")
 
 
 def keep_requests_answered(
@@ -26,10 +26,10 @@ def keep_requests_answered(
     summaries.commit()
 
     def apply_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+        headlines = warehouse.lookup(HEADLINES, batch.select(*BOOK))
         if warehouse.has(ANSWERS.name):
-            batch = batch.distinct()
-            answered = warehouse.read(ANSWERS.name).join(batch, "request_id", "semi")
-            batch = batch.join(answered, "request_id", "anti")
-        warehouse.upsert(ANSWERS, answer_requests(batch, warehouse.read(HEADLINES.name)))
+            answered = warehouse.lookup(ANSWERS, batch.select(*BOOK, "request_id"))
+            batch = batch.distinct().join(answered, "request_id", "anti")
+        warehouse.append(ANSWERS, answer_requests(batch, headlines))
 
     return start_stream(requests, target, "report_requests", apply_batch, every)

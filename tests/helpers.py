@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -47,11 +49,11 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table, par
     return str(path)
 
 
-def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+def write_files(folder: Path, texts: Mapping[str, str | bytes]) -> str:
     """Writes text files by relative path, and returns the folder."""
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(folder)
 
 
@@ -145,6 +147,20 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def plan(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, unabridged."""
+    unabridged = {"spark.sql.maxMetadataStringLength": 10_000}
+    with settings(rows.sparkSession, unabridged), redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """The name of each column in each shuffle of the plan."""
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(rows, "formatted"))
+    return re.findall(r"(\w+)#", " ".join(shuffles))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

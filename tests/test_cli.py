@@ -39,12 +39,25 @@ def test_from_rules_to_a_page_and_through_csv(run, tmp_path):
     assert "|6.0" in run("sql", source=tmp_path / "books", sql=sql, bind="day=2011-04-09")
 
 
+def test_from_a_plain_csv_file_to_page_files_and_an_archive(spark, run, tmp_path, target):
+    source = write_files(tmp_path / "csv", {"a.csv": "2009/01/03,,Cafe,Assets:Cash,$,7.45,*,\r\n"})
+    run("load-csv", source=f"{source}/a.csv", target=target)
+    run("load-holdings", source=source, target=target, decimals=3)
+    run("page-files", source=target, folder=tmp_path / "site", month="2009-01")
+    run("archive", source=target, target=target, cutoff="2010-01-01")
+    assert "<td>7.45</td>" in (tmp_path / "site/book_id=0/2009-01-01.html").read_text()
+    counts = [Warehouse(spark, target).read(f"{name}_postings").count() for name in ("holding", "archived", "live")]
+    assert counts == [1, 1, 2]
+
+
 def test_the_commands_on_parquet_tables_fill_their_tables(spark, run, target):
     def on(table):
         return {"source": table_path(data_dir("sf0.001"), table), "target": target}
 
     run("store-entries", **on("journal_entries"))
     run("merge-edits", **on("entry_edits"))
+    run("start-history", **on("journal_entries"))
+    run("record-edits", **on("entry_edits"))
     run("write-journals", **on("journal_entries"))
     run("project", **on("schedule_rules"), horizon="2011-01-01:2011-01-31")
     run("merge-postings", **on("postings"), batch=0)

@@ -1,5 +1,6 @@
 """Reading and writing journals, CSV exports and rule files. All file contents are made up for the tests."""
 
+import gzip
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.entries import infer_elided_amounts
+from tallyhouse.plans.derived_tables import export_postings
+from tallyhouse.plans.export_reloads import reload_csv_exports
 from tallyhouse.queries import feeds, transactions
 from tallyhouse.sources import csv_exports, journals, rule_files
 from tallyhouse.sources.files import CSV_EXPORTS, JOURNALS, LARGE_FILE_SETTING, RULE_FILES, read_files
@@ -25,6 +28,7 @@ from tests.helpers import (
     posting,
     records,
     settings,
+    shuffled_columns,
     tuples,
     write_archive,
     write_files,
@@ -74,8 +78,57 @@ def test_a_plain_folder_is_described_by_its_paths_and_times(spark, tmp_path):
     assert files["loose"]["saved_at"] == datetime(1970, 1, 2)
 
 
+def test_no_name_or_depth_hides_a_file_or_its_book(spark, tmp_path):
+    books = {
+        "book_id=1/_opening": 1,
+        "book_id=1/.draft": 1,
+        "_old/book_id=3/x": 3,
+        "2011/book_id=2/a/b/c/deep": 2,
+        "book_id=4/book_id=5/x": 5,
+        "notebook_id=6/x": 0,
+    }
+    markers = ["_SUCCESS", "book_id=1/.main.crc", "book_id=1/_temporary/0/x"]
+    folder = write_files(tmp_path, dict.fromkeys([*books, *markers], JOURNAL))
+    assert dict(tuples(read_files(spark, folder, JOURNALS).bodies.select("file_name", "book_id"))) == books
+    for source in ("2011/book_id=2", "2011/book_id=2/a/b/c/deep"):
+        assert tuples(read_files(spark, f"{folder}/{source}", JOURNALS).catalog.select("book_id")) == [(2,)]
+    with pytest.raises(FileNotFoundError):
+        read_files(spark, f"{folder}/missing", JOURNALS)
+
+
+@pytest.mark.parametrize("limit", [16, 2**20], ids=["in blocks", "whole"])
+def test_marked_and_packed_files_get_one_verdict_at_any_size(spark, tmp_path, limit):
+    def files(kind, text):
+        variants = {"book_id=1/a": text, "book_id=2/a": f"\ufeff{text}", "book_id=3/a.gz": gzip.compress(text.encode())}
+        return read_files(spark, write_files(tmp_path / kind.table, variants), kind)
+
+    with settings(spark, {LARGE_FILE_SETTING: limit}):
+        entries = journals.faulty_entries(journals.read_entries(files(JOURNALS, JOURNAL)))
+        assert_same_rows(entries.where("entry_no = 1").select("book_id", "fault"), [(2, "header"), (3, "header")])
+        exports = csv_exports.check_exports(csv_exports.read_records(files(CSV_EXPORTS, EXPORT)))
+        assert_same_rows(exports.select("book_id", "fault"), [(1, None), (2, "syntax"), (3, "syntax")])
+
+
+def test_a_large_body_is_split_in_a_table_of_many_files(spark, tmp_path):
+    for part in range(2 * spark.sparkContext.defaultParallelism):
+        file = {"file_id": part, "book_id": 1, "file_name": "a", "body": JOURNAL * (1 if part else 9)}
+        source = write_table(tmp_path, "journal_files", [file], part)
+    with settings(spark, {LARGE_FILE_SETTING: 1000, "spark.sql.files.maxPartitionBytes": 4096}):
+        files = read_files(spark, source, JOURNALS)
+        assert tuples(files.lines.groupBy("file_id").count()) == [(0, 63)]
+        assert "body" not in shuffled_columns(journals.read_journal(files))
+
+
+def test_the_text_of_files_is_never_shuffled(spark, odd_dir, tmp_path):
+    sources = [write_archive(tmp_path / "archive", odd_dir, JOURNALS), write_files(tmp_path / "plain", {"a": JOURNAL})]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for source in sources:
+            shuffled = shuffled_columns(journals.read_journal(read_files(spark, source, JOURNALS)))
+            assert "uri" in shuffled and not {"body", "content", "text", "legs"} & set(shuffled)
+
+
 # Nearly every file counts as large, and blocks are so small that entries and records straddle them.
-IN_BLOCKS = {LARGE_FILE_SETTING: 4, "spark.sql.files.maxPartitionBytes": 97, "spark.sql.files.maxPartitionNum": 8}
+IN_BLOCKS = {LARGE_FILE_SETTING: 29}
 
 
 def journal_results(files):
@@ -104,16 +157,17 @@ def strictly_read(spark, source):
     return csv_exports.read_exports(read_files(spark, source, CSV_EXPORTS)).drop("export_id", "book_id")
 
 
-def test_both_csv_readers_keep_null_apart_from_empty(spark, tmp_path):
-    source = write_files(tmp_path, {"a.csv": EXPORT})
-    assert_same_rows(read_postings_csv(spark, source, keys=()), EXPORTED)
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_both_csv_readers_keep_null_apart_from_empty(spark, tmp_path, ending):
+    source = write_files(tmp_path, {"a.csv": EXPORT.replace("\n", ending)})
+    assert_same_rows(read_postings_csv(spark, source), [(0, *record) for record in EXPORTED])
     assert_same_rows(strictly_read(spark, source), EXPORTED)
 
 
 def test_a_trusted_read_can_take_another_escape_and_divide_files(spark, tmp_path):
     source = write_files(tmp_path, {"a.csv": EXPORT.replace('""J""', r'\"J\"') * 10})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        postings = read_postings_csv(spark, source, keys=(), escape="\\", multi_line=False)
+    with settings(spark, {LARGE_FILE_SETTING: 300, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        postings = read_postings_csv(spark, source, escape="\\").drop("book_id")
         assert postings.select(F.spark_partition_id()).distinct().count() > 1
         assert_same_rows(postings, EXPORTED * 10)
 
@@ -121,16 +175,16 @@ def test_a_trusted_read_can_take_another_escape_and_divide_files(spark, tmp_path
 @pytest.mark.parametrize(
     ("good", "bad", "complaint"),
     [
-        ("7.45", "7.456", "bad amount"),
-        ("01/03", "02/30", "bad date"),
-        ('"*"', '"**"', "bad cleared"),
-        (",,\n", "\n", "MALFORMED"),
+        ("7.45", "7.456", "fault amount"),
+        ("01/03", "02/30", "fault date"),
+        ('"*"', '"**"', "fault cleared"),
+        (",,\n", "\n", "fault syntax"),
     ],
 )
 def test_a_bad_record_fails_a_trusted_read(spark, tmp_path, good, bad, complaint):
     source = write_files(tmp_path, {"a.csv": EXPORT.replace(good, bad)})
     with pytest.raises(Exception, match=complaint):
-        read_postings_csv(spark, source, keys=()).collect()
+        read_postings_csv(spark, source).collect()
 
 
 def test_an_export_replaces_the_last(spark, odd_dir, tmp_path, target):
@@ -143,15 +197,24 @@ def test_every_short_text_of_awkward_characters_survives_an_export(spark, target
     texts = ["".join(chosen) for size in range(5) for chosen in product('",\n\r \\a\0', repeat=size)]
     postings = frame(spark, "postings", [posting(None, text, None, tags=text) for text in texts]).drop("received_at")
     write_postings_csv(postings, target)
-    # The reader steps over unneeded fields in another way than it reads them.
-    for columns in (postings.columns, ["book_id"], ["tags"]):
-        assert_same_rows(read_postings_csv(spark, target).select(*columns), postings.select(*columns))
+    assert_same_rows(read_postings_csv(spark, target), postings)
+
+
+def test_an_export_is_reloaded_unchanged_with_its_books(spark, odd_dir, tmp_path, target):
+    export_postings(spark, table_path(odd_dir, "postings"), exported := str(tmp_path / "exported"))
+    postings = read_table(spark, odd_dir, "postings").drop("received_at")
+    assert_same_rows(reload_csv_exports(spark, exported, target).drop("export_id"), postings)
 
 
-def test_an_export_passes_the_strict_reader(spark, odd_dir, target):
-    postings = read_table(spark, odd_dir, "postings").drop("book_id", "received_at")
-    write_postings_csv(postings, target, keys=(), records_per_file=1000)
-    assert_same_rows(strictly_read(spark, target), postings)
+@pytest.mark.parametrize("limit", [50, 2**20], ids=["in blocks", "whole"])
+def test_the_parts_of_an_export_are_accepted_or_rejected_together(spark, target, limit):
+    postings = frame(spark, "postings", [posting("2011-01-01", "A\nB", number, number % 2) for number in range(20)])
+    write_postings_csv(postings, target, records_per_file=3)
+    # One part is cut short on purpose.
+    part = min(Path(target, "book_id=0").glob("part-*"))
+    part.write_bytes(part.read_bytes()[:-9])
+    with settings(spark, {LARGE_FILE_SETTING: limit}):
+        assert_same_rows(strictly_read(spark, target), postings.where("book_id = 1").drop("book_id", "received_at"))
 
 
 @pytest.mark.parametrize("tables", ["shared", "odd"])

@@ -1,8 +1,6 @@
 """What lets the jobs scale: pruned scans, no pairing of rows, and hot groups that get divided."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +11,9 @@ from tallyhouse.operators.schedules import project_postings
 from tallyhouse.operators.selections import selection_monthly_totals
 from tallyhouse.operators.statements import income_statement
 from tallyhouse.queries.catalog import QUERIES
+from tallyhouse.sources import journals
 from tallyhouse.sources.tables import read_table
-from tests.helpers import assert_same_rows, data_dir, settings, tuples
+from tests.helpers import assert_same_rows, data_dir, plan, settings, shuffled_columns, tuples
 
 REPORTS = ["income_statement", "balance_sheet", "net_worth_by_month", "burn_report", "runway_history"]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -26,13 +25,6 @@ SMALL_PARTITIONS = {
 }
 
 
-def plan(rows):
-    unabridged = {"spark.sql.maxMetadataStringLength": 10_000}
-    with settings(rows.sparkSession, unabridged), redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 def plan_of(spark, name):
     return plan(QUERIES[name](spark, data_dir("sf0.001")))
 
@@ -57,6 +49,22 @@ def test_dates_and_commodity_reach_the_parquet_reader(spark):
     assert "EqualTo(commodity,$)" in pushed and "LessThanOrEqual(xtn_date,2008-07-31)" in pushed
 
 
+@pytest.mark.parametrize("name", ["current_burn", "filter_burn_window"])
+def test_the_burn_window_reaches_the_parquet_reader(spark, name):
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", plan_of(spark, name))
+    assert "GreaterThanOrEqual(xtn_date,2010-07-01)" in pushed
+
+
+def test_journal_text_is_rendered_after_the_sort_and_shuffled_once_at_most(spark, monkeypatch):
+    entries, store, sorts = read_table(spark, data_dir("sf0.001"), "journal_entries"), journals.checkpoint, []
+    monkeypatch.setattr(journals, "checkpoint", lambda rows: sorts.extend(shuffled_columns(rows)) or store(rows))
+    texts = journals.journal_text(entries, ["book_id"], "txn_id")
+    assert sorts.count("txn_id") == 1 and "entry_text" not in sorts
+    assert not shuffled_columns(journals.number_entries(texts, ["book_id"]))
+    with settings(spark, NO_BROADCAST):
+        assert shuffled_columns(journals.number_entries(texts, ["book_id"])).count("entry_text") == 1
+
+
 def test_a_statement_reads_only_its_months_of_the_stored_totals(spark, target):
     monthly = QUERIES["rebuild_derived_tables"](spark, data_dir("sf0.001"), target)
     (pruned,) = re.findall(r"PartitionFilters: \[(.*?)\]", plan(income_statement(monthly, "2011-07")))

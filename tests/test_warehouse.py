@@ -1,15 +1,17 @@
-from pathlib import Path
+import re
 from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.cluster import shared_folder
-from tallyhouse.sources.warehouse import Table, Warehouse
-from tests.helpers import assert_same_rows
+from tallyhouse.sources import warehouse as module
+from tallyhouse.sources.warehouse import BUCKETS_SETTING, Table, Warehouse
+from tests.helpers import assert_same_rows, plan, settings
 
-KEYED = Table("keyed", keys=("key",))
-LOG = Table("log", partition_by=("key",))
+KEYED = Table("keyed", "key")
+LOG = Table("log", "key")
 
 
 @pytest.fixture
@@ -38,21 +40,40 @@ def test_writes_show_only_once_committed_and_then_all_together(spark, target, ro
     assert len(reader.unused_parts()) == 1
 
 
-def test_many_upserts_keep_the_newest_rows_in_few_parts(spark, target, rows):
+def test_after_many_changes_a_read_is_one_plain_scan_of_the_newest_rows(spark, target, rows, monkeypatch):
+    monkeypatch.setattr(module, "_MAX_PARTS", 3)
     random, warehouse, newest, appended = Random(1), Warehouse(spark, target), {}, []
-    for step in range(19):
-        pairs = [(key, step) for key in random.choices([None, *range(12)], k=3)]
+    for step in range(9):
+        pairs = [(key, step) for key in random.choices([None, *range(5)], k=3)]
         newest |= {key: [pair for pair in pairs if pair[0] == key] for key, _ in pairs}
         appended += pairs
-        warehouse.upsert(KEYED, rows(*pairs))
-        warehouse.upsert(LOG, rows(*pairs))
+        # The first write fixes the number of buckets, whatever later sessions would choose.
+        with settings(spark, {BUCKETS_SETTING: 2 + step}):
+            warehouse.upsert(KEYED, rows(*pairs), ["key"])
+            warehouse.append(LOG, rows(*pairs))
     warehouse.commit()
 
     reader = Warehouse(spark, target)
     assert_same_rows(reader.read("keyed"), [pair for pairs in newest.values() for pair in pairs])
-    assert_same_rows(reader.lookup("keyed", rows((None, 0), (3, 0), (3, 1)).select("key")), newest[None] + newest[3])
+    assert_same_rows(reader.lookup(KEYED, rows((None, 0), (3, 0), (3, 1)).select("key")), newest[None] + newest[3])
     assert_same_rows(reader.read("log"), appended)
-    assert len({Path(file).parent for file in reader.read("keyed").inputFiles()}) == 5
+    assert len(reader.folders("keyed")) <= 2 and len(reader.folders("log")) <= 2 * 3
+    for name in ("keyed", "log"):
+        assert re.findall("FileScan|Join|Union|Exchange", plan(reader.read(name))) == ["FileScan"]
+
+
+def test_a_change_reads_and_writes_only_its_own_bucket_and_month(spark, target):
+    table, warehouse = Table("totals", "book_id", by_month=True), Warehouse(spark, target)
+    rows = spark.sql("SELECT id book_id, explode(array(DATE '2011-06-01', NULL)) xtn_month, 1 n FROM range(40)")
+    with settings(spark, {BUCKETS_SETTING: 48}):
+        warehouse.replace(table, rows)
+    before, change = set(warehouse.folders("totals")), rows.where("book_id = 7 AND xtn_month IS NULL")
+    assert len(before) == 8 and len(warehouse.lookup(table, change.drop("n")).inputFiles()) == 1
+    warehouse.upsert(table, change, ["book_id", "xtn_month"])
+    assert len(before & set(warehouse.folders("totals"))) == 7
+    warehouse.upsert(table, change, ["book_id"])
+    assert len(before & set(warehouse.folders("totals"))) == 6
+    assert_same_rows(warehouse.read("totals"), rows.where("book_id <> 7 OR xtn_month IS NULL"))
 
 
 def test_of_two_writers_the_second_is_refused(spark, target, rows):
@@ -70,10 +91,8 @@ def test_misuse_is_refused(spark, target, rows):
     with pytest.raises(LookupError):
         warehouse.read("keyed")
     warehouse.replace(KEYED, rows((1, 1)))
-    with pytest.raises(ValueError, match="another job"):
-        warehouse.upsert(Table("keyed", keys=("value",)), rows((1, 1)))
-    with pytest.raises(ValueError, match="another job"):
-        warehouse.upsert(KEYED, rows((1, 1)).drop("value"))
+    with pytest.raises(AnalysisException, match="value"):
+        warehouse.upsert(KEYED, rows((1, 1)).drop("value"), ["key"])
 
 
 def test_a_cluster_must_name_its_shared_folder():
