@@ -1,11 +1,15 @@
-"""Queries that check incoming files, and that store and export postings."""
+"""Queries that check incoming files, and that store, export, reconcile and archive postings."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cluster import fresh_folder
-from tallyhouse.plans import derived_tables
+from tallyhouse.config import REPORT_MONTH
+from tallyhouse.operators import matching
+from tallyhouse.plans import archiving, derived_tables, export_reloads
 from tallyhouse.queries.inputs import postings
 from tallyhouse.sources import csv_exports, journals, postings_csv, rule_files
 from tallyhouse.sources.files import CSV_EXPORTS, JOURNALS, RULE_FILES, FileKind, TextFiles, read_files
@@ -55,5 +59,19 @@ def export_postings_csv(spark: SparkSession, data_dir: str, target: str | None =
     return postings_csv.read_postings_csv(spark, folder)
 
 
+def match_exports_to_postings(spark: SparkSession, data_dir: str, within_days: int = 5) -> DataFrame:
+    """Each book's newest valid export paired off with its postings, and what is left on either side."""
+    records = export_reloads.newest_records(_files(spark, data_dir, CSV_EXPORTS))
+    return matching.match_records(records, postings(spark, data_dir), within_days)
+
+
+def archive_closed_years(
+    spark: SparkSession, data_dir: str, cutoff: date = date(REPORT_MONTH.year - 1, 1, 1), target: str | None = None
+) -> DataFrame:
+    """Archives the postings dated before the cutoff, and returns the live ones with their opening entries."""
+    source, target = table_path(data_dir, "postings"), target or fresh_folder(spark, "warehouse")
+    return archiving.archive_closed_years(spark, source, target, cutoff).drop("received_at")
+
+
 def _files(spark: SparkSession, data_dir: str, kind: FileKind) -> TextFiles:
     return read_files(spark, table_path(data_dir, kind.table), kind)

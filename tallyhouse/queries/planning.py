@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cluster import fresh_folder
 from tallyhouse.config import HORIZON, REPORT_MONTH, SEED, Horizon
-from tallyhouse.functions.dates import Month, first_day
-from tallyhouse.operators import budgets, schedules
+from tallyhouse.functions.dates import Month, first_day, last_day
+from tallyhouse.operators import budgets, plan_risk, schedules
 from tallyhouse.plans import generation, what_if
 from tallyhouse.queries.inputs import enriched, postings, rules
 from tallyhouse.sources.tables import read_table, table_path
@@ -64,6 +64,14 @@ def forecast_net_worth(spark: SparkSession, data_dir: str, month: Month = REPORT
     return budgets.forecast_net_worth(enriched(spark, data_dir), rules(spark, data_dir), month)
 
 
+def estimate_plan_risk(
+    spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH, trials: int = 200, seed: int = SEED
+) -> DataFrame:
+    """How deep each asset account may dip in the twelve months after the report month, and its chance to run dry."""
+    horizon = Horizon(first_day(month, 1), last_day(first_day(month, 12)))
+    return plan_risk.estimate_plan_risk(rules(spark, data_dir), postings(spark, data_dir), horizon, trials, seed)
+
+
 def rules_to_reports(
     spark: SparkSession, data_dir: str, horizon: Horizon = HORIZON, seed: int = SEED, target: str | None = None
 ) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.cluster import fresh_folder
 from tallyhouse.config import HORIZON, REPORT_MONTH
 from tallyhouse.functions.dates import Month, first_day
-from tallyhouse.operators import burn, net_worth, series, statements
+from tallyhouse.operators import burn, net_worth, pages, series, statements
 from tallyhouse.plans import publishing, sql_views
 from tallyhouse.queries.inputs import enriched
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming import refresh
 
 ACCOUNT_BALANCES = f"""
     SELECT book_id, account, commodity,
@@ -116,6 +117,30 @@ def render_report_pages(
     return publishing.publish_pages(spark, table_path(data_dir, "postings"), target, month)
 
 
+def write_report_files(
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[Month] = (first_day(REPORT_MONTH, -1), REPORT_MONTH, REPORT_MONTH),
+    target: str | None = None,
+) -> DataFrame:
+    """Writes every book's page of each month in turn as an HTML file, and returns the files with their figures."""
+    target = target or fresh_folder(spark, "site")
+    publishing.write_page_files(spark, table_path(data_dir, "postings"), target, *months)
+    return pages.page_figures(publishing.read_page_files(spark, target))
+
+
+def refresh_published_reports(
+    spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH, target: str | None = None
+) -> DataFrame:
+    """How the published lines of a month and the one before change through the postings received after its end.
+
+    The next month's arrivals are merged as a batch, and all later ones are streamed.
+    """
+    source, target = table_path(data_dir, "postings"), target or fresh_folder(spark, "warehouse")
+    months = (first_day(month, -1), month)
+    return refresh.refresh_reports(spark, source, target, months, first_day(month, 1), first_day(month, 2))
+
+
 def backfill_income_statements(
     spark: SparkSession,
     data_dir: str,

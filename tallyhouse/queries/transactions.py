@@ -29,6 +29,13 @@ def merge_entry_edits(spark: SparkSession, data_dir: str, target: str | None = N
     return entry_store.merge_entry_edits(read_table(spark, data_dir, "entry_edits"), target)
 
 
+def keep_entry_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stores and returns every version of every entry, each with the span of time in which it held."""
+    target = target or fresh_folder(spark, "entries")
+    entry_store.start_history(_entries(spark, data_dir), target)
+    return entry_store.record_edits(read_table(spark, data_dir, "entry_edits"), target)
+
+
 def recover_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded posting with the number of the transaction it belongs to, and whether that balances."""
     return entries.recover_transactions(read_table(spark, data_dir, "postings"))

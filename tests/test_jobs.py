@@ -5,6 +5,7 @@ import os
 import re
 from collections import defaultdict
 from datetime import date, datetime
+from decimal import Decimal
 from html import unescape
 from pathlib import Path
 from urllib.parse import urlparse
@@ -19,7 +20,19 @@ from tallyhouse.plans.journal_loads import load_journals
 from tallyhouse.queries import reports, steps, transactions
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, data_dir, records, stopping, transfer, tuples, write_files, write_table
+from tests.helpers import (
+    assert_same_rows,
+    data_dir,
+    frame,
+    posting,
+    records,
+    settings,
+    stopping,
+    transfer,
+    tuples,
+    write_files,
+    write_table,
+)
 
 JUNE, JULY = date(2011, 6, 1), date(2011, 7, 1)
 
@@ -102,6 +115,43 @@ def test_a_batch_of_postings_counts_once_in_any_order(spark, odd_dir, target):
     assert_same_rows(stored.drop("last_batch"), steps.monthly_account_totals(spark, odd_dir))
 
 
+def test_a_total_names_the_greatest_batch_that_touched_it(spark, target):
+    derived_tables.replace_postings(frame(spark, "postings", [posting(None, name, 1) for name in "AB"]), target)
+    for batch, names in ((5, "BC"), (2, "CD")):
+        arrived = frame(spark, "postings", [posting(None, name, 2) for name in names])
+        derived_tables.merge_postings_batch(arrived, batch, target)
+    totals = Warehouse(spark, target).read("monthly").select("account", "amount", "posting_count", "last_batch")
+    assert_same_rows(totals, [("A", 1, 1, None), ("B", 3, 2, 5), ("C", 4, 2, 5), ("D", 2, 1, 2)])
+
+
+def test_loads_of_every_kind_follow_one_another(spark, tmp_path, target):
+    postings = frame(spark, "postings", [posting("2011-06-05", "Expenses:Rent", 100, book) for book in (1, 2)])
+    exports = write_files(tmp_path / "exports", {"book_id=2/a.csv": export(7)})
+    for _ in range(2):
+        assert rents(derived_tables.replace_postings(postings, target)) == {1: 100, 2: 100}
+        assert rents(reload_csv_exports(spark, exports, target)) == {1: 100, 2: 7}
+    assert rents(Warehouse(spark, target).read("monthly")) == {1: 100, 2: 7}
+    assert rents(load_journals(spark, write_files(tmp_path / "journals", {"a": journal(3)}), target)) == {0: 3}
+
+
+def test_unsound_entries_are_set_aside_with_their_reason(spark, target):
+    cases = {
+        "no_amount": [("$", None)],
+        "many_blanks": [("$", 1), ("$", None), ("$", None)],
+        "mixed_commodities": [("$", 1), ("EUR", 1), ("$", None)],
+        "unbalanced": [("$", 1), ("EUR", -1)],
+        None: [("EUR", 4), (None, None)],
+    }
+    entries = [
+        {"txn_id": number, "legs": [{"account": "A", "commodity": unit, "amount": amount} for unit, amount in legs]}
+        for number, legs in enumerate(cases.values())
+    ]
+    postings = entry_store.balance_entries(frame(spark, "journal_entries", entries), target)
+    assert_same_rows(postings.select("txn_id", "commodity", "amount"), [(4, "EUR", 4), (4, "EUR", -4)])
+    unsound = Warehouse(spark, target).read("unsound_entries")
+    assert_same_rows(unsound.select("txn_id", "fault"), list(enumerate(cases))[:4])
+
+
 def test_edits_merge_the_same_in_any_order_and_when_repeated(spark, odd_dir, target):
     edits = read_table(spark, odd_dir, "entry_edits")
     is_recent = F.col("edited_at").cast("date") >= JULY
@@ -173,6 +223,51 @@ def test_pages_hold_exactly_the_rows_of_the_reports(spark, odd_dir, target):
     assert publishing.read_page(spark, target, 404, JULY) is None
 
 
+def test_each_book_has_a_file_per_month_and_a_rerun_replaces_only_its_own(spark, tmp_path, target):
+    def write(name, amount, *months):
+        rows = [*transfer("2011-06-05", "Expenses:Rent", "Assets:<é>", amount), posting(None, None, None, book_id=2)]
+        write_table(tmp_path / name, "postings", rows)
+        return reports.write_report_files(spark, str(tmp_path / name), months, target)
+
+    write("first", 100, JUNE, JULY)
+    files = write("second", 7, JULY)
+    assert_same_rows(
+        files.drop("html"),
+        [
+            (1, "2011-06-01.html", "2011-06-01 Reports", -100, 100, -100, None),
+            (1, "2011-07-01.html", "2011-07-01 Reports", -7, 0, -7, 7),
+            (2, "2011-06-01.html", "2011-06-01 Reports", 0, 0, None, None),
+            (2, "2011-07-01.html", "2011-07-01 Reports", 0, 0, None, None),
+        ],
+    )
+    on_disk = {path: path.read_bytes().decode() for path in Path(target).rglob("*") if path.is_file()}
+    assert on_disk == {Path(target, f"book_id={row.book_id}", row.file_name): row.html for row in files.collect()}
+
+
+def test_page_files_show_the_figures_of_the_reports(spark, odd_dir):
+    files, pages = reports.write_report_files(spark, odd_dir, [JULY]), reports.render_report_pages(spark, odd_dir)
+    assert_same_rows(files.select("book_id", "html"), pages.select("book_id", "html"))
+    assert_same_rows(files.select("book_id", "burn"), reports.burn_report(spark, odd_dir).select("book_id", "burn"))
+    latest = reports.net_worth_by_month(spark, odd_dir).groupBy("book_id").agg(F.max_by("total", "xtn_month"))
+    assert_same_rows(files.select("book_id", "net_worth").dropna(), latest.dropna())
+    totals = reports.balance_sheet(spark, odd_dir).where("account = 'Total' AND this_month <> 0")
+    shown = files.where("balance_total <> 0")
+    assert_same_rows(shown.select("book_id", "balance_total"), totals.select("book_id", "this_month"))
+
+
+def test_the_figures_of_a_close(spark, tmp_path, target):
+    opening = "2011/05/01 * Opening\n    Assets:Savings    $1000.00\n    Equity\n"
+    july = journal(50).replace("06/05", "07/05")
+    source = write_files(tmp_path / "journals", {"a": opening + journal(200), "b": july, "c": "oops"})
+    with pytest.raises(ValueError, match="entry 1 of c cannot be loaded: header"):
+        closing.close_month(spark, source, target, JULY, strict=True)
+    assert not Warehouse(spark, target).exists()
+    # 750 of savings last 3.75 months at 200 a month; 3.8 months from 1 August end on 25 November.
+    assert tuples(closing.close_month(spark, source, target, JULY)) == [
+        (0, 2, 6, 50, 750, 750, 200, Decimal("3.8"), date(2011, 11, 25))
+    ]
+
+
 @pytest.fixture(scope="module")
 def unbroken_close(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("close"))
@@ -226,6 +321,21 @@ def test_generated_entries_are_numbered_within_their_file(spark, odd_dir, target
     assert all(numbers == list(range(1, len(numbers) + 1)) for numbers in files.values())
 
 
+@pytest.mark.parametrize("partitions", [2, 4])
+def test_an_amount_too_long_for_a_journal_costs_only_its_own_rule(spark, tmp_path, target, partitions):
+    rules = [
+        {"payee": "Rent", "day": 1, "postings": [["Expenses:Rent", 10], ["Assets:Bank"]]},
+        {"payee": "Windfall", "once": True, "postings": [["Assets:Bank", 999999999999.999], ["Income"]]},
+        {"payee": "Gamble", "once": True, "postings": [["Assets:Bank", [0, -999999999999.996]], ["Income"]]},
+    ]
+    source = write_files(tmp_path / "rules", {"plan.json": json.dumps(rules)})
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        summary = what_if.run_what_if(spark, source, target)
+    assert tuples(summary.select("rules_set_aside", "posting_count", "balance_total")) == [(2, 86, -430)]
+    set_aside = Warehouse(spark, target).read("unusable_rules")
+    assert_same_rows(set_aside.select("rule_idx", "fault"), [(1, "amount"), (2, "amount")])
+
+
 @pytest.mark.parametrize("tables", ["shared", "odd"])
 def test_a_what_if_plan_loses_nothing_on_its_way_through_text(spark, odd_dir, target, tables):
     source = table_path(odd_dir if tables == "odd" else data_dir("sf0.001"), "rule_files")
