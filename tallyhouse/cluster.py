@@ -41,9 +41,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     A loop that joins its result to itself needs the latter. A checkpoint keeps its estimated size, which
     every such join squares, until the planner spends all its time on numbers with millions of digits.
     """
-    folder = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return LoopState().store(rows)
+
+
+class LoopState:
+    """Materializes the successive states of a loop, and frees each once the next has been written."""
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """The rows as the new state. The state before it can no longer be read."""
+        spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "table")
+        rows.write.parquet(folder)
+        if self._own_folder:
+            outdated = spark._jvm.org.apache.hadoop.fs.Path(self._own_folder)
+            outdated.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(outdated, True)
+        self._own_folder = folder
+        return spark.read.schema(rows.schema).parquet(folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,14 +67,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fills_cluster(table: DataFrame) -> bool:
-    """Whether a scanned table has a partition for every core."""
-    return table.rdd.getNumPartitions() >= table.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(table: DataFrame) -> DataFrame:
-    """Deals a scanned table out over the cluster, unless it already fills it.
+    """Deals a scanned table out over the cluster, unless it already has a partition for every core.
 
     It is for tables whose rows each expand into much work, such as whole files and recurring rules.
     """
-    return table if fills_cluster(table) else table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)

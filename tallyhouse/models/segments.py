@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, materialize
+from tallyhouse.cluster import LoopState, checkpoint
 from tallyhouse.config import SEED
 from tallyhouse.functions.columns import heaviest
 from tallyhouse.functions.draws import uniform
@@ -31,9 +31,9 @@ def segment_books(enriched: DataFrame, segments: int = 5, seed: int = SEED) -> D
     """Each book's `segment`, and the `distance` of its spending shares from that segment's mean."""
     shares = checkpoint(_spending_shares(enriched))
     founders = _founding_books(shares, segments, seed)
-    members, sizes = _as_founders(shares, founders), [1] * max(len(founders), 1)
+    members, sizes, loop = _as_founders(shares, founders), [1] * max(len(founders), 1), LoopState()
     while True:
-        books = materialize(_distances(members, sizes))
+        books = loop.store(_distances(members, sizes))
         # At most one row for each pair of segments.
         moves = books.groupBy("segment", "nearest").count().collect()
         held, next_sizes = _after_moves(moves, len(sizes))
@@ -68,14 +68,14 @@ def _founding_books(shares: DataFrame, segments: int, seed: int) -> list[int]:
     narrows the gaps of all books most becomes the next founder.
     """
     profile = F.bit_xor(F.xxhash64("category", "share")).alias("profile")
-    gaps, founders = shares.groupBy("book_id").agg(profile, F.lit(2.0).alias("gap")), []
+    gaps, founders, loop = shares.groupBy("book_id").agg(profile, F.lit(2.0).alias("gap")), [], LoopState()
     while len(founders) < segments:
         # The books whose exponential clocks ring first are a weighted sample.
         clock = -F.log1p(-uniform(seed, f"founder {len(founders)}", "book_id")) / (F.col("gap") + 10**-_DECIMALS)
         if not (candidates := gaps.orderBy(clock, "book_id").take(_CANDIDATES)):
             break
         tried = _distances(_as_founders(shares, [row.book_id for row in candidates]), [1] * len(candidates))
-        tried = materialize(gaps.join(tried, "book_id"))
+        tried = loop.store(gaps.join(tried, "book_id"))
         narrowed = [F.least("gap", _rounded(F.col("distances")[number])) for number in range(len(candidates))]
         spreads = tried.agg(*(F.sum(gap.cast(f"decimal(18,{_DECIMALS})")) for gap in narrowed)).first()
         best = spreads.index(min(spreads))

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint, materialize
+from tallyhouse.cluster import LoopState, checkpoint, materialize
 from tallyhouse.operators.joins import join_on
 
 # After every so many hops a search drops the sources that are done, so a few deep ones stay cheap.
@@ -25,12 +25,12 @@ def find_roots(nodes: DataFrame, scope: Sequence[str] = (), totals: Sequence[str
     Every pass doubles the distance that the links span, so a chain of length n takes log2(n) passes,
     and no list of ancestors is ever built.
     """
-    is_root = F.col("parent").isNull()
-    state = materialize(nodes.withColumns({"root": F.when(is_root, F.col("node")), "depth": F.when(is_root, 0)}))
+    is_root, loop = F.col("parent").isNull(), LoopState()
+    state = loop.store(nodes.withColumns({"root": F.when(is_root, F.col("node")), "depth": F.when(is_root, 0)}))
     span = 1
     # All depths below `span` are known. A deeper node can exist only if the greatest of them occurs.
     while not state.where(F.col("depth") == span - 1).isEmpty():
-        state = materialize(_double_links(state, scope, totals, span))
+        state = loop.store(_double_links(state, scope, totals, span))
         span *= 2
     return state.drop("parent")
 
@@ -62,8 +62,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That shrinks every component by a constant factor, so even a long chain takes a logarithmic number
     of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    remaining = _proper_edges(edges)
+    merges, loop = [], LoopState()
+    remaining = loop.store(_proper_edges(edges))
     while not remaining.isEmpty():
         ends = remaining.select(F.explode(F.array("left", "right")).alias("node"), "left", "right")
         left_place, right_place = (F.xxhash64(end, F.lit(len(merges))) for end in ("left", "right"))
@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ends.groupBy("node").agg(F.min_by(leader, F.least(left_place, right_place)).alias("component"))
         )
         merges.append(merge)
-        remaining = _proper_edges(_relabel(_relabel(remaining, "left", merge), "right", merge))
+        remaining = loop.store(_proper_edges(_relabel(_relabel(remaining, "left", merge), "right", merge)))
     if not merges:
         return remaining.select(F.col("left").alias("node"), F.col("right").alias("component"))
     components = merges.pop()
@@ -87,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _proper_edges(edges: DataFrame) -> DataFrame:
     """The distinct edges between two different nodes."""
     ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return materialize(ordered.where(F.col("left") != F.col("right")).distinct())
+    return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
 def _relabel(edges: DataFrame, end: str, merge: DataFrame) -> DataFrame:

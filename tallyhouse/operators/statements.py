@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BALANCE_SHEET, BOOK, INCOME_STATEMENT, PERIODS, TOTAL_LABEL, Selection
+from tallyhouse.functions.accounts import is_selected
 from tallyhouse.functions.dates import Month, first_day, shift_months
-from tallyhouse.functions.money import total, total_or_zero
+from tallyhouse.functions.money import total_or_zero
 from tallyhouse.operators.balances import month_end_balances
 from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, filter_months, select_accounts, with_values
 
@@ -87,11 +88,18 @@ def order_by_account(statement: DataFrame, by: Sequence[str] = BOOK) -> DataFram
 
 
 def consolidated_statements(rows: DataFrame, month: Month) -> DataFrame:
-    """Both statements over all books together, with the number of books behind each row."""
-    income = period_activity(select_accounts(rows, INCOME_STATEMENT), month)
-    balance = period_balances(select_accounts(rows, BALANCE_SHEET), month)
-    detail = income.withColumn("statement", F.lit("income_statement")).unionByName(
-        balance.withColumn("statement", F.lit("balance_sheet"))
+    """Both statements over all books together, from one scan, with the number of books behind each row."""
+    months, dated = {name: first_day(month, -back) for name, back in PERIODS.items()}, F.col("xtn_month")
+    statements = F.array(
+        F.when(is_selected(INCOME_STATEMENT) & dated.isin(*months.values()), "income_statement"),
+        F.when(is_selected(BALANCE_SHEET), "balance_sheet"),
+    )
+    is_carried = F.col("statement") == "balance_sheet"
+    counted = {name: (dated == each) | (is_carried & (dated < each)) for name, each in months.items()}
+    detail = (
+        with_values(filter_as_of(rows, month).withColumn("statement", F.explode(statements)), "amount", "statement")
+        .groupBy("statement", "book_id", "account")
+        .agg(*(total_or_zero(where=counts).alias(name) for name, counts in counted.items()))
     )
     consolidated = (
         append_total(detail, by=("statement", "book_id"))

@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.cluster import checkpoint
 from tallyhouse.sources.warehouse import Table, Warehouse

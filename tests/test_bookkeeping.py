@@ -30,7 +30,6 @@ from tests.helpers import (
     posting,
     records,
     stopping,
-    transfer,
     tuples,
     write_files,
     write_table,
@@ -62,8 +61,8 @@ def test_archiving_in_steps_equals_archiving_at_once_and_keeps_the_balances(spar
         assert_same_rows(archive_closed_years(spark, target, target, cutoff), live)
     postings, archived = read_table(spark, odd_dir, "postings"), Warehouse(spark, target).read("archived_postings")
     assert_same_rows(archived.union(live.where("NOT opening").drop("opening")), postings)
-    sheets = (balance_sheet(enrich_postings(rows), "2011-01", periods={"now": 0, "eve": 1}) for rows in (live, postings))
-    assert_same_rows(*sheets)
+    periods = {"now": 0, "eve": 1}
+    assert_same_rows(*(balance_sheet(enrich_postings(rows), cutoff, periods=periods) for rows in (live, postings)))
 
 
 def test_a_late_edit_takes_its_place_in_the_history(spark, target):
@@ -170,7 +169,7 @@ def test_purchases_that_arrive_apart_are_two_transactions_and_a_late_leg_rejoins
 
     rows = [arriving(2, "Food", 3), arriving(2, "Bank", -3), arriving(3, "Food", 7), arriving(3, "Card", -7)]
     found = recover_transactions(frame(spark, "postings", [*rows, arriving(4, "Food", 9), arriving(20, "Cash", -9)]))
-    assert set(tuples(found.select(F.abs("amount"), "txn_no", "balanced"))) == {(9, 1, True), (3, 2, True), (7, 3, True)}
+    assert_same_rows(found.where("balanced").select(F.abs("amount"), "txn_no"), [(9, 1), (3, 2), (7, 3)] * 2)
 
 
 def test_backfilled_balance_sheets_carry_balances_through_quiet_months(spark, tmp_path):

@@ -232,7 +232,8 @@ def renames(postings, rules):
 
 
 def with_proposals(rules, proposals):
-    return rules.unionByName(proposals.where("withheld IS NULL").withColumn("rewrite_id", F.lit(0)).select(*rules.columns))
+    offered = proposals.where("withheld IS NULL")
+    return rules.unionByName(offered.withColumn("rewrite_id", F.lit(0)).select(*rules.columns))
 
 
 def test_strays_are_folded_and_other_accounts_left_alone(spark):

@@ -1,11 +1,13 @@
 import re
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse.cluster import shared_folder
+from tallyhouse.cluster import LoopState, shared_folder
 from tallyhouse.sources import warehouse as module
 from tallyhouse.sources.warehouse import BUCKETS_SETTING, Table, Warehouse
 from tests.helpers import assert_same_rows, plan, settings
@@ -95,6 +97,14 @@ def test_misuse_is_refused(spark, target, rows):
         warehouse.upsert(KEYED, rows((1, 1)).drop("value"), ["key"])
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop = LoopState()
+    first = loop.store(spark.range(1))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert_same_rows(loop.store(first.selectExpr("id + 1 AS id")), [(1,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
