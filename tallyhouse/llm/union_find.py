@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import store
+from tallyhouse.cluster import LoopState
 from tallyhouse.operators.joins import join_on
 
 LINKS = "node long, root long"
@@ -25,9 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     its root's own root, which shortens all paths by a factor. A node leaves a task with one link at most,
     so no task receives more of a node's links than there are tasks, however large its component is.
     """
-    links = links.toDF("node", "root").mapInArrow(_unite_batches, LINKS)
+    links, loop = _stars_of_tasks(links.toDF("node", "root")), LoopState()
     while True:
-        stars = store(links.repartition("node").sortWithinPartitions("node").mapInArrow(_unite_batches, LINKS))
+        stars = loop.store(_stars_of_tasks(links.repartition("node")))
         if _is_settled(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
@@ -48,6 +48,11 @@ def unite(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[below], nodes[parent[below]]
 
 
+def _stars_of_tasks(links: DataFrame) -> DataFrame:
+    """Sorted first, so that a task that is run again unites the same links and gives the same rows."""
+    return links.sortWithinPartitions("node", "root").mapInArrow(_unite_batches, LINKS)
+
+
 def _unite_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first in batches:
         held, rows = [first], len(first)

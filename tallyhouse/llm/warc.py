@@ -12,10 +12,8 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +24,7 @@ from tallyhouse.llm.tasks import store
 from tallyhouse.llm.warc_records import Capture, info_record, page_record, read_pages
 from tallyhouse.operators.joins import join_on, stacked
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.storage import Storage
 
 MANIFEST = "file_name string, shard int, records long, bytes long, sha256 string, first_url string, last_url string"
 PAGES = (
@@ -157,18 +156,13 @@ def _shard_of(limits: list[tuple]) -> Column:
     return F.arrow_udf(shard_of, "int")("url", "page_id")
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
-    """The file system of a path as Hadoop prints it, and the path within it."""
-    return FileSystem.from_uri(quote(path, safe=":/@"))
-
-
 class _ArchiveFile:
     """One file of a shard, under a temporary name until it is finished."""
 
     def __init__(self, folder: str, shard: int, number: int, date: str):
         name = f"{shard:05d}-{number:05d}.warc.gz"
         self.entry = {"file_name": name, "shard": shard, "records": 0, "bytes": 0}
-        self._files, place = _file_system(folder)
+        self._files, place = Storage().locate(folder)
         self._files.create_dir(place)
         self._draft, self._path = f"{place}/.{name}.{uuid.uuid4().hex}.open", f"{place}/{name}"
         self._stream = self._files.open_output_stream(self._draft, compression=None, buffer_size=2**20)
@@ -221,7 +215,7 @@ def _write_shards(
 
 def _read_files(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        files, path = _file_system(entry["path"])
+        files, path = Storage().locate(entry["path"])
         found = 0
         with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as stream:
             for pages in batched(read_pages(stream), _RECORDS_AT_ONCE):
