@@ -54,8 +54,8 @@ def fit_language_model(
 
     Each is seen whole, and once more as a few of its words, so that short texts are learned too. Every fifth
     document of a language is held back. On those, the softmax is scaled so that its probabilities are true
-    ones, and the least confidence is found from which answers reach the given `accuracy`. A repeated `doc_id`
-    counts once. With nothing to learn from, the model knows no language.
+    ones, and the least confidence is found from which whole documents reach the given `accuracy`. A repeated
+    `doc_id` counts once. With nothing to learn from, the model knows no language.
     """
     labels = docs.select("doc_id", F.col(label).cast("string").alias("label"))
     sample = sample_documents(docs.select("doc_id", "text"), labels, max_examples)
@@ -81,8 +81,10 @@ def fit_language_model(
         embeddings.step(subwords, np.outer(shares, output.weights @ errors))
         output.step(slice(None), np.outer(mean, errors))
 
-    logits = rows.times(embeddings.weights)[held_back] @ output.weights
-    temperature, min_confidence = calibrate(logits, truth[held_back], accuracy)
+    logits = rows.times(embeddings.weights) @ output.weights
+    temperature = best_temperature(logits[held_back], truth[held_back])
+    whole = held_back & (known["view"].to_numpy() == 0)
+    min_confidence = least_confidence(logits[whole] / temperature, truth[whole], accuracy)
     return LanguageModel(languages.tolist(), embeddings.weights, output.weights / temperature, min_confidence)
 
 
@@ -125,24 +127,24 @@ def subwords_of(texts: Texts) -> Vectors:
     return Vectors.joined(*parts)
 
 
-def calibrate(logits: np.ndarray, truth: np.ndarray, accuracy: float) -> tuple[float, float]:
-    """The temperature under which the true classes are likeliest, and the least confidence to accept.
-
-    That is the lowest from which the accepted answers have the given accuracy; if none is, all are rejected.
-    Without examples the logits stand as they are and all answers are accepted.
-    """
-    if not len(truth):
-        return 1.0, 0.0
+def best_temperature(logits: np.ndarray, truth: np.ndarray) -> float:
+    """The divisor of the logits under which the true classes are likeliest; 1 without examples."""
 
     def log_likelihood(temperature: float) -> float:
         return np.log(softmax(logits / temperature)[np.arange(len(truth)), truth] + 1e-12).sum()
 
-    temperature = float(max(_TEMPERATURES, key=log_likelihood))
-    confidence = softmax(logits / temperature).max(axis=1)
+    return float(max(_TEMPERATURES, key=log_likelihood)) if len(truth) else 1.0
+
+
+def least_confidence(logits: np.ndarray, truth: np.ndarray, accuracy: float) -> float:
+    """The lowest confidence from which the answers have the given accuracy; infinite if none, 0 without examples."""
+    if not len(truth):
+        return 0.0
+    confidence = softmax(logits).max(axis=1)
     order = np.argsort(-confidence, kind="stable")
     right = np.cumsum(logits.argmax(axis=1)[order] == truth[order])
     good_enough = np.flatnonzero(right >= accuracy * np.arange(1, len(truth) + 1))
-    return temperature, float(confidence[order[good_enough[-1]]]) if len(good_enough) else np.inf
+    return float(confidence[order[good_enough[-1]]]) if len(good_enough) else np.inf
 
 
 def _subword_shares(texts: Texts) -> Vectors:

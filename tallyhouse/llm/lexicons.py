@@ -85,7 +85,7 @@ def telling_terms(sample: DataFrame) -> np.ndarray:
     def surprise(count: Column, share: float) -> Column:
         return F.zeroifnull(count * F.log(count / (uses * share)))
 
-    # At most one row for each document of the sample.
+    # One row for each number of uses, which the size of the sample bounds.
     rivals = F.broadcast(terms.groupBy("uses").agg(F.count("*").alias("rivals")))
     evidence = surprise(marked, usual) + surprise(uses - marked, 1 - usual)
     telling = terms.where(2 * marked > uses).join(rivals, "uses").where(evidence > F.log1p("rivals"))

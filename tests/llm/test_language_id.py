@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.features import softmax
-from tallyhouse.llm.language_id import calibrate, fit_language_model, identify_languages, subwords_of
+from tallyhouse.llm.language_id import (
+    best_temperature,
+    fit_language_model,
+    identify_languages,
+    least_confidence,
+    subwords_of,
+)
 from tallyhouse.llm.texts import Texts
 from tests.helpers import assert_same_rows, records, tuples
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table, with_clashes
@@ -41,7 +47,8 @@ def test_calibration_undoes_overconfidence_and_reaches_the_accuracy():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2.5, (20_000, 3))
     truth = (logits + random.gumbel(size=logits.shape)).argmax(axis=1)
-    temperature, least = calibrate(4 * logits[:10_000], truth[:10_000], 0.95)
+    temperature = best_temperature(4 * logits[:10_000], truth[:10_000])
+    least = least_confidence(4 * logits[:10_000] / temperature, truth[:10_000], 0.95)
     assert temperature == pytest.approx(4, rel=0.1)
     accepted = softmax(4 * logits[10_000:] / temperature).max(axis=1) >= least
     assert (logits.argmax(axis=1) == truth)[10_000:][accepted].mean() == pytest.approx(0.95, abs=0.015)
