@@ -50,8 +50,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Documents with equal sets are first reduced to one. The rest meet in buckets, one per band, and no bucket
     is ever expanded into pairs: each document is verified against one central bucket mate, which settles
-    nearly all of a group of copies. Bucket mates still in different components are then compared exactly,
-    in blocks of bounded size that return only the links that join components. So no bucket has a cap.
+    nearly all of a group of copies. Bucket mates that this leaves apart are then compared exactly,
+    in blocks of bounded size that return only the links that join something new. So no bucket has a cap.
 
     A null, empty or blank text has no shingles and stays alone. Rows that share a `doc_id` are one document,
     and the largest of their sets stands for it. Rows without a `doc_id` get no row, other columns are
@@ -66,9 +66,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     mates = store(_bucket_leaders(signed.join(originals, ["doc_id", "set_key"], "semi")))
     sets = store(_full_sets(texts, originals.join(mates, "doc_id", "semi"), similarity))
-    groups = components(_links_to_leaders(mates, sets, similarity))
-    pools = _without_hopeless(store(_pools(mates, groups, sets)), sets, similarity)
-    groups = components(groups.union(store(_links_in_pools(store(pools), sets, similarity))))
+    stars = _stars(store(_links_to_leaders(mates, sets, similarity)))
+    pools = _without_hopeless(store(_pools(mates, stars, sets)), sets, similarity)
+    groups = components(stars.union(store(_links_in_pools(pools, sets, similarity))))
 
     copies = join_on(documents, originals.withColumnRenamed("doc_id", "node"), ["set_key"], "left")
     component = F.coalesce("root", "node", "doc_id")
@@ -132,17 +132,23 @@ def _links_to_leaders(mates: DataFrame, sets: DataFrame, similarity: Similarity)
     return measured.where(linked).select("doc_id", "leader")
 
 
-def _pools(mates: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Merges the buckets whose leaders are in one component into a `pool`, named after that component.
+def _stars(links: DataFrame) -> DataFrame:
+    """Points each linked document at its leader, or at its leader's leader. One `star` is then surely connected."""
+    onward = join_on(links, links.toDF("leader", "star"), ["leader"], "left")
+    return onward.select("doc_id", F.coalesce("star", "leader").alias("star"))
+
+
+def _pools(mates: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Merges the buckets whose leaders are in one star into a `pool`, named after that star.
 
     Any two bucket mates are in some pool together, and a document is in few pools.
     """
 
-    def with_component(rows: DataFrame, of: str, name: str) -> DataFrame:
-        return join_on(rows, groups.toDF(of, name), [of], "left").withColumn(name, F.coalesce(name, of))
+    def with_star(rows: DataFrame, of: str, name: str) -> DataFrame:
+        return join_on(rows, stars.toDF(of, name), [of], "left").withColumn(name, F.coalesce(name, of))
 
-    members = with_component(mates, "leader", "pool").select("pool", "doc_id").distinct()
-    return with_component(members, "doc_id", "component").join(sets.select("doc_id", "n_shingles"), "doc_id")
+    members = with_star(mates, "leader", "pool").select("pool", "doc_id").distinct()
+    return with_star(members, "doc_id", "star").join(sets.select("doc_id", "n_shingles"), "doc_id")
 
 
 def _weight() -> Column:
@@ -150,7 +156,7 @@ def _weight() -> Column:
 
 
 def _is_outsider() -> Column:
-    return F.col("component") != F.col("pool")
+    return F.col("star") != F.col("pool")
 
 
 def _without_hopeless(pools: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,6 +170,8 @@ def _without_hopeless(pools: DataFrame, sets: DataFrame, similarity: Similarity)
         .agg(F.sum(_weight()).alias("weight"), F.min("n_shingles").alias("least"), F.max(_is_outsider()).alias("open"))
         .where(F.col("open") & (F.col("weight") > similarity.block_shingles))
     )
+    if large.isEmpty():
+        return pools
     members = join_on(pools, large, ["pool"])
     private = (
         members.join(sets.select("doc_id", "shingles"), "doc_id")
@@ -176,14 +184,14 @@ def _without_hopeless(pools: DataFrame, sets: DataFrame, similarity: Similarity)
     )
     shareable = F.col("n_shingles") - F.col("private")
     possible = similarity.holds(shareable, F.col("n_shingles"), F.greatest("least", shareable))
-    return pools.join(members.join(private, ["pool", "doc_id"]).where(~possible), ["pool", "doc_id"], "anti")
+    return store(pools.join(members.join(private, ["pool", "doc_id"]).where(~possible), ["pool", "doc_id"], "anti"))
 
 
 def _links_in_pools(pools: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components, from comparing the outsiders of each pool with all its members.
+    """Links between stars, from comparing the outsiders of each pool with all its members.
 
-    Outsiders fill a pool's first blocks and the pool's own component the others. A task takes one block of
-    outsiders together with one later block, so the component's members are never compared among themselves.
+    Outsiders fill a pool's first blocks and the pool's own star the others. A task takes one block of
+    outsiders together with one later block, so the star's members are never compared among themselves.
     """
 
     def blocks_for(member: Column) -> Column:
@@ -206,13 +214,13 @@ def _links_in_pools(pools: DataFrame, sets: DataFrame, similarity: Similarity) -
     def compare(members: pa.Table) -> pa.Table:
         return _spanning_links(members, similarity)
 
-    return placed.select("pool", tile, "component", "shingles").groupBy("pool", "tile").applyInArrow(compare, LINKS)
+    return placed.select("pool", tile, "star", "shingles").groupBy("pool", "tile").applyInArrow(compare, LINKS)
 
 
 def _spanning_links(members: pa.Table, similarity: Similarity) -> pa.Table:
-    """Finds each outsider's links through an inverted index, and keeps those that join two components."""
+    """Finds each outsider's links through an inverted index, and keeps those that join two stars."""
     shingles, bounds = from_lists(members["shingles"])
-    sizes, labels = np.diff(bounds), members["component"].to_numpy().copy()
+    sizes, labels = np.diff(bounds), members["star"].to_numpy().copy()
     order = np.argsort(shingles)
     holders, heads = owners_of(bounds)[order], np.flatnonzero(changes(shingles[order]))
     lengths, entry = np.diff(heads, append=len(order)), np.empty(len(order), np.int64)
