@@ -25,7 +25,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 4096, shard_pieces: int = 1
     but for those that the two new ones replace. Equal rows are all packed, and no rows give no rows.
 
     Pieces are dealt at random into shards of about `shard_pieces`, whatever their source or length, and each
-    shard is packed on its own. That costs one partly filled sequence per shard, among thousands.
+    shard is packed by its own task. That costs one partly filled sequence per shard, among thousands.
     """
     piece = F.struct(*columns_except(pieces, _PLACE.names)).alias("piece")
     # Stored with their numbers, so that a task that is run again packs its shard the same way.
@@ -35,12 +35,13 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 4096, shard_pieces: int = 1
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {max_tokens}")
     shards = max(1, math.ceil(total / shard_pieces))
 
-    def pack(shard: pa.Table) -> pa.Table:
-        sequences, offsets = place(shard["length"].to_numpy(), shard["number"].to_numpy(), max_tokens)
-        sequence_ids = sequences * shards + shard["shard"][0].as_py()
-        return pa.table({"piece": shard["piece"], "sequence_id": sequence_ids, "offset": offsets})
+    def pack(rows: pa.Table) -> pa.Table:
+        sequences, offsets = place(rows["length"].to_numpy(), rows["number"].to_numpy(), max_tokens)
+        sequence_ids = sequences * shards + rows["shard"][0].as_py()
+        return pa.table({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
+    shard = F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int")
+    dealt = numbered.withColumn("shard", shard).repartitionById(shards, "shard")
     schema = StructType([numbered.schema["piece"], *_PLACE])
     return dealt.groupBy("shard").applyInArrow(pack, schema).select("piece.*", *_PLACE.names)
 
