@@ -78,10 +78,13 @@ def merge_postings_batch(postings: DataFrame, batch: int, target: str) -> None:
         warehouse.commit({"merged_batches": [*merged, batch]})
 
 
-def replace_all_postings(warehouse: Warehouse, postings: DataFrame) -> None:
-    """Writes the postings and then their derived tables, uncommitted, in place of all stored ones."""
+def replace_all_postings(warehouse: Warehouse, postings: DataFrame, *meanwhile: Callable[[], object]) -> None:
+    """Writes the postings and then their derived tables, uncommitted, in place of all stored ones.
+
+    Any further writes of the same job run `meanwhile`.
+    """
     warehouse.forget(JOURNAL_VERSIONS, EXPORTS_IN_FORCE)
-    warehouse.replace(POSTINGS, postings)
+    together(warehouse.spark, partial(warehouse.replace, POSTINGS, postings), *meanwhile)
     materialize_derived(warehouse, warehouse.read(POSTINGS.name))
 
 

@@ -60,9 +60,9 @@ def replace_journals(warehouse: Warehouse, files: TextFiles) -> None:
     if was_loaded:
         kept = in_force.join(arrived, "file_id", "anti").select(*_VERSION)
         postings = stacked(postings, warehouse.lookup(POSTINGS, checkpoint(kept)))
-    replace_all_postings(warehouse, postings)
-    together(
-        warehouse.spark,
+    replace_all_postings(
+        warehouse,
+        postings,
         lambda: warehouse.replace(JOURNAL_VERSIONS, versions),
         lambda: warehouse.replace(REJECTED, rejects),
     )
