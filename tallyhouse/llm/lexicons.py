@@ -59,7 +59,7 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
     noisy-or model. A rare term that only happens to stand beside the true causes has nothing left to explain
     and fades, which counting alone could not tell.
     """
-    candidates = HashIndex(telling_terms(sample))
+    candidates = HashIndex(telling_terms(sample, flukes=1))
     counts, known = collect_vectors(sample, partial(count_terms, candidates))
     present, marks = counts.with_values(np.ones_like(counts.values)), known["mark"].to_numpy()
     # One imagined unmarked document for each term keeps strengths below 1, and weighs most on rare terms.
@@ -71,8 +71,8 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
     return candidates.hashes[strengths >= _LEAST_STRENGTH]
 
 
-def telling_terms(sample: DataFrame) -> np.ndarray:
-    """The terms whose documents are mostly marked, and more so than chance gives any equally common term."""
+def telling_terms(sample: DataFrame, flukes: float = 0.01) -> np.ndarray:
+    """The terms whose documents are mostly marked, beyond what chance gives all but `flukes` equally common terms."""
     uses, marked = F.col("uses"), F.col("marked")
     terms = store(
         computed_rows(sample, "term long, uses int, mark double", _term_uses, "mark")
@@ -88,7 +88,7 @@ def telling_terms(sample: DataFrame) -> np.ndarray:
     # One row for each number of uses, which the size of the sample bounds.
     rivals = F.broadcast(terms.groupBy("uses").agg(F.count("*").alias("rivals")))
     evidence = surprise(marked, usual) + surprise(uses - marked, 1 - usual)
-    telling = terms.where(2 * marked > uses).join(rivals, "uses").where(evidence > F.log1p("rivals"))
+    telling = terms.where(2 * marked > uses).join(rivals, "uses").where(evidence > F.log1p(F.col("rivals") / flukes))
     return telling.select("term").toArrow()["term"].to_numpy().view(np.uint64)
 
 

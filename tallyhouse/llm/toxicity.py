@@ -120,11 +120,12 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def _features(terms: HashIndex, texts: Texts) -> Vectors:
     """The damped count of each term, then two summaries: the sum of those, and how dense the terms are.
 
-    The sum gives all terms a common weight, which is all that a term unseen in training has.
+    A count levels off at 2, or a harmless term would add up to abuse in a long enough text. The sum gives all
+    terms a common weight, which is all that a term unseen in training has.
     """
     words = texts.plain_words()
     counts = count_longest_terms(terms, words)
-    damped = counts.with_values(1 + np.log(counts.values))
+    damped = counts.with_values(2 - 1 / counts.values)
     density = row_sums(counts.values, counts.bounds) / (1 + words.counts / _PASSAGE_WORDS)
     summaries = np.column_stack((row_sums(damped.values, damped.bounds), np.log1p(density)))
     numbers = np.tile(len(terms) + np.arange(_SUMMARIES), (len(texts), 1))
