@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import columns_except
 
+# Five standard errors above Spark's estimate of a number of distinct values.
+_SKETCH_MARGIN = 1.25
+
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct rows, chosen by their hashes; all of them if there are no more than that."""
     draw = F.xxhash64(*rows.columns)
+    # Copies of a row share its draw, so counting them would thin the others out too far.
+    (distinct,) = rows.agg(F.least(F.count("*"), F.ceil(F.approx_count_distinct(draw) * _SKETCH_MARGIN))).first()
     # Thinned first, or every task would send its own `max_rows` to the one that picks the final ones.
-    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * max_rows)
+    thinned = rows.where(F.pmod(draw, F.lit(max(distinct, 1))) < 2 * max_rows)
     return thinned.distinct().orderBy(draw).limit(max_rows)
 
 
