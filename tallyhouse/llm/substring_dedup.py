@@ -39,18 +39,19 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     reduced inside each task, and never meets a join.
 
     A null or empty text stays as it is and has no words. Rows that share a `doc_id` are one document, and
-    the one with the greatest text stands for it. A row without a `doc_id` has no place in the order, so it
-    is passed on uncut. No rows give no rows.
+    the one with the greatest text stands for it; of several, the one whose other columns are greatest as text.
+    A row without a `doc_id` has no place in the order, so it is passed on uncut. No rows give no rows.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
     others = columns_except(docs, _RESULTS)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*others).alias("others"))
     rows = rows if others else rows.drop("others")
+    greatest_first = [F.col(name).cast("string").desc() for name in rows.columns[1:]]
     # All three passes read these rows with all their columns, which lets Spark shuffle the texts only once.
     named = (
         rows.where(F.col("doc_id").isNotNull())
-        .withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(*greatest_first)))
         .where(F.col("copy") == 1)
         .drop("copy")
     )

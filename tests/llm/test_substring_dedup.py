@@ -92,3 +92,10 @@ def test_texts_are_shuffled_once(spark, tmp_path, columns):
     found = remove_repeated_passages(spark.read.parquet(path).select(*columns))
     found.collect()
     assert plan(found).split("== Initial Plan ==")[0].count("PushedFilters: [IsNotNull(doc_id)]") == 1
+
+
+@pytest.mark.parametrize("languages", ["xyz", "zyx", "xzy"])
+def test_the_order_of_rows_does_not_decide_a_tie(spark, languages):
+    docs = table(spark, "documents", [(1, "a b", language) for language in languages])
+    found = remove_repeated_passages(docs.selectExpr("*", "map('pages', 1) AS unsortable"))
+    assert tuples(found.select("doc_id", "text", "lang")) == [(1, "a b", "z")]
