@@ -71,9 +71,11 @@ def show_page(spark: SparkSession, target: str, book: int, month: Month = None)
     print(page)
 
 
-def run_sql(spark: SparkSession, source: str, sql: str, bind: Sequence[str] = (), output: str | None = None) -> None:
+def run_sql(
+    spark: SparkSession, source: str, sql: str, bind: Sequence[str] = (), as_of: Month = None, output: str | None = None
+) -> None:
     """Runs SQL over the views postings, enriched and monthly, with the burn functions defined."""
-    _deliver(sql_views.run_query(spark, source, sql, dict(pair.split("=", 1) for pair in bind)), output)
+    _deliver(sql_views.run_query(spark, source, sql, dict(pair.split("=", 1) for pair in bind), as_of), output)
 
 
 def run_named(
@@ -154,6 +156,7 @@ _OPTIONS = {
     "data_dir": {"help": "the folder of input tables"},
     "output": {"help": f"a new folder for the result as Parquet; without it {_ROWS_SHOWN} rows are shown"},
     "month": {"type": first_day, "help": "the report month, as YYYY-MM or any day of it"},
+    "as_of": {"type": first_day, "help": "the last month whose rows the views hold; without it they hold all"},
     "first": {"type": first_day, "help": "the first report month"},
     "last": {"type": first_day, "help": "the last report month"},
     "cutoff": {"type": date.fromisoformat, "help": "the first day that stays live, as YYYY-MM-DD"},

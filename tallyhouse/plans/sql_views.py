@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import BURN_MONTHS, SAVINGS, SPENDING
 from tallyhouse.functions.accounts import is_selected
+from tallyhouse.functions.dates import Month
 from tallyhouse.functions.money import total
 from tallyhouse.operators.derived import enrich_postings, monthly_account_totals
+from tallyhouse.operators.filters import filter_as_of
 from tallyhouse.schemas import MONTHS, TOTAL
 from tallyhouse.sources.tables import read_parquet
 from tallyhouse.sources.warehouse import Warehouse
@@ -45,12 +47,20 @@ _FUNCTIONS = (
 )
 
 
-def register_views(spark: SparkSession, source: str) -> None:
-    """Offers `postings`, `enriched` and `monthly` to SQL, from a warehouse or from Parquet postings."""
+def register_views(spark: SparkSession, source: str, as_of: Month = None) -> None:
+    """Offers `postings`, `enriched` and `monthly` to SQL, from a warehouse or from Parquet postings.
+
+    With `as_of` they hold only the rows dated up to the end of that month. This bound reaches the files of
+    raw postings, which a statement's own test of the derived `xtn_month` cannot.
+    """
+
+    def bounded(rows: DataFrame) -> DataFrame:
+        return filter_as_of(rows, as_of) if as_of else rows
+
     warehouse = Warehouse(spark, source)
-    views = {name: warehouse.read(name) for name in VIEWS if warehouse.has(name)}
+    views = {name: bounded(warehouse.read(name)) for name in VIEWS if warehouse.has(name)}
     if not views:
-        postings = read_parquet(spark, source, "postings")
+        postings = bounded(read_parquet(spark, source, "postings"))
         enriched = enrich_postings(postings)
         views = dict(zip(VIEWS, (postings, enriched, monthly_account_totals(enriched))))
     for name, rows in views.items():
@@ -79,8 +89,10 @@ def register_sql_functions(spark: SparkSession, monthly_view: str = "monthly") -
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def run_query(spark: SparkSession, source: str, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def run_query(
+    spark: SparkSession, source: str, sql: str, parameters: Mapping[str, Any] | None = None, as_of: Month = None
+) -> DataFrame:
     """Runs a statement over the views and functions. Values bound to `:name` markers are only ever data."""
-    register_views(spark, source)
+    register_views(spark, source, as_of)
     register_sql_functions(spark)
     return spark.sql(sql, args=dict(parameters or {}))

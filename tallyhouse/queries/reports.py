@@ -170,7 +170,7 @@ def sql_bound_query(
 ) -> DataFrame:
     """The balances of the accounts that match a pattern, by default the envelopes, through bound SQL."""
     parameters = {"month": month, "pattern": pattern}
-    return sql_views.run_query(spark, table_path(data_dir, "postings"), ACCOUNT_BALANCES, parameters)
+    return sql_views.run_query(spark, table_path(data_dir, "postings"), ACCOUNT_BALANCES, parameters, as_of=month)
 
 
 def sql_burn_functions(spark: SparkSession, data_dir: str) -> DataFrame:

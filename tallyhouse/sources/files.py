@@ -16,14 +16,14 @@ A file is judged by its raw bytes, whatever its size: nothing is unpacked, and n
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.cluster import checkpoint, spread
+from tallyhouse.cluster import checkpoint, shuffle_partitions, spread
 from tallyhouse.functions.columns import ColumnOrName, is_true
 from tallyhouse.operators.joins import join_on
 from tallyhouse.schemas import TABLES
@@ -74,7 +74,8 @@ class TextFiles:
 
     `catalog` describes every file. Those in `whole` are read in one piece, from a table's `body` or by so many
     `tasks` from their `uri`. Large files are read in blocks by many tasks and appear in `lines` instead: for
-    each `part` of a file with its `file_size` in bytes, ordered by `block` and `position`.
+    each `part` of a file with its `file_size` in bytes, ordered by `block` and `position`. Large files
+    of a kind that has no lines are set apart in `bulky`, which is read like `whole`.
     """
 
     kind: FileKind
@@ -82,14 +83,17 @@ class TextFiles:
     whole: DataFrame
     lines: DataFrame | None = None
     tasks: int | None = None
+    bulky: DataFrame | None = None
 
     @classmethod
     def of(cls, table: DataFrame, kind: FileKind) -> TextFiles:
         """The files that a table holds in its `body` column."""
         size = F.octet_length("body").alias("file_size")
         is_large = is_true(size > _large_file_bytes(table.sparkSession))
-        if not kind.has_lines or table.where(is_large).count() == 0:
+        if table.where(is_large).count() == 0:
             return cls(kind, table.drop("body"), spread(table))
+        if not kind.has_lines:
+            return cls(kind, table.drop("body"), spread(table.where(~is_large)), bulky=table.where(is_large))
         lines = _split_lines(F.regexp_replace("body", r"\n\z", ""))
         numbered = table.where(is_large).select(*kind.columns, F.lit(0).alias("part"), size, lines)
         blocks = numbered.withColumn("block", F.floor(F.col("position") / _LINES_PER_BLOCK))
@@ -104,12 +108,19 @@ class TextFiles:
         contents = storage.with_contents(self.whole.repartition(self.tasks, "uri"))
         return contents.select(*self.kind.columns, F.col("content").cast("string").alias("body"))
 
+    def pieces(self, cut: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
+        """The rows that `cut` makes of all bodies. Those of bulky files are dealt out by `keys` for further work."""
+        if self.bulky is None:
+            return cut(self.bodies)
+        many = cut(replace(self, whole=self.bulky).bodies)
+        return cut(self.bodies).unionByName(many.repartition(shuffle_partitions(many.sparkSession), *keys))
+
     def only(self, chosen: DataFrame) -> TextFiles:
         """The files whose ids `chosen`, which should be cheap to read, lists. The others are not parsed."""
         ids = chosen.select(self.kind.id)
         if self.tasks is None and ids.count() <= _BROADCAST_IDS:
             ids = F.broadcast(ids)
-        tables = {name: rows for name in ("catalog", "whole", "lines") if (rows := getattr(self, name)) is not None}
+        tables = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
         return replace(self, **{name: join_on(rows, ids, ids.columns, "semi") for name, rows in tables.items()})
 
 
@@ -124,10 +135,12 @@ def read_files(spark: SparkSession, source: str, kind: FileKind) -> TextFiles:
     total, largest = files.agg(F.zeroifnull(F.sum("file_size")), F.zeroifnull(F.max("file_size"))).first()
     tasks, limit = max(spark.sparkContext.defaultParallelism, math.ceil(total / _TASK_BYTES)), _large_file_bytes(spark)
     catalog = files.select(*kind.columns).distinct() if kind.has_parts else files.select(*kind.columns)
-    if not kind.has_lines or largest <= limit:
+    if largest <= limit:
         return TextFiles(kind, catalog, files, None, tasks)
 
     is_large = is_true(F.col("file_size") > limit)
+    if not kind.has_lines:
+        return TextFiles(kind, catalog, files.where(~is_large), None, tasks, bulky=files.where(is_large))
     blocks = (
         files.where(is_large)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(limit))))

@@ -35,7 +35,8 @@ _MARK = "$"
 def read_elements(files: TextFiles) -> DataFrame:
     """One row per array element, typed as a rule, with a `fault` or null.
 
-    A file without elements has one row with a null `rule_idx`.
+    A file without elements has one row with a null `rule_idx`. One task cuts a large file into its elements,
+    and many then check and type them.
     """
 
     def has(key: str) -> Column:
@@ -46,7 +47,7 @@ def read_elements(files: TextFiles) -> DataFrame:
 
     values = F.from_json("text", ", ".join(f"`{_MARK}{key}` string" for key in _KEYS))
     elements = (
-        _split_arrays(files.bodies)
+        files.pieces(_split_arrays, *RULE_KEYS)
         .withColumn("values", evaluated_once(F.when(F.col("text").startswith("{"), values)))
         .withColumn("keys", F.json_object_keys("text"))
         .withColumns({key: _as_list(value(key)) for key in ("payee", "day", "dow")})

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.operators import burn, series, statements
 from tallyhouse.operators.derived import enrich_postings, monthly_account_totals
 from tallyhouse.operators.net_worth import net_worth
+from tallyhouse.plans.derived_tables import replace_postings
 from tallyhouse.plans.sql_views import run_query
 from tests.helpers import frame, posting, transfer, tuples, write_table
 
@@ -126,3 +127,12 @@ def test_sql_sees_three_views_and_takes_bound_values_as_data(spark, tmp_path):
     hostile = "\\'; DROP VIEW monthly; --"
     counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in ("postings", "enriched", "monthly"))
     assert tuples(run_query(spark, source, f"SELECT :text, {counts}", {"text": hostile})) == [(hostile, 30, 30, 27)]
+
+
+def test_sql_as_of_a_month_sees_neither_later_nor_undated_rows(spark, tmp_path, target):
+    amounts = {"2011-06-30": 1, "2011-07-31": 2, "2011-08-01": 4, None: 8}
+    source = write_table(tmp_path, "postings", [posting(day, "A", amount) for day, amount in amounts.items()])
+    replace_postings(spark.read.parquet(source), target)
+    sums = ", ".join(f"(SELECT sum(amount) FROM {view}) AS {view}" for view in ("postings", "enriched", "monthly"))
+    for books in (source, target):
+        assert tuples(run_query(spark, books, f"SELECT {sums}", as_of="2011-07-07")) == [(3, 3, 3)]

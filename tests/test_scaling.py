@@ -1,5 +1,6 @@
 """What lets the jobs scale: pruned scans, no pairing of rows, and hot groups that get divided."""
 
+import json
 import re
 
 import pytest
@@ -11,7 +12,10 @@ from tallyhouse.operators.schedules import project_postings
 from tallyhouse.operators.selections import selection_monthly_totals
 from tallyhouse.operators.statements import income_statement
 from tallyhouse.queries.catalog import QUERIES
+from tallyhouse.schemas import TABLES
 from tallyhouse.sources import journals
+from tallyhouse.sources.files import LARGE_FILE_SETTING, RULE_FILES, TextFiles, read_files
+from tallyhouse.sources.rule_files import read_elements
 from tallyhouse.sources.tables import read_table
 from tests.helpers import assert_same_rows, data_dir, plan, settings, shuffled_columns, tuples
 
@@ -55,6 +59,31 @@ def test_the_burn_window_reaches_the_parquet_reader(spark, name):
     assert "GreaterThanOrEqual(xtn_date,2010-07-01)" in pushed
 
 
+def test_the_last_month_of_a_sql_statement_reaches_the_parquet_reader(spark):
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)\]", plan_of(spark, "sql_bound_query"))
+    assert "LessThanOrEqual(xtn_date,2011-07-31)" in pushed
+
+
+@pytest.mark.parametrize("as_table", [True, False], ids=["table", "folder"])
+def test_the_rules_of_a_large_file_are_checked_by_many_tasks(spark, tmp_path, as_table):
+    rules = [{"payee": f"Shop {number}", "day": 3, "postings": [["A", number], ["B"]]} for number in range(800)]
+    bodies = {1: json.dumps(rules), 2: json.dumps(rules[:2]), 3: json.dumps(rules)[:-1], 4: ""}
+    (folder := tmp_path / "rules").mkdir()
+    for number, body in bodies.items():
+        (folder / f"{number}.json").write_text(body)
+    table = spark.createDataFrame([(number, 1, body) for number, body in bodies.items()], TABLES["rule_files"])
+
+    def elements():
+        files = TextFiles.of(table, RULE_FILES) if as_table else read_files(spark, str(folder), RULE_FILES)
+        return read_elements(files)
+
+    in_one_task = elements()
+    assert largest_share(in_one_task) > 0.9
+    with settings(spark, {LARGE_FILE_SETTING: 1000}):
+        assert largest_share(elements()) < 0.2
+        assert sorted(elements().toJSON().collect()) == sorted(in_one_task.toJSON().collect())
+
+
 def test_journal_text_is_rendered_after_the_sort_and_shuffled_once_at_most(spark, monkeypatch):
     entries, store, sorts = read_table(spark, data_dir("sf0.001"), "journal_entries"), journals.checkpoint, []
     monkeypatch.setattr(journals, "checkpoint", lambda rows: sorts.extend(shuffled_columns(rows)) or store(rows))
