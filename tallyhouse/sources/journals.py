@@ -21,9 +21,11 @@ from tallyhouse.functions.dates import format_journal_date, journal_date
 from tallyhouse.functions.money import array_total, format_money
 from tallyhouse.operators.entries import check_entries, explode_postings
 from tallyhouse.operators.filters import with_values, without_faults
+from tallyhouse.operators.joins import lookup_side
 from tallyhouse.operators.versions import diff_versions
 from tallyhouse.schemas import MONEY, RULE_NUMBER_LIMIT
 from tallyhouse.sources.files import TextFiles, count_through, joined_lines
+from tallyhouse.sources.storage import write_lines
 
 _FILE = ("file_id", "book_id", "file_name")
 
@@ -202,8 +204,7 @@ def number_entries(texts: DataFrame, journal: Sequence[str]) -> DataFrame:
     earlier = Window.partitionBy(*journal).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("entries").over(earlier)) + 1 - F.col("first")
     stretches = texts.groupBy(*journal, "_range").agg(F.count("*").alias("entries"), F.min("_place").alias("first"))
-    # Stored, so that Spark knows its size and leaves the texts where they are whenever it can be broadcast.
-    shifts = materialize(stretches.select(*journal, "_range", shift.alias("_shift")))
+    shifts = lookup_side(materialize(stretches.select(*journal, "_range", shift.alias("_shift"))))
     numbered = texts.join(shifts, [*journal, "_range"]).withColumn("entry_no", F.col("_place") + F.col("_shift"))
     return numbered.drop("_range", "_place", "_shift")
 
@@ -213,5 +214,4 @@ def write_journal(texts: DataFrame, folder: str, journal: Sequence[str]) -> None
 
     A long journal is divided, between entries, into several files whose names sort in entry order.
     """
-    in_order = texts.sortWithinPartitions(*journal, "_place")
-    in_order.select(*journal, "entry_text").write.partitionBy(*journal).text(folder)
+    write_lines(texts.sortWithinPartitions(*journal, "_place"), "entry_text", folder, journal)

@@ -10,17 +10,21 @@ from __future__ import annotations
 import re
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.functions.batches import runs
+from tallyhouse.sources.folders import NULL_PARTITION, Folder
 
 # The code that runs inside tasks travels with them, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,6 +87,25 @@ def write_contents(files: DataFrame) -> None:
     _for_each(files.select("uri", "content"), "uri string", _write).write.format("noop").mode("append").save()
 
 
+def write_lines(rows: DataFrame, text: str, folder: str, by: Sequence[str], rows_per_file: int = 0) -> None:
+    """Writes the column `text` to a new folder, in `column=value` sub-folders `by` which each task is sorted.
+
+    The layout is that of Spark's partitioned writer, whose driver tracks and moves every sub-folder. Here the
+    tasks put their files in place, each whole, and `_SUCCESS` marks the end. A retried task replaces its own
+    files. Without `rows_per_file`, a task writes one file for each sub-folder.
+    """
+    target = Folder(rows.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(str(target))
+    target.create()
+    values = {name: F.coalesce(F.url_encode(F.col(name).cast("string")), F.lit(NULL_PARTITION)) for name in by}
+    below = F.concat_ws("", *(F.concat(F.lit(f"/{name}="), value) for name, value in values.items()))
+    lines = rows.select(below.alias("below"), F.concat_ws("", text, F.lit("\n")).alias("line"))
+    write = partial(_write_parts, str(target), str(uuid.uuid4()), rows_per_file if rows_per_file > 0 else sys.maxsize)
+    lines.mapInArrow(write, "uri string").write.format("noop").mode("append").save()
+    target.create_text("_SUCCESS", "")
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -171,3 +194,33 @@ def _write(storage: Storage, file: dict) -> Iterable[dict]:
         stream.write(file["content"])
     files.move(draft, path)
     return ()
+
+
+def _write_parts(
+    folder: str, write_id: str, rows_per_file: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, root = Storage().locate(folder)
+    # Readers pass over this folder, and so over whatever a failed attempt leaves in it.
+    files.create_dir(drafts := f"{root}/_temporary")
+    draft, name = f"{drafts}/{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():05d}-{write_id}"
+    for (below,), pieces in runs(batches, ["below"]):
+        files.create_dir(root + below)
+        for number, texts in groupby(_file_texts(pieces, rows_per_file), lambda numbered: numbered[0]):
+            with files.open_output_stream(draft, compression=None) as stream:
+                for _, text in texts:
+                    stream.write(text)
+            files.move(draft, f"{root}{below}/{name}.c{number:03d}.txt")
+    return iter(())
+
+
+def _file_texts(pieces: Iterable[pa.RecordBatch], rows_per_file: int) -> Iterator[tuple[int, pa.Buffer]]:
+    """Stretches of joined lines, each with the number of the file that it belongs in."""
+    written = 0
+    for piece in pieces:
+        lines = piece["line"]
+        while len(lines):
+            number, used = divmod(written, rows_per_file)
+            taken = min(len(lines), rows_per_file - used)
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, taken], lines), pa.scalar("", lines.type))
+            yield number, joined[0].as_buffer()
+            lines, written = lines[taken:], written + taken
