@@ -3,23 +3,40 @@
 from __future__ import annotations
 
 import math
-
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, default_setting, materialize, shuffle_partitions
 from tallyhouse.config import ASSETS, HOME_COMMODITY, SEED, Horizon
+from tallyhouse.functions.batches import runs
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.draws import triangle, triangular, uniform
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.balances import ACCOUNT
 from tallyhouse.operators.filters import select_accounts
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.schedules import chance, due_dates, is_blank, is_ranged, usable_rules
 from tallyhouse.schemas import TOTAL
 
+# The code that runs inside tasks travels with them, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PERCENTILES = (10, 50, 90)
-# A row carries this many trials side by side, which divides the rows that are shuffled and sorted by as much.
-_TRIALS_PER_ROW = 10
+# A row carries this many trials side by side, and a task adds up so many rows of trials at a time.
+_TRIALS_PER_ROW, _ROWS_PER_SHARE = 10, 20
+_LANES = [f"trial_{lane}" for lane in range(_TRIALS_PER_ROW)]
+# An account's trials are divided into one more share, for another task, with every so many flows.
+_FLOWS_PER_SHARE = 500
+# The JVM compiles no method with more bytes than this, and the draws of a row would make a longer one.
+_METHOD_BYTES = 8000
 
 
 def estimate_plan_risk(
@@ -42,7 +59,7 @@ def estimate_plan_risk(
         flows.select(*ACCOUNT)
         .distinct()
         .join(openings, list(ACCOUNT), "left")
-        .join(_dips(due_dates(flows, horizon), trials, seed), list(ACCOUNT), "left")
+        .join(_dips(flows, horizon, trials, seed).hint("merge"), list(ACCOUNT), "left")
         .withColumns({"opening": or_zero("opening"), "dips": F.coalesce("dips", F.array_repeat(F.lit(0), trials))})
     )
 
@@ -74,26 +91,67 @@ def _asset_flows(rules: DataFrame) -> DataFrame:
     return select_accounts(flows, ASSETS.real_money()).drop("payees", "legs", "leg")
 
 
-def _dips(due: DataFrame, trials: int, seed: int) -> DataFrame:
-    """Each account's `dips` in ascending order: how many cents below its opening each trial took it at worst."""
-    lanes = [f"trial_{lane}" for lane in range(_TRIALS_PER_ROW)]
+def _dips(flows: DataFrame, horizon: Horizon, trials: int, seed: int) -> DataFrame:
+    """Each account's `dips` in ascending order: how many cents below its opening each trial took it at worst.
+
+    Only the flows are shuffled and sorted. Their days and draws are made and added up in one pass after that.
+    """
 
     def change(lane: str) -> Column:
         # The legs of one firing share their draws, so that it balances as a real entry does.
         draws = (uniform(seed, f"{purpose} in {lane}", "firing", "position") for purpose in ("amount", "amount again"))
         cents = F.coalesce("cents", F.rint(100 * triangular(F.col("shape"), *draws)).cast("bigint"))
-        return F.when(uniform(seed, f"gate in {lane}", "firing") < chance(), F.col("sign") * cents).alias(lane)
+        fires = uniform(seed, f"gate in {lane}", "firing") < chance()
+        return F.coalesce(F.when(fires, F.col("sign") * cents), F.lit(0)).alias(lane)
+
+    firsts = F.sequence(F.col("share") * _TRIALS_PER_ROW, F.lit(trials - 1), F.col("shares") * _TRIALS_PER_ROW)
+    day = F.datediff("xtn_date", F.lit(horizon.start)).alias("day")
+    changes = (
+        due_dates(_in_shares(flows, trials), horizon)
+        .select("*", F.posexplode(firsts).alias("row", "first"))
+        .withColumn("firing", F.xxhash64("rule_id", "xtn_date", "first"))
+        .select(*ACCOUNT, "share", "row", "first", day, *map(change, _LANES))
+    )
+    schema = StructType([*flows.select(*ACCOUNT).schema, *StructType.fromDDL("dips array<decimal(38,0)>")])
+    with default_setting(flows.sparkSession, "spark.sql.codegen.hugeMethodLimit", _METHOD_BYTES):
+        shares = materialize(changes.mapInArrow(partial(_add_up_shares, trials), schema))
+    return shares.groupBy(*ACCOUNT).agg(F.sort_array(F.flatten(F.collect_list("dips"))).alias("dips"))
 
-    so_far = Window.partitionBy(*ACCOUNT, "first").orderBy("xtn_date").rowsBetween(Window.unboundedPreceding, 0)
+
+def _in_shares(flows: DataFrame, trials: int) -> DataFrame:
+    """The flows once for each `share` of their account's trials, with those of a share next to one another."""
+    rows = math.ceil(trials / _TRIALS_PER_ROW)
+    wanted = F.greatest(F.ceil(F.count("*") / _FLOWS_PER_SHARE), F.lit(math.ceil(rows / _ROWS_PER_SHARE)))
+    accounts = flows.groupBy(*ACCOUNT).agg(F.least(wanted, F.lit(rows)).cast("int").alias("shares"))
     return (
-        due.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(trials - 1), F.lit(_TRIALS_PER_ROW))))
-        .withColumn("firing", F.xxhash64("rule_id", "xtn_date", "first"))
-        .select(*ACCOUNT, "first", "xtn_date", *map(change, lanes))
-        .groupBy(*ACCOUNT, "first", "xtn_date")
-        .agg(*(F.sum(F.col(lane).cast("decimal(18,0)")).alias(lane) for lane in lanes))
-        .withColumns({lane: F.sum(lane).over(so_far) for lane in lanes})
-        .groupBy(*ACCOUNT, "first")
-        .agg(F.array(*(F.least(F.min(lane), F.lit(0)) for lane in lanes)).alias("dips"))
-        .groupBy(*ACCOUNT)
-        .agg(F.sort_array(F.flatten(F.collect_list(F.slice("dips", 1, trials - F.col("first"))))).alias("dips"))
+        join_on(flows, accounts.hint("merge"), ACCOUNT)
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(shuffle_partitions(flows.sparkSession), *ACCOUNT, "share")
+        .sortWithinPartitions(*ACCOUNT, "share")
     )
+
+
+def _add_up_shares(trials: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, pieces in runs(batches, [*ACCOUNT, "share"]):
+        yield _share_dips(pieces, trials)
+
+
+def _share_dips(pieces: Iterable[pa.RecordBatch], trials: int) -> pa.RecordBatch:
+    """One row with the account and the `dips` of one share. Only a sum for each day and trial is held."""
+    lanes, width = np.arange(_TRIALS_PER_ROW), _TRIALS_PER_ROW * _ROWS_PER_SHARE
+    sums, firsts, days, reach = np.zeros(0, np.int64), np.full(_ROWS_PER_SHARE, trials), set(), 0
+    for piece in pieces:
+        day, row, first = (piece[name].to_numpy().astype(np.int64) for name in ("day", "row", "first"))
+        cents = np.concatenate([piece[lane].to_numpy() for lane in _LANES])
+        sums = np.concatenate([sums, np.zeros(max(0, (day.max() + 1) * width - len(sums)), sums.dtype)])
+        reach += int(np.abs(cents).max()) * len(piece)
+        if reach > np.iinfo(np.int64).max:
+            # Python's integers keep sums exact that might not fit 64 bits.
+            sums, cents = sums.astype(object), cents.astype(object)
+        np.add.at(sums, np.add.outer(lanes, day * width + row * _TRIALS_PER_ROW).ravel(), cents)
+        firsts[row] = first
+        days.update(day[row == 0].tolist())
+    lowest = sums.reshape(-1, width)[sorted(days)].cumsum(axis=0).min(axis=0, initial=0)
+    wanted, exact = lowest[np.add.outer(firsts, lanes).ravel() < trials], pa.decimal128(38, 0)
+    dips = pa.array(wanted.tolist(), exact) if wanted.dtype == object else pa.array(wanted).cast(exact)
+    return piece.select(ACCOUNT).take([0]).append_column("dips", pa.ListArray.from_arrays([0, len(dips)], dips))
