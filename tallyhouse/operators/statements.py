@@ -11,10 +11,11 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.cluster import shuffle_partitions
 from tallyhouse.config import BALANCE_SHEET, BOOK, INCOME_STATEMENT, PERIODS, TOTAL_LABEL, Selection
 from tallyhouse.functions.accounts import is_selected
-from tallyhouse.functions.dates import Month, first_day, shift_months
-from tallyhouse.functions.money import total_or_zero
+from tallyhouse.functions.dates import Month, first_day, month_number, shift_months
+from tallyhouse.functions.money import or_zero, total_or_zero
 from tallyhouse.operators.balances import month_end_balances
 from tallyhouse.operators.filters import drop_zero_rows, filter_as_of, filter_months, select_accounts, with_values
 
@@ -122,16 +123,27 @@ def balance_sheet_history(rows: DataFrame, first: Month, last: Month) -> DataFra
 
 
 def _history(rows: DataFrame, first: Month, last: Month) -> DataFrame:
-    """Sends each account's `amount` of a month to the five statements that show that month."""
-    months = append_total(rows, by=("book_id", "xtn_month"), periods=["amount"])
+    """Shows each account's `amount` of a month in the five statements that compare that month.
+
+    An account's months, which the calendar bounds, are gathered into one row. Its statements are read off that
+    row one by one, so no task ever holds them.
+    """
+    start, end = F.lit(first_day(first)), F.lit(first_day(last))
+    # Months are counted from the first report month.
+    month, last_month = (month_number(each) - month_number(start) for each in ("xtn_month", end))
+    accounts = (
+        append_total(rows, by=("book_id", "xtn_month"), periods=["amount"])
+        .repartition(shuffle_partitions(rows.sparkSession), "book_id", "account")
+        .groupBy("book_id", "account")
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "amount"))).alias("amounts"))
+    )
+    showing = F.transform(F.map_keys("amounts"), lambda each: F.array(*(each + back for back in PERIODS.values())))
+    figures = (or_zero(F.col("amounts")[F.col("month") - back]).alias(name) for name, back in PERIODS.items())
     statements = (
-        # Partitioning by account now means that the five copies of each sum are never shuffled.
-        months.repartition("book_id", "account")
-        .withColumn("back", F.explode(F.lit(list(PERIODS.values()))))
-        .withColumn("report_month", shift_months("xtn_month", "back"))
-        .where(F.col("report_month").between(first_day(first), first_day(last)))
-        .groupBy("report_month", "book_id", "account")
-        .agg(*(total_or_zero(where=F.col("back") == back).alias(name) for name, back in PERIODS.items()))
+        accounts.withColumn("months", F.array_distinct(F.flatten(showing)))
+        .withColumn("month", F.explode_outer("months"))
+        .where(F.col("month").between(0, last_month))
+        .select(shift_months(start, "month").alias("report_month"), "book_id", "account", *figures)
     )
     return drop_zero_rows(statements, PERIODS)
 
