@@ -11,21 +11,24 @@ per day, so the calendar bounds them, and a minimum share bounds the payees and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, materialize, shuffle_partitions
 from tallyhouse.functions.accounts import contains_any
 from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.text import plain_payee
 from tallyhouse.models.recurrence import share_of_due_days, split_where_days_move, with_month_days, with_weekdays
 from tallyhouse.operators.filters import filter_commodity, with_values
 from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.ordered import first_row
 from tallyhouse.schemas import RULE_LEGS, RULE_NUMBER_LIMIT
 
 _SERIES = ("payee", "book_id", "lead")
 _RULE = ("rule_id", "book_id")
-_TRANSACTION = ("xtn_date", "book_id", "note")
+# A task gets whole years of a note, so what it stores and shuffles later lies together and packs well.
+_NOTE_YEAR = ("book_id", "note", "xtn_year")
+_TRANSACTION = (*_NOTE_YEAR, "xtn_date")
 
 _MIN_WEEKLY_HITS = 12
 # A payee with this share of its lead account's transactions is a regular, so a rule has at most 20.
@@ -45,15 +48,14 @@ def learn_schedule_rules(postings: DataFrame) -> DataFrame:
     `pattern` is 'monthly' or 'weekly', and `occurrences` counts the days of transactions behind the rule.
     A rule that was still being kept when its book's postings end has no `end_date`.
     """
-    legs = checkpoint(_legs(postings))
-    transactions = checkpoint(_transactions(legs))
-    series = checkpoint(_payee_series(transactions))
+    legs = materialize(_funded_legs(_legs(postings)))
+    series = checkpoint(_payee_series(legs.where(F.col("account") == F.col("lead"))))
     rules = checkpoint(_timing(_with_rule_ids(series)))
     members = rules.withColumn("payee", F.explode("plain_payees")).select(
         "rule_id", *_SERIES, "start_date", "end_date", "occurrences"
     )
-    followed = join_on(transactions, members, _SERIES).where("xtn_date BETWEEN start_date AND end_date")
-    templates = _leg_templates(join_on(legs, followed, _TRANSACTION).where(F.col("account") != F.col("funding")))
+    followed = join_on(legs, members.hint("merge"), _SERIES).where("xtn_date BETWEEN start_date AND end_date")
+    templates = _leg_templates(followed)
     books = series.groupBy("book_id").agg(F.max(F.array_max("dates")).alias("book_end"))
     usual_gap = F.datediff("end_date", "start_date") / F.col("occurrences")
     has_ended = F.datediff("book_end", "end_date") > F.greatest(_GAPS_TO_END * usual_gap, F.lit(31))
@@ -76,29 +78,31 @@ def learn_schedule_rules(postings: DataFrame) -> DataFrame:
 def _legs(postings: DataFrame) -> DataFrame:
     """One `amount` per transaction and account: the largest, so that a transaction entered twice counts once."""
     size = F.abs("amount")
-    largest = F.when(F.max("amount") >= -F.min("amount"), F.max("amount")).otherwise(F.min("amount"))
-    return (
+    usable = (
         filter_commodity(with_values(postings, "xtn_date", "account"))
         .where((F.col("note") != "") & (size > 0) & (size < RULE_NUMBER_LIMIT))
-        .groupBy(*_TRANSACTION, "account")
-        .agg(largest.alias("amount"))
+        .withColumn("xtn_year", F.year("xtn_date"))
+        .select(*_TRANSACTION, "account", "amount")
+        .repartition(shuffle_partitions(postings.sparkSession), *_NOTE_YEAR)
     )
+    return first_row(usable, [*_TRANSACTION, "account"], [size.desc(), F.desc("amount")])
 
 
-def _transactions(legs: DataFrame) -> DataFrame:
-    """One row per transaction of several legs, with its `payee` and its `lead` and `funding` accounts."""
+def _funded_legs(legs: DataFrame) -> DataFrame:
+    """All legs but the funding one, each with its transaction's `payee` and `lead` and `funding` accounts."""
     # Income and expenses say what a transaction is for; of two money accounts, the one that receives does.
     purpose = (
         F.when(contains_any("account", ["Assets", "Liabilities"], ignore_case=True), (F.col("amount") > 0).cast("int"))
         .when(F.col("account").startswith("Income"), 3)
         .otherwise(2)
     )
-    ranked = F.struct(purpose, F.abs("amount"), "account")
+    ranked, transaction = F.struct(purpose, F.abs("amount"), "account"), Window.partitionBy(*_TRANSACTION)
+    funding, lead = (end(ranked).over(transaction)["account"] for end in (F.min, F.max))
     return (
-        legs.groupBy(*_TRANSACTION)
-        .agg(F.min(ranked)["account"].alias("funding"), F.max(ranked)["account"].alias("lead"))
-        .where(F.col("funding") != F.col("lead"))
+        legs.withColumns({"funding": funding, "lead": lead})
+        .where(F.col("account") != F.col("funding"))
         .withColumn("payee", plain_payee("note"))
+        .drop("xtn_year")
     )
 
 
