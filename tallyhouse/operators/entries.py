@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import checkpoint, shuffle_partitions
 from tallyhouse.config import CLEARED, HOME_COMMODITY, SEED
 from tallyhouse.functions.columns import evaluated_once, first_label
 from tallyhouse.functions.draws import uniform
@@ -16,11 +16,16 @@ from tallyhouse.functions.money import array_total
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.filters import with_values
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.ordered import latest, previous_key, rank_rows
+from tallyhouse.operators.ordered import latest, previous_key, rank_rows, split_hot_groups
 from tallyhouse.schemas import MONEY, TOTAL
 
 ENTRY_COLUMNS = ("txn_id", "book_id", "xtn_date", "payee", "legs")
 
+# The postings that arrived together as part of a transaction, and the order of a book's transactions.
+_ALIKE = ("xtn_date", "note", "checknum")
+_PART = ("book_id", *_ALIKE, "received_at")
+_ORDER = (*_ALIKE, "stands_alone", "arrival")
+
 
 def check_entries(entries: DataFrame) -> DataFrame:
     """Adds `fault`, the reason why an entry cannot be balanced; null for a sound entry.
@@ -97,9 +102,32 @@ def recover_transactions(postings: DataFrame) -> DataFrame:
     Those that do not balance alone, such as a leg that came late, are joined into one more. Transactions are
     numbered in that order and then by arrival. One is `balanced` if it has no blank amount and sums to zero
     in every commodity.
+
+    The postings of ordinary books are shuffled once. Hot books take further shuffles to be divided among tasks.
     """
-    alike = ["xtn_date", "note", "checknum"]
-    part, order = ["book_id", *alike, "received_at"], [*alike, "stands_alone", "arrival"]
+    ordinary, hot = split_hot_groups(postings, ["book_id"])
+    recovered = _recover_by_book(ordinary)
+    return recovered if hot is None else recovered.unionByName(_recover_across_tasks(hot))
+
+
+def _recover_by_book(postings: DataFrame) -> DataFrame:
+    """`recover_transactions` with each book in one task."""
+
+    def with_balanced(rows: DataFrame, group: tuple[str, ...], name: str) -> DataFrame:
+        unit = Window.partitionBy(*group, "commodity")
+        sums_to_zero = ~F.bool_or(F.col("amount").isNull()).over(unit) & (F.sum("amount").over(unit) == 0)
+        return rows.withColumn(name, sums_to_zero).withColumn(name, F.bool_and(name).over(Window.partitionBy(*group)))
+
+    books = postings.repartition(shuffle_partitions(postings.sparkSession), "book_id")
+    arrival = F.when(F.col("stands_alone"), F.col("received_at"))
+    parts = with_balanced(books, _PART, "stands_alone").withColumn("arrival", arrival)
+    number = F.dense_rank().over(Window.partitionBy("book_id").orderBy(*_ORDER)).cast("bigint").alias("txn_no")
+    return with_balanced(parts, ("book_id", *_ORDER), "balanced").select(*postings.columns, "balanced", number)
+
+
+def _recover_across_tasks(postings: DataFrame) -> DataFrame:
+    """`recover_transactions` for books, and even transactions, that are too large for one task."""
+    part, order = list(_PART), list(_ORDER)
 
     def is_balanced(sums: DataFrame, group: list[str], name: str) -> DataFrame:
         sums_to_zero = ~F.bool_or("has_blank") & (F.sum("amount") == 0)
