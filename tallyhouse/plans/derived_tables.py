@@ -78,19 +78,21 @@ def merge_postings_batch(postings: DataFrame, batch: int, target: str) -> None:
         warehouse.commit({"merged_batches": [*merged, batch]})
 
 
-def replace_all_postings(warehouse: Warehouse, postings: DataFrame, *meanwhile: Callable[[], object]) -> None:
+def replace_all_postings(
+    warehouse: Warehouse, postings: DataFrame, *meanwhile: Callable[[], object], is_cheap: bool = False
+) -> None:
     """Writes the postings and then their derived tables, uncommitted, in place of all stored ones.
 
-    Any further writes of the same job run `meanwhile`.
+    Any further writes of the same job run `meanwhile`. `is_cheap` says that the postings may be read twice.
     """
     warehouse.forget(JOURNAL_VERSIONS, EXPORTS_IN_FORCE)
-    together(warehouse.spark, partial(warehouse.replace, POSTINGS, postings), *meanwhile)
+    together(warehouse.spark, partial(warehouse.replace, POSTINGS, postings, is_cheap), *meanwhile)
     materialize_derived(warehouse, warehouse.read(POSTINGS.name))
 
 
 def materialize_derived(warehouse: Warehouse, postings: DataFrame) -> None:
     """Writes the derived tables of the postings, uncommitted, in place of the stored ones."""
-    _write_derived(warehouse, postings, warehouse.replace)
+    _write_derived(warehouse, postings, lambda table, rows: warehouse.replace(table, rows, is_cheap=table is ENRICHED))
 
 
 def refresh_books(warehouse: Warehouse, postings: DataFrame) -> None:
@@ -104,7 +106,7 @@ def add_postings(warehouse: Warehouse, postings: DataFrame, batch: int | None =
     changes = monthly_account_totals(enriched).withColumn("last_batch", F.lit(batch).cast("int"))
     sums = {"amount": total(), "posting_count": F.sum("posting_count"), "last_batch": F.max("last_batch")}
     steps = [
-        partial(warehouse.append, ENRICHED, enriched),
+        partial(warehouse.append, ENRICHED, enriched, is_cheap=True),
         partial(add_to_table, warehouse, MONTHLY, changes, _TOTAL_KEYS, **sums),
     ]
     if warehouse.has(POSTINGS.name):

@@ -38,7 +38,7 @@ def refresh_reports(
     warehouse, postings = Warehouse(spark, target), read_parquet(spark, source, "postings")
     months = sorted(set(map(first_day, months)))
     if not warehouse.has(FIRST_LINES.name):
-        replace_all_postings(warehouse, postings.where(~_received_from(batch_from)))
+        replace_all_postings(warehouse, postings.where(~_received_from(batch_from)), is_cheap=True)
         for month in months:
             write_reports(warehouse, stored_totals(warehouse), month)
         warehouse.replace(FIRST_LINES, report_lines(warehouse, months))
