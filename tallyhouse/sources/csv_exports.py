@@ -51,7 +51,8 @@ def read_records(files: TextFiles, decimals: int = CENT_DECIMALS, escape: str =
     texts = (
         records.withColumn("record", unended)
         .withColumn("fields", evaluated_once(fields))
-        .withColumns({name: _unquote(F.get("fields", index)) for index, name in enumerate(POSTING_FIELDS)})
+        .withColumn("values", evaluated_once(F.transform("fields", _unquote)))
+        .withColumns({name: F.get("values", index) for index, name in enumerate(POSTING_FIELDS)})
     )
     malformed = (F.size("fields") != len(POSTING_FIELDS)) | (F.array_join("fields", ",") != record)
     fits = F.col("amount").rlike(rf"\A-?0*[0-9]{{1,{WHOLE_DIGITS}}}(?:\.(?=[0-9])[0-9]{{0,{decimals}}}0*)?\z")

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import format_journal_date
 from tallyhouse.schemas import CENT_DECIMALS, POSTING_FIELDS
 from tallyhouse.sources.csv_exports import read_records, valid_postings
 from tallyhouse.sources.files import CSV_EXPORTS, read_files
+from tallyhouse.sources.storage import write_lines
 
 
 def write_postings_csv(postings: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
@@ -26,8 +27,10 @@ def write_postings_csv(postings: DataFrame, folder: str, records_per_file: int =
             value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(value, F.lit(""))
 
-    records = postings.select("book_id", F.concat_ws(",", *map(field, POSTING_FIELDS))).hint("rebalance", "book_id")
-    records.write.partitionBy("book_id").option("maxRecordsPerFile", records_per_file).text(folder)
+    record = F.concat_ws(",", *map(field, POSTING_FIELDS)).alias("record")
+    records = postings.select("book_id", record).hint("rebalance", "book_id")
+    # In a fixed order, every attempt of a task puts the same records into the same files.
+    write_lines(records.sortWithinPartitions("book_id", "record"), "record", folder, ["book_id"], records_per_file)
 
 
 def read_postings_csv(spark: SparkSession, source: str, decimals: int = CENT_DECIMALS, escape: str = '"') -> DataFrame:
