@@ -29,7 +29,7 @@ from tallyhouse.plans.steps import require, together
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.files import book_of
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.storage import write_contents
+from tallyhouse.sources.storage import list_files, with_contents, write_contents
 from tallyhouse.sources.warehouse import Warehouse
 
 # Stored rows have no order, so none is paid for.
@@ -87,10 +87,20 @@ def write_page_files(spark: SparkSession, source: str, folder: str, month: Month
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `book_id`, `file_name` and `html` of every page that `write_page_files` has written to a folder."""
-    pages = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
-    book = book_of("_metadata.file_path").alias("book_id")
-    return pages.select(book, "_metadata.file_name", F.col("value").alias("html"))
+    """The `book_id`, `file_name` and `html` of every page that `write_page_files` has written to a folder.
+
+    The executors list and read the files. Empty and hidden ones are no pages.
+    """
+    site = Folder(spark, folder)
+    if not site.exists():
+        raise FileNotFoundError(str(site))
+    is_hidden = F.substr("uri", F.lit(len(str(site)) + 1)).rlike("/[._]")
+    pages = list_files(site).where(F.col("uri").endswith(".html") & (F.col("file_size") > 0) & ~is_hidden)
+    return with_contents(pages).select(
+        book_of("uri").alias("book_id"),
+        F.substring_index("uri", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("html"),
+    )
 
 
 def backfill_statements(
