@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cluster import checkpoint
+from tallyhouse.cluster import materialize
 from tallyhouse.config import BOOK
-from tallyhouse.operators.joins import join_on, stacked
+from tallyhouse.operators.joins import join_on, lookup_side, stacked
 
 _ITEM = ("book_id", "account", "commodity", "amount")
 _COPIES_PER_ROW = 10_000
@@ -20,28 +20,36 @@ def match_records(records: DataFrame, postings: DataFrame, within_days: int = 5)
     record that is left takes, in date order, the earliest posting left within `within_days` of it.
 
     Equal rows are counted first and only counts are matched, so the calendar bounds the work on one amount,
-    however often it was posted.
+    however often it was posted. Only what is left over in books with an export is shuffled again.
     """
     sides = stacked(
         records.select(*_ITEM, "xtn_date", F.lit(1).alias("records")),
         postings.select(*_ITEM, "xtn_date", F.lit(1).alias("postings")),
     )
     can_pair = F.col("account").isNotNull() & F.col("amount").isNotNull() & F.col("xtn_date").isNotNull()
-    days = checkpoint(
+    days = materialize(
         sides.groupBy(*_ITEM, "xtn_date")
         .agg(F.count("records").alias("records"), F.count("postings").alias("postings"))
         .withColumn("same_day", F.when(can_pair, F.least("records", "postings")).otherwise(0))
         .withColumns({side: F.col(side) - F.col("same_day") for side in ("records", "postings")})
     )
-    exported = days.where(F.col("records") + F.col("same_day") > 0).select(*BOOK).distinct()
-    slipped = _slipped_pairs(days.where(can_pair & (F.col("records") + F.col("postings") > 0)), within_days)
+    exported = materialize(days.where(F.col("records") + F.col("same_day") > 0).select(*BOOK).distinct())
+    days = join_on(days, lookup_side(exported.withColumn("exported", F.lit(True))), BOOK, "left")
+    has_export = F.col("exported").isNotNull()
+    may_slip = has_export & can_pair & (F.col("records") + F.col("postings") > 0)
+    open_days = days.where(may_slip).select(*_ITEM, "xtn_date", "records", "postings")
+    slipped = _slipped_pairs(open_days, within_days)
 
     day, other_day, pairs, absent = F.col("xtn_date"), F.col("posted_date"), F.col("pairs"), F.lit(None).cast("date")
-    before_slips = _outcomes(
+    settled = _outcomes(
         days,
         same_day=(day, day, F.col("same_day")),
-        export_only=(day, absent, F.col("records")),
-        posted_only=(absent, day, F.col("postings")),
+        export_only=(day, absent, F.when(~may_slip, F.col("records"))),
+        posted_only=(absent, day, F.when(has_export & ~may_slip, F.col("postings"))),
+        no_export=(absent, day, F.when(~has_export, F.col("postings"))),
+    )
+    before_slips = _outcomes(
+        open_days, export_only=(day, absent, F.col("records")), posted_only=(absent, day, F.col("postings"))
     )
     slips = _outcomes(
         slipped,
@@ -51,9 +59,7 @@ def match_records(records: DataFrame, postings: DataFrame, within_days: int = 5)
     )
     columns = (*_ITEM, "export_date", "posted_date", "status")
     counted = before_slips.union(slips).groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    status = F.when(F.col("exported"), F.col("status")).otherwise("no_export")
-    flagged = join_on(counted, exported.withColumn("exported", F.lit(True)), BOOK, "left").withColumn("status", status)
-    return _repeated(flagged).select(*columns)
+    return _repeated(settled.unionByName(counted)).select(*columns)
 
 
 def _slipped_pairs(days: DataFrame, within_days: int) -> DataFrame:
@@ -89,7 +95,7 @@ def _slipped_pairs(days: DataFrame, within_days: int) -> DataFrame:
 
 
 def _outcomes(rows: DataFrame, **by_status: tuple[Column, Column, Column]) -> DataFrame:
-    """For each status a row with its two dates and its number of `copies`, unless that is zero."""
+    """For each status a row with its two dates and its number of `copies`, unless that is zero or null."""
     names = ("status", "export_date", "posted_date", "copies")
     outcomes = (
         F.struct(*(value.alias(name) for name, value in zip(names, (F.lit(status), *values))))
@@ -100,7 +106,11 @@ def _outcomes(rows: DataFrame, **by_status: tuple[Column, Column, Column]) -> Da
 
 def _repeated(rows: DataFrame) -> DataFrame:
     """Each row as often as its `copies` say. Very many copies are divided among tasks first."""
-    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_ROW))
-    portions = rows.withColumn("first", F.explode(firsts)).repartition(*_ITEM, "export_date", "posted_date", "first")
+    is_few, firsts = F.col("copies") <= _COPIES_PER_ROW, F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_ROW))
+    many = rows.where(~is_few).withColumn("first", F.explode(firsts))
+    portions = stacked(
+        rows.where(is_few).withColumn("first", F.lit(1)),
+        many.repartition(*_ITEM, "export_date", "posted_date", "first"),
+    )
     last = F.least("copies", F.col("first") + _COPIES_PER_ROW - 1)
     return portions.withColumn("copy", F.explode(F.sequence("first", last)))
