@@ -35,7 +35,8 @@ _URI = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
 _LISTED = "uri string, file_size long, modified long"
 # Folders down to this depth are dealt out anew; what lies deeper is listed by the task that found it.
 _DEALT_LEVELS = 2
-_BATCH_BYTES = 16 * 2**20
+# A Python worker holds several copies of a batch of contents, and keeps that memory for as long as it lives.
+BATCH_BYTES = 2 * 2**20
 _BATCH_ROWS = 10_000
 _STEP_BYTES = 64 * 2**10
 
@@ -133,7 +134,7 @@ def _portions(numbered: Iterable[tuple[int, dict]]) -> Iterator[tuple[list[int],
         numbers.append(number)
         results.append(result)
         size += len(result.get("content") or b"")
-        if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
+        if size >= BATCH_BYTES or len(results) >= _BATCH_ROWS:
             yield numbers, results
             numbers, results, size = [], [], 0
     if results:
